@@ -1,0 +1,85 @@
+"""Reports on how a stored model treats the crashes on record."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadrisk.functions.scores import risk_band, sigmoid
+from roadrisk.functions.sql import literal
+from roadrisk.ml.contributions import leading_factors
+from roadrisk.ml.stored import StoredModel
+from roadrisk.operators.evaluation import OUTCOMES, confusion_metrics
+from roadrisk.operators.ordering import top_per_group
+from roadrisk.operators.profile import MONTH_END
+from roadrisk.schema import KEY, LABEL
+
+
+def monthly_backtest(crashes: DataFrame, model: StoredModel) -> DataFrame:
+    """How well the model finds each month's severe crashes at its own threshold."""
+    scores = model.score(crashes).selectExpr(MONTH_END, f"{LABEL} AS label", "probability")
+    return confusion_metrics(scores, ["month_end"], model.threshold).select(
+        "month_end", *OUTCOMES, "mean_probability", "precision_severe", "recall_severe", "f2"
+    )
+
+
+def contributor_summary(crashes: DataFrame, model: StoredModel) -> DataFrame:
+    """How often each slot is among the leading factors in each risk band, and how strongly."""
+    factors = leading_factors(model.score(crashes), ["risk_band"], model.linear)
+    return factors.groupBy("risk_band", "slot_name").agg(
+        F.expr("count(*) AS crash_count"),
+        F.expr("count_if(rank_no = 1) AS first_count"),
+        F.expr("count_if(contribution > 0) AS up_count"),
+        F.expr("avg(abs(contribution)) AS mean_abs_contribution"),
+    )
+
+
+def what_if(
+    crashes: DataFrame, model: StoredModel, feature: str, settings: Sequence[float]
+) -> DataFrame:
+    """Mean risk and band counts if a numeric feature had each ``setting`` in every crash.
+
+    The other features are scored once, and all settings are tallied in the same pass.
+    """
+    parts = model.linear
+
+    def probability(number: str) -> str:
+        return sigmoid(f"others + {parts.of_number(feature, number)}")
+
+    scored = (
+        parts.attach(crashes)
+        .selectExpr(feature, f"{literal(model.intercept)} + {parts.total(without=feature)} others")
+        .selectExpr(
+            f"{probability(feature)} AS own",
+            *(f"{probability(literal(float(s)))} AS p{i}" for i, s in enumerate(settings)),
+        )
+    )
+    banded = scored.selectExpr("*", *(f"{risk_band(p)} AS {p}_band" for p in scored.columns))
+    tallies = ", ".join(
+        f"""struct(
+            {literal(setting)} AS setting, avg(p{i}) AS mean_probability,
+            count_if(p{i}_band = 'Low') AS low_count,
+            count_if(p{i}_band = 'Medium') AS medium_count,
+            count_if(p{i}_band = 'High') AS high_count,
+            count_if(p{i}_band <> own_band) AS changed_count)"""
+        for i, setting in enumerate(settings)
+    )
+    return banded.selectExpr(f"inline(array({tallies}))")
+
+
+def riskiest_per_month(crashes: DataFrame, model: StoredModel, count: int = 10) -> DataFrame:
+    """Each month's highest-scored crashes, with their leading slot and real outcome.
+
+    Scores are compared at six places, so that the id and not rounding noise settles a tie.
+    """
+    parts = model.linear
+    scored = model.score(crashes).selectExpr(
+        *crashes.columns, MONTH_END, "bround(probability, 6) AS probability"
+    )
+    leaders = top_per_group(scored, ["month_end"], [F.desc("probability"), KEY], count)
+    top_slot = parts.slot_name(f"get({parts.leading(1)}, 0).place")
+    return parts.attach(leaders).selectExpr(
+        "month_end", "rank_no", KEY, "probability", f"{top_slot} AS top_slot", LABEL
+    )

@@ -1,0 +1,81 @@
+"""Folder listings and small marker files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from roadrisk.errors import AlreadyPublishedError
+
+
+@dataclass(frozen=True)
+class Entry:
+    name: str
+    is_folder: bool
+    modified_at: datetime
+
+
+class SharedFiles:
+    """Metadata operations on the Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What lies directly in ``folder``; nothing if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return [
+            Entry(
+                status.getPath().getName(),
+                status.isDirectory(),
+                datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc),
+            )
+            for status in self._system.listStatus(self._path(folder))
+        ]
+
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, refusing a target that exists."""
+        if self.exists(target):
+            raise AlreadyPublishedError(f"{target} already exists")
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def write_marker(self, path: str, content: dict[str, Any]) -> None:
+        """Create a small JSON file that appears whole or not at all, and only once."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def read_marker(self, path: str) -> dict[str, Any]:
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def discard_on_exit(self, scratch_folder: str) -> None:
+        """Have a scratch folder that this application just made removed when it ends."""
+        self._system.deleteOnExit(self._path(scratch_folder))
