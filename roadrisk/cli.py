@@ -27,13 +27,17 @@ TOKEN_VARIABLE = "ROADRISK_APP_TOKEN"
 _GRIDS = {"full": FULL_GRID, "logistic": LOGISTIC_GRID}
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadrisk", description="Road-crash risk stages on Spark")
     option = parser.add_argument
     option("--workspace", required=True, help="shared folder for snapshots, tables and models")
     option("--mode", required=True, nargs="+", choices=(*MODES, "all"), help="the stages to run")
     option("--run-id", type=int, help="resume this run, skipping its finished stages")
-    option("--start-date", type=date.fromisoformat, default=START_DATE, help="first day in scope")
+    option("--start-date", type=_day, help=f"first day in scope; by default {START_DATE}")
 
     option = parser.add_argument_group("ingest").add_argument
     option("--source-url", help=f"the paged service; its token is read from {TOKEN_VARIABLE}")
@@ -69,12 +73,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("roadrisk").setLevel(logging.INFO)
     spark = build_session()
     run_id = time.time_ns() // 1_000_000 if options.run_id is None else options.run_id
-    start_date = options.start_date.isoformat()
+    start_date = options.start_date or START_DATE
+    # Recorded responses had a start date of their own, and are narrowed only on request.
+    pull_from = options.start_date if options.responses else start_date
     run = Run(
         Workspace(spark, options.workspace.rstrip("/")),
         run_id,
         fetch=_source(spark, options, run_id),
-        pull=PullRequest(start_date, options.page_size, options.max_rows_per_dataset),
+        pull=PullRequest(pull_from, options.page_size, options.max_rows_per_dataset),
         start_date=start_date,
         strict=options.strict,
         database=Database.from_session(spark) if spark.conf.get(URL_SETTING, None) else None,

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 _PLAIN_TEXT = re.compile(r"[\w ,./:()\[\]+-]*", re.ASCII)
 
@@ -32,10 +34,23 @@ def literals(values: Iterable[str | float | int | None]) -> str:
     return ", ".join(map(literal, values))
 
 
-def constant(value: list | dict, sql_type: str) -> str:
-    """A lookup table that stays one node of the plan however large it is."""
-    return f"from_json({literal(json.dumps(value))}, '{sql_type}')"
+def constant_array(values: Iterable[Any], element_type: str) -> str:
+    """A lookup array that stays one node of the plan however long it is."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
 
 
-def constant_array(values: Iterable[str | float | int | None], element_type: str) -> str:
-    return constant(list(values), f"array<{element_type}>")
+def look_up_each(tables: Iterable[Mapping[str, int]], keys: Iterable[str]) -> str:
+    """An array with the entry of each text key in its own table, null where there is none.
+
+    Spark searches a map entry by entry, so each table is dealt into many tiny maps by checksum.
+    """
+    dealt = constant_array(map(_deal_by_checksum, tables), "array<map<string,int>>")
+    entry = "maps[int(crc32(key) % size(maps))][key]"
+    return f"zip_with({dealt}, array({', '.join(keys)}) :: array<string>, (maps, key) -> {entry})"
+
+
+def _deal_by_checksum(table: Mapping[str, int]) -> list[dict[str, int]]:
+    maps: list[dict[str, int]] = [{} for _ in range(len(table) + 1)]
+    for key, value in table.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    return maps

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from roadrisk.functions.sql import literal, literals
@@ -31,7 +32,7 @@ def parse_date(cell: str) -> str:
 def parse_number(cell: str) -> str:
     """A finite double; null if the cell is missing or malformed."""
     number = f"try_cast(IF({cell} RLIKE r'{_NUMBER_SHAPE}', {cell}, NULL) AS DOUBLE)"
-    return f"IF(abs({number}) < {literal(float('inf'))}, {number}, NULL)"
+    return f"IF(abs({number}) < {literal(math.inf)}, {number}, NULL)"
 
 
 def is_malformed(cell: str, parsed: str) -> str:
@@ -42,7 +43,8 @@ def is_malformed(cell: str, parsed: str) -> str:
 def any_malformed_number(cells: Sequence[str]) -> str:
     """Whether any of the cells is a malformed number.
 
-    Nearly every row holds only plain digits, which a single match over all cells settles.
+    Nearly every row holds only plain digits, which one match settles. The rest take a loop, since
+    a check spelled out per cell generates a method too long for the JVM to compile.
     """
     listed = ", ".join(cells)
     return (
@@ -51,6 +53,12 @@ def any_malformed_number(cells: Sequence[str]) -> str:
     )
 
 
+def digest(cells: Sequence[str]) -> str:
+    """A 64-bit digest of the cells' text, in which all spellings of missing are the same."""
+    spelling = f"IF(cell NOT IN ({literals(MISSING_TOKENS)}), cell, '')"
+    return f"xxhash64(transform(array({', '.join(cells)}), cell -> {spelling}))"
+
+
 def instant(text: str) -> str:
     """A constant time without a zone; a bare day is its midnight."""
     return f"TIMESTAMP_NTZ {literal(text)}"

@@ -16,7 +16,7 @@ from roadrisk.operators.curation import (
     RawTables,
     rejected_reports,
     report_aggregates,
-    reports_by_id,
+    typed_reports,
 )
 from roadrisk.operators.rollup import child_counts
 from roadrisk.runtime import materialize
@@ -29,8 +29,8 @@ class CuratedLedger:
     """The curated crashes, kept equal to a full rebuild as deliveries are merged in any order.
 
     The stored table has a row for every id seen. Rows that are not curated remember children that
-    came before their crash, and conflicts, which no later report can undo. A merge shuffles and
-    writes only the ids in its delivery, and publishes them in one step.
+    came before their crash, and conflicts, which no later report can undo. A merge never goes
+    back to the raw history: it writes only the ids in its delivery, and publishes them in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str, start_date: str = START_DATE):
@@ -58,7 +58,7 @@ class CuratedLedger:
         if self._table.has_applied(delivery):
             return
         tallies = [
-            reports_by_id(rows.crashes, self._start_date).selectExpr("*", "false AS was_curated"),
+            typed_reports(rows.crashes, self._start_date).selectExpr("*", "false AS was_curated"),
             child_counts(rows.vehicles, rows.people).selectExpr("*", "true AS gained_children"),
         ]
         if self._table.exists():

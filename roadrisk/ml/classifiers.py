@@ -99,6 +99,7 @@ class Logistic:
 
     name: ClassVar[str] = "logistic_regression"
     MAX_ITERATIONS: ClassVar[int] = 1000
+    TOLERANCE: ClassVar[float] = 1e-5
     NEWTON_STEPS: ClassVar[int] = 30
     NEWTON_SLOTS: ClassVar[int] = 1024
 
@@ -118,9 +119,10 @@ class Logistic:
     def _fit_newton(self, data: TrainingSet) -> Model | None:
         """Reweighted least squares; None if it does not settle.
 
-        MLlib scales this solver's penalty by the curvature at the solution, the sum of
-        w p (1 - p). That hardly depends on the penalty, so two or three fits find the setting
-        that amounts to ``c``.
+        MLlib scales this solver's penalty by the curvature at the solution, the sum of w p (1 - p),
+        which has to be guessed. A penalty that is off by a share d raises the objective by at most
+        d squared times the penalty term. On much data the first guess is therefore good enough;
+        otherwise the fit is repeated with the curvature that it found.
         """
         curvature = data.balance.rows / 8
         for _ in range(10):
@@ -136,7 +138,9 @@ class Logistic:
             assumed = curvature
             total = F.expr("sum(balanced_weight * prediction * (1 - prediction))")
             curvature = model.transform(data.vectors).agg(total).first()[0]
-            if math.isclose(curvature, assumed, rel_tol=0.005):
+            excess = ((curvature / assumed - 1) * model.coefficients.norm(2)) ** 2 / 2
+            # The weighted log-loss is never below the curvature.
+            if excess <= self.TOLERANCE * self.c * curvature:
                 return model
         return None
 
@@ -198,10 +202,7 @@ class Boosted:
     def taken_from(self, longer: GBTClassificationModel, data: TrainingSet) -> Model:
         """This model from a longer run of the same settings, of which it is the first trees."""
         jvm, source = data.vectors.sparkSession._jvm, longer._java_obj
-        trees, weights = (
-            jvm.java.util.Arrays.copyOf(part, self.trees)
-            for part in (source.trees(), source.treeWeights())
-        )
+        trees, weights = source.trees()[: self.trees], source.treeWeights()[: self.trees]
         build = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
         return GBTClassificationModel(build(longer.uid, trees, weights))
 

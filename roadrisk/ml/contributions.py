@@ -12,88 +12,50 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.sql import constant, constant_array, literal, quoted
+from roadrisk.functions.sql import constant_array, literal
 from roadrisk.ml.slots import SlotLayout
-from roadrisk.operators.cleaning import require_columns
-from roadrisk.runtime import small_table
 
 LEADING_FACTORS = 5
 NEGLIGIBLE = 1e-9
 
-# Spark searches a constant map entry by entry; beyond this many categories a hash join is used.
-_MAP_LOOKUP_LIMIT = 256
-_TERM = "struct<place:int,value:double,contribution:double>"
-
 
 def direction(contribution: str) -> str:
     return f"IF({contribution} > 0, 'Risk Up', 'Risk Down')"
 
 
+def _times(value: str, weight: str) -> str:
+    """A weight of 0 silences even a value that has overflowed."""
+    return f"IF({weight} <> 0, {value} * {weight}, 0D)"
+
+
 @dataclass(frozen=True)
 class Contributions:
     layout: SlotLayout
     weights: Sequence[float]
 
-    @classmethod
-    def unweighted(cls, layout: SlotLayout) -> Contributions:
-        """For callers that need only the slots that a row uses, and their values."""
-        return cls(layout, [1.0] * len(layout))
-
     def attach(self, df: DataFrame) -> DataFrame:
-        """Add the working columns that the SQL-returning methods read."""
-        require_columns(df, self.layout.features.columns, "the rows to score")
-        terms = {name: self._numeric_term(name) for name in self.layout.numeric}
-        for name, levels in self.layout.levels.items():
-            lookup = {
-                level: {"place": place, "value": 1.0, "contribution": self.weights[place]}
-                for level, place in levels.items()
-            }
-            if len(lookup) <= _MAP_LOOKUP_LIMIT:
-                terms[name] = f"{constant(lookup, f'map<string,{_TERM}>')}[{self.layout.filled(name)}]"
-            else:
-                df = self._join_terms(df, name, lookup)
-        return df.selectExpr("*", *(f"{sql} AS {self.term(name)}" for name, sql in terms.items()))
-
-    def _numeric_term(self, feature: str) -> str:
-        return (
-            f"struct({self.layout.numeric[feature]} AS place, {self.layout.scaled(feature)} AS value, "
-            f"{self.of_number(feature)} AS contribution)"
-        )
-
-    def _join_terms(self, df: DataFrame, feature: str, lookup: dict[str, dict]) -> DataFrame:
-        """Broadcasts part of a layout, whose size was checked when it was learned or loaded."""
-        rows = ({"_level": level, "term": term} for level, term in lookup.items())
-        table = small_table(df.sparkSession, rows, f"_level string, term {_TERM}")
-        table = table.selectExpr("_level", f"term AS {self.term(feature)}")
-        matches = F.expr(f"{self.layout.filled(feature)} = _level")
-        return df.join(F.broadcast(table), matches, "left").drop("_level")
-
-    def term(self, feature: str) -> str:
-        """SQL for a feature's slot ``place``, ``value`` and ``contribution``; null without a slot."""
-        has_slots = feature in self.layout.features.columns
-        return quoted(f"_term_{feature}") if has_slots else f"CAST(NULL AS {_TERM})"
-
-    def of_number(self, feature: str, number: str | None = None) -> str:
-        """SQL for what a numeric feature contributes, optionally if it were ``number``."""
+        """Add the arrays of `SlotLayout.locate` and, in the same order, ``slot_shares``."""
+        weight = f"{constant_array(self.weights, 'double')}[place]"
+        shares = f"zip_with(slot_places, slot_values, (place, x) -> {_times('x', weight)})"
+        return self.layout.locate(df).withColumn("slot_shares", F.expr(shares))
+
+    def of_number(self, feature: str, number: str) -> str:
+        """SQL for what a numeric feature would contribute if it were ``number``."""
         weight = self.weights[self.layout.numeric[feature]]
-        return f"{self.layout.scaled(feature, number)} * {literal(weight)}" if weight else "0D"
+        return _times(self.layout.scaled(feature, number), literal(weight))
 
     def total(self, without: str | None = None) -> str:
-        """SQL for the sum of all contributions, optionally leaving one feature out."""
-        counted = (name for name in self.layout.features.columns if name != without)
-        return " + ".join(["0D", *(f"coalesce({self.term(c)}.contribution, 0D)" for c in counted)])
-
-    def used(self) -> str:
-        """SQL for the array of the terms that a row has."""
-        return f"array_compact(array({', '.join(map(self.term, self.layout.features.columns))}))"
+        """SQL for the sum of the attached contributions, optionally leaving one feature out."""
+        shares = "slot_shares"
+        if without is not None:
+            shares = f"filter({shares}, (x, i) -> i <> {self.layout.features.columns.index(without)})"
+        return f"aggregate({shares}, 0D, (total, share) -> total + share)"
 
     def leading(self, count: int = LEADING_FACTORS) -> str:
         """SQL for the array of the largest contributions by ``size``, the later slot on ties."""
-        ranked = ", ".join(
-            f"struct(abs({t}.contribution) AS size, {t}.place, {t}.contribution)"
-            for t in map(self.term, self.layout.features.columns)
-        )
-        largest = f"slice(sort_array(array({ranked}), false), 1, {count})"
+        factors = """zip_with(slot_places, slot_shares,
+            (place, share) -> struct(abs(share) AS size, place AS place, share AS contribution))"""
+        largest = f"slice(sort_array({factors}, false), 1, {count})"
         return f"filter({largest}, factor -> factor.size >= {literal(NEGLIGIBLE)})"
 
     def slot_name(self, place: str) -> str:
@@ -103,29 +65,30 @@ class Contributions:
         return f"{constant_array((s.display_name for s in self.layout.slots), 'string')}[{place}]"
 
 
-def slot_contributions(df: DataFrame, key: str, parts: Contributions) -> DataFrame:
-    """One row per input row and slot that it uses."""
-    terms = parts.attach(df).selectExpr(key, f"inline({parts.used()})")
-    return terms.selectExpr(
-        key, f"{parts.slot_name('place')} AS slot_name", "value AS slot_value", "contribution"
-    )
-
-
 def feature_contributions(
     df: DataFrame, keep: Sequence[str], features: Sequence[str], parts: Contributions
 ) -> DataFrame:
-    """One row per input row and feature. A category without a slot contributes 0."""
-    terms = ", ".join(f"{literal(name)}, {parts.term(name)}" for name in features)
-    stacked = parts.attach(df).selectExpr(*keep, f"explode(map({terms})) AS (feature, term)")
+    """One row per input row and feature. Without a slot, the name is null and the rest is 0."""
+    located = {name: index for index, name in enumerate(parts.layout.features.columns)}
+    listed = ({"feature": name, "i": located.get(name)} for name in features)
+    stacked = parts.attach(df).selectExpr(
+        "*", f"inline({constant_array(listed, 'struct<feature:string,i:int>')})"
+    )
     return stacked.selectExpr(
         *keep,
         "feature",
-        f"{parts.slot_name('term.place')} AS slot_name",
-        "coalesce(term.value, 0D) AS slot_value",
-        "coalesce(term.contribution, 0D) AS contribution",
+        f"{parts.slot_name('slot_places[i]')} AS slot_name",
+        "IF(slot_places[i] IS NULL, 0D, slot_values[i]) AS slot_value",
+        "coalesce(slot_shares[i], 0D) AS contribution",
     )
 
 
+def slot_contributions(df: DataFrame, key: str, parts: Contributions) -> DataFrame:
+    """One row per input row and slot that it uses."""
+    every = feature_contributions(df, [key], parts.layout.features.columns, parts)
+    return every.where("slot_name IS NOT NULL").drop("feature")
+
+
 def leading_factors(attached: DataFrame, keep: Sequence[str], parts: Contributions) -> DataFrame:
     """One row per leading factor of each row that went through `Contributions.attach`."""
     factors = attached.selectExpr(*keep, f"posexplode({parts.leading()}) AS (before, factor)")

@@ -149,11 +149,12 @@ class SlotEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         blocks = {f"_scaled_{name}": F.expr(layout.scaled(name)) for name in layout.numeric}
         encoded, inputs = dataset.withColumns(blocks), list(blocks)
         if layout.levels:
-            numbered = list(enumerate(layout.levels))
-            tokens = ", ".join(f"concat('{no}:', {layout.filled(name)})" for no, name in numbered)
-            vocabulary = [f"{no}:{level}" for no, name in numbered for level in layout.levels[name]]
+            numbered = enumerate(layout.levels.values())
+            vocabulary = [f"{number}:{level}" for number, levels in numbered for level in levels]
+            categories = f"array({', '.join(map(layout.filled, layout.levels))})"
+            tokens = F.expr(f"transform({categories}, (level, number) -> number || ':' || level)")
             one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_one_hot")
-            encoded = one_hot.transform(encoded.withColumn("_tokens", F.expr(f"array({tokens})")))
+            encoded = one_hot.transform(encoded.withColumn("_tokens", tokens))
             inputs.append("_one_hot")
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
         return assembled.drop("_tokens", *inputs).withMetadata("features", _slot_kinds(layout))

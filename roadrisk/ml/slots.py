@@ -7,7 +7,10 @@ import re
 from dataclasses import astuple, dataclass
 from functools import cached_property
 
-from roadrisk.functions.sql import literal, quoted
+from pyspark.sql import DataFrame
+
+from roadrisk.functions.sql import constant_array, literal, look_up_each, quoted
+from roadrisk.operators.cleaning import require_columns
 from roadrisk.schema import FeatureSpec
 
 # A layout travels with the model to every task, so its size is checked wherever one is built.
@@ -79,6 +82,21 @@ class SlotLayout:
         default = next((slot.category for slot in slots if slot.fill), None)
         return f"coalesce({quoted(feature)}, {literal(default)})"
 
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add ``slot_places`` and ``slot_values``: for each of `features`, the slot that it uses.
+
+        The place is null for a category that has no slot.
+        """
+        require_columns(df, self.features.columns, "the rows to encode")
+        fixed = constant_array(self.numeric.values(), "int")
+        found = look_up_each(self.levels.values(), map(self.filled, self.levels))
+        values = [self.scaled(name) for name in self.numeric] + ["1D"] * len(self.levels)
+        return df.selectExpr(
+            "*",
+            f"concat({fixed}, {found}) AS slot_places",
+            f"array({', '.join(values)}) AS slot_values",
+        )
+
     def to_json(self) -> str:
         return json.dumps([astuple(slot) for slot in self.slots])
 

@@ -112,14 +112,9 @@ class StoredTrees:
         Every row steps through every tree by array lookups, so the generated code stays small for
         any number of trees. The leaves are added up before anything is shuffled.
         """
-        inputs = Contributions.unweighted(self.layout)
         features = self.layout.features.columns
-        terms = [inputs.term(name) for name in features]
-        walks = inputs.attach(df).selectExpr(
-            key,
-            f"array({', '.join(f'{term}.place' for term in terms)}) AS places",
-            f"array({', '.join(f'{term}.value' for term in terms)}) AS inputs",
-        ).selectExpr("*", f"explode({constant_array(range(self.tree_count), 'int')}) AS node")
+        roots = f"explode({constant_array(range(self.tree_count), 'int')}) AS node"
+        walks = self.layout.locate(df).selectExpr(key, "slot_places", "slot_values", roots)
 
         feature_of = (features.index(self.layout.slots[place].feature) for place in self.slot)
         feature, slot, below, otherwise = (
@@ -127,7 +122,7 @@ class StoredTrees:
             for column in (feature_of, self.slot, self.below, self.otherwise)
         )
         amount = f"{constant_array(self.amount, 'double')}[node]"
-        value = f"IF(places[{feature}] = {slot}, inputs[{feature}], 0D)"
+        value = f"IF(slot_places[{feature}] = {slot}, slot_values[{feature}], 0D)"
         step = F.expr(f"IF({value} < {amount}, {below}, {otherwise})")
         for _ in range(self.depth):
             walks = walks.withColumn("node", step)

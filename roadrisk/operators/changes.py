@@ -9,15 +9,13 @@ from roadrisk.functions import text
 from roadrisk.functions.sql import literal
 from roadrisk.operators.cleaning import with_columns_present
 from roadrisk.operators.curation import VERSION
-from roadrisk.schema import KEY, SOURCE_COLUMNS
-
-_VALUES = [name for name in SOURCE_COLUMNS if name != KEY]
+from roadrisk.schema import KEY, SOURCE_COLUMNS, VALUE_COLUMNS
 
 
 def unambiguous_records(snapshot: DataFrame) -> DataFrame:
     """One text row per id on which the snapshot agrees with itself. Absent columns are null."""
     records = with_columns_present(snapshot, SOURCE_COLUMNS)
-    cells = ", ".join(f"{text.null_if_missing(name)} AS {name}" for name in _VALUES)
+    cells = ", ".join(f"{text.null_if_missing(name)} AS {name}" for name in VALUE_COLUMNS)
     return (
         records.where(text.is_present(KEY))
         .selectExpr(KEY, f"{VERSION} AS version", f"struct({cells}) AS cells")
@@ -31,10 +29,10 @@ def unambiguous_records(snapshot: DataFrame) -> DataFrame:
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ids added, removed or changed between two sets of `unambiguous_records`."""
     before, after = (
-        records.selectExpr(KEY, f"struct({', '.join(_VALUES)}) AS {side}")
+        records.selectExpr(KEY, f"struct({', '.join(VALUE_COLUMNS)}) AS {side}")
         for side, records in (("old", old), ("new", new))
     )
-    differing = ", ".join(f"IF(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(_VALUES))
+    differing = ", ".join(f"IF(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(VALUE_COLUMNS))
     return (
         before.join(after, KEY, "full")
         .where("NOT old <=> new")

@@ -23,6 +23,7 @@ from roadrisk.schema import (
     SOURCE_COLUMNS,
     START_DATE,
     TIME,
+    VALUE_COLUMNS,
     VEHICLES,
     curated_type,
 )
@@ -31,11 +32,10 @@ from roadrisk.schema import (
 IS_SOUND = "coalesce(lowest_version = highest_version AND NOT has_malformed_number, false)"
 IN_CONFLICT = "coalesce(lowest_version <> highest_version, false)"
 
-# Reports of one id are compared by this 64-bit digest of their text. It stands in for 24 columns
-# in the shuffle, which then carries only the columns that the caller goes on to use.
-VERSION = "xxhash64({})".format(
-    ", ".join(f"IF({text.is_present(c)}, {c}, '')" for c in SOURCE_COLUMNS)
-)
+# On a raw row. Reports of one id are compared by their digest, which stands in for 24 columns in
+# the shuffle. That then carries only the columns that the caller goes on to use.
+VERSION = text.digest(SOURCE_COLUMNS)
+HAS_MALFORMED_NUMBER = text.any_malformed_number(NUMBER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -59,24 +59,26 @@ def report_aggregates() -> list[Column]:
         F.expr("min(lowest_version) AS lowest_version"),
         F.expr("max(highest_version) AS highest_version"),
         F.expr("max(has_malformed_number) AS has_malformed_number"),
-        *(F.expr(f"max({c}) AS {c}") for c in SOURCE_COLUMNS if c != KEY),
+        *(F.expr(f"max({c}) AS {c}") for c in VALUE_COLUMNS),
     ]
 
 
-def reports_by_id(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
-    """One typed row per id reported from ``start_date`` on, with what `IS_SOUND` needs.
-
-    The fold runs before the shuffle too, so an id with very many reports is no hot spot.
-    """
+def typed_reports(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
+    """The identified reports from ``start_date`` on, typed and ready for `report_aggregates`."""
     require_columns(crashes, SOURCE_COLUMNS, "crashes")
     in_scope = dated_from(crashes, start_date).where(text.is_present(KEY))
     typed = in_scope.selectExpr(
-        *(f"try_cast({text.null_if_missing(c)} AS {curated_type(c)}) {c}" for c in SOURCE_COLUMNS),
-        f"{text.any_malformed_number(NUMBER_COLUMNS)} AS has_malformed_number",
+        KEY,
+        *(f"try_cast({text.null_if_missing(c)} AS {curated_type(c)}) {c}" for c in VALUE_COLUMNS),
+        f"{HAS_MALFORMED_NUMBER} AS has_malformed_number",
         f"{VERSION} AS lowest_version",
     )
-    versioned = typed.selectExpr("*", "lowest_version AS highest_version")
-    return versioned.groupBy(KEY).agg(*report_aggregates())
+    return typed.selectExpr("*", "lowest_version AS highest_version")
+
+
+def reports_by_id(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
+    """One row per id. The fold runs before the shuffle too, so a much-reported id is no hot spot."""
+    return typed_reports(crashes, start_date).groupBy(KEY).agg(*report_aggregates())
 
 
 def sound_crashes(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
@@ -105,7 +107,7 @@ def rejected_reports(
         WHEN ({date} >= {text.instant(start_date)}) IS NOT TRUE
             THEN IF({text.is_malformed(TIME, date)}, 'malformed_date', NULL)
         WHEN NOT {text.is_present(KEY)} THEN 'missing_id'
-        WHEN {text.any_malformed_number(NUMBER_COLUMNS)} THEN 'malformed_number'
+        WHEN {HAS_MALFORMED_NUMBER} THEN 'malformed_number'
         WHEN in_conflict THEN 'conflicting_versions' END"""
     return (
         crashes.join(conflicts.selectExpr(KEY, "true AS in_conflict"), KEY, "left")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roadrisk.ml import preprocess
 from roadrisk.ml.card import ModelCard
 from roadrisk.ml.classifiers import ClassBalance
-from roadrisk.ml.contributions import Contributions
 from roadrisk.ml.slots import SlotLayout
 from roadrisk.operators import drift, frequencies, quantiles, split
 from roadrisk.plans import inputs
@@ -82,13 +81,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crash as the model sees it: scaled numbers and the category slots that it sets."""
     parts = inputs.split(spark, data_dir, *FEATURES.columns)
     layout = preprocess.learn_layout(parts.train)
-    slots = Contributions.unweighted(layout)
-    places = ", ".join(f"{slots.term(name)}.place" for name in FEATURES.categorical)
-    return slots.attach(parts.labelled).selectExpr(
+    return layout.locate(parts.labelled).selectExpr(
         KEY,
         "split",
-        *(f"{slots.term(name)}.value AS {name}" for name in FEATURES.numeric),
-        f"array_compact(array({places})) AS active_slots",
+        *(f"slot_values[{index}] AS {name}" for index, name in enumerate(layout.numeric)),
+        f"filter(slot_places, place -> place >= {len(layout.numeric)}) AS active_slots",
         f"{len(layout)} AS slot_count",
     )
 

@@ -85,13 +85,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of costly work on its rows.
 
     A large input has splits enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, row_id)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

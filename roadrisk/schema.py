@@ -61,6 +61,7 @@ SOURCE_COLUMNS = (
     "num_units",
     *INJURY_COLUMNS,
 )
+VALUE_COLUMNS = tuple(c for c in SOURCE_COLUMNS if c != KEY)
 NUMBER_COLUMNS = tuple(c for c in SOURCE_COLUMNS if c in NUMERIC_FEATURES + INJURY_COLUMNS)
 
 # Each dataset with the column that identifies one of its records.

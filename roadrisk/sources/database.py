@@ -23,6 +23,9 @@ URL_SETTING = "spark.roadrisk.jdbc.url"
 _KEY_CUTS = "2468ace"
 _LOAD_ATTEMPTS = 3
 
+# Derby ignores trailing spaces when it compares text, so there a key includes its own length.
+_KEY_LENGTH = "roadrisk_key_length"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -85,12 +88,14 @@ class Database:
             ranges = [f"{key} < '{_KEY_CUTS[0]}'", f"{key} >= '{_KEY_CUTS[-1]}' OR {key} IS NULL"]
             ranges += [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(_KEY_CUTS)]
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+        return rows.drop(_KEY_LENGTH)
 
     def _load(self, table: str, df: DataFrame, primary_key: str | None) -> int:
         options = {"numPartitions": str(self.connections), "batchsize": "2000", **self.properties}
         if primary_key and self._is_derby:
             options["createTableColumnTypes"] = f"{primary_key} VARCHAR(32672)"
+            df = df.selectExpr("*", f"coalesce(length({primary_key}), 0) AS {_KEY_LENGTH}")
         df.write.jdbc(self.url, table, mode="errorifexists", properties=options)
         with self._transaction() as statement:
             counted = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
@@ -102,7 +107,8 @@ class Database:
         with self._transaction() as statement:
             if primary_key:
                 statement.execute(f'ALTER TABLE {loaded} ALTER COLUMN "{primary_key}" SET NOT NULL')
-                statement.execute(f'ALTER TABLE {loaded} ADD PRIMARY KEY ("{primary_key}")')
+                length = f', "{_KEY_LENGTH}"' if self._is_derby else ""
+                statement.execute(f'ALTER TABLE {loaded} ADD PRIMARY KEY ("{primary_key}"{length})')
             _drop_if_present(statement, table)
             statement.execute(rename.format(loaded, table))
 

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-# Spark's defaults would escape quotes with a backslash, trim spaces, end a record at a quoted
-# line feed and cut times to milliseconds.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    # A file with quoted line feeds cannot be split between readers, so files are kept short.
-    "maxRecordsPerFile": "500000",
-}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _OPTIONS = {
     "parquet": {},
-    "csv": CSV_OPTIONS,
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
+    # Spark's defaults would escape quotes with a backslash, trim spaces and end a record at a
+    # quoted line feed. Files that allow such line feeds cannot be split, so they are kept short.
+    "csv": {
+        "header": "true",
+        "encoding": "UTF-8",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": "500000",
+        **_MICROSECONDS,
+    },
+    "json": {"ignoreNullFields": "false", "mode": "FAILFAST", **_MICROSECONDS},
 }
 
 

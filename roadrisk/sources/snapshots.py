@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from functools import cached_property, partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.errors import AlreadyPublishedError
@@ -98,6 +98,17 @@ def _under_header(cells: DataFrame, header: Sequence[str]) -> DataFrame:
     return cells.selectExpr(*filled).toDF(*header)
 
 
+def csv_writer(
+    df: DataFrame, cells: Sequence[str], header: Sequence[str], split_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer of the SQL ``cells`` under ``header``, into one folder per ``split_by`` value."""
+    if len(cells) < 2:
+        # A record of one null cell would be a blank line, which readers skip; '' is written "".
+        cells, header = [f"coalesce({', '.join([*cells, "''"])})"], header or [""]
+    table = df.selectExpr(*cells, *split_by).toDF(*header, *split_by)
+    return formats.writer(table, "csv").partitionBy(*split_by)
+
+
 class SnapshotTables(Snapshots):
     """Snapshots archived in two tables: an index, and one row of ``csv_text`` per file."""
 
@@ -123,7 +134,7 @@ class SnapshotTables(Snapshots):
         if not header:
             return files.select().where("false")
         lines = F.regexp_extract_all("csv_text", F.lit(_CSV_RECORD), 0)
-        records = spread(files).select(F.posexplode(lines)).where("pos > 0")
+        records = spread(files, "file_id").select(F.posexplode(lines)).where("pos > 0")
         cells = F.from_csv("col", _cell_schema(len(header)), {"escape": '"'})
         return _under_header(records.select(F.inline(F.array(cells))), header)
 
@@ -136,7 +147,7 @@ class Draft:
     name: str
     dataset: str
     columns: Sequence[str]
-    row_count: int
+    row_count: int | None = None
     run_id: int | None = None
 
 
@@ -202,10 +213,9 @@ class SnapshotFolder(Snapshots):
         name = snapshot_name(dataset, taken_at or datetime.now(timezone.utc))
         if self._files.exists(f"{self.root}/{name}"):
             raise AlreadyPublishedError(f"The snapshot {name} exists and is never overwritten")
-        columns, path, written = sorted(df.columns), self.draft_path(), Observation()
-        rows = df.selectExpr(*map(quoted, columns)).observe(written, F.expr("count(*) AS n"))
-        formats.writer(rows, "csv").save(path)
-        return self.commit(Draft(path, name, dataset, columns, written.get["n"]))
+        columns, path = sorted(df.columns), self.draft_path()
+        csv_writer(df, [quoted(column) for column in columns], columns).save(path)
+        return self.commit(Draft(path, name, dataset, columns))
 
     def draft_path(self) -> str:
         """A new place to write to, where no reader looks."""

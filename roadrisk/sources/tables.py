@@ -46,9 +46,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw crashes, ready for the text checks that make up most of the cost of curation."""
-    return spread(read_table(spark, data_dir, "crashes_raw"))
+    return spread(read_table(spark, data_dir, "crashes_raw"), "_metadata.row_index")
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    crashes, *children = read_tables(spark, data_dir, "crashes_raw", "vehicles_raw", "people_raw")
-    return RawTables(spread(crashes), *children)
+    children = (partial(read_table, spark, data_dir, f"{c.dataset}_raw") for c in (VEHICLES, PEOPLE))
+    return RawTables(*in_parallel(spark, partial(read_crashes, spark, data_dir), *children))
