@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--responses", help="Parquet table of recorded responses, in place of the service")
     option("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records per request")
     option("--max-rows-per-dataset", type=int, help="keep only the earliest rows, for a trial")
+    option("--keep-late-keys", action="store_true", help="also keep keys absent from page one")
 
     option = parser.add_argument_group("prepare, train and score").add_argument
     option("--strict", action="store_true", help="fail on a bad row, rather than set it aside")
@@ -80,7 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         Workspace(spark, options.workspace.rstrip("/")),
         run_id,
         fetch=_source(spark, options, run_id),
-        pull=PullRequest(pull_from, options.page_size, options.max_rows_per_dataset),
+        pull=PullRequest(
+            pull_from, options.page_size, options.max_rows_per_dataset, options.keep_late_keys
+        ),
         start_date=start_date,
         strict=options.strict,
         database=Database.from_session(spark) if spark.conf.get(URL_SETTING, None) else None,

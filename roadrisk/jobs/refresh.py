@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from roadrisk.operators.curation import (
     typed_reports,
 )
 from roadrisk.operators.rollup import child_counts
-from roadrisk.runtime import materialize
+from roadrisk.runtime import materialize, union_all
 from roadrisk.schema import COUNT_COLUMNS, CURATED_COLUMNS, KEY, SOURCE_COLUMNS, START_DATE
 from roadrisk.sources.files import SharedFiles
 from roadrisk.sources.published import Delivery, KeyedTable
@@ -62,11 +62,11 @@ class CuratedLedger:
             child_counts(rows.vehicles, rows.people).selectExpr("*", "true AS gained_children"),
         ]
         if self._table.exists():
-            ids = reduce(DataFrame.union, (t.select(KEY) for t in rows.by_dataset().values()))
+            ids = union_all(table.select(KEY) for table in rows.by_dataset().values())
             known = self._table.read(keys=materialize(ids.distinct()))
             tallies.append(known.selectExpr("*", f"{IS_SOUND} AS was_curated"))
         merged = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+            union_all(tallies)
             .groupBy(KEY)
             .agg(
                 *report_aggregates(),
@@ -87,7 +87,8 @@ class CuratedLedger:
     def _set_aside(self, crashes: DataFrame, delivery: Delivery, merged: DataFrame) -> None:
         """Quarantine the delivery's rejected rows, and the curated crashes that they displace."""
         files = SharedFiles(self._spark, self._quarantine)
-        target = f"{self._quarantine}/delivery-{quote(delivery.source, safe='')}-{delivery.sequence}"
+        source = quote(delivery.source, safe="")
+        target = f"{self._quarantine}/delivery-{source}-{delivery.sequence}"
         if files.exists(target):
             return
         rejected = rejected_reports(crashes, self._start_date, merged.where(IN_CONFLICT))

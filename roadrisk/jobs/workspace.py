@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from roadrisk.operators.curation import RawTables
 from roadrisk.runtime import new_folder
-from roadrisk.schema import DATASETS
+from roadrisk.schema import CURATED_TABLE, DATASETS
 from roadrisk.sources.published import Published, StoredTable
 from roadrisk.sources.snapshots import SnapshotFolder
 
@@ -40,7 +40,7 @@ class Workspace:
 
     @property
     def curated(self) -> StoredTable:
-        return self.table("crash_features")
+        return self.table(CURATED_TABLE)
 
     @property
     def quarantine(self) -> StoredTable:
@@ -52,7 +52,7 @@ class Workspace:
 
     @property
     def curated_export(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/exports/crash_features", "csv")
+        return StoredTable(self.spark, f"{self.root}/exports/{CURATED_TABLE}", "csv")
 
     def report(self, name: str, file_format: str = "csv") -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/reports/{name}", file_format)

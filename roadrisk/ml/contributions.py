@@ -48,7 +48,8 @@ class Contributions:
         """SQL for the sum of the attached contributions, optionally leaving one feature out."""
         shares = "slot_shares"
         if without is not None:
-            shares = f"filter({shares}, (x, i) -> i <> {self.layout.features.columns.index(without)})"
+            index = self.layout.features.columns.index(without)
+            shares = f"filter({shares}, (share, i) -> i <> {index})"
         return f"aggregate({shares}, 0D, (total, share) -> total + share)"
 
     def leading(self, count: int = LEADING_FACTORS) -> str:

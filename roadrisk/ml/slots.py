@@ -38,7 +38,7 @@ class Slot:
 
     @property
     def display_name(self) -> str:
-        """The name for people to read: ``cat__road_defect_RUT/HOLE`` is ``Road Defect Rut/Hole``."""
+        """For people to read: ``cat__road_defect_RUT/HOLE`` is ``Road Defect Rut/Hole``."""
         bare = self.slot_name.replace(NUMERIC_PREFIX, "").replace(CATEGORY_PREFIX, "")
         return _LETTER_RUN.sub(lambda run: run[0].capitalize(), bare.replace("_", " "))
 
@@ -71,7 +71,7 @@ class SlotLayout:
         return FeatureSpec(tuple(self.numeric), tuple(self.levels))
 
     def scaled(self, feature: str, number: str | None = None) -> str:
-        """SQL for a numeric feature's slot value, optionally for another ``number`` than its own."""
+        """SQL for a numeric feature's slot value, optionally as if the feature were ``number``."""
         slot = self.slots[self.numeric[feature]]
         filled = f"coalesce(nanvl({number or quoted(feature)}, NULL), {literal(slot.fill)})"
         return f"(({filled} - {literal(slot.center)}) / {literal(slot.spread)})"

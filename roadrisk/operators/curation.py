@@ -49,6 +49,9 @@ class RawTables:
     def by_dataset(self) -> dict[str, DataFrame]:
         return {dataset: getattr(self, dataset) for dataset in DATASETS}
 
+    def by_table_name(self) -> dict[str, DataFrame]:
+        return {f"{dataset}_raw": table for dataset, table in self.by_dataset().items()}
+
 
 def report_aggregates() -> list[Column]:
     """Folds the reports of one id, or earlier folds of them, into one row.
@@ -77,7 +80,7 @@ def typed_reports(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame
 
 
 def reports_by_id(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
-    """One row per id. The fold runs before the shuffle too, so a much-reported id is no hot spot."""
+    """One row per id. The fold also runs before the shuffle, so a common id is no hot spot."""
     return typed_reports(crashes, start_date).groupBy(KEY).agg(*report_aggregates())
 
 

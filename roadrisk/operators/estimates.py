@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from roadrisk.functions.sql import literal
 from roadrisk.operators.evaluation import class_counts, ranking_metrics, scored
 from roadrisk.operators.frequencies import melt
 from roadrisk.operators.profile import per_column
-from roadrisk.runtime import materialize
+from roadrisk.runtime import materialize, union_all
 from roadrisk.schema import KEY, TIME, UNKNOWN
 
 # Scores are binned evenly in log-odds, which resolves the crowded ends of the scale.
@@ -65,7 +64,7 @@ def crashes_per_year(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, table in tables.items()
     )
     return (
-        reduce(DataFrame.unionByName, dated)
+        union_all(dated)
         .groupBy("table_name", "crash_year")
         .agg(
             F.expr("count(crash_year) AS row_count"),

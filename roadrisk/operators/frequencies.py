@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.sql import literal, quoted
+from roadrisk.functions.sql import literal
 from roadrisk.operators.ordering import top_per_group
 from roadrisk.schema import LABEL, UNKNOWN
 
@@ -34,7 +34,7 @@ def value_counts(
 
 def fill_unknown(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count missing categories together with those reported as unknown."""
-    return df.withColumns({c: F.expr(f"coalesce({quoted(c)}, {literal(UNKNOWN)})") for c in columns})
+    return df.fillna(UNKNOWN, subset=list(columns))
 
 
 def most_frequent(counts: DataFrame, count: int) -> DataFrame:

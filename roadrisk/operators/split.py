@@ -37,7 +37,7 @@ class TimeSplit:
     @property
     def labelled(self) -> DataFrame:
         """All crashes, with the name of their ``split``."""
-        return self.crashes.withColumn("split", _split_name(self.before_validation, self.before_test))
+        return _with_split(self.crashes, self.before_validation, self.before_test)
 
     @property
     def train(self) -> DataFrame:
@@ -62,11 +62,9 @@ def cut_positions(total: int) -> tuple[int, int]:
     return total * TRAIN_PERCENT // 100, total * (TRAIN_PERCENT + VALIDATION_PERCENT) // 100
 
 
-def _split_name(before_validation: str, before_test: str):
-    return F.expr(
-        f"CASE WHEN {before_validation} THEN '{TRAIN}' "
-        f"WHEN {before_test} THEN '{VALIDATION}' ELSE '{TEST}' END"
-    )
+def _with_split(crashes: DataFrame, before_validation: str, before_test: str) -> DataFrame:
+    name = F.when(F.expr(before_validation), TRAIN).when(F.expr(before_test), VALIDATION)
+    return crashes.withColumn("split", name.otherwise(TEST))
 
 
 def modelling_columns(curated: DataFrame, features: FeatureSpec = FEATURES) -> DataFrame:
@@ -78,7 +76,7 @@ def modelling_columns(curated: DataFrame, features: FeatureSpec = FEATURES) -> D
 def numbered_in_time(crashes: DataFrame) -> DataFrame:
     """Add ``row_no``, by time and then id, and the ``split`` that this position falls in."""
     numbered, total = ordering.number_rows(crashes, [TIME, KEY])
-    return numbered.withColumn("split", _split_name(*(f"row_no < {p}" for p in cut_positions(total))))
+    return _with_split(numbered, *(f"row_no < {position}" for position in cut_positions(total)))
 
 
 def split_by_time(crashes: DataFrame, is_stored: bool = False) -> TimeSplit:
@@ -102,7 +100,8 @@ def split_by_time(crashes: DataFrame, is_stored: bool = False) -> TimeSplit:
 
     first, second = cut_positions(total)
     cuts = in_parallel(crashes.sparkSession, partial(before, first), partial(before, second))
-    return TimeSplit(stored, {TRAIN: first, VALIDATION: second - first, TEST: total - second}, *cuts)
+    sizes = {TRAIN: first, VALIDATION: second - first, TEST: total - second}
+    return TimeSplit(stored, sizes, *cuts)
 
 
 def _before_crash(crashes: DataFrame, day: date, day_count: int, place: int) -> str:

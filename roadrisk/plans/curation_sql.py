@@ -29,8 +29,7 @@ judged AS (
         WHEN {as_time("crash_date")} IS NULL THEN 'malformed_date'
         WHEN {as_time("crash_date")} < TIMESTAMP '2021-01-01' THEN NULL
         WHEN {cleaned("crash_record_id")} IS NULL THEN 'missing_id'
-        WHEN {each(f"{cleaned('@')} IS NOT NULL AND {as_number('@')} IS NULL", NUMBER_COLUMNS, " OR ")}
-            THEN 'malformed_number'
+        WHEN {HAS_BAD_NUMBER} THEN 'malformed_number'
         WHEN crash_record_id NOT IN (SELECT crash_record_id FROM curated)
             THEN 'conflicting_versions'
         END AS reject_reason, {each("@", SOURCE_COLUMNS)}
@@ -79,6 +78,12 @@ FROM versions GROUP BY versions.crash_record_id
 HAVING versions.crash_record_id IS NULL OR sum(copies) > 1
 """
 
+TABLE_COUNTS = f"""
+WITH {CURATED}
+SELECT 'crash_features' AS table_name, count(*) AS row_count FROM curated
+{each("UNION ALL SELECT '@_raw', count(*) FROM @_raw", DATASETS, " ")}
+"""
+
 TABLE_GUARDS = f"""
 WITH {CURATED},
 checks(check_name, observed, required) AS (
@@ -124,7 +129,7 @@ WITH first_build AS ({_live_figures("2021-01-01")}),
 strict_check AS (
     WITH {curation("2024-01-01")}
     SELECT count(*) = count(DISTINCT crash_record_id) AND count(*) FILTER ({HAS_BAD_NUMBER}) = 0
-        AND NOT EXISTS (FROM cleaned WHERE crash_date IS NOT NULL AND {as_time("crash_date")} IS NULL)
+        AND (SELECT count(crash_date) = count({as_time("crash_date")}) FROM cleaned)
     FROM in_scope
 )
 SELECT 1 AS attempt, true AS published, * FROM first_build

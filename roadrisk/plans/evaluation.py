@@ -68,7 +68,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All metrics of every candidate, each at its own best threshold."""
-    return _leaderboard(spark, data_dir).select(*_BY, "model_name", "threshold", *METRICS, *OUTCOMES)
+    measured = _leaderboard(spark, data_dir)
+    return measured.select(*_BY, "model_name", "threshold", *METRICS, *OUTCOMES)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ scores AS (SELECT * FROM candidate_scores WHERE probability IS NOT NULL),
 sweep AS (
     SELECT candidate_id, threshold_no, threshold, {OUTCOME_COUNTS}, {OUTCOME_RATES}
     FROM (
-        SELECT *, 0.1::DOUBLE + threshold_no * ((0.1::DOUBLE + 0.05::DOUBLE) - 0.1::DOUBLE) threshold
+        SELECT *,
+            0.1::DOUBLE + threshold_no * ((0.1::DOUBLE + 0.05::DOUBLE) - 0.1::DOUBLE) AS threshold
         FROM (SELECT *, unnest(range(16))::INT AS threshold_no FROM scores)
     )
     GROUP BY candidate_id, threshold_no, threshold

@@ -33,8 +33,9 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and quartiles of the numeric features and of total injuries."""
-    crashes = profile.fill_injuries(inputs.curated(spark, data_dir))
-    return profile.describe(materialize(crashes.select(*explore.DESCRIBED_COLUMNS)), explore.DESCRIBED_COLUMNS)
+    columns = explore.DESCRIBED_COLUMNS
+    crashes = profile.fill_injuries(inputs.curated(spark, data_dir)).select(*columns)
+    return profile.describe(materialize(crashes), columns)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of `exploration`, restated in DuckDB SQL."""
 
+from roadrisk.plans.exploration import CONDITIONS
 from roadrisk.plans.inputs_sql import CURATED, SPLITS, each
 from roadrisk.schema import CURATED_COLUMNS, FEATURES, INJURY_COLUMNS
 
@@ -133,12 +134,10 @@ SELECT feature, crash_count, dof, chi2, CASE WHEN tail < 1e-300 THEN 0 ELSE tail
 FROM tails
 """
 
-_CONDITIONS = ("weather_condition", "lighting_condition", "roadway_surface_cond", "first_crash_type")
-
 HIGH_RISK_CONDITIONS = f"""
 WITH {CURATED},
 combinations AS (
-    SELECT {each("coalesce(@, 'UNKNOWN') AS @", _CONDITIONS)}, posted_speed_limit,
+    SELECT {each("coalesce(@, 'UNKNOWN') AS @", CONDITIONS)}, posted_speed_limit,
         count(*) AS crash_count, sum(severe)::BIGINT AS severe_count
     FROM labelled WHERE posted_speed_limit IS NOT NULL GROUP BY ALL HAVING count(*) >= 10
 )

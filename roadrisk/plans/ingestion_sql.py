@@ -24,7 +24,8 @@ SELECT run_id, dataset,
     coalesce(CASE WHEN field_name IS NOT NULL THEN record ->> 'crash_record_id' END, '')
         AS crash_record_id,
     count(*) AS record_count
-FROM records LEFT JOIN (FROM first_page WHERE field_name = 'crash_record_id') USING (run_id, dataset)
+FROM records
+LEFT JOIN (FROM first_page WHERE field_name = 'crash_record_id') USING (run_id, dataset)
 GROUP BY ALL
 """
 

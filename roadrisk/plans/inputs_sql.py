@@ -25,7 +25,8 @@ def as_time(cell: str) -> str:
 def as_number(cell: str) -> str:
     shape = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     number = f"try_cast(trim({cell}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({cell}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"""CASE WHEN regexp_full_match({cell}, '{shape}') AND isfinite({number})
+        THEN {number} END"""
 
 
 def share(part: str, whole: str) -> str:
@@ -37,7 +38,8 @@ def band(probability: str) -> str:
         WHEN {probability} <= 0.5::DOUBLE THEN 'Medium' ELSE 'High' END"""
 
 
-HAS_BAD_NUMBER = each(f"(@ IS NOT NULL AND {as_number('@')} IS NULL)", NUMBER_COLUMNS, " OR ")
+_IS_BAD_NUMBER = f"({cleaned('@')} IS NOT NULL AND {as_number('@')} IS NULL)"
+HAS_BAD_NUMBER = each(_IS_BAD_NUMBER, NUMBER_COLUMNS, " OR ")
 NUMERIC = each("@", FEATURES.numeric)
 CATEGORICAL = each("@", FEATURES.categorical)
 STORED_THRESHOLD = "'0.7000000000000002'::DOUBLE"
@@ -121,8 +123,8 @@ options AS (
     SELECT feature, category,
         (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category))::INT AS rank_no,
         count(*) AS crash_count
-    FROM (SELECT feature, coalesce(category, 'UNKNOWN') category FROM categories WHERE split <> 'test')
-    GROUP BY feature, category QUALIFY rank_no <= 25
+    FROM (SELECT feature, split, coalesce(category, 'UNKNOWN') AS category FROM categories)
+    WHERE split <> 'test' GROUP BY feature, category QUALIFY rank_no <= 25
 )"""
 
 
@@ -130,7 +132,7 @@ def linear_scoring(rows: str, key: str) -> str:
     """Defines ``slot_values``, ``scored`` and ``factors`` for ``rows`` under the stored model."""
     return f"""
 cells AS (
-    SELECT {key}, feature, CASE WHEN NOT isnan(number) THEN number END AS number, NULL::TEXT AS given
+    SELECT {key}, feature, if(isnan(number), NULL, number) AS number, NULL::TEXT AS given
     FROM {rows} UNPIVOT INCLUDE NULLS (number FOR feature IN ({NUMERIC}))
     UNION ALL
     SELECT {key}, feature, NULL, given

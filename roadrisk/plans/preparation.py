@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.ml import preprocess
 from roadrisk.ml.card import ModelCard
-from roadrisk.ml.classifiers import ClassBalance
 from roadrisk.ml.slots import SlotLayout
+from roadrisk.ml.summaries import class_weight_table
 from roadrisk.operators import drift, frequencies, quantiles, split
 from roadrisk.plans import inputs
-from roadrisk.runtime import in_parallel, new_folder, small_table
+from roadrisk.runtime import new_folder
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 
 
@@ -38,23 +36,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that offset the rare class in the first fit and in the refit."""
     parts = inputs.split(spark, data_dir)
-    fit_sets = {"train": parts.train, "refit": parts.refit}
-    balances = in_parallel(spark, *(partial(ClassBalance.of, rows) for rows in fit_sets.values()))
-    rows = (
-        {
-            "fit_set": name,
-            LABEL: label,
-            "crash_count": balance.count(label),
-            "balanced_weight": balance.balanced_weight(label),
-            "boosting_weight": balance.boosting_weight(label),
-        }
-        for name, balance in zip(fit_sets, balances)
-        for label in (0, 1)
-        if balance.count(label)
-    )
-    schema = f"""fit_set string, {LABEL} int, crash_count bigint,
-        balanced_weight double, boosting_weight double"""
-    return small_table(spark, rows, schema)
+    return class_weight_table(spark, {"train": parts.train, "refit": parts.refit})
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:

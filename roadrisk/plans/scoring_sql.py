@@ -72,7 +72,8 @@ FROM ({leading_slots("request_id", "importance")})
 CONFORM_INPUTS = f"""
 WITH {USUAL_VALUES}, {SCORED_REQUESTS},
 choices AS (
-    SELECT feature, coalesce(list(category ORDER BY rank_no) FILTER (rank_no > 0), ['UNKNOWN']) listed
+    SELECT feature,
+        coalesce(list(category ORDER BY rank_no) FILTER (rank_no > 0), ['UNKNOWN']) AS listed
     FROM feature_list LEFT JOIN options USING (feature) WHERE NOT is_numeric GROUP BY 1
 ),
 conformed AS (

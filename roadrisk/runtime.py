@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -94,10 +95,17 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, row_id)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A few rows of report figures as a DataFrame, without starting Python workers."""
-    document = json.dumps(list(rows), default=lambda moment: moment.isoformat())
-    records = F.from_json(F.lit(document), ArrayType(StructType.fromDDL(schema)))
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name; a lacking column is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:
+    """A few rows, as mappings or tuples, made a DataFrame without starting Python workers."""
+    row_type = StructType.fromDDL(schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(row_type.names, row)) for row in rows]
+    document = json.dumps(named, default=lambda moment: moment.isoformat())
+    records = F.from_json(F.lit(document), ArrayType(row_type), {"mode": "FAILFAST"})
     return spark.range(0, 1, 1, 1).select(F.inline(records))
 
 

@@ -86,7 +86,7 @@ class Database:
         if primary_key:
             key = f'"{primary_key}"'
             ranges = [f"{key} < '{_KEY_CUTS[0]}'", f"{key} >= '{_KEY_CUTS[-1]}' OR {key} IS NULL"]
-            ranges += [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(_KEY_CUTS)]
+            ranges += [f"{key} >= '{a}' AND {key} < '{b}'" for a, b in pairwise(_KEY_CUTS)]
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
         return rows.drop(_KEY_LENGTH)

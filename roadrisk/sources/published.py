@@ -11,7 +11,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingInputError
 from roadrisk.operators.ordering import top_per_group
+from roadrisk.runtime import union_all
 from roadrisk.sources import formats
 from roadrisk.sources.files import SharedFiles
 
@@ -180,4 +180,4 @@ class KeyedTable(Published):
             reader.parquet(f"{self.path}/{part}").withColumn("_part", F.lit(number))
             for number, part in enumerate(parts)
         )
-        return reduce(DataFrame.unionByName, numbered)
+        return union_all(numbered)

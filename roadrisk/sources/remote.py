@@ -11,7 +11,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
-from functools import partial, reduce
+from functools import partial
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadrisk import errors
 from roadrisk.errors import SourceError
-from roadrisk.runtime import materialize
+from roadrisk.runtime import materialize, union_all
 from roadrisk.schema import TIME
 from roadrisk.sources.pages import PAGE_FILE_OPTIONS, PullRequest
 
@@ -115,7 +115,9 @@ class PagedService:
         raise SourceError(f"Could not fetch {dataset} at {offset}: {problem}")
 
 
-def pull(spark: SparkSession, service: PagedService, request: PullRequest, run_id: int) -> DataFrame:
+def pull(
+    spark: SparkSession, service: PagedService, request: PullRequest, run_id: int
+) -> DataFrame:
     """Fetch all datasets on the executors and store the responses, so none is requested twice."""
     fetched = (
         _fetch(spark, service, dataset, request).select(
@@ -129,7 +131,7 @@ def pull(spark: SparkSession, service: PagedService, request: PullRequest, run_i
         )
         for number, dataset in enumerate(service.resources)
     )
-    return materialize(reduce(DataFrame.unionByName, fetched), PAGE_FILE_OPTIONS)
+    return materialize(union_all(fetched), PAGE_FILE_OPTIONS)
 
 
 def _fetch(

@@ -104,7 +104,8 @@ def csv_writer(
     """A writer of the SQL ``cells`` under ``header``, into one folder per ``split_by`` value."""
     if len(cells) < 2:
         # A record of one null cell would be a blank line, which readers skip; '' is written "".
-        cells, header = [f"coalesce({', '.join([*cells, "''"])})"], header or [""]
+        only = cells[0] if cells else "NULL"
+        cells, header = [f"coalesce({only}, '')"], header or [""]
     table = df.selectExpr(*cells, *split_by).toDF(*header, *split_by)
     return formats.writer(table, "csv").partitionBy(*split_by)
 
@@ -147,7 +148,7 @@ class Draft:
     name: str
     dataset: str
     columns: Sequence[str]
-    row_count: int | None = None
+    row_count: int
     run_id: int | None = None
 
 
@@ -167,14 +168,13 @@ class SnapshotFolder(Snapshots):
         return [self._describe(entry, name) for entry, name in named if name]
 
     def _describe(self, entry: Entry, name: re.Match) -> Snapshot:
-        marker = f"{self.root}/{entry.name}/{_MARKER}"
+        marker, is_sample = f"{self.root}/{entry.name}/{_MARKER}", bool(name["sample"])
         if entry.is_folder and self._files.exists(marker):
             facts = self._files.read_marker(marker)
             facts["modified_at"] = datetime.fromisoformat(facts["modified_at"])
-            return Snapshot(entry.name, is_complete=True, is_sample=bool(name["sample"]), **facts)
-        return Snapshot(
-            entry.name, name["dataset"], entry.modified_at, not entry.is_folder, bool(name["sample"])
-        )
+            return Snapshot(entry.name, is_complete=True, is_sample=is_sample, **facts)
+        is_complete = not entry.is_folder
+        return Snapshot(entry.name, name["dataset"], entry.modified_at, is_complete, is_sample)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         header = self._header(snapshot)
@@ -214,8 +214,9 @@ class SnapshotFolder(Snapshots):
         if self._files.exists(f"{self.root}/{name}"):
             raise AlreadyPublishedError(f"The snapshot {name} exists and is never overwritten")
         columns, path = sorted(df.columns), self.draft_path()
-        csv_writer(df, [quoted(column) for column in columns], columns).save(path)
-        return self.commit(Draft(path, name, dataset, columns))
+        writer = csv_writer(df, [quoted(column) for column in columns], columns)
+        _, row_count = in_parallel(self.spark, partial(writer.save, path), df.count)
+        return self.commit(Draft(path, name, dataset, columns, row_count))
 
     def draft_path(self) -> str:
         """A new place to write to, where no reader looks."""

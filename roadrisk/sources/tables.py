@@ -50,5 +50,7 @@ def read_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    children = (partial(read_table, spark, data_dir, f"{c.dataset}_raw") for c in (VEHICLES, PEOPLE))
-    return RawTables(*in_parallel(spark, partial(read_crashes, spark, data_dir), *children))
+    crashes = partial(read_crashes, spark, data_dir)
+    vehicles = partial(read_table, spark, data_dir, "vehicles_raw")
+    people = partial(read_table, spark, data_dir, "people_raw")
+    return RawTables(*in_parallel(spark, crashes, vehicles, people))

@@ -43,10 +43,10 @@ class StreamJob(ABC):
         cores = self.spark.sparkContext.defaultParallelism
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
         unset = {k: value for k, value in defaults.items() if not self.spark.conf.get(k, None)}
-        sinks = self.sinks(*streams)
+        sinks, checkpoints = self.sinks(*streams), f"{self.folder}/checkpoints"
         with session_settings(self.spark, unset):
             return [
-                sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, sink in sinks.items()
             ]
 

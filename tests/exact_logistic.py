@@ -1,4 +1,4 @@
-"""Preprocessing and the logistic optimum in plain pandas and NumPy, to hold Spark's fits against."""
+"""Preprocessing and the logistic optimum in pandas and NumPy, to hold Spark's fits against."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every value here, corrupt ones too, is made up for the tests."""
+"""Small tables full of awkward rows. Every value, corrupt ones too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -20,7 +20,10 @@ CATEGORIES = [
     *("it's", 'say "when"', "back\\slash", "x,y", "line\nfeed", "${env:HOME}", "__THIS__"),
     *("VÍA", "VÍA", "Ａ", "\U0001f6a7", "2ND_STOP/GO"),
 ]
-NUMBERS = ["1", "2", "2", "3", "30", "30.0", " 30 ", "63", "70", "0", "-0", "+5", "2.5e1", None, "NaN"]
+NUMBERS = [
+    *("1", "2", "2", "3", "30", "30.0", " 30 ", "63", "70"),
+    *("0", "-0", "+5", "2.5e1", None, "NaN"),
+]
 BAD_NUMBERS = ["1d", "2,5", "NAN", "Infinity", "1e999", "0x10", "3\n", " ", "٣", "9" * 400]
 GOOD_DATES = [
     *("2021-01-01", "2020-12-31T23:59:59.999999", " 2021-01-31 23:59:59 ", "2024-02-29T00:00:00.1"),
@@ -28,7 +31,8 @@ GOOD_DATES = [
 ]
 BAD_DATES = [
     *("2023-02-30T10:15:00.000", "2023-1-1", "2023-01-01T24:00:00", "2023-01-01T10:15:60", "2023"),
-    *("2023-01-01T10:15:00Z", "2023-01-01T10:15", "2023-01-01T10:15:00.1234567", "0000-01-01", "null"),
+    *("2023-01-01T10:15:00Z", "2023-01-01T10:15", "2023-01-01T10:15:00.1234567"),
+    *("0000-01-01", "null"),
 ]
 MISSING = [None, "", "nan", "NaN", "NULL"]
 PUBLISHED = ["2024-12-31", "2023-06-01", "2025-01-01", None, "soon"]
@@ -40,7 +44,8 @@ def _crash(pick: random.Random, number: int) -> dict:
     row |= {name: pick.choice(["0"] * 8 + ["1", None]) for name in INJURY_COLUMNS}
     common = number % 3 == 0
     row |= {name: pick.choice(["A"] if common else CATEGORIES) for name in FEATURES.categorical}
-    row |= {"work_zone_i": None, "hit_and_run_i": pick.choice(["Y", "N", None]), "alignment": "FLAT"}
+    row |= {"work_zone_i": None, "hit_and_run_i": pick.choice(["Y", "N", None])}
+    row["alignment"] = "FLAT"
     row[KEY] = f"{number:04x}"
     # A third of the crashes share the instant at which the splits are cut.
     row[TIME] = pick.choice(["2025-06-01T12:00:00", day.isoformat(), day.isoformat(" ")])
@@ -140,8 +145,8 @@ def _snapshots(pick: random.Random, raw: dict[str, list[dict]]) -> dict[str, lis
     index, files = [], []
     for name, dataset, day, is_complete, is_sample, rows in listed:
         flags = {"is_complete": is_complete, "is_sample": is_sample}
-        modified_at = datetime(2026, 1, day)
-        index.append({"snapshot_name": name, "dataset": dataset, "modified_at": modified_at, **flags})
+        entry = {"snapshot_name": name, "dataset": dataset, "modified_at": datetime(2026, 1, day)}
+        index.append(entry | flags)
         header = [pick.choice([column, f" {column.upper()} "]) for column in rows[0]]
         for start in range(0, len(rows) + 50, 50):
             buffer = io.StringIO()
@@ -173,10 +178,9 @@ def _stored_model(pick: random.Random) -> dict[str, list[dict]]:
         for node_no in sorted({0, *(2 * n + side for n in inner for side in (1, 2))}):
             slot = pick.choice(pick.choice([slots, slots[:9]]))
             amount = pick.choice([0.0, 0.5, 1.0]) if node_no in inner else pick.uniform(-1, 1)
-            nodes.append(
-                {"node_id": len(nodes), "tree_no": 3 * tree_no, "node_no": node_no, "amount": amount}
-                | {"is_leaf": node_no not in inner, "slot_name": slot["slot_name"] * (node_no in inner)}
-            )
+            place = {"node_id": len(nodes), "tree_no": 3 * tree_no, "node_no": node_no}
+            tested = slot["slot_name"] if node_no in inner else ""
+            nodes.append(place | {"is_leaf": not tested, "slot_name": tested, "amount": amount})
     return {"model_slots": slots, "model_trees": nodes}
 
 

@@ -11,7 +11,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from roadrisk.operators.curation import RawTables
 from roadrisk.runtime import small_table
@@ -59,11 +58,6 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(df.collect(), rows)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    names = StructType.fromDDL(schema).names
-    return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
-
-
 def report(key: str | None, date: str | None = "2022-03-04T05:06:07", **cells: str | None) -> dict:
     """A raw crash row; the cells that are not given are missing."""
     return {KEY: key, TIME: date, **cells}
@@ -78,8 +72,8 @@ def raw_tables(
     """Raw tables from `report` rows and (crash id, flag) pairs."""
     return RawTables(
         small_table(spark, crashes, SCHEMAS["crashes_raw"]),
-        table(spark, f"{KEY} string, towed_i string", vehicles),
-        table(spark, f"{KEY} string, person_type string", people),
+        small_table(spark, vehicles, f"{KEY} string, towed_i string"),
+        small_table(spark, people, f"{KEY} string, person_type string"),
     )
 
 

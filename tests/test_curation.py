@@ -8,14 +8,15 @@ from roadrisk.errors import DataQualityError
 from roadrisk.functions.sql import literal
 from roadrisk.operators import cleaning, quality
 from roadrisk.operators.curation import RawTables, curate, rejected_reports, sound_crashes
+from roadrisk.runtime import small_table
 from roadrisk.schema import COUNT_COLUMNS, KEY, LABEL, TIME, FeatureSpec
 from roadrisk.sources.tables import read_table
 from tests.odd_tables import BAD_DATES, BAD_NUMBERS, CATEGORIES
-from tests.support import physical_plan, raw_tables, report, rows_of, table
+from tests.support import physical_plan, raw_tables, report, rows_of
 
 
 def typed(spark, column, cells):
-    rows = cleaning.lenient_cast(table(spark, f"{column} string", [(cell,) for cell in cells]))
+    rows = cleaning.lenient_cast(small_table(spark, zip(cells), f"{column} string"))
     return [row[0] for row in rows.collect()]
 
 
@@ -47,7 +48,7 @@ def test_headers_that_collide_are_both_kept():
 
 def test_label(spark):
     injuries = [(1, 0), (None, 2), (0, 0), (None, None)]
-    crashes = table(spark, "injuries_fatal double, injuries_incapacitating double", injuries)
+    crashes = small_table(spark, injuries, "injuries_fatal double, injuries_incapacitating double")
     assert [row[LABEL] for row in cleaning.with_label(crashes).collect()] == [1, 1, 0, 0]
 
 

@@ -12,8 +12,9 @@ from roadrisk.functions.text import MISSING_TOKENS
 from roadrisk.operators.estimates import frequent_categories, ranking_estimates
 from roadrisk.plans import evaluation, evaluation_sql, exploration, scoring
 from roadrisk.plans.inputs_sql import as_time, cleaned, each
+from roadrisk.runtime import small_table
 from roadrisk.schema import DATASETS, FEATURES
-from tests.support import pairwise_auc, rows_of, run_sql, stepwise_precision, table
+from tests.support import pairwise_auc, rows_of, run_sql, stepwise_precision
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -50,7 +51,7 @@ def test_frequent_categories_are_found_and_rare_ones_left_out(spark, data_dir):
 
 
 def test_frequent_categories_stand_out_of_a_long_tail(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'just enough' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
+    value = "IF(id % 100 = 0, 'just enough', IF(id % 250 = 1, 'rare', string(id)))"
     found = frequent_categories(spark.range(300_000).selectExpr(f"{value} AS x"), ["x"]).collect()
     assert [row.category for row in found] == ["just enough"]
     assert found[0].estimated_count == pytest.approx(3_000, abs=0.005 * 300_000)
@@ -58,7 +59,8 @@ def test_frequent_categories_stand_out_of_a_long_tail(spark):
 
 def test_distinct_crashes_per_year(spark, data_dir):
     counts = f"""
-        SELECT '@_raw', year({as_time("crash_date")}) AS y, count(*), count(DISTINCT crash_record_id)
+        SELECT '@_raw', year({as_time("crash_date")}) AS y,
+            count(*), count(DISTINCT crash_record_id)
         FROM @_raw WHERE {cleaned("crash_record_id")} IS NOT NULL AND y IS NOT NULL GROUP BY y"""
     exact = sorted(run_sql(each(counts, DATASETS, " UNION ALL "), data_dir)[1])
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=3)) for row in exact]
@@ -75,7 +77,8 @@ def test_scores_too_crowded_to_bin_are_measured_exactly(spark):
     pick = random.Random(5)
     labels = [pick.randrange(2) for _ in range(400)]
     scores = [0.3 + 1e-9 * (pick.random() + label / 2) for label in labels]
-    rows = table(spark, "g int, label int, probability double", [(1, *c) for c in zip(labels, scores)])
+    cases = [(1, *case) for case in zip(labels, scores)]
+    rows = small_table(spark, cases, "g int, label int, probability double")
     (found,) = ranking_estimates(rows, ["g"]).collect()
     assert found.roc_auc == pytest.approx(pairwise_auc(labels, scores))
     assert found.pr_auc == pytest.approx(stepwise_precision(labels, scores))

@@ -6,7 +6,8 @@ import pytest
 
 from roadrisk.functions.scores import risk_band
 from roadrisk.operators import evaluation
-from tests.support import pairwise_auc, rows_of, stepwise_precision, table
+from roadrisk.runtime import small_table
+from tests.support import pairwise_auc, rows_of, stepwise_precision
 
 SCORES = "model int, label int, probability double"
 
@@ -18,7 +19,7 @@ def test_the_stored_threshold_is_on_the_grid():
 
 def test_rates_of_a_known_confusion_matrix(spark):
     cells = [(0, 0.7, 50_600), (0, 0.8, 5_872), (1, 0.7, 317), (1, 0.8, 563)]
-    scores = table(spark, "label int, probability double, n int", cells)
+    scores = small_table(spark, cells, "label int, probability double, n int")
     scores = scores.selectExpr("*", "explode(sequence(1, n))")
     found = evaluation.confusion_metrics(scores, [], evaluation.THRESHOLDS[12]).first()
     assert (found.tn, found.fp, found.fn, found.tp) == (50_600, 5_872, 317, 563)
@@ -28,7 +29,7 @@ def test_rates_of_a_known_confusion_matrix(spark):
 
 def test_all_metrics_of_a_small_case(spark):
     cases = zip([1, 0, 1, 0, 1, 0, 0, 0], [0.9, 0.8, 0.7, 0.7, 0.5, 0.3, 0.2, 0.1])
-    scores = table(spark, SCORES, [(1, *case) for case in cases] + [(2, 0, 0.6)])
+    scores = small_table(spark, [(1, *case) for case in cases] + [(2, 0, 0.6)], SCORES)
     mixed, no_positives = sorted(evaluation.evaluate(scores, ["model"]).collect())
     assert mixed.threshold == 0.30000000000000004
     assert (mixed.roc_auc, mixed.pr_auc, mixed.f2) == pytest.approx((23 / 30, 0.7, 15 / 17))
@@ -39,7 +40,7 @@ def test_ranking_metrics_match_brute_force(spark):
     pick = random.Random(4)
     labels = [int(pick.random() < 0.2) for _ in range(900)]
     scores = [pick.choice([0.5, round(pick.random(), 1), pick.random() ** (2 - y)]) for y in labels]
-    rows = table(spark, SCORES, [(1, *case) for case in zip(labels, scores)]).repartition(4)
+    rows = small_table(spark, [(1, *case) for case in zip(labels, scores)], SCORES).repartition(4)
     found = evaluation.ranking_metrics(rows, ["model"]).first()
     assert found.roc_auc == pytest.approx(pairwise_auc(labels, scores), abs=1e-12)
     assert found.pr_auc == pytest.approx(stepwise_precision(labels, scores), abs=1e-12)
@@ -47,11 +48,11 @@ def test_ranking_metrics_match_brute_force(spark):
 
 def test_recall_decides_and_the_first_wins_a_tie(spark):
     rows = [(1, 0.6, 0.9, 0.9), (2, 0.7, 0.1, 0.1), (3, 0.7, 0.1 + 1e-15, 0.1)]
-    leaderboard = table(spark, "no int, recall_severe double, pr_auc double, f2 double", rows)
+    leaderboard = small_table(spark, rows, "no int, recall_severe double, pr_auc double, f2 double")
     assert rows_of(evaluation.select_best(leaderboard, "no"), "no") == [(2,)]
 
 
 def test_band_limits_are_inclusive(spark):
-    scores = table(spark, "p double", [(0.2,), (0.2001,), (0.5,), (0.5001,), (None,)])
+    scores = small_table(spark, [(0.2,), (0.2001,), (0.5,), (0.5001,), (None,)], "p double")
     bands = [row[0] for row in scores.selectExpr(risk_band("p")).collect()]
     assert bands == ["Low", "Medium", "Medium", "High", None]

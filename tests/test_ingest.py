@@ -52,7 +52,8 @@ class FakeService:
 
 
 def service(transport: FakeService, token: str | None = TOKEN) -> PagedService:
-    return PagedService("fake:/v1/", {"crashes": "abcd"}, token, pause_seconds=0, transport=transport)
+    resources = {"crashes": "abcd"}
+    return PagedService("fake:/v1/", resources, token, pause_seconds=0, transport=transport)
 
 
 def ingested_ids(responses, workspace, request) -> str:
@@ -84,6 +85,14 @@ def test_recorded_responses_can_be_narrowed(spark, workspace):
     assert ingested_ids(responses, workspace, PullRequest("2021-01-04", 2, max_rows=2)) == "45"
 
 
+@pytest.mark.parametrize("keep_late_keys", [False, True])
+def test_keys_that_appear_late_are_kept_only_on_request(spark, odd_dir, workspace, keep_late_keys):
+    responses = read_table(spark, odd_dir, "api_pages").where("run_id = 1 AND dataset = 'crashes'")
+    asked = PullRequest(page_size=20, keep_late_keys=keep_late_keys)
+    manifest = Ingest(responses, workspace.snapshots, asked).run().first()
+    assert ("late_key" in manifest.header.split(",")) == keep_late_keys
+
+
 def test_a_page_that_keeps_failing_fails_the_pull(spark):
     broken = service(FakeService(hiccups=((503, ""),) * 4))
     with pytest.raises(PythonException, match="status 503") as failure:

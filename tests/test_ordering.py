@@ -8,9 +8,9 @@ import pytest
 
 from roadrisk.operators import ordering, split
 from roadrisk.operators.quantiles import exact_quantiles, numeric_ranges
-from roadrisk.runtime import session_settings
+from roadrisk.runtime import session_settings, small_table
 from roadrisk.schema import KEY, TIME
-from tests.support import assert_same_rows, physical_plan, rows_of, table
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +26,7 @@ def stormy(spark):
     start = datetime(2021, 1, 1)
     rows = [(start + timedelta(hours=min(n, 670)), f"{n:04d}") for n in range(1009)]
     shuffled = random.Random(1).sample(rows, len(rows))
-    return table(spark, f"{TIME} timestamp_ntz, {KEY} string", shuffled).repartition(5)
+    return small_table(spark, shuffled, f"{TIME} timestamp_ntz, {KEY} string").repartition(5)
 
 
 def test_rows_are_numbered_without_gaps(stormy):
@@ -58,7 +58,7 @@ def test_cut_positions():
 def test_running_totals_do_not_depend_on_the_ranges(spark, descending, edges):
     pick = random.Random(2)
     rows = [(g, float(v), pick.randrange(5)) for g in ("a", "b", None) for v in range(-20, 40)]
-    counts = table(spark, "g string, v double, n bigint", rows)
+    counts = small_table(spark, rows, "g string, v double, n bigint")
     sign = -1 if descending else 1
     expected = [
         (
@@ -75,13 +75,13 @@ def test_running_totals_do_not_depend_on_the_ranges(spark, descending, edges):
 def test_quantiles_match_numpy(spark):
     values = np.random.default_rng(3).lognormal(size=999).round(2).tolist() + [1.0] * 500
     levels = {"low": 0, "p01": 0.01, "p37": 0.37, "p99": 0.99, "high": 1}
-    column = table(spark, "x double", [(value,) for value in [*values, None, float("nan")]])
+    column = small_table(spark, [(value,) for value in [*values, None, float("nan")]], "x double")
     expected = ("x", len(values), *np.quantile(values, list(levels.values())).tolist())
     assert_same_rows(exact_quantiles(column, ["x"], levels).collect(), [expected])
 
 
 def test_ranges_interpolate_and_have_defaults(spark):
-    numbers = table(spark, "x double, gaps double", [(x, None) for x in (1, 2, 3, 10, None)])
+    numbers = small_table(spark, [(x, None) for x in (1, 2, 3, 10, None)], "x double, gaps double")
     assert_same_rows(
         numeric_ranges(numbers, ["x", "gaps"]).collect(),
         [("x", 4, 1.03, 2.5, 9.79), ("gaps", 0, 0.0, 0.0, 1.0)],

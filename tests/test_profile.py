@@ -10,20 +10,22 @@ from roadrisk.jobs.explore import explore
 from roadrisk.operators import association, profile
 from roadrisk.operators.curation import curate
 from roadrisk.operators.frequencies import rate_by_category
+from roadrisk.runtime import small_table
 from roadrisk.schema import LABEL, TIME
-from tests.support import raw_tables, report, rows_of, table
+from tests.support import raw_tables, report, rows_of
 
 
 @pytest.mark.parametrize("values", [[0, 63, 70], [30, 30], list(range(-7, 71))])
 def test_histogram_matches_numpy(spark, values):
-    bins = profile.histogram(table(spark, "x double", [(v,) for v in [*values, None]]), "x")
+    bins = profile.histogram(small_table(spark, [(v,) for v in [*values, None]], "x double"), "x")
     counts, edges = np.histogram(values, bins=30)
     assert rows_of(bins) == list(zip(range(30), edges, edges[1:], counts))
 
 
 def test_months_without_crashes_are_shown(spark):
-    crashes = [(datetime(2021, 1, 31, 23), 1), (datetime(2021, 3, 2), 0)]
-    assert rows_of(profile.monthly_rate(table(spark, f"{TIME} timestamp_ntz, {LABEL} int", crashes))) == [
+    rows = [(datetime(2021, 1, 31, 23), 1), (datetime(2021, 3, 2), 0)]
+    crashes = small_table(spark, rows, f"{TIME} timestamp_ntz, {LABEL} int")
+    assert rows_of(profile.monthly_rate(crashes)) == [
         (date(2021, 1, 31), 1, 1, 1.0),
         (date(2021, 2, 28), 0, 0, None),
         (date(2021, 3, 31), 1, 0, 0.0),
@@ -31,7 +33,8 @@ def test_months_without_crashes_are_shown(spark):
 
 
 def test_missing_categories_rank_but_are_not_rated(spark):
-    crashes = table(spark, f"sky string, {LABEL} int", [(None, 1), ("UNKNOWN", 0), ("CLEAR", 1)])
+    rows = [(None, 1), ("UNKNOWN", 0), ("CLEAR", 1)]
+    crashes = small_table(spark, rows, f"sky string, {LABEL} int")
     assert rows_of(rate_by_category(crashes, "sky", count=1)) == [("UNKNOWN", 1, 2, 1, 0.0)]
 
 
@@ -47,8 +50,12 @@ def test_missing_categories_rank_but_are_not_rated(spark):
     ],
 )
 def test_chi_square(spark, cells, dof, chi2, p_value):
-    rows = [(f"v{v}", label) for v, pair in enumerate(cells) for label, n in enumerate(pair) for _ in range(n)]
-    crossed = association.contingency(table(spark, f"x string, {LABEL} int", rows), ["x"])
+    rows = [
+        (f"value {number}", label)
+        for number, (others, severe) in enumerate(cells)
+        for label in [0] * others + [1] * severe
+    ]
+    crossed = association.contingency(small_table(spark, rows, f"x string, {LABEL} int"), ["x"])
     found = association.chi_square(crossed).first()
     assert (found.dof, found.chi2) == (dof, pytest.approx(chi2))
     assert found.p_value == pytest.approx(p_value, rel=1e-6, abs=0)

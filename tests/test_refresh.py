@@ -15,7 +15,7 @@ from roadrisk.sources.tables import SCHEMAS
 from roadrisk.streaming.backfill import landed
 from roadrisk.streaming.crashes import ChildCountStream, MonthlyRateStream
 from roadrisk.streaming.landing import PageLanding
-from tests.support import raw_tables, report, rows_of, table
+from tests.support import raw_tables, report, rows_of
 
 
 def test_late_rows_insert_update_and_delete(spark, tmp_path):
@@ -48,7 +48,8 @@ def test_late_rows_insert_update_and_delete(spark, tmp_path):
 
 def test_a_replayed_snapshot_changes_nothing(spark, tmp_path):
     history, schema = KeyedTable(spark, str(tmp_path), [KEY]), f"{KEY} string, alignment string"
-    old, new = table(spark, schema, [("a", "X"), ("b", "X")]), table(spark, schema, [("a", "")])
+    old = small_table(spark, [("a", "X"), ("b", "X")], schema)
+    new = small_table(spark, [("a", "")], schema)
     for name, records in [("old", old), ("new", new), ("new", new), ("old", old)]:
         upsert_snapshot(history, name, records)
     assert rows_of(history.read(), KEY, "alignment", "last_snapshot", "snapshot_count") == [
@@ -64,7 +65,8 @@ def deliver(spark, tmp_path):
     def run(job, **tables):
         landing = f"{tmp_path}/landing"
         for name, rows in tables.items():
-            small_table(spark, rows, SCHEMAS[name]).write.mode("append").parquet(f"{landing}/{name}")
+            arrived = small_table(spark, rows, SCHEMAS[name])
+            arrived.write.parquet(f"{landing}/{name}", mode="append")
         job.catch_up(*(landed(spark, landing, name) for name in tables))
 
     return run

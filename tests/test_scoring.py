@@ -9,8 +9,9 @@ from roadrisk.ml.contributions import Contributions, leading_factors, slot_contr
 from roadrisk.ml.slots import Slot, SlotLayout
 from roadrisk.ml.stored import StoredModel
 from roadrisk.plans import inputs
+from roadrisk.runtime import small_table
 from roadrisk.sources.tables import read_table
-from tests.support import rows_of, table
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
@@ -28,7 +29,7 @@ def test_display_names(slot_name, shown):
 def test_factors_rank_by_size_and_skip_the_negligible(spark):
     layout = SlotLayout(tuple(Slot(name, name, None, 0.0) for name in "abcde"))
     parts = Contributions(layout, [0.5, 3.0, 9.0, 1e-10, -1.0])
-    row = table(spark, "a double, b double, c double, d double, e double", [(2, -1, 0, 1, 1)])
+    row = small_table(spark, [(2, -1, 0, 1, 1)], "a double, b double, c double, d double, e double")
     factors = leading_factors(parts.attach(row), [], parts)
     assert rows_of(factors, "rank_no", "slot_name", "impact_score", "direction") == [
         (1, "b", -3.0, "Risk Down"),
@@ -41,14 +42,14 @@ def test_factors_rank_by_size_and_skip_the_negligible(spark):
 def test_category_lookup(spark, levels):
     layout = SlotLayout(tuple(Slot(f"s{n}", "road", f"r{n}", float(n == 1)) for n in range(levels)))
     parts = Contributions(layout, [float(n) for n in range(levels)])
-    rows = table(spark, "id int, road string", [(1, "r2"), (2, None), (3, "R2")])
+    rows = small_table(spark, [(1, "r2"), (2, None), (3, "R2")], "id int, road string")
     assert rows_of(slot_contributions(rows, "id", parts)) == [(1, "s2", 1, 2), (2, "s1", 1, 1)]
 
 
 def test_extreme_inputs_give_0_or_1(spark):
-    layout = SlotLayout((Slot("x", "x", None, 0.0, spread=0.5), Slot("y", "y", None, 0.0, spread=0.5)))
+    layout = SlotLayout(tuple(Slot(name, name, None, 0.0, spread=0.5) for name in "xy"))
     parts = Contributions(layout, [1.0, 0.0])
-    rows = table(spark, "x double, y double", [(1e308, 1e308), (-1e308, 1e308)])
+    rows = small_table(spark, [(1e308, 1e308), (-1e308, 1e308)], "x double, y double")
     assert rows_of(StoredModel(parts, parts).score(rows), "probability") == [(0.0,), (1.0,)]
 
 

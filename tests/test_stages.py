@@ -30,9 +30,16 @@ def recorded(small_dir, tmp_path) -> str:
     for dataset in DATASETS:
         records = pq.read_table(f"{small_dir}/{dataset}_raw.parquet").to_pylist()
         for offset in range(0, len(records) + 1, PAGE_SIZE):
-            page = {"page_id": len(responses), "run_id": 1, "dataset": dataset, "page_offset": offset}
-            body = json.dumps(records[offset : offset + PAGE_SIZE])
-            responses.append(page | {"fetched_at": datetime(2026, 1, 1), "http_status": 200, "body": body})
+            response = {
+                "page_id": len(responses),
+                "run_id": 1,
+                "dataset": dataset,
+                "page_offset": offset,
+                "fetched_at": datetime(2026, 1, 1),
+                "http_status": 200,
+                "body": json.dumps(records[offset : offset + PAGE_SIZE]),
+            }
+            responses.append(response)
     return write_tables({"api_pages": responses}, tmp_path, small_dir) + "/api_pages.parquet"
 
 
@@ -50,7 +57,8 @@ def test_a_run_resumes_from_ingest_to_scored_requests(workspace, small_dir, reco
     metrics = json.loads(document.read_text())
     assert sum(map(sum, metrics["test_metrics"]["confusion_matrix"])) == metrics["test_rows"]
     answers = workspace.scores.read().collect()
-    assert sorted(a.request_id for a in answers) == sorted(set(pq.read_table(requests)["request_id"].to_pylist()))
+    asked = set(pq.read_table(requests)["request_id"].to_pylist())
+    assert sorted(answer.request_id for answer in answers) == sorted(asked)
     for answer in answers:
         assert answer.threshold == metrics["validation_selection"]["threshold"]
         assert answer.predicted == (answer.probability >= answer.threshold)
@@ -63,8 +71,8 @@ def test_a_search_picks_publishes_and_serves_a_tree_model(spark, small_dir, work
     results = Run(workspace, 1, candidates=candidates).execute("train", "score")
     *validated, tested = sorted(results["train"].collect())
     best = max(validated, key=lambda fit: (fit.recall_severe, fit.pr_auc, fit.f2))
-    assert (tested.stage, tested.candidate_no, tested.threshold) == ("test", best.fit_no, best.threshold)
-    assert tested.fit_rows == best.fit_rows + best.eval_rows
+    assert (tested.candidate_no, tested.threshold) == (best.candidate_no, best.threshold)
+    assert (tested.stage, tested.fit_rows) == ("test", best.fit_rows + best.eval_rows)
 
     _, card = load_trained(workspace)
     assert card.selected_model["model_name"] == best.model_name

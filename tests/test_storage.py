@@ -12,11 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from roadrisk.errors import AlreadyPublishedError, MissingInputError, TooLargeError
-from roadrisk.runtime import collect_bounded, materialize, shared_folder
+from roadrisk.runtime import collect_bounded, materialize, shared_folder, small_table
 from roadrisk.sources.database import Database
 from roadrisk.sources.published import Delivery, KeyedTable, StoredTable
 from roadrisk.sources.snapshots import SnapshotFolder
-from tests.support import rows_of, table
+from tests.support import rows_of
 
 NOON = datetime(2026, 1, 2, 12, tzinfo=timezone.utc)
 
@@ -35,7 +35,7 @@ def test_a_bounded_collect_fails_rather_than_cuts(spark):
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_values_survive_every_format(spark, tmp_path, file_format):
     rows = [(' a,"b"\\\n ', 0.1 + 0.2, datetime(2021, 3, 28, 2, 30, 0, 123456)), (None, None, None)]
-    df = table(spark, "text string, number double, time timestamp_ntz", rows)
+    df = small_table(spark, rows, "text string, number double, time timestamp_ntz")
     assert rows_of(StoredTable(spark, str(tmp_path), file_format).replace(df)) == rows[::-1]
 
 
@@ -58,7 +58,7 @@ def test_upserts_and_deletes_match_a_dictionary_through_compaction(spark, tmp_pa
     for step, size in enumerate([3000, 5, 5, 5, 5, 3000, 5, 5]):
         keys = pick.sample(range(max(size, 8)), size)
         changes = [(key, pick.random(), pick.random() < 0.3) for key in keys]
-        df = table(spark, "k int, v double, is_deleted boolean", changes)
+        df = small_table(spark, changes, "k int, v double, is_deleted boolean")
         keyed.upsert(df, Delivery("feed", step))
         keyed.upsert(df.selectExpr("k", "-1D AS v"), Delivery("feed", pick.randint(0, step)))
         expected |= {key: None if is_deleted else value for key, value, is_deleted in changes}
@@ -67,18 +67,19 @@ def test_upserts_and_deletes_match_a_dictionary_through_compaction(spark, tmp_pa
 
 def test_a_snapshot_is_sorted_csv_and_is_never_overwritten(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path))
-    snapshot = folder.write(table(spark, "b string, a string", [('x"y', " 1")]), "crashes", NOON)
+    records = small_table(spark, [('x"y', " 1")], "b string, a string")
+    snapshot = folder.write(records, "crashes", NOON)
     assert (snapshot.name, snapshot.row_count) == ("crashes_raw_20260102_120000", 1)
     (part,) = (tmp_path / snapshot.name).glob("*.csv")
     assert part.read_text() == 'a,b\n 1,"x""y"\n'
     with pytest.raises(AlreadyPublishedError):
-        folder.write(table(spark, "a string", [("2",)]), "crashes", NOON)
+        folder.write(small_table(spark, [("2",)], "a string"), "crashes", NOON)
     assert rows_of(folder.read(snapshot)) == [(" 1", 'x"y')]
 
 
 def test_a_single_column_keeps_its_empty_cells(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path))
-    snapshot = folder.write(table(spark, "a string", [(None,), ("",), (" ",)]), "notes")
+    snapshot = folder.write(small_table(spark, [(None,), ("",), (" ",)], "a string"), "notes")
     assert rows_of(folder.read(snapshot)) == [("",), ("",), (" ",)]
 
 
@@ -97,7 +98,8 @@ def test_newest_goes_by_modification_time_and_skips_partial_output(spark, tmp_pa
     place("vehicles_raw_20270101_000000/part-0.csv", 100)
     folder = SnapshotFolder(spark, str(tmp_path))
     latest = folder.latest()
-    assert {name: t.first()["name"] for name, t in zip(latest, folder.read_each(latest.values()))} == {
+    contents = [records.first()["name"] for records in folder.read_each(latest.values())]
+    assert dict(zip(latest, contents)) == {
         "crashes": "crashes_raw_20240101_000000.csv",
         "people": "people_sample.csv",
     }
@@ -107,10 +109,10 @@ def test_newest_goes_by_modification_time_and_skips_partial_output(spark, tmp_pa
 @pytest.mark.parametrize("bad_rows", [[("b", "1"), ("b", "2")], [(None, "1")]])
 def test_a_broken_key_leaves_the_old_database_table(spark, bad_rows):
     database, schema = Database.from_session(spark), "id string, note string"
-    database.replace("notes", table(spark, schema, [("z", "gone")]), primary_key="id")
-    database.replace("notes", table(spark, schema, [("a", None), ("3", "kept")]), primary_key="id")
+    for rows in ([("z", "gone")], [("a", None), ("3", "kept")]):
+        database.replace("notes", small_table(spark, rows, schema), primary_key="id")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        database.replace("notes", table(spark, schema, bad_rows), primary_key="id")
+        database.replace("notes", small_table(spark, bad_rows, schema), primary_key="id")
     assert rows_of(database.read("notes", "id")) == [("3", "kept"), ("a", None)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +14,11 @@ from roadrisk.ml.preprocess import SlotEncoder, learn_layout
 from roadrisk.ml.search import validation_scores
 from roadrisk.operators.evaluation import THRESHOLDS
 from roadrisk.operators.split import split_by_time
-from roadrisk.plans import inputs, training
+from roadrisk.plans import inputs, scoring_sql, training
+from roadrisk.runtime import small_table
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 from tests.exact_logistic import ExactLogistic, split_crashes
-from tests.support import pairwise_auc, rows_of, stepwise_precision, table
+from tests.support import pairwise_auc, rows_of, run_sql, stepwise_precision
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
@@ -56,10 +58,11 @@ def test_fills_scaling_and_slots(spark):
     schema = "x double, flat double, gaps double, kind string, blank string"
     features = FeatureSpec(("x", "flat", "gaps"), ("kind", "blank"))
     fitting = [(x, 0.1, None, kind, None) for x, kind in zip([1, 2, 3, 10], "bbaa")]
-    layout = learn_layout(table(spark, schema, fitting), features)
-    later = table(spark, schema, [(None, 1.1, 2, None, "new"), (4, None, None, "z", None)])
+    layout = learn_layout(small_table(spark, fitting, schema), features)
+    later = small_table(spark, [(None, 1.1, 2, None, "new"), (4, None, None, "z", None)], schema)
     vectors = [row.features.toArray() for row in SlotEncoder(layout).transform(later).collect()]
-    assert [slot.slot_name for slot in layout.slots[2:]] == ["num__gaps", "cat__kind_a", "cat__kind_b"]
+    names = [slot.slot_name for slot in layout.slots]
+    assert names == ["num__x", "num__flat", "num__gaps", "cat__kind_a", "cat__kind_b"]
     np.testing.assert_allclose(vectors, [[(2.5 - 4) / 12.5**0.5, 1, 2, 1, 0], [0, 0, 0, 0, 0]])
 
 
@@ -116,7 +119,7 @@ def test_contributions_add_up_to_the_score(spark, data_dir, crashes):
     per_crash = explained.groupby(KEY)
     assert list(per_crash.size()) == [22] * (crashes.split == "test").sum()
     log_odds = per_crash.contribution.sum() + per_crash.intercept.first()
-    np.testing.assert_allclose(per_crash.probability.first(), 1 / (1 + np.exp(-log_odds)), atol=1e-12)
+    assert (per_crash.probability.first() - 1 / (1 + np.exp(-log_odds))).abs().max() < 1e-12
 
 
 def test_each_year_is_measured_by_a_model_of_the_years_before(spark, data_dir, crashes):
@@ -128,11 +131,23 @@ def test_each_year_is_measured_by_a_model_of_the_years_before(spark, data_dir, c
         assert fold[1:5] == (len(earlier), earlier[LABEL].sum(), len(year), year[LABEL].sum())
         if year[LABEL].nunique() == 2:
             case = year[LABEL], ExactLogistic(earlier).probabilities(year)
-            assert fold[5:] == pytest.approx((pairwise_auc(*case), stepwise_precision(*case)), abs=0.01)
+            assert fold.roc_auc == pytest.approx(pairwise_auc(*case), abs=0.01)
+            assert fold.pr_auc == pytest.approx(stepwise_precision(*case), abs=0.01)
         else:
             assert fold.roc_auc is None
 
 
+def test_requests_are_answered_by_the_published_model(spark, small_dir):
+    fitting = split_crashes(small_dir).query("split != 'test'")
+    columns, rows = run_sql(scoring_sql.CONFORM_INPUTS, small_dir)
+    conformed = pd.DataFrame(rows, columns=columns).sort_values("request_id")
+    answered = training.train_and_answer_requests(spark, small_dir, [Logistic(c=0.5)])
+    answers = answered.toPandas().sort_values("request_id")
+    assert list(answers.request_id) == list(conformed.request_id)
+    expected = ExactLogistic(fitting, c=0.5).probabilities(conformed)
+    assert np.abs(answers.probability - expected).mean() < 5e-4
+
+
 def test_the_forest_finds_severe_crashes(spark, medium_dir):
     validation = split_crashes(medium_dir).query("split == 'validation'")
     scored = by_crash(training.train_forest(spark, medium_dir), validation)
@@ -155,8 +170,8 @@ def test_importance_covers_every_feature(spark, odd_dir):
 
 
 def test_a_shorter_boosted_candidate_equals_its_own_fit(small_split, small_set):
-    short = Boosted(depth=2, trees=3)
-    shared = validation_scores(small_set, small_split.validation, [short, Boosted(depth=2, trees=6)])
+    short, longer = Boosted(depth=2, trees=3), Boosted(depth=2, trees=6)
+    shared = validation_scores(small_set, small_split.validation, [short, longer])
     own = RiskModel.fit(short, small_set).score(small_split.validation)
     assert rows_of(shared.where("candidate_no = 1"), "probability") == rows_of(own, "probability")
     assert rows_of(shared.where("candidate_no = 2"), "probability") != rows_of(own, "probability")
@@ -166,10 +181,8 @@ def test_later_crashes_and_file_layout_do_not_move_a_fit(small_split, small_set)
     scrambled = {LABEL: F.lit(1), "crash_hour": F.lit(99.0), "alignment": F.lit("NEW")}
     later = small_split.validation.union(small_split.test).withColumns(scrambled)
     other = TrainingSet.of(split_by_time(small_split.train.union(later).repartition(7)).train)
-    first, second = (
-        dict(rows_of(RiskModel.fit(Forest(trees=5), data).score(small_split.test), KEY, "probability"))
-        for data in (small_set, other)
-    )
+    models = (RiskModel.fit(Forest(trees=5), data) for data in (small_set, other))
+    first, second = (dict(rows_of(m.score(small_split.test), KEY, "probability")) for m in models)
     assert first == pytest.approx(second, abs=1e-12)
 
 
