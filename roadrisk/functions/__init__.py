@@ -1 +1,5 @@
-"""Row-level building blocks. Each returns Spark SQL text, so they nest and stay in the JVM."""
+"""Row-level building blocks, which take and return Spark SQL text.
+
+The tables are wide, and text reaches the JVM in one call per column where `Column` objects need one
+per operator. Pass names through `sql.quoted` and values through `sql.literal`.
+"""

@@ -10,17 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.operators import changes
-from roadrisk.operators.curation import (
-    IN_CONFLICT,
-    IS_SOUND,
-    RawTables,
-    rejected_reports,
-    report_aggregates,
-    typed_reports,
-)
+from roadrisk.operators.curation import CONFLICT, IN_CONFLICT, IS_SOUND, RawTables, rejected_reports
 from roadrisk.operators.rollup import child_counts
+from roadrisk.operators.tallies import CURATED_ROW, fold, report_tallies
 from roadrisk.runtime import materialize, union_all
-from roadrisk.schema import COUNT_COLUMNS, CURATED_COLUMNS, KEY, SOURCE_COLUMNS, START_DATE
+from roadrisk.schema import COUNT_COLUMNS, KEY, START_DATE, VALUE_COLUMNS
 from roadrisk.sources.files import SharedFiles
 from roadrisk.sources.published import Delivery, KeyedTable
 
@@ -28,9 +22,8 @@ from roadrisk.sources.published import Delivery, KeyedTable
 class CuratedLedger:
     """The curated crashes, kept equal to a full rebuild as deliveries are merged in any order.
 
-    The stored table has a row for every id seen. Rows that are not curated remember children that
-    came before their crash, and conflicts, which no later report can undo. A merge never goes
-    back to the raw history: it writes only the ids in its delivery, and publishes them in one step.
+    The stored table has the tally of every id seen, curated or not. A merge never goes back to the
+    raw history: it writes only the ids in its delivery, and publishes them in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str, start_date: str = START_DATE):
@@ -40,7 +33,7 @@ class CuratedLedger:
         self._start_date = start_date
 
     def curated(self) -> DataFrame:
-        return self._table.read().where(IS_SOUND).selectExpr(*CURATED_COLUMNS)
+        return self._table.read().where(IS_SOUND).selectExpr(*CURATED_ROW)
 
     def rejected(self) -> DataFrame:
         """The crash rows refused so far, each with its ``reject_reason``."""
@@ -57,49 +50,53 @@ class CuratedLedger:
         """Insert, update and delete the crashes that ``rows`` affect. A replay changes nothing."""
         if self._table.has_applied(delivery):
             return
+        known = None
+        if self._table.exists():
+            ids = union_all(table.select(KEY) for table in rows.by_dataset().values())
+            known = materialize(self._table.read(keys=materialize(ids.distinct())))
+        set_aside = partial(self._set_aside, rows.crashes, known, delivery)
+        self._table.upsert(self._merged(rows, known), delivery, before_commit=set_aside)
+
+    def _merged(self, rows: RawTables, known: DataFrame | None) -> DataFrame:
+        """The new ledger row of every id in a delivery, folded together with its ``known`` one."""
         tallies = [
-            typed_reports(rows.crashes, self._start_date).selectExpr("*", "false AS was_curated"),
+            report_tallies(rows.crashes, self._start_date).selectExpr("*", "false AS was_curated"),
             child_counts(rows.vehicles, rows.people).selectExpr("*", "true AS gained_children"),
         ]
-        if self._table.exists():
-            ids = union_all(table.select(KEY) for table in rows.by_dataset().values())
-            known = self._table.read(keys=materialize(ids.distinct()))
+        if known is not None:
             tallies.append(known.selectExpr("*", f"{IS_SOUND} AS was_curated"))
-        merged = (
-            union_all(tallies)
-            .groupBy(KEY)
-            .agg(
-                *report_aggregates(),
-                *(F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in COUNT_COLUMNS),
-                F.expr("count_if(was_curated) > 0 AS was_curated"),
-                F.expr("count_if(gained_children) > 0 AS gained_children"),
-            )
-            .selectExpr(
-                "* EXCEPT (was_curated, gained_children)",
-                f"""CASE WHEN NOT {IS_SOUND} THEN IF(was_curated, 'deleted', NULL)
-                    WHEN NOT was_curated THEN 'inserted'
-                    WHEN gained_children THEN 'updated' ELSE 'unchanged' END AS change_type""",
-                f"{self._table.version() + 1} AS merge_no",
-            )
+        folded = fold(
+            union_all(tallies),
+            F.expr("count_if(was_curated) > 0 AS was_curated"),
+            F.expr("count_if(gained_children) > 0 AS gained_children"),
+        )
+        return folded.selectExpr(
+            "* EXCEPT (was_curated, gained_children)",
+            f"""CASE
+                WHEN NOT {IS_SOUND} THEN IF(was_curated, 'deleted', NULL)
+                WHEN NOT was_curated THEN 'inserted'
+                WHEN gained_children THEN 'updated'
+                ELSE 'unchanged' END AS change_type""",
+            f"{self._table.version() + 1} AS merge_no",
         )
-        self._table.upsert(merged, delivery, partial(self._set_aside, rows.crashes, delivery))
 
-    def _set_aside(self, crashes: DataFrame, delivery: Delivery, merged: DataFrame) -> None:
+    def _set_aside(
+        self, crashes: DataFrame, known: DataFrame | None, delivery: Delivery, merged: DataFrame
+    ) -> None:
         """Quarantine the delivery's rejected rows, and the curated crashes that they displace."""
         files = SharedFiles(self._spark, self._quarantine)
         source = quote(delivery.source, safe="")
         target = f"{self._quarantine}/delivery-{source}-{delivery.sequence}"
         if files.exists(target):
             return
-        rejected = rejected_reports(crashes, self._start_date, merged.where(IN_CONFLICT))
-        if self._table.exists():
-            displaced = self._table.read(keys=merged.where("change_type = 'deleted'")).selectExpr(
-                *(f"string({name}) AS {name}" for name in SOURCE_COLUMNS),
-                "'conflicting_versions' AS reject_reason",
-            )
-            rejected = rejected.unionByName(displaced, allowMissingColumns=True)
+        conflicts = materialize(merged.where(IN_CONFLICT).select(KEY))
+        rejected = [rejected_reports(crashes, self._start_date, conflicts)]
+        if known is not None:
+            displaced = known.where(IS_SOUND).join(conflicts, KEY, "left_semi")
+            as_text = (f"string(report.{name}) AS {name}" for name in VALUE_COLUMNS)
+            rejected.append(displaced.selectExpr(KEY, *as_text, f"'{CONFLICT}' AS reject_reason"))
         draft = f"{self._quarantine}/draft-{uuid.uuid4().hex}"
-        rejected.write.parquet(draft)
+        union_all(rejected).write.parquet(draft)
         files.move(draft, target)
 
 

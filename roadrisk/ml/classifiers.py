@@ -172,7 +172,6 @@ class Forest:
             featureSubsetStrategy="sqrt",
             weightCol="balanced_weight",
             cacheNodeIds=True,
-            checkpointInterval=4,
             seed=SEED,
         ).fit(data.vectors)
 

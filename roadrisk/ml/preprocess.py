@@ -87,7 +87,7 @@ def slot_table(fitting: DataFrame, features: FeatureSpec = FEATURES) -> DataFram
         F.expr(f"{rows} - sum(crash_count) AS nulls"),
         F.expr("min(struct(-crash_count, category)).category AS mode"),
     )
-    categories = counts.join(per_feature, "feature").selectExpr(
+    categories = counts.join(F.broadcast(per_feature), "feature").selectExpr(
         f"concat('{CATEGORY_PREFIX}', feature, '_', category) AS slot_name",
         "feature",
         "category",

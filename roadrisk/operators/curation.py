@@ -31,6 +31,7 @@ from roadrisk.schema import (
 # On a row of `reports_by_id`: the id has one version, and that version is well formed.
 IS_SOUND = "coalesce(lowest_version = highest_version AND NOT has_malformed_number, false)"
 IN_CONFLICT = "coalesce(lowest_version <> highest_version, false)"
+CONFLICT = "conflicting_versions"
 
 # On a raw row. Reports of one id are compared by their digest, which stands in for 24 columns in
 # the shuffle. That then carries only the columns that the caller goes on to use.
@@ -53,21 +54,17 @@ class RawTables:
         return {f"{dataset}_raw": table for dataset, table in self.by_dataset().items()}
 
 
-def report_aggregates() -> list[Column]:
-    """Folds the reports of one id, or earlier folds of them, into one row.
-
-    The values mean something only where all versions agree, and there `max` returns them.
-    """
+def version_aggregates() -> list[Column]:
+    """Folds the reports of one id, or earlier folds of them, into what `IS_SOUND` reads."""
     return [
         F.expr("min(lowest_version) AS lowest_version"),
         F.expr("max(highest_version) AS highest_version"),
         F.expr("max(has_malformed_number) AS has_malformed_number"),
-        *(F.expr(f"max({c}) AS {c}") for c in VALUE_COLUMNS),
     ]
 
 
 def typed_reports(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
-    """The identified reports from ``start_date`` on, typed and ready for `report_aggregates`."""
+    """The identified reports from ``start_date`` on, typed, each with its version."""
     require_columns(crashes, SOURCE_COLUMNS, "crashes")
     in_scope = dated_from(crashes, start_date).where(text.is_present(KEY))
     typed = in_scope.selectExpr(
@@ -80,8 +77,12 @@ def typed_reports(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame
 
 
 def reports_by_id(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
-    """One row per id. The fold also runs before the shuffle, so a common id is no hot spot."""
-    return typed_reports(crashes, start_date).groupBy(KEY).agg(*report_aggregates())
+    """One row per id. The fold also runs before the shuffle, so a common id is no hot spot.
+
+    The values mean something only where all versions agree, and there `max` returns them.
+    """
+    values = (F.expr(f"max({name}) AS {name}") for name in VALUE_COLUMNS)
+    return typed_reports(crashes, start_date).groupBy(KEY).agg(*version_aggregates(), *values)
 
 
 def sound_crashes(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
@@ -95,6 +96,16 @@ def curate(raw: RawTables, start_date: str = START_DATE) -> DataFrame:
     return attach_rollup(with_vehicles, raw.people, PEOPLE)
 
 
+def own_fault(start_date: str = START_DATE) -> str:
+    """SQL for the first reason to reject a raw row that lies in the row itself, if there is one."""
+    date = text.parse_date(TIME)
+    return f"""CASE
+        WHEN ({date} >= {text.instant(start_date)}) IS NOT TRUE
+            THEN IF({text.is_malformed(TIME, date)}, 'malformed_date', NULL)
+        WHEN NOT {text.is_present(KEY)} THEN 'missing_id'
+        WHEN {HAS_MALFORMED_NUMBER} THEN 'malformed_number' END"""
+
+
 def rejected_reports(
     crashes: DataFrame, start_date: str = START_DATE, conflicts: DataFrame | None = None
 ) -> DataFrame:
@@ -105,13 +116,7 @@ def rejected_reports(
     """
     if conflicts is None:
         conflicts = materialize(reports_by_id(crashes, start_date).where(IN_CONFLICT).select(KEY))
-    date = text.parse_date(TIME)
-    reason = f"""CASE
-        WHEN ({date} >= {text.instant(start_date)}) IS NOT TRUE
-            THEN IF({text.is_malformed(TIME, date)}, 'malformed_date', NULL)
-        WHEN NOT {text.is_present(KEY)} THEN 'missing_id'
-        WHEN {HAS_MALFORMED_NUMBER} THEN 'malformed_number'
-        WHEN in_conflict THEN 'conflicting_versions' END"""
+    reason = f"coalesce({own_fault(start_date)}, IF(in_conflict, '{CONFLICT}', NULL))"
     return (
         crashes.join(conflicts.selectExpr(KEY, "true AS in_conflict"), KEY, "left")
         .withColumn("reject_reason", F.expr(reason))

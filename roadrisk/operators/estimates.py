@@ -20,8 +20,10 @@ from roadrisk.schema import KEY, TIME, UNKNOWN
 _BINS_PER_LOGIT = 256
 _SMALLEST_SCORE = 1e-9
 
+_SKETCHES_PER_MERGE = 1000
 
-def numeric_ranges(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+
+def numeric_ranges(df: DataFrame, columns: Sequence[str], accuracy: int = 2_500) -> DataFrame:
     """Each column's 1st, 50th and 99th percentile, off in rank by at most n / ``accuracy``."""
     figures = per_column(
         df,
@@ -56,7 +58,10 @@ def frequent_categories(raw: DataFrame, columns: Sequence[str], share: float = 0
 
 
 def crashes_per_year(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows and, within about 1%, different crash ids in each raw table and year."""
+    """Rows and, within about 1%, different crash ids in each raw table and year.
+
+    Every input partition sends a sketch per year, so they are merged in two steps.
+    """
     dated = (
         table.where(text.is_present(KEY)).selectExpr(
             f"{literal(name)} AS table_name", f"year({text.parse_date(TIME)}) AS crash_year", KEY
@@ -65,10 +70,13 @@ def crashes_per_year(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         union_all(dated)
+        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("table_name", "crash_year", "branch")
+        .agg(F.expr("count(crash_year) AS n"), F.expr(f"hll_sketch_agg({KEY}, 15) AS sketch"))
         .groupBy("table_name", "crash_year")
         .agg(
-            F.expr("count(crash_year) AS row_count"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg({KEY}, 15)) AS estimated_crashes"),
+            F.expr("sum(n) AS row_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimated_crashes"),
         )
         .where("row_count > 0")
     )

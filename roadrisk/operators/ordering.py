@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -11,20 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import constant_array
-from roadrisk.runtime import materialize
+from roadrisk.functions.text import instant
+from roadrisk.runtime import collect_bounded, materialize
 
-# Spark merges a top-k in one task, so larger ranks are found by numbering the rows instead.
+Order = Sequence[str | Column]
+
+# Spark merges a top-k in one task, so it is used only on inputs known to be this small.
 TOP_K_LIMIT = 100_000
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+
+# A running total has at least this many rows to a range, and finds its edges from as many.
+_ROWS_PER_RANGE = 200
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 65_536
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[str | Column], name: str = "row_no"
-) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, order: Order, name: str = "row_no") -> tuple[DataFrame, int]:
     """Number the rows from 0 in ``order`` without gaps. Also returns how many there are.
 
     One range sort on the whole key cuts even a long run of equal leading values into even parts.
@@ -38,17 +44,39 @@ def number_rows(
     return ordered.withColumn(name, F.expr(number)).drop("_id"), sum(sizes.values())
 
 
-def first_rows(df: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``."""
-    if count <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(count)
-    numbered, _ = number_rows(df, order, "_row_no")
-    return numbered.where(f"_row_no < {count}").drop("_row_no")
+def _rows_between(df: DataFrame, size: int, order: Order, start: int, stop: int) -> DataFrame:
+    """The rows from position ``start`` up to ``stop`` in a table of known ``size``."""
+    if size <= TOP_K_LIMIT:
+        return df.orderBy(*order).offset(start).limit(stop - start)
+    # The salt lets the sort cut through a large group of rows that tie throughout.
+    numbered, _ = number_rows(df.withColumn("_salt", F.rand(0)), [*order, "_salt"], "_row_no")
+    return numbered.where(f"_row_no >= {start} AND _row_no < {stop}").drop("_salt", "_row_no")
 
 
-def top_per_group(
-    df: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int
-) -> DataFrame:
+class Timeline:
+    """Finds positions in time order from the rows per day, and orders only the days concerned."""
+
+    def __init__(self, df: DataFrame, time: str, tie_break: str | Column):
+        self._df, self._time, self._order = df, time, [time, tie_break]
+        per_day = df.groupBy(F.col(time).cast("date")).count()
+        days = sorted(collect_bounded(per_day, date.max.toordinal(), "days"))
+        self._days = [day for day, _ in days]
+        self._starts = list(accumulate((count for _, count in days), initial=0))
+        self.size = self._starts[-1]
+
+    def rows_between(self, start: int, stop: int) -> DataFrame:
+        stop = min(stop, self.size)
+        if start >= stop:
+            return self._df.where("false")
+        first, last = (bisect_right(self._starts, place) - 1 for place in (start, stop - 1))
+        opens, closes = f"{self._days[first]} 00:00:00", f"{self._days[last]} 23:59:59.999999"
+        days = self._df.where(f"{self._time} BETWEEN {instant(opens)} AND {instant(closes)}")
+        before = self._starts[first]
+        size = self._starts[last + 1] - before
+        return _rows_between(days, size, self._order, start - before, stop - before)
+
+
+def top_per_group(df: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with ``rank_no`` from 1.
 
     Spark applies the limit in each partition before the shuffle, so a huge group stays spread.
@@ -58,13 +86,18 @@ def top_per_group(
 
 
 def range_edges(df: DataFrame, value: str) -> list[float]:
-    """Values that cut a numeric column into ranges of about equal size, several for each task."""
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    """Values that cut a numeric column into ranges of about equal size, several for each task.
+
+    As in Spark's own range sort they come from a sample, whose size does not grow with the table.
+    """
+    rows, partitions = df.count(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(rows // _ROWS_PER_RANGE, _RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    if ranges < 2:
+        return []
+    drawn = df.select(value).sample(ranges * _ROWS_PER_RANGE / rows, seed=0)
     shares = constant_array((i / ranges for i in range(1, ranges)), "double")
-    edges = df.selectExpr(f"percentile_approx({value}, {shares}, {4 * ranges})").first()[0]
-    return sorted({edge for edge in edges or () if math.isfinite(edge)})
+    edges = drawn.selectExpr(f"percentile_approx({value}, {shares}, {4 * ranges})").first()[0]
+    return sorted({edge for edge in edges if math.isfinite(edge)})
 
 
 def running_totals(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions import text
 from roadrisk.functions.sql import literal, quoted
 from roadrisk.operators.cleaning import require_columns
+from roadrisk.runtime import union_all
 from roadrisk.schema import COUNT_COLUMNS, KEY, PEOPLE, VEHICLES, ChildRollup
 
 
@@ -32,12 +33,14 @@ def roll_up(child: DataFrame, rollup: ChildRollup) -> DataFrame:
     return _add_up(_increments(child, rollup), rollup.counts)
 
 
+def child_increments(vehicles: DataFrame, people: DataFrame) -> DataFrame:
+    """What each row of either table adds to the four counts of its crash."""
+    return union_all([_increments(vehicles, VEHICLES), _increments(people, PEOPLE)])
+
+
 def child_counts(vehicles: DataFrame, people: DataFrame) -> DataFrame:
     """All four counts for every id in either table, in one shuffle. Also takes streams."""
-    increments = _increments(vehicles, VEHICLES).unionByName(
-        _increments(people, PEOPLE), allowMissingColumns=True
-    )
-    return _add_up(increments, COUNT_COLUMNS)
+    return _add_up(child_increments(vehicles, people), COUNT_COLUMNS)
 
 
 def attach_rollup(crashes: DataFrame, child: DataFrame, rollup: ChildRollup) -> DataFrame:

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import literal
 from roadrisk.functions.text import instant
-from roadrisk.operators import ordering
 from roadrisk.operators.cleaning import require_columns, with_label
-from roadrisk.runtime import collect_bounded, in_parallel, materialize
+from roadrisk.operators.ordering import Timeline, number_rows
+from roadrisk.runtime import in_parallel, materialize
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_PERCENT = 80
 VALIDATION_PERCENT = 10
 
-_CALENDAR_DAYS = date.max.toordinal()
-
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -75,49 +70,32 @@ def modelling_columns(curated: DataFrame, features: FeatureSpec = FEATURES) -> D
 
 def numbered_in_time(crashes: DataFrame) -> DataFrame:
     """Add ``row_no``, by time and then id, and the ``split`` that this position falls in."""
-    numbered, total = ordering.number_rows(crashes, [TIME, KEY])
+    numbered, total = number_rows(crashes, [TIME, KEY])
     return _with_split(numbered, *(f"row_no < {position}" for position in cut_positions(total)))
 
 
 def split_by_time(crashes: DataFrame, is_stored: bool = False) -> TimeSplit:
     """The same split as `numbered_in_time`, without sorting or shuffling the table.
 
-    Only the two crashes at the cuts matter. Counts per day locate their days, and just those two
-    days are ordered. Select the columns you need first: unless the input is a plain scan already,
-    it is stored once for reuse.
+    Only the two crashes at the cuts matter. Select the columns you need first: unless the input
+    ``is_stored`` already, it is written once for reuse.
     """
     stored = crashes if is_stored else materialize(crashes)
-    per_day = stored.groupBy(F.expr(f"CAST({TIME} AS DATE)")).count()
-    days = sorted(collect_bounded(per_day, _CALENDAR_DAYS, "crash days"))
-    starts = list(accumulate((count for _, count in days), initial=0))
-    total = starts[-1]
+    timeline = Timeline(stored.select(TIME, KEY), TIME, KEY)
 
-    def before(position: int) -> str:
+    def comes_before(position: int) -> str:
         if position == 0:
             return "false"
-        index = bisect_right(starts, position) - 1
-        return _before_crash(stored, *days[index], place=position - starts[index])
+        time, key = timeline.rows_between(position, position + 1).first()
+        moment = instant(time.isoformat())
+        return f"({TIME} < {moment} OR {TIME} = {moment} AND {KEY} < {literal(key)})"
 
-    first, second = cut_positions(total)
-    cuts = in_parallel(crashes.sparkSession, partial(before, first), partial(before, second))
-    sizes = {TRAIN: first, VALIDATION: second - first, TEST: total - second}
+    first, second = cut_positions(timeline.size)
+    cuts = in_parallel(crashes.sparkSession, *(partial(comes_before, p) for p in (first, second)))
+    sizes = {TRAIN: first, VALIDATION: second - first, TEST: timeline.size - second}
     return TimeSplit(stored, sizes, *cuts)
 
 
-def _before_crash(crashes: DataFrame, day: date, day_count: int, place: int) -> str:
-    """The predicate "comes before the crash at ``place`` of ``day``"."""
-    that_day = crashes.select(TIME, KEY).where(
-        f"{TIME} BETWEEN {instant(str(day))} AND {instant(f'{day} 23:59:59.999999')}"
-    )
-    if day_count <= ordering.TOP_K_LIMIT:
-        crash = that_day.orderBy(TIME, KEY).offset(place).first()
-    else:
-        numbered, _ = ordering.number_rows(that_day, [TIME, KEY])
-        crash = numbered.where(f"row_no = {place}").first()
-    moment = instant(crash[TIME].isoformat())
-    return f"({TIME} < {moment} OR {TIME} = {moment} AND {KEY} < {literal(crash[KEY])})"
-
-
 def split_summary(split: TimeSplit) -> DataFrame:
     """Size, severe rate and date range of each split that has crashes."""
     return split.labelled.groupBy("split").agg(

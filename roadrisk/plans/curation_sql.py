@@ -10,14 +10,7 @@ from roadrisk.plans.inputs_sql import (
     each,
     share,
 )
-from roadrisk.schema import (
-    COUNT_COLUMNS,
-    CURATED_COLUMNS,
-    DATASETS,
-    NUMBER_COLUMNS,
-    SOURCE_COLUMNS,
-    TEXT_COLUMNS,
-)
+from roadrisk.schema import COUNT_COLUMNS, DATASETS, NUMBER_COLUMNS, SOURCE_COLUMNS
 
 FEATURE_TABLE = f"WITH {CURATED} SELECT * FROM curated"
 
@@ -138,17 +131,6 @@ UNION ALL SELECT 2, true, * FROM ({_live_figures("2024-01-01")}) WHERE (FROM str
 UNION ALL SELECT 3, true, * FROM ({_live_figures("2023-01-01")})
 """
 
-TABLE_SCAN_WITH_FALLBACK = f"""
-WITH {CURATED}
-SELECT unnest(['filled', 'empty', 'absent']) AS situation,
-    unnest([if(count(*) > 0, 'table', 'csv'), 'csv', 'csv']) AS loaded_from, count(*) AS row_count,
-    {each("count(*) FILTER (@ IS NULL)", CURATED_COLUMNS, " + ")} AS null_cells,
-    coalesce(sum(length(concat({each("@", TEXT_COLUMNS)}))), 0)::BIGINT AS text_chars,
-    coalesce(sum(people_count), 0)::BIGINT AS people_total,
-    min(crash_date) AS first_date, max(crash_date) AS last_date
-FROM curated
-"""
-
 _FIRST_DELIVERY = f"{as_time('published_on')} < TIMESTAMP '2025-01-01'"
 
 INCREMENTAL_FEATURE_REFRESH = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.jobs.score import REQUEST_ID, distinct_requests, score_with_stored
 from roadrisk.jobs.workspace import Workspace
-from roadrisk.ml import review
+from roadrisk.ml import reports
 from roadrisk.ml.card import ModelCard
 from roadrisk.ml.contributions import leading_factors, slot_contributions
 from roadrisk.ml.stored import StoredTrees, with_verdict
@@ -83,13 +83,13 @@ def approx_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored model finds the severe crashes, month by month."""
-    return review.monthly_backtest(_crashes(spark, data_dir), inputs.stored_model(spark, data_dir))
+    return reports.monthly_backtest(_crashes(spark, data_dir), inputs.stored_model(spark, data_dir))
 
 
 def contributor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors that most often drive the scores in each risk band."""
     model = inputs.stored_model(spark, data_dir)
-    return review.contributor_summary(_crashes(spark, data_dir), model)
+    return reports.contributor_summary(_crashes(spark, data_dir), model)
 
 
 def speed_limit_what_if(
@@ -97,11 +97,11 @@ def speed_limit_what_if(
 ) -> DataFrame:
     """How predicted risk would shift if every crash had happened under another speed limit."""
     model = inputs.stored_model(spark, data_dir)
-    shifted = review.what_if(_crashes(spark, data_dir), model, "posted_speed_limit", limits)
+    shifted = reports.what_if(_crashes(spark, data_dir), model, "posted_speed_limit", limits)
     return shifted.withColumnRenamed("setting", "speed_limit")
 
 
 def riskiest_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-risk crashes of each month, for review."""
+    """The ten highest-risk crashes of each month, for follow-up."""
     model = inputs.stored_model(spark, data_dir)
-    return review.riskiest_per_month(_crashes(spark, data_dir), model)
+    return reports.riskiest_per_month(_crashes(spark, data_dir), model)

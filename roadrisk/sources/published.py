@@ -10,20 +10,37 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingInputError
-from roadrisk.operators.ordering import top_per_group
 from roadrisk.runtime import union_all
 from roadrisk.sources import formats
 from roadrisk.sources.files import SharedFiles
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Names a set of changes so that a replay is recognised. Streams count up ``sequence``."""
+
+    source: str
+    sequence: int = 0
+
+
+@dataclass(frozen=True)
+class _Marker:
+    """One version: the folders that make it up, and the last delivery from each source."""
+
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    schema: dict[str, Any] | None = None
+    applied: dict[str, int] = field(default_factory=dict)
+
+
 class Published:
     """A location whose readers always see the last complete version."""
 
@@ -33,37 +50,65 @@ class Published:
         self._files = SharedFiles(spark, path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._marker(1))
+        return self._has_version(1)
 
     def version(self) -> int:
         """How many versions have been published; found by probing, as a listing can be long."""
         beyond = 1
-        while self._files.exists(self._marker(beyond)):
+        while self._has_version(beyond):
             beyond *= 2
-        numbers = range(1, beyond)
-        return bisect_left(numbers, True, key=lambda n: not self._files.exists(self._marker(n)))
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._has_version(n))
 
-    def publish(self, write: Callable[[str], Any], **facts: Any) -> None:
+    def has_applied(self, delivery: Delivery) -> bool:
+        return self._latest().applied.get(delivery.source, -1) >= delivery.sequence
+
+    def publish(
+        self,
+        write: Callable[[str], Any],
+        schema: StructType | None = None,
+        delivery: Delivery | None = None,
+    ) -> None:
         """Let ``write`` fill a new folder, then make that folder current."""
-        version, folder = self.version(), _new_name()
-        write(f"{self.path}/{folder}")
-        self._files.write_marker(self._marker(version + 1), {"folder": folder, **facts})
+        earlier = self._latest()
+        self._commit(earlier, [self._new_folder(write)], schema, delivery)
 
     def current_folder(self) -> str:
-        return f"{self.path}/{self._facts()['folder']}"
+        return f"{self.path}/{self._current().folders[-1]}"
 
-    def _facts(self) -> dict[str, Any]:
-        version = self.version()
-        if not version:
-            raise MissingInputError(f"Nothing has been published at {self.path}")
-        return self._files.read_marker(self._marker(version))
+    def _new_folder(self, write: Callable[[str], Any]) -> str:
+        folder = f"data-{uuid.uuid4().hex}"
+        write(f"{self.path}/{folder}")
+        return folder
 
-    def _marker(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
+    def _commit(
+        self,
+        earlier: _Marker,
+        folders: list[str],
+        schema: StructType | None,
+        delivery: Delivery | None,
+    ) -> None:
+        """Follow on from ``earlier``; this fails if another writer has done so in the meantime."""
+        applied = earlier.applied | ({delivery.source: delivery.sequence} if delivery else {})
+        described = None if schema is None else schema.jsonValue()
+        marker = _Marker(earlier.version + 1, folders, described, applied)
+        self._files.write_marker(self._marker_path(marker.version), asdict(marker))
+
+    def _latest(self) -> _Marker:
+        if version := self.version():
+            return _Marker(**self._files.read_marker(self._marker_path(version)))
+        return _Marker()
+
+    def _current(self) -> _Marker:
+        marker = self._latest()
+        if not marker.version:
+            raise MissingInputError(f"Nothing has been published at {self.path}")
+        return marker
 
+    def _has_version(self, version: int) -> bool:
+        return self._files.exists(self._marker_path(version))
 
-def _new_name() -> str:
-    return f"data-{uuid.uuid4().hex}"
+    def _marker_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
 
 
 class StoredTable(Published):
@@ -73,33 +118,21 @@ class StoredTable(Published):
         super().__init__(spark, path)
         self.file_format = file_format
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, df: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Publish ``df`` and return it as readers now find it."""
-        self.publish(formats.writer(df, self.file_format).save, schema=df.schema.jsonValue())
+        self.publish(formats.writer(df, self.file_format).save, df.schema, delivery)
         return self.read()
 
     def read(self) -> DataFrame:
-        facts = self._facts()
-        reader = formats.reader(self.spark, self.file_format)
-        return reader.load(f"{self.path}/{facts['folder']}", schema=_schema(facts))
-
-
-def _schema(facts: dict[str, Any]) -> StructType:
-    return StructType.fromJson(facts["schema"])
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """Names a set of changes so that a replay is recognised. Streams count up ``sequence``."""
-
-    source: str
-    sequence: int = 0
+        marker = self._current()
+        path, schema = f"{self.path}/{marker.folders[-1]}", StructType.fromJson(marker.schema)
+        return formats.reader(self.spark, self.file_format).load(path, schema=schema)
 
 
 class KeyedTable(Published):
     """A Parquet table with one row per key that takes upserts and deletes.
 
-    An upsert writes only the changed rows; readers let them override the older ones.
+    An upsert writes only the changed rows, as a new part; readers let them override older ones.
     """
 
     DELETED = "is_deleted"
@@ -109,10 +142,6 @@ class KeyedTable(Published):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def has_applied(self, delivery: Delivery) -> bool:
-        applied = self._facts()["applied"] if self.exists() else {}
-        return applied.get(delivery.source, -1) >= delivery.sequence
-
     def upsert(
         self,
         changes: DataFrame,
@@ -121,33 +150,36 @@ class KeyedTable(Published):
     ) -> None:
         """Apply ``changes``, one row per key, unless this delivery is in already.
 
-        A true ``is_deleted`` removes the key. ``before_commit`` gets the changes as written.
+        A true ``is_deleted`` removes the key. ``before_commit`` gets the changes as written, while
+        readers cannot see them yet.
         """
         if self.has_applied(delivery):
             return
-        version = self.version()
-        earlier = self._facts() if version else {"parts": [], "applied": {}}
         if self.DELETED not in changes.columns:
             changes = changes.withColumn(self.DELETED, F.lit(False))
-        parts = [*earlier["parts"], self._write_part(changes)]
+        earlier = self._latest()
+        parts = [*earlier.folders, self._new_folder(changes.write.parquet)]
         if before_commit:
             before_commit(self._read_parts(parts[-1:], changes.schema))
         if len(parts) > self.MAX_PARTS:
             parts = self._folded(parts, changes.schema)
-        applied = {**earlier["applied"], delivery.source: delivery.sequence}
-        facts = {"parts": parts, "applied": applied, "schema": changes.schema.jsonValue()}
-        self._files.write_marker(self._marker(version + 1), facts)
+        self._commit(earlier, parts, changes.schema, delivery)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``keys``."""
-        facts = self._facts()
-        rows = self._newest(facts["parts"], _schema(facts), keys)
+        marker = self._current()
+        rows = self._newest(marker.folders, StructType.fromJson(marker.schema), keys)
         return rows.where(f"NOT {self.DELETED}").drop(self.DELETED)
 
+    def deleted_keys(self) -> DataFrame:
+        marker = self._current()
+        rows = self._newest(marker.folders, StructType.fromJson(marker.schema))
+        return rows.where(self.DELETED).select(*self.key)
+
     def _newest(
         self, parts: list[str], schema: StructType, keys: DataFrame | None = None
     ) -> DataFrame:
-        """Each key's last row. The oldest part is most of the table and is never sorted."""
+        """Each key's last row. The oldest part is most of the table and is only filtered."""
 
         def wanted(some: list[str]) -> DataFrame:
             rows = self._read_parts(some, schema)
@@ -157,7 +189,8 @@ class KeyedTable(Published):
         if len(parts) > 1:
             later = wanted(parts[1:])
             if len(parts) > 2:
-                later = top_per_group(later, self.key, [F.desc("_part")], 1).drop("rank_no")
+                last = F.max("_part").over(Window.partitionBy(*self.key))
+                later = later.withColumn("_last", last).where("_part = _last").drop("_last")
             overridden = self._read_parts(parts[1:], schema)
             rows = rows.join(overridden, self.key, "left_anti").unionByName(later)
         return rows.select(*schema.names)
@@ -165,19 +198,12 @@ class KeyedTable(Published):
     def _folded(self, parts: list[str], schema: StructType) -> list[str]:
         """Merge the later parts, and the oldest with them only once they rival it in size."""
         oldest, *later = (self._files.size(f"{self.path}/{part}") for part in parts)
-        if 2 * sum(later) < oldest:
-            return [parts[0], self._write_part(self._newest(parts[1:], schema))]
-        return [self._write_part(self._newest(parts, schema).where(f"NOT {self.DELETED}"))]
-
-    def _write_part(self, rows: DataFrame) -> str:
-        part = _new_name()
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
+        kept = parts[:1] if 2 * sum(later) < oldest else []
+        return [*kept, self._new_folder(self._newest(parts[len(kept) :], schema).write.parquet)]
 
     def _read_parts(self, parts: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        numbered = (
+        return union_all(
             reader.parquet(f"{self.path}/{part}").withColumn("_part", F.lit(number))
             for number, part in enumerate(parts)
         )
-        return union_all(numbered)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadrisk.runtime import session_settings
-from roadrisk.sources.published import Delivery, KeyedTable
 
 # No row is ever too late for these jobs, so their state outgrows the heap and belongs on disk.
 _STATE_SETTINGS = {
@@ -59,21 +58,3 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-
-def batch_delivery(batch_id: int) -> Delivery:
-    """A batch that Spark repeats after a crash has the same number, and so is applied once."""
-    return Delivery("stream", batch_id)
-
-
-def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
-    """A sink that stores the rows of a running aggregate as they change."""
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_delivery(batch_id)):
-            # The state store only moves on if the repeated batch is computed in full.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_delivery(batch_id))
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(apply)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadrisk.sources.pages import PAGE, PAGE_FILE_OPTIONS, page_index, with_records
 from roadrisk.sources.published import KeyedTable
 from roadrisk.sources.tables import SCHEMAS
-from roadrisk.streaming.base import StreamJob, upsert_into
+from roadrisk.streaming.base import StreamJob
+from roadrisk.streaming.sinks import upsert_into
 
 
 class PageLanding(StreamJob):

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadrisk.jobs.score import distinct_requests
-from roadrisk.ml.stored import StoredModel
+from roadrisk.jobs.score import REQUEST_ID
+from roadrisk.ml.stored import StoredModel, with_verdict
 from roadrisk.operators.evaluation import OUTCOMES, best_threshold, threshold_counts
-from roadrisk.sources.published import KeyedTable
-from roadrisk.streaming.base import StreamJob, upsert_into
+from roadrisk.sources.published import KeyedTable, StoredTable
+from roadrisk.streaming.base import StreamJob
+from roadrisk.streaming.sinks import add_into, first_sightings, upsert_into
 
-_ANSWER = {
-    "request_id": "bigint",
-    "requested_at": "timestamp_ntz",
-    "probability": "double",
-    "risk_band": "string",
-    "predicted": "int",
-}
+
+def _new_answers(requests: DataFrame, model: StoredModel) -> DataFrame:
+    """The answer to each request, once. Scoring comes first, as a score is all that is kept."""
+    scores = model.score(requests).select(REQUEST_ID, "requested_at", "probability")
+    return with_verdict(first_sightings(scores, [REQUEST_ID]), model.threshold).drop("threshold")
 
 
 class AnswerStream(StreamJob):
@@ -27,15 +26,13 @@ class AnswerStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: StoredModel):
         super().__init__(spark, folder)
         self._model = model
-        self._path = f"{folder}/answers"
+        self._table = KeyedTable(spark, f"{folder}/answers", [REQUEST_ID])
 
     def sinks(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        answers = self._model.score(distinct_requests(requests)).select(*_ANSWER)
-        return {"answers": answers.writeStream.format("parquet").option("path", self._path)}
+        return {"answers": upsert_into(self._table, _new_answers(requests, self._model))}
 
     def result(self) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _ANSWER.items())
-        return self.spark.read.schema(schema).parquet(self._path)
+        return self._table.read()
 
 
 class DailyBandStream(StreamJob):
@@ -44,19 +41,34 @@ class DailyBandStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: StoredModel):
         super().__init__(spark, folder)
         self._model = model
-        self._table = KeyedTable(spark, f"{folder}/days", ["request_day", "risk_band"])
+        self._table = StoredTable(spark, f"{folder}/days")
 
     def sinks(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
-        scored = self._model.score(distinct_requests(requests))
-        days = scored.groupBy(F.expr("CAST(requested_at AS DATE) AS request_day"), "risk_band").agg(
-            F.expr("count(*) AS request_count"),
-            F.expr("avg(probability) AS mean_probability"),
-            F.expr("max(probability) AS max_probability"),
+        increments = _new_answers(requests, self._model).selectExpr(
+            "CAST(requested_at AS DATE) AS request_day",
+            "risk_band",
+            "1 AS request_count",
+            "probability AS total_probability",
+            "probability AS max_probability",
+        )
+        return {"days": add_into(self._table, increments, self._add_up)}
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("request_day", "risk_band").agg(
+            F.expr("sum(request_count) AS request_count"),
+            F.expr("sum(total_probability) AS total_probability"),
+            F.expr("max(max_probability) AS max_probability"),
         )
-        return {"days": upsert_into(self._table, days)}
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().selectExpr(
+            "request_day",
+            "risk_band",
+            "request_count",
+            "total_probability / request_count AS mean_probability",
+            "max_probability",
+        )
 
 
 class ThresholdStream(StreamJob):

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import io
 import json
 import sys
 from dataclasses import dataclass, field
+from email.message import Message
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
@@ -12,7 +16,7 @@ from pyspark.errors import PythonException
 from roadrisk.errors import SourceError
 from roadrisk.jobs.ingest import Ingest
 from roadrisk.sources.pages import PullRequest
-from roadrisk.sources.remote import PagedService, pull
+from roadrisk.sources.remote import PagedService, http_get, pull
 from roadrisk.sources.snapshots import SnapshotFolder
 from roadrisk.sources.tables import read_table
 from tests.support import rows_of
@@ -100,6 +104,20 @@ def test_a_page_that_keeps_failing_fails_the_pull(spark):
     assert TOKEN not in f"{failure.value} {broken}"
 
 
+def test_the_http_transport(monkeypatch):
+    def urlopen(request, timeout):
+        assert request.full_url == "https://example.invalid/abcd.json?%24limit=5"
+        assert (request.get_header("X-app-token"), timeout) == (TOKEN, 90)
+        if (status := next(statuses)) != 200:
+            raise HTTPError(request.full_url, status, "busy", Message(), None)
+        return addinfourl(io.BytesIO('["é"]'.encode()), Message(), request.full_url, status)
+
+    statuses = iter([200, 503])
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    call = "https://example.invalid/abcd.json", {"$limit": "5"}, {"X-App-Token": TOKEN}, 90
+    assert [http_get(*call), http_get(*call)] == [(200, '["é"]'), (503, "")]
+
+
 def test_a_refusal_fails_the_pull(spark):
     with pytest.raises(SourceError, match="status 403"):
         pull(spark, service(FakeService(), token=None), PullRequest(), run_id=1)

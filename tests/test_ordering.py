@@ -44,7 +44,9 @@ def test_cuts_go_by_position(stormy, monkeypatch, top_k_limit):
     assert parts.sizes == {"train": 807, "validation": 101, "test": 101}
     assert rows_of(parts.labelled, KEY, "split") == expected
     assert rows_of(parts.validation, KEY) == [(key,) for key, _ in expected[807:908]]
-    assert rows_of(ordering.first_rows(stormy, [TIME, KEY], 807), KEY) == rows_of(parts.train, KEY)
+    timeline = ordering.Timeline(stormy, TIME, KEY)
+    assert rows_of(timeline.rows_between(0, 807), KEY) == rows_of(parts.train, KEY)
+    assert rows_of(timeline.rows_between(908, 5000), KEY) == rows_of(parts.test, KEY)
     assert f"PushedFilters: [Or(LessThan({TIME}" in physical_plan(parts.train)
 
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadrisk.jobs.refresh import CuratedLedger, upsert_snapshot
+from roadrisk.operators.curation import curate, rejected_reports
 from roadrisk.runtime import small_table
 from roadrisk.schema import KEY
-from roadrisk.sources.published import Delivery, KeyedTable
-from roadrisk.sources.tables import SCHEMAS
-from roadrisk.streaming.backfill import landed
-from roadrisk.streaming.crashes import ChildCountStream, MonthlyRateStream
+from roadrisk.sources.published import Delivery, KeyedTable, StoredTable
+from roadrisk.sources.tables import SCHEMAS, read_raw_tables
+from roadrisk.streaming.backfill import backfill, landed
+from roadrisk.streaming.crashes import ChildCountStream, CuratedStream, MonthlyRateStream
 from roadrisk.streaming.landing import PageLanding
 from tests.support import raw_tables, report, rows_of
 
@@ -92,6 +93,12 @@ def test_a_batch_that_crashed_counts_once(spark, tmp_path, deliver, monkeypatch,
     assert rows_of(job().result()) == [("a", 3, 2, 0, 0), ("b", 0, 0, 1, 0)]
 
 
+def test_a_stream_curates_and_quarantines_like_a_rebuild(spark, odd_dir, tmp_path):
+    job, raw = CuratedStream(spark, str(tmp_path)), read_raw_tables(spark, odd_dir)
+    assert rows_of(backfill(job, raw.by_table_name(), instalments=4)) == rows_of(curate(raw))
+    assert rows_of(job.rejected()) == rows_of(rejected_reports(raw.crashes))
+
+
 def test_a_late_amendment_updates_its_month(spark, tmp_path, deliver):
     job = MonthlyRateStream(spark, f"{tmp_path}/job")
     deliver(job, crashes_raw=[report("a"), report("b"), report("c", "2025-12-01")])
@@ -100,6 +107,23 @@ def test_a_late_amendment_updates_its_month(spark, tmp_path, deliver):
     assert rows_of(job.result())[0] == (date(2022, 3, 31), 2, 1, 0.5)
 
 
+@pytest.mark.parametrize("is_stored", [True, False], ids=["after its write", "before its write"])
+def test_totals_survive_a_batch_that_crashed(spark, tmp_path, deliver, monkeypatch, is_stored):
+    job, replace = MonthlyRateStream(spark, f"{tmp_path}/job"), StoredTable.replace
+
+    def crash(*arguments):
+        if is_stored:
+            replace(*arguments)
+        raise OSError("power cut")
+
+    deliver(job, crashes_raw=[report("a")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "replace", crash)
+        deliver(job, crashes_raw=[report("a"), report("b"), report("b")])
+    deliver(job, crashes_raw=[report("b"), report("c")])
+    assert rows_of(job.result()) == [(date(2022, 3, 31), 3, 0, 0.0)]
+
+
 def test_an_earlier_response_takes_over_its_page(spark, tmp_path, deliver):
     def response(page_id: int, body: str) -> dict:
         page = {"run_id": 1, "dataset": "crashes", "page_offset": 0, "http_status": 200}
