@@ -100,6 +100,7 @@ class Logistic:
     name: ClassVar[str] = "logistic_regression"
     MAX_ITERATIONS: ClassVar[int] = 1000
     TOLERANCE: ClassVar[float] = 1e-5
+    NEWTON_FITS: ClassVar[int] = 6
     NEWTON_STEPS: ClassVar[int] = 30
     NEWTON_SLOTS: ClassVar[int] = 1024
 
@@ -122,26 +123,27 @@ class Logistic:
         MLlib scales this solver's penalty by the curvature at the solution, the sum of w p (1 - p),
         which has to be guessed. A penalty that is off by a share d raises the objective by at most
         d squared times the penalty term. On much data the first guess is therefore good enough;
-        otherwise the fit is repeated with the curvature that it found.
+        otherwise the fit is repeated with a better one.
         """
-        curvature = data.balance.rows / 8
-        for _ in range(10):
+        assumed, guesses = data.balance.rows / 8, []
+        for _ in range(self.NEWTON_FITS):
             model = GeneralizedLinearRegression(
                 family="binomial",
-                regParam=1 / (self.c * curvature),
+                regParam=1 / (self.c * assumed),
                 weightCol="balanced_weight",
                 maxIter=self.NEWTON_STEPS,
                 tol=1e-4,
             ).fit(data.vectors)
             if self.iterations(model) >= self.NEWTON_STEPS:
                 break
-            assumed = curvature
             total = F.expr("sum(balanced_weight * prediction * (1 - prediction))")
             curvature = model.transform(data.vectors).agg(total).first()[0]
             excess = ((curvature / assumed - 1) * model.coefficients.norm(2)) ** 2 / 2
             # The weighted log-loss is never below the curvature.
             if excess <= self.TOLERANCE * self.c * curvature:
                 return model
+            guesses.append((math.log(assumed), math.log(curvature / assumed)))
+            assumed = math.exp(_next_guess(guesses))
         return None
 
     def _fit_quasi_newton(self, data: TrainingSet) -> Model:
@@ -154,6 +156,16 @@ class Logistic:
         ).fit(data.vectors)
 
 
+def _next_guess(guesses: list[tuple[float, float]]) -> float:
+    """The secant method on (guess, how far it fell short) pairs, with a cautious step."""
+    guess, miss = guesses[-1]
+    if len(guesses) == 1:
+        return guess + miss
+    earlier_guess, earlier_miss = guesses[-2]
+    slope = (earlier_miss - miss) / (guess - earlier_guess)
+    return guess + miss / max(slope, 0.25)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A class-balanced random forest. Without ``depth``, trees grow as deep as MLlib allows."""

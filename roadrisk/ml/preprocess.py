@@ -157,12 +157,6 @@ class SlotEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             encoded = one_hot.transform(encoded.withColumn("_tokens", tokens))
             inputs.append("_one_hot")
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
-        return assembled.drop("_tokens", *inputs).withMetadata("features", _slot_kinds(layout))
-
-
-def _slot_kinds(layout: SlotLayout) -> dict:
-    """Tells tree learners which slots are 0/1, so that they need not find that out by sampling."""
-    binary = [place for levels in layout.levels.values() for place in levels.values()]
-    kinds = {"numeric": layout.numeric.values(), "binary": binary}
-    attributes = {kind: [{"idx": p} for p in places] for kind, places in kinds.items() if places}
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(layout)}}
+        # The assembler describes every slot, and each task of each pass would carry all of that.
+        size_only = {"ml_attr": {"num_attrs": len(layout)}}
+        return assembled.drop("_tokens", *inputs).withMetadata("features", size_only)

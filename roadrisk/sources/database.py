@@ -9,11 +9,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.errors import DataQualityError, MissingInputError, RoadRiskError
-from roadrisk.runtime import is_single_process
+from roadrisk.runtime import is_single_process, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +46,14 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if not is_single_process(spark):
+        folder = urlparse(shared_folder(spark))
+        if not is_single_process(spark) or folder.scheme not in ("", "file"):
             raise RoadRiskError(f"Set {URL_SETTING} to a database that every executor can reach")
         log.warning("%s is not set; using an embedded database inside this process", URL_SETTING)
         quiet = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", quiet)
-        return cls(spark, "jdbc:derby:memory:roadrisk;create=true")
+        path = f"{folder.path}/roadrisk/database-{spark.sparkContext.applicationId}"
+        return cls(spark, f"jdbc:derby:{path};create=true")
 
     @property
     def _is_derby(self) -> bool:

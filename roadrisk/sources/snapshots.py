@@ -173,7 +173,7 @@ class SnapshotFolder(Snapshots):
             facts = self._files.read_marker(marker)
             facts["modified_at"] = datetime.fromisoformat(facts["modified_at"])
             return Snapshot(entry.name, is_complete=True, is_sample=is_sample, **facts)
-        is_complete = not entry.is_folder
+        is_complete = not entry.is_folder and entry.name.endswith(".csv")
         return Snapshot(entry.name, name["dataset"], entry.modified_at, is_complete, is_sample)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
