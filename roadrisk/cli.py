@@ -20,6 +20,7 @@ from roadrisk.schema import DATASETS, START_DATE
 from roadrisk.sources.database import URL_SETTING, Database
 from roadrisk.sources.pages import DEFAULT_PAGE_SIZE, PullRequest
 from roadrisk.sources.remote import PagedService, pull
+from roadrisk.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -27,25 +28,31 @@ TOKEN_VARIABLE = "ROADRISK_APP_TOKEN"
 _GRIDS = {"full": FULL_GRID, "logistic": LOGISTIC_GRID}
 
 
-def _day(text: str) -> str:
+def day(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
 
+def count(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadrisk", description="Road-crash risk stages on Spark")
     option = parser.add_argument
     option("--workspace", required=True, help="shared folder for snapshots, tables and models")
     option("--mode", required=True, nargs="+", choices=(*MODES, "all"), help="the stages to run")
     option("--run-id", type=int, help="resume this run, skipping its finished stages")
-    option("--start-date", type=_day, help=f"first day in scope; by default {START_DATE}")
+    option("--start-date", type=day, help=f"first day in scope; by default {START_DATE}")
 
     option = parser.add_argument_group("ingest").add_argument
     option("--source-url", help=f"the paged service; its token is read from {TOKEN_VARIABLE}")
     for dataset in DATASETS:
         option(f"--{dataset}-resource", default=dataset, help=f"the service's name for {dataset}")
     option("--responses", help="Parquet table of recorded responses, in place of the service")
-    option("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="records per request")
-    option("--max-rows-per-dataset", type=int, help="keep only the earliest rows, for a trial")
+    option("--page-size", type=count, help=f"records per request; by default {DEFAULT_PAGE_SIZE}")
+    option("--max-rows-per-dataset", type=count, help="keep only the earliest rows, for a trial")
     option("--keep-late-keys", action="store_true", help="also keep keys absent from page one")
 
     option = parser.add_argument_group("prepare, train and score").add_argument
@@ -60,7 +67,7 @@ def _source(
     spark: SparkSession, options: argparse.Namespace, run_id: int
 ) -> Callable[[PullRequest], DataFrame] | None:
     if options.responses:
-        return lambda request: spark.read.parquet(options.responses)
+        return lambda request: read_parquet(spark, options.responses)
     if options.source_url:
         resources = {dataset: getattr(options, f"{dataset}_resource") for dataset in DATASETS}
         service = PagedService(options.source_url, resources, os.environ.get(TOKEN_VARIABLE))
@@ -68,31 +75,41 @@ def _source(
     return None
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("roadrisk").setLevel(logging.INFO)
-    spark = build_session()
+def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
     run_id = time.time_ns() // 1_000_000 if options.run_id is None else options.run_id
     start_date = options.start_date or START_DATE
-    # Recorded responses had a start date of their own, and are narrowed only on request.
-    pull_from = options.start_date if options.responses else start_date
-    run = Run(
+    request = PullRequest(
+        # Recorded responses had a start date of their own, and are narrowed only on request.
+        start_date=options.start_date if options.responses else start_date,
+        page_size=options.page_size or DEFAULT_PAGE_SIZE,
+        max_rows=options.max_rows_per_dataset,
+        keep_late_keys=options.keep_late_keys,
+    )
+    return Run(
         Workspace(spark, options.workspace.rstrip("/")),
         run_id,
         fetch=_source(spark, options, run_id),
-        pull=PullRequest(
-            pull_from, options.page_size, options.max_rows_per_dataset, options.keep_late_keys
-        ),
+        pull=request,
         start_date=start_date,
         strict=options.strict,
         database=Database.from_session(spark) if spark.conf.get(URL_SETTING, None) else None,
         candidates=_GRIDS[options.grid],
-        requests=spark.read.parquet(options.requests) if options.requests else None,
+        requests=read_parquet(spark, options.requests) if options.requests else None,
         conform=options.conform,
     )
-    log.info("Run %s; to resume it after a stop, pass --run-id %s", run_id, run_id)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.responses and not options.page_size:
+        # With too large a size, every pull would seem to end on its first page.
+        parser.error("--responses needs the --page-size that they were requested with")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("roadrisk").setLevel(logging.INFO)
     try:
+        run = _run(build_session(), options)
+        log.info("To resume this run after a stop, pass --run-id %s", run.run_id)
         results = run.execute(*(MODES if "all" in options.mode else options.mode))
     except RoadRiskError as failure:
         log.error("%s", failure)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.sql import literal
 from roadrisk.operators.ordering import top_per_group
 from roadrisk.schema import LABEL, UNKNOWN
 
@@ -53,12 +52,13 @@ def rate_by_category(df: DataFrame, column: str, count: int = 10) -> DataFrame:
 
     Missing values help the unknown category's rank, but enter no rate.
     """
-    counts = df.groupBy(F.expr(f"coalesce({column}, {literal(UNKNOWN)}) AS category")).agg(
+    values = melt(df, [column], keep=[LABEL], names=("feature", "reported"))
+    category = F.coalesce("reported", F.lit(UNKNOWN)).alias("category")
+    counts = values.groupBy("feature", category).agg(
         F.expr("count(*) AS crash_count"),
-        F.expr(f"count({column}) AS rated_count"),
-        F.expr(f"avg({LABEL}) FILTER (WHERE {column} IS NOT NULL) AS severe_rate"),
+        F.expr("count(reported) AS rated_count"),
+        F.expr(f"avg({LABEL}) FILTER (WHERE reported IS NOT NULL) AS severe_rate"),
     )
-    leading = top_per_group(counts, [], [F.desc("crash_count"), "category"], count)
-    return leading.selectExpr(
-        f"category AS {column}", "rank_no", "crash_count", "rated_count", "severe_rate"
+    return most_frequent(counts, count).select(
+        F.col("category").alias(column), "rank_no", "crash_count", "rated_count", "severe_rate"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import literal, quoted
 from roadrisk.operators.frequencies import fill_unknown
-from roadrisk.operators.ordering import running_totals, top_per_group
+from roadrisk.operators.ordering import running_totals
 from roadrisk.operators.quantiles import exact_quantiles
 from roadrisk.runtime import checkpointed, small_table
 from roadrisk.schema import INJURY_COLUMNS, LABEL, TIME
@@ -56,14 +56,18 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_profile(df: DataFrame, count: int = 20) -> DataFrame:
     """The columns with the most nulls, ties by name."""
-    gaps = per_column(
-        df,
-        df.columns,
-        null_count="count(*) - count({c})",
-        missing_pct="try_divide(100D * (count(*) - count({c})), count(*))",
+    filled = (f"struct(count({quoted(c)}) AS filled, {literal(c)} AS name)" for c in df.columns)
+    emptiest = f"slice(sort_array(array({', '.join(filled)})), 1, {count})"
+    return (
+        df.selectExpr("count(*) AS total", f"{emptiest} AS emptiest")
+        .selectExpr("total", "posexplode(emptiest) AS (place, entry)")
+        .selectExpr(
+            "entry.name AS column_name",
+            "place + 1 AS rank_no",
+            "total - entry.filled AS null_count",
+            "try_divide(100D * (total - entry.filled), total) AS missing_pct",
+        )
     )
-    ranked = top_per_group(gaps, [], [F.desc("null_count"), "column_name"], count)
-    return ranked.select("column_name", "rank_no", "null_count", "missing_pct")
 
 
 def text_profile(df: DataFrame) -> DataFrame:

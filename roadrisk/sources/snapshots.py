@@ -16,6 +16,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadrisk.errors import AlreadyPublishedError
 from roadrisk.functions.sql import quoted
@@ -178,7 +179,7 @@ class SnapshotFolder(Snapshots):
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         header = self._header(snapshot)
-        return _under_header(self._cells([snapshot], len(header)), header)
+        return _under_header(self._cells([snapshot], header), header)
 
     def scan(self, snapshots: Sequence[Snapshot], columns: Sequence[str]) -> DataFrame:
         """Some columns of many snapshot folders, with each record's ``dataset`` and ``run_id``.
@@ -188,11 +189,11 @@ class SnapshotFolder(Snapshots):
         by_header: dict[tuple[str, ...], list[Snapshot]] = {}
         for snapshot in snapshots:
             by_header.setdefault(tuple(self._header(snapshot)), []).append(snapshot)
-        folder = "url_decode(element_at(split(_metadata.file_path, '/'), -2)) AS name"
+        folder = "url_decode(element_at(split(file.file_path, '/'), -2)) AS name"
         records = small_table(self.spark, [], ", ".join(f"{c} string" for c in ("name", *columns)))
         for header, alike in by_header.items():
             cells = (f"c{header.index(c)}" if c in header else "string(NULL)" for c in columns)
-            records = records.union(self._cells(alike, len(header)).selectExpr(folder, *cells))
+            records = records.union(self._cells(alike, header).selectExpr(folder, *cells))
         origins = small_table(
             self.spark, map(asdict, snapshots), "name string, dataset string, run_id bigint"
         )
@@ -204,9 +205,15 @@ class SnapshotFolder(Snapshots):
         reader = formats.reader(self.spark, "csv").option("header", "false")
         return [name or "" for name in reader.load(f"{self.root}/{snapshot.name}").first() or ()]
 
-    def _cells(self, snapshots: Sequence[Snapshot], width: int) -> DataFrame:
+    def _cells(self, snapshots: Sequence[Snapshot], header: Sequence[str]) -> DataFrame:
+        """Each record's ``file`` and, as a header may repeat a name, its cells by position."""
+        places = [f"c{place}" for place in range(max(len(header), 1))]
+        # Spark warns for every file whose header differs from the schema.
+        names = header if len({name.lower() for name in header if name}) == len(places) else places
+        schema = StructType([StructField(name, StringType()) for name in names])
         paths = [f"{self.root}/{snapshot.name}" for snapshot in snapshots]
-        return formats.reader(self.spark, "csv").load(paths, schema=_cell_schema(max(width, 1)))
+        records = formats.reader(self.spark, "csv").load(paths, schema=schema)
+        return records.select("*", records.metadataColumn("_metadata")).toDF(*places, "file")
 
     def write(self, df: DataFrame, dataset: str, taken_at: datetime | None = None) -> Snapshot:
         """Save ``df`` as a new snapshot with its columns sorted by name."""

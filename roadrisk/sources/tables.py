@@ -33,13 +33,16 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     if not SharedFiles(spark, path).exists(path):
-        raise MissingInputError(f"The table {name} is not at {path}")
+        raise MissingInputError(f"There is no table at {path}")
     return spark.read.parquet(path)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return in_parallel(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 

@@ -88,6 +88,15 @@ def test_a_stage_without_its_input_fails_clearly(workspace, mode):
     assert main(["--workspace", workspace.root, "--mode", mode]) == 1
 
 
+@pytest.mark.parametrize(
+    "options", [["--responses", "recorded"], ["--page-size", "0"], ["--start-date", "2021-13-01"]]
+)
+def test_unusable_options_are_refused(workspace, capsys, options):
+    with pytest.raises(SystemExit):
+        main(["--workspace", workspace.root, "--mode", "ingest", *options])
+    assert options[0] in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_a_snapshot_without_a_needed_column_replaces_nothing(spark, workspace):
     raw = raw_tables(spark, [report("a")], [("a", "Y")], [("a", "DRIVER")])
     for dataset, table in raw.by_dataset().items():
