@@ -118,6 +118,7 @@ def _responses(pick: random.Random) -> list[dict]:
         (2, "vehicles"): [(0, 429, "{}")],
         (3, "crashes"): [(0, 200, json.dumps([{"only": None}] * 19 + [{}])), (20, 200, page(2))],
         (3, "people"): [(0, 200, "[{}, {}]")],
+        (3, "vehicles"): [(0, 200, page(2, **{"": "x", "Crash_Date": "y", "${env:HOME}": "z"}))],
         (3, "odd set/+%"): [(0, 200, page(20)), (20, 200, page(19))],
     }
     listed = [(*pull, *response) for pull, responses in pulls.items() for response in responses]
