@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from typing import ClassVar
@@ -15,11 +16,10 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.errors import DataQualityError
-from roadrisk.functions.sql import literal
 from roadrisk.ml.preprocess import SlotEncoder, learn_layout
 from roadrisk.ml.slots import SlotLayout
 from roadrisk.runtime import checkpointed, in_parallel
@@ -28,6 +28,7 @@ from roadrisk.schema import FEATURES, KEY, LABEL, FeatureSpec
 SEED = 42
 
 _DEEPEST_TREE = 30
+# The fewest rows that are worth a task, and the most that one task should hold.
 _ROWS_PER_TASK = (4_000, 250_000)
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -59,6 +60,10 @@ class ClassBalance:
         return self.count(0) / self.severe if label else 1.0
 
 
+def _by_class(weight_of: Callable[[int], float]) -> Column:
+    return F.when(F.col(LABEL) == 1, weight_of(1)).otherwise(weight_of(0))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Fitting rows, encoded once for any number of classifiers."""
@@ -84,12 +89,13 @@ class TrainingSet:
         cores = spark.sparkContext.defaultParallelism
         tasks = max(2, min(cores, balance.rows // fewest), math.ceil(balance.rows / most))
         placed = fitting.repartition(tasks, KEY).sortWithinPartitions(KEY)
-        weights = (
-            f"IF({LABEL} = 1, {literal(weigh(1))}, {literal(weigh(0))}) AS {weigh.__name__}"
-            for weigh in (balance.balanced_weight, balance.boosting_weight)
-        )
         encoded = SlotEncoder(layout).transform(placed)
-        vectors = encoded.selectExpr(f"double({LABEL}) AS label", "features", *weights)
+        vectors = encoded.select(
+            F.col(LABEL).cast("double").alias("label"),
+            "features",
+            _by_class(balance.balanced_weight).alias("balanced_weight"),
+            _by_class(balance.boosting_weight).alias("boosting_weight"),
+        )
         return cls(layout, balance, checkpointed(vectors.withMetadata("label", _TWO_CLASSES)))
 
 

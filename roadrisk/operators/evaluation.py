@@ -41,7 +41,8 @@ def class_counts() -> list[Column]:
 def confusion_metrics(scores: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """Outcome counts, mean score, precision, recall, F1 and F2 at one inclusive threshold."""
     flagged = f"probability >= {literal(threshold)}"
-    outcomes = scored(scores).groupBy(*by).agg(
+    groups = scored(scores).groupBy(*by)
+    outcomes = groups.agg(
         F.expr(f"count_if(label <> 1 AND NOT {flagged}) AS tn"),
         F.expr(f"count_if(label <> 1 AND {flagged}) AS fp"),
         F.expr(f"count_if(label = 1 AND NOT {flagged}) AS fn"),
@@ -63,7 +64,8 @@ def threshold_counts(
         counts = (f"count_if({which} AND probability >= {literal(t)})" for t in thresholds)
         return f"array({', '.join(counts)})"
 
-    counts = scored(scores).groupBy(*by).agg(
+    groups = scored(scores).groupBy(*by)
+    counts = groups.agg(
         *class_counts(),
         F.expr(f"{reaching('label = 1')} AS hits"),
         F.expr(f"{reaching('label <> 1')} AS alarms"),
@@ -121,7 +123,8 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     pairs_won = "sum(negatives * (positives_so_far - positives / 2D))"
     precisions = "sum(positives * (positives_so_far / (positives_so_far + negatives_so_far)))"
-    return _ranked_scores(scores, by).groupBy(*by).agg(
+    groups = _ranked_scores(scores, by).groupBy(*by)
+    return groups.agg(
         F.expr("sum(positives) AS positives"),
         F.expr("sum(negatives) AS negatives"),
         F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS roc_auc"),
@@ -149,7 +152,8 @@ def select_best(leaderboard: DataFrame, order_tried: str) -> DataFrame:
 
 def band_calibration(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Predicted against observed severe rates in each risk band."""
-    bands = scored(scores).groupBy(*by, F.expr(f"{risk_band('probability')} AS risk_band")).agg(
+    banded = scored(scores).withColumn("risk_band", F.expr(risk_band("probability")))
+    bands = banded.groupBy(*by, "risk_band").agg(
         F.expr("count(*) AS case_count"),
         F.expr("count_if(label = 1) AS severe_count"),
         F.expr("avg(probability) AS mean_probability"),

@@ -47,6 +47,13 @@ def category_options(df: DataFrame, columns: Sequence[str], count: int = OPTION_
     return most_frequent(counts, count).select("feature", "category", "rank_no", "crash_count")
 
 
+def keep_top_categories(df: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows that hold one of a column's ``count`` most frequent non-null values."""
+    leaders = most_frequent(value_counts(df, [column]), count)
+    kept = F.broadcast(leaders.select(F.col("category").alias(column)))
+    return df.join(kept, column, "left_semi").select(*df.columns)
+
+
 def rate_by_category(df: DataFrame, column: str, count: int = 10) -> DataFrame:
     """The severe rate under each of the most frequent values of ``column``.
 

@@ -55,6 +55,14 @@ def hour_and_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.hour_and_label_counts(inputs.labelled(spark, data_dir, "crash_hour"))
 
 
+def keep_top_categories(
+    spark: SparkSession, data_dir: str, column: str = "weather_condition", count: int = 10
+) -> DataFrame:
+    """The labelled crashes without a column's rare values, for charts. Null is unknown."""
+    crashes = frequencies.fill_unknown(inputs.labelled(spark, data_dir, column), [column])
+    return frequencies.keep_top_categories(materialize(crashes), column, count)
+
+
 def weather_severe_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severe rate under the ten most frequent kinds of weather."""
     column = "weather_condition"

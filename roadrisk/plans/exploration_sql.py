@@ -73,6 +73,14 @@ SELECT weather AS weather_condition,
 FROM rates QUALIFY rank_no <= 10
 """
 
+KEEP_TOP_CATEGORIES = f"""
+WITH {CURATED}
+SELECT crash_record_id, crash_date, severe, coalesce(weather_condition, 'UNKNOWN') weather_condition
+FROM labelled
+WHERE coalesce(weather_condition, 'UNKNOWN') IN (
+    SELECT weather_condition FROM ({WEATHER_SEVERE_RATE}))
+"""
+
 MONTHLY_SEVERE_RATE = f"""
 WITH {CURATED},
 months AS (

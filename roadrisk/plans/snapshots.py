@@ -70,12 +70,16 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every crash ever seen, from merging the snapshots in turn."""
+    """The newest version of every crash ever seen, from merging the snapshots in turn.
+
+    The last one is offered twice, as a retried job would; the table takes it once.
+    """
     archive = _archive(spark, data_dir)
     history = archive.history("crashes")
     if not history:
         return changes.with_history(_no_records(spark), "", known=None)
     table = KeyedTable(spark, new_folder(spark, "crash-history"), [KEY])
-    for snapshot, records in zip(history, archive.read_each(history)):
+    offers = list(zip(history, archive.read_each(history)))
+    for snapshot, records in [*offers, offers[-1]]:
         upsert_snapshot(table, snapshot.name, records)
     return table.read()

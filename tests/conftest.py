@@ -38,6 +38,12 @@ def odd_dir(tmp_path_factory, small_dir) -> str:
     return write_tables(odd_tables(), tmp_path_factory.mktemp("odd"), small_dir)
 
 
+@pytest.fixture(scope="session")
+def trainable_odd_dir(tmp_path_factory, small_dir) -> str:
+    """Awkward rows, and enough of them for a model search."""
+    return write_tables(odd_tables(1500), tmp_path_factory.mktemp("trainable"), small_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, small_dir) -> str:
     """A stored model, and no rows in any other table."""

@@ -41,11 +41,14 @@ PUBLISHED = ["2024-12-31", "2023-06-01", "2025-01-01", None, "soon"]
 def _crash(pick: random.Random, number: int) -> dict:
     day = datetime(2021, 1, 1) + timedelta(days=pick.randrange(1500), hours=pick.randrange(24))
     row = {name: pick.choice(NUMBERS) for name in SOURCE_COLUMNS}
-    row |= {name: pick.choice(["0"] * 8 + ["1", None]) for name in INJURY_COLUMNS}
+    row |= {name: pick.choice(["0"] * 58 + ["1", None]) for name in INJURY_COLUMNS}
     common = number % 3 == 0
     row |= {name: pick.choice(["A"] if common else CATEGORIES) for name in FEATURES.categorical}
     row |= {"work_zone_i": None, "hit_and_run_i": pick.choice(["Y", "N", None])}
     row["alignment"] = "FLAT"
+    # The one thing that a model can learn: most crashes at these speeds are severe.
+    if row["posted_speed_limit"] in ("63", "70") and pick.random() < 0.9:
+        row["injuries_fatal"] = "1"
     row[KEY] = f"{number:04x}"
     # A third of the crashes share the instant at which the splits are cut.
     row[TIME] = pick.choice(["2025-06-01T12:00:00", day.isoformat(), day.isoformat(" ")])
@@ -225,9 +228,9 @@ def _search(pick: random.Random) -> dict[str, list[dict]]:
     return {"candidate_scores": scores + scores[130:150], "model_candidates": candidates}
 
 
-def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+def odd_tables(crash_count: int = 300, seed: int = 7) -> dict[str, list[dict]]:
     pick = random.Random(seed)
-    crashes = _crashes(pick, 300)
+    crashes = _crashes(pick, crash_count)
     raw = {
         "crashes_raw": crashes,
         "vehicles_raw": _children(pick, crashes, "towed_i", ["Y", "N", "y", "Y ", None]),

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from roadrisk.operators import ordering, split
@@ -50,6 +52,19 @@ def test_cuts_go_by_position(stormy, monkeypatch, top_k_limit):
     assert f"PushedFilters: [Or(LessThan({TIME}" in physical_plan(parts.train)
 
 
+def test_one_instant_does_not_land_in_one_task(stormy):
+    numbered, total = ordering.number_rows(stormy, [TIME, KEY])
+    sizes = [pq.read_metadata(urlparse(path).path).num_rows for path in numbered.inputFiles()]
+    assert max(sizes) < total / 5
+
+
+def test_ranges_follow_the_values_into_a_crowd(spark):
+    crowded = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0.5 + id * 1e-14, id / 9e4) AS x")
+    edges = ordering.range_edges(crowded, "x")
+    sizes = np.bincount(np.searchsorted(edges, crowded.toPandas().x))
+    assert sizes.max() < 90_000 / 16
+
+
 def test_cut_positions():
     assert split.cut_positions(1000) == (800, 900)
     assert split.cut_positions(573_521) == (458_816, 458_816 + 57_352)

@@ -137,30 +137,52 @@ def test_each_year_is_measured_by_a_model_of_the_years_before(spark, data_dir, c
             assert fold.roc_auc is None
 
 
-def test_requests_are_answered_by_the_published_model(spark, small_dir):
-    fitting = split_crashes(small_dir).query("split != 'test'")
-    columns, rows = run_sql(scoring_sql.CONFORM_INPUTS, small_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "trainable_odd_dir"])
+def test_requests_are_answered_by_the_published_model(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    fitting = split_crashes(folder).query("split != 'test'")
+    columns, rows = run_sql(scoring_sql.CONFORM_INPUTS, folder)
     conformed = pd.DataFrame(rows, columns=columns).sort_values("request_id")
-    answered = training.train_and_answer_requests(spark, small_dir, [Logistic(c=0.5)])
+    answered = training.train_and_answer_requests(spark, folder, [Logistic(c=0.5)])
     answers = answered.toPandas().sort_values("request_id")
     assert list(answers.request_id) == list(conformed.request_id)
     expected = ExactLogistic(fitting, c=0.5).probabilities(conformed)
     assert np.abs(answers.probability - expected).mean() < 5e-4
 
 
-def test_the_forest_finds_severe_crashes(spark, medium_dir):
-    validation = split_crashes(medium_dir).query("split == 'validation'")
-    scored = by_crash(training.train_forest(spark, medium_dir), validation)
+@pytest.mark.parametrize("tables", ["medium_dir", "trainable_odd_dir"])
+def test_the_forest_finds_severe_crashes(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    validation = split_crashes(folder).query("split == 'validation'")
+    scored = by_crash(training.train_forest(spark, folder), validation)
     assert pairwise_auc(scored[LABEL], scored.probability) > 0.82
 
 
-def test_boosting_finds_severe_crashes(spark, medium_dir):
-    validation = split_crashes(medium_dir).query("split == 'validation'")
-    scored = by_crash(training.train_boosted(spark, medium_dir), validation)
+@pytest.mark.parametrize("tables", ["medium_dir", "trainable_odd_dir"])
+def test_boosting_finds_severe_crashes(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    validation = split_crashes(folder).query("split == 'validation'")
+    scored = by_crash(training.train_boosted(spark, folder), validation)
     assert scored.probability.between(0, 1).all()
     assert pairwise_auc(scored[LABEL], scored.probability) > 0.75
 
 
+def test_a_search_reports_every_candidate_and_tests_the_winner(spark, trainable_odd_dir):
+    crashes = split_crashes(trainable_odd_dir)
+    train, validation, test = (crashes[crashes.split == s] for s in ("train", "validation", "test"))
+    candidates = [Logistic(), Forest(trees=20), Boosted(depth=3, trees=5)]
+    *validated, tested = sorted(training.train_job(spark, trainable_odd_dir, candidates).collect())
+
+    case = validation[LABEL], ExactLogistic(train).probabilities(validation)
+    assert validated[0].roc_auc == pytest.approx(pairwise_auc(*case), abs=0.005)
+    sizes = {(fit.fit_rows, fit.eval_rows, fit.eval_severe) for fit in validated}
+    assert sizes == {(len(train), len(validation), validation[LABEL].sum())}
+    best = max(validated, key=lambda fit: (fit.recall_severe, fit.pr_auc, fit.f2))
+    assert (tested.candidate_no, tested.threshold) == (best.candidate_no, best.threshold)
+    assert (tested.eval_rows, tested.eval_severe) == (len(test), test[LABEL].sum())
+    assert tested.roc_auc > 0.8
+
+
 def test_importance_covers_every_feature(spark, odd_dir):
     ranked = training.forest_feature_importance(spark, odd_dir).toPandas().set_index("feature")
     assert sorted(ranked.index) == sorted(FEATURES.columns)
