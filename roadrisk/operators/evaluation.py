@@ -41,15 +41,15 @@ def class_counts() -> list[Column]:
 def confusion_metrics(scores: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     """Outcome counts, mean score, precision, recall, F1 and F2 at one inclusive threshold."""
     flagged = f"probability >= {literal(threshold)}"
-    groups = scored(scores).groupBy(*by)
-    outcomes = groups.agg(
+    outcomes = scores.groupBy(*by).agg(
         F.expr(f"count_if(label <> 1 AND NOT {flagged}) AS tn"),
         F.expr(f"count_if(label <> 1 AND {flagged}) AS fp"),
         F.expr(f"count_if(label = 1 AND NOT {flagged}) AS fn"),
         F.expr(f"count_if(label = 1 AND {flagged}) AS tp"),
         F.expr("avg(probability) AS mean_probability"),
     )
-    return outcomes.selectExpr("*", *_OUTCOME_RATES)
+    # A filter ahead of the grouping would compute a probability that is not stored a second time.
+    return outcomes.where("mean_probability IS NOT NULL").selectExpr("*", *_OUTCOME_RATES)
 
 
 def threshold_counts(
@@ -121,13 +121,14 @@ def ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The ROC area is null where a class is absent; average precision is 0 without positives.
     """
+    pairs = "double(max(positives_total)) * max(negatives_total)"
     pairs_won = "sum(negatives * (positives_so_far - positives / 2D))"
     precisions = "sum(positives * (positives_so_far / (positives_so_far + negatives_so_far)))"
     groups = _ranked_scores(scores, by).groupBy(*by)
     return groups.agg(
         F.expr("sum(positives) AS positives"),
         F.expr("sum(negatives) AS negatives"),
-        F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS roc_auc"),
+        F.expr(f"try_divide({pairs_won}, {pairs}) AS roc_auc"),
         F.expr(f"{ratio(precisions, 'sum(positives)')} AS pr_auc"),
     )
 
