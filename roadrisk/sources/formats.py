@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+# Left unset, the second option would make NUL an escape character, and readers would drop it.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _OPTIONS = {
@@ -13,11 +16,11 @@ _OPTIONS = {
     "csv": {
         "header": "true",
         "encoding": "UTF-8",
-        "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "maxRecordsPerFile": "500000",
+        **DOUBLED_QUOTES,
         **_MICROSECONDS,
     },
     "json": {"ignoreNullFields": "false", "mode": "FAILFAST", **_MICROSECONDS},

@@ -137,7 +137,7 @@ class SnapshotTables(Snapshots):
             return files.select().where("false")
         lines = F.regexp_extract_all("csv_text", F.lit(_CSV_RECORD), 0)
         records = spread(files, "file_id").select(F.posexplode(lines)).where("pos > 0")
-        cells = F.from_csv("col", _cell_schema(len(header)), {"escape": '"'})
+        cells = F.from_csv("col", _cell_schema(len(header)), formats.DOUBLED_QUOTES)
         return _under_header(records.select(F.inline(F.array(cells))), header)
 
 

@@ -7,7 +7,8 @@ import pytest
 from roadrisk.functions.scores import risk_band
 from roadrisk.operators import evaluation
 from roadrisk.runtime import small_table
-from tests.support import pairwise_auc, rows_of, stepwise_precision
+from roadrisk.sources.tables import read_table
+from tests.support import pairwise_auc, physical_plan, rows_of, stepwise_precision
 
 SCORES = "model int, label int, probability double"
 
@@ -46,6 +47,14 @@ def test_ranking_metrics_match_brute_force(spark):
     assert found.pr_auc == pytest.approx(stepwise_precision(labels, scores), abs=1e-12)
 
 
+@pytest.mark.parametrize("metric", ["roc_auc", "pr_auc"])
+def test_scores_are_folded_once_for_both_passes(spark, small_dir, metric):
+    scores = read_table(spark, small_dir, "candidate_scores")
+    measured = evaluation.ranking_metrics(scores, ["candidate_id"]).select(metric)
+    measured.collect()
+    assert "ReusedExchange" in physical_plan(measured)
+
+
 def test_recall_decides_and_the_first_wins_a_tie(spark):
     rows = [(1, 0.6, 0.9, 0.9), (2, 0.7, 0.1, 0.1), (3, 0.7, 0.1 + 1e-15, 0.1)]
     leaderboard = small_table(spark, rows, "no int, recall_severe double, pr_auc double, f2 double")

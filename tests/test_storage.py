@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import random
 from datetime import datetime, timezone
@@ -15,7 +17,7 @@ from roadrisk.errors import AlreadyPublishedError, MissingInputError, TooLargeEr
 from roadrisk.runtime import collect_bounded, materialize, shared_folder, small_table
 from roadrisk.sources.database import Database
 from roadrisk.sources.published import Delivery, KeyedTable, StoredTable
-from roadrisk.sources.snapshots import SnapshotFolder
+from roadrisk.sources.snapshots import SnapshotFolder, SnapshotTables
 from tests.support import rows_of
 
 NOON = datetime(2026, 1, 2, 12, tzinfo=timezone.utc)
@@ -77,6 +79,21 @@ def test_a_snapshot_is_sorted_csv_and_is_never_overwritten(spark, tmp_path):
     assert rows_of(folder.read(snapshot)) == [(" 1", 'x"y')]
 
 
+def test_any_text_survives_a_snapshot_or_an_archive(spark, tmp_path):
+    # Made-up cells out of every character that could confuse a CSV reader.
+    pick, alphabet = random.Random(8), '"",\\\n\r \t#a\0\N{BOM}\N{LINE SEPARATOR}é'
+    cells = ["".join(pick.choices(alphabet, k=pick.randrange(6))) for _ in range(9000)]
+    rows = sorted(zip(cells[::3], cells[1::3], cells[2::3]))
+    folder = SnapshotFolder(spark, str(tmp_path))
+    snapshot = folder.write(small_table(spark, rows, "a string, b string, c string"), "notes")
+    assert rows_of(folder.read(snapshot)) == rows
+
+    csv.writer(text := io.StringIO()).writerows(["abc", *rows])
+    schema = "file_id bigint, snapshot_name string, csv_text string"
+    files = small_table(spark, [(1, snapshot.name, text.getvalue())], schema)
+    assert rows_of(SnapshotTables(files.select(), files).read(snapshot)) == rows
+
+
 def test_a_single_column_keeps_its_empty_cells(spark, tmp_path):
     folder = SnapshotFolder(spark, str(tmp_path))
     snapshot = folder.write(small_table(spark, [(None,), ("",), (" ",)], "a string"), "notes")
