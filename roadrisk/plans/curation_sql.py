@@ -16,7 +16,7 @@ FEATURE_TABLE = f"WITH {CURATED} SELECT * FROM curated"
 
 REJECTED_CRASHES = f"""
 WITH {CURATED},
-judged AS (
+checked AS (
     SELECT CASE
         WHEN {cleaned("crash_date")} IS NULL THEN NULL
         WHEN {as_time("crash_date")} IS NULL THEN 'malformed_date'
@@ -28,7 +28,7 @@ judged AS (
         END AS reject_reason, {each("@", SOURCE_COLUMNS)}
     FROM crashes_raw
 )
-SELECT * FROM judged WHERE reject_reason IS NOT NULL
+SELECT * FROM checked WHERE reject_reason IS NOT NULL
 """
 
 VEHICLE_ROLLUP = f"""
