@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.errors import MissingInputError
-from roadrisk.functions.scores import BANDS, RiskBands, decision, risk_band, sigmoid
+from roadrisk.functions.scores import sigmoid
 from roadrisk.functions.sql import constant_array, literal
 from roadrisk.ml.contributions import Contributions
 from roadrisk.ml.slots import MAX_SLOTS, Slot, SlotLayout
+from roadrisk.ml.verdict import with_verdict
 from roadrisk.runtime import collect_bounded
 from roadrisk.schema import FEATURES, FeatureSpec
 
@@ -23,16 +24,6 @@ STORED_THRESHOLD = 0.7000000000000002
 MAX_TREE_NODES = 1_000_000
 
 
-def with_verdict(scored: DataFrame, threshold: float, bands: RiskBands = BANDS) -> DataFrame:
-    """Add the ``risk_band``, ``threshold`` and 0/1 ``predicted`` of each ``probability``."""
-    return scored.selectExpr(
-        "*",
-        f"{risk_band('probability', bands)} AS risk_band",
-        f"{literal(threshold)} AS threshold",
-        f"{decision('probability', threshold)} AS predicted",
-    )
-
-
 @dataclass(frozen=True)
 class StoredModel:
     """A linear model over slots, with the importances that a tree model gave the same slots."""

@@ -42,6 +42,7 @@ def frequent_categories(raw: DataFrame, columns: Sequence[str], share: float = 0
     A frequent-items sketch per column misses a count by far less than a quarter of the share, so
     a cut at three quarters of it settles both.
     """
+    # At most 2 / share values can hold half the share. Counts are off by under 4n / tracked.
     reported, tracked = round(2 / share), round(40 / share)
     sketches = (
         melt(raw, columns)

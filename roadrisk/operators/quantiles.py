@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import literal
-from roadrisk.operators.frequencies import melt
+from roadrisk.operators.frequencies import value_counts
 from roadrisk.operators.ordering import running_totals
 from roadrisk.runtime import checkpointed, small_table
 
@@ -21,18 +21,10 @@ def exact_quantiles(
     Quantile q lies at sorted position q(n-1), counted from 0, and is null without values. Spark's
     own `percentile` gathers all distinct values in one buffer; this ranks their counts instead.
     """
-    values = melt(df, columns, names=("feature", "value")).where("NOT isnan(value)").dropna()
-    placeholders = small_table(
-        df.sparkSession,
-        ({"feature": name, "value": 0.0, "n": 0} for name in columns),
-        "feature string, value double, n int",
-    )
-    counts = (
-        values.selectExpr("feature", "CAST(value AS DOUBLE) AS value", "1 AS n")
-        .unionByName(placeholders)
-        .groupBy("feature", "value")
-        .agg(F.expr("sum(n) AS n"))
-    )
+    seen = value_counts(df, columns, ("feature", "value")).where("NOT isnan(value)")
+    # A count of nothing keeps a column without values in the result, and moves no total.
+    blanks = [(name, 0.0, 0) for name in columns]
+    counts = small_table(df.sparkSession, blanks, "feature string, value double, n int").union(seen)
     ranked = running_totals(checkpointed(counts), "value", ["n"], by=["feature"])
     return (
         ranked.groupBy("feature", "n_total")

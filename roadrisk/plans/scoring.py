@@ -11,7 +11,8 @@ from roadrisk.jobs.workspace import Workspace
 from roadrisk.ml import reports
 from roadrisk.ml.card import ModelCard
 from roadrisk.ml.contributions import leading_factors, slot_contributions
-from roadrisk.ml.stored import StoredTrees, with_verdict
+from roadrisk.ml.stored import StoredTrees
+from roadrisk.ml.verdict import with_verdict
 from roadrisk.operators import estimates
 from roadrisk.plans import inputs
 from roadrisk.schema import FEATURES, KEY

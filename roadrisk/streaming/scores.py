@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadrisk.jobs.score import REQUEST_ID
-from roadrisk.ml.stored import StoredModel, with_verdict
+from roadrisk.ml.stored import StoredModel
+from roadrisk.ml.verdict import with_verdict
 from roadrisk.operators.evaluation import OUTCOMES, best_threshold, threshold_counts
 from roadrisk.sources.published import KeyedTable, StoredTable
 from roadrisk.streaming.base import StreamJob

@@ -2,66 +2,137 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
-from roadrisk.plans import curation, curation_sql, streams
-from tests.support import assert_matches_sql, physical_plan
-
-_MODULES = (
-    "ingestion",
-    "snapshots",
-    "curation",
-    "exploration",
-    "preparation",
-    "evaluation",
-    "scoring",
-    "streams",
+from roadrisk.plans import (
+    curation,
+    curation_sql,
+    evaluation,
+    evaluation_sql,
+    exploration,
+    exploration_sql,
+    ingestion,
+    ingestion_sql,
+    preparation,
+    preparation_sql,
+    scoring,
+    scoring_sql,
+    snapshots,
+    snapshots_sql,
+    streams,
+    streams_sql,
 )
+from tests.support import assert_matches_sql, physical_plan
 
-CHECKS = {
-    name.lower(): (getattr(importlib.import_module(f"roadrisk.plans.{module}"), name.lower()), sql)
-    for module in _MODULES
-    for name, sql in vars(importlib.import_module(f"roadrisk.plans.{module}_sql")).items()
-    if isinstance(sql, str)
-    and name.isupper()
-    and hasattr(importlib.import_module(f"roadrisk.plans.{module}"), name.lower())
-} | {
-    "stream_feature_upsert": (streams.stream_feature_upsert, curation_sql.FEATURE_TABLE),
-    "database_publish": (curation.database_publish, curation_sql.FEATURE_TABLE),
+SQL = {
+    ingestion.ingest_job: ingestion_sql.INGEST_JOB,
+    ingestion.ingest_resume: ingestion_sql.INGEST_RESUME,
+    ingestion.quick_test_ingest: ingestion_sql.QUICK_TEST_INGEST,
+    ingestion.snapshot_round_trip: ingestion_sql.SNAPSHOT_ROUND_TRIP,
+    ingestion.paged_json_scan: ingestion_sql.PAGED_JSON_SCAN,
+    ingestion.records_to_table: ingestion_sql.RECORDS_TO_TABLE,
+    ingestion.page_key_drift: ingestion_sql.PAGE_KEY_DRIFT,
+    ingestion.page_overlap_audit: ingestion_sql.PAGE_OVERLAP_AUDIT,
+    snapshots.latest_snapshot_scan: snapshots_sql.LATEST_SNAPSHOT_SCAN,
+    snapshots.raw_table_load: snapshots_sql.RAW_TABLE_LOAD,
+    snapshots.prepare_job: snapshots_sql.PREPARE_JOB,
+    snapshots.snapshot_diff: snapshots_sql.SNAPSHOT_DIFF,
+    snapshots.snapshot_upsert: snapshots_sql.SNAPSHOT_UPSERT,
+    curation.feature_table: curation_sql.FEATURE_TABLE,
+    curation.rejected_crashes: curation_sql.REJECTED_CRASHES,
+    curation.vehicle_rollup: curation_sql.VEHICLE_ROLLUP,
+    curation.people_rollup: curation_sql.PEOPLE_ROLLUP,
+    curation.lenient_cast: curation_sql.LENIENT_CAST,
+    curation.cast_violations: curation_sql.CAST_VIOLATIONS,
+    curation.key_violations: curation_sql.KEY_VIOLATIONS,
+    curation.table_counts: curation_sql.TABLE_COUNTS,
+    curation.table_guards: curation_sql.TABLE_GUARDS,
+    curation.coverage_report: curation_sql.COVERAGE_REPORT,
+    curation.curated_table_replace: curation_sql.CURATED_TABLE_REPLACE,
+    curation.database_publish: curation_sql.FEATURE_TABLE,
+    curation.incremental_feature_refresh: curation_sql.INCREMENTAL_FEATURE_REFRESH,
+    exploration.explore_job: exploration_sql.EXPLORE_JOB,
+    exploration.feature_summary: exploration_sql.FEATURE_SUMMARY,
+    exploration.describe_numeric: exploration_sql.DESCRIBE_NUMERIC,
+    exploration.missing_profile: exploration_sql.MISSING_PROFILE,
+    exploration.speed_histogram: exploration_sql.SPEED_HISTOGRAM,
+    exploration.hour_and_label_counts: exploration_sql.HOUR_AND_LABEL_COUNTS,
+    exploration.keep_top_categories: exploration_sql.KEEP_TOP_CATEGORIES,
+    exploration.weather_severe_rate: exploration_sql.WEATHER_SEVERE_RATE,
+    exploration.monthly_severe_rate: exploration_sql.MONTHLY_SEVERE_RATE,
+    exploration.contingency_table: exploration_sql.CONTINGENCY_TABLE,
+    exploration.chi_square_screen: exploration_sql.CHI_SQUARE_SCREEN,
+    exploration.high_risk_conditions: exploration_sql.HIGH_RISK_CONDITIONS,
+    preparation.training_frame: preparation_sql.TRAINING_FRAME,
+    preparation.time_split: preparation_sql.TIME_SPLIT,
+    preparation.split_summary: preparation_sql.SPLIT_SUMMARY,
+    preparation.class_weights: preparation_sql.CLASS_WEIGHTS,
+    preparation.impute_and_scale: preparation_sql.IMPUTE_AND_SCALE,
+    preparation.impute_mode: preparation_sql.IMPUTE_MODE,
+    preparation.one_hot_slots: preparation_sql.ONE_HOT_SLOTS,
+    preparation.assemble_features: preparation_sql.ASSEMBLE_FEATURES,
+    preparation.unseen_levels: preparation_sql.UNSEEN_LEVELS,
+    preparation.split_drift: preparation_sql.SPLIT_DRIFT,
+    preparation.category_options: preparation_sql.CATEGORY_OPTIONS,
+    preparation.numeric_ranges: preparation_sql.NUMERIC_RANGES,
+    preparation.model_card: preparation_sql.MODEL_CARD,
+    evaluation.confusion_metrics: evaluation_sql.CONFUSION_METRICS,
+    evaluation.roc_auc: evaluation_sql.ROC_AUC,
+    evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
+    evaluation.score_curves: evaluation_sql.SCORE_CURVES,
+    evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.best_threshold: evaluation_sql.BEST_THRESHOLD,
+    evaluation.evaluate_candidates: evaluation_sql.EVALUATE_CANDIDATES,
+    evaluation.select_best_model: evaluation_sql.SELECT_BEST_MODEL,
+    evaluation.risk_band_calibration: evaluation_sql.RISK_BAND_CALIBRATION,
+    scoring.score_job: scoring_sql.SCORE_JOB,
+    scoring.batch_score: scoring_sql.BATCH_SCORE,
+    scoring.tree_score: scoring_sql.TREE_SCORE,
+    scoring.linear_contributions: scoring_sql.LINEAR_CONTRIBUTIONS,
+    scoring.top_contributors: scoring_sql.TOP_CONTRIBUTORS,
+    scoring.importance_contributions: scoring_sql.IMPORTANCE_CONTRIBUTIONS,
+    scoring.conform_inputs: scoring_sql.CONFORM_INPUTS,
+    scoring.monthly_model_backtest: scoring_sql.MONTHLY_MODEL_BACKTEST,
+    scoring.contributor_summary: scoring_sql.CONTRIBUTOR_SUMMARY,
+    scoring.speed_limit_what_if: scoring_sql.SPEED_LIMIT_WHAT_IF,
+    scoring.riskiest_crashes: scoring_sql.RISKIEST_CRASHES,
+    streams.stream_page_ingest: streams_sql.STREAM_PAGE_INGEST,
+    streams.stream_feature_upsert: curation_sql.FEATURE_TABLE,
+    streams.stream_child_rollup: streams_sql.STREAM_CHILD_ROLLUP,
+    streams.stream_monthly_rate: streams_sql.STREAM_MONTHLY_RATE,
+    streams.stream_score_requests: streams_sql.STREAM_SCORE_REQUESTS,
+    streams.stream_daily_bands: streams_sql.STREAM_DAILY_BANDS,
+    streams.stream_threshold_monitor: streams_sql.STREAM_THRESHOLD_MONITOR,
 }
 
 # These have rows or defaults to give even when the tables have none.
 DEFINED_WITHOUT_ROWS = (
-    "coverage_report",
-    "describe_numeric",
-    "explore_job",
-    "feature_summary",
-    "ingest_job",
-    "missing_profile",
-    "model_card",
-    "one_hot_slots",
-    "select_best_model",
-    "snapshot_diff",
-    "speed_histogram",
-    "speed_limit_what_if",
-    "table_guards",
+    curation.coverage_report,
+    exploration.describe_numeric,
+    exploration.explore_job,
+    exploration.feature_summary,
+    ingestion.ingest_job,
+    exploration.missing_profile,
+    preparation.model_card,
+    preparation.one_hot_slots,
+    evaluation.select_best_model,
+    snapshots.snapshot_diff,
+    exploration.speed_histogram,
+    scoring.speed_limit_what_if,
+    curation.table_guards,
 )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", CHECKS)
-def test_result_matches_sql(spark, request, name, tables):
-    analysis, sql = CHECKS[name]
+@pytest.mark.parametrize("analysis", SQL)
+def test_result_matches_sql(spark, request, analysis, tables):
     data_dir = request.getfixturevalue(tables)
     result = analysis(spark, data_dir)
     plan = physical_plan(result)
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
-    assert_matches_sql(result, sql, data_dir)
+    assert_matches_sql(result, SQL[analysis], data_dir)
 
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
-def test_empty_tables(spark, empty_dir, name):
-    analysis, sql = CHECKS[name]
-    assert_matches_sql(analysis(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("analysis", DEFINED_WITHOUT_ROWS)
+def test_empty_tables(spark, empty_dir, analysis):
+    assert_matches_sql(analysis(spark, empty_dir), SQL[analysis], empty_dir)
