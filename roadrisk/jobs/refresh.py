@@ -9,13 +9,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrisk.files import SharedFiles
 from roadrisk.operators import changes
 from roadrisk.operators.curation import CONFLICT, IN_CONFLICT, IS_SOUND, RawTables, rejected_reports
 from roadrisk.operators.rollup import child_counts
 from roadrisk.operators.tallies import CURATED_ROW, fold, report_tallies
 from roadrisk.runtime import materialize, union_all
 from roadrisk.schema import COUNT_COLUMNS, KEY, START_DATE, VALUE_COLUMNS
-from roadrisk.sources.files import SharedFiles
 from roadrisk.sources.published import Delivery, KeyedTable
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.sql import constant_array, literal
 from roadrisk.ml.slots import SlotLayout
 
+# How many factors explain a score, and the size below which one is not worth naming.
 LEADING_FACTORS = 5
 NEGLIGIBLE = 1e-9
 
@@ -30,6 +31,8 @@ def _times(value: str, weight: str) -> str:
 
 @dataclass(frozen=True)
 class Contributions:
+    """A weight for each slot of a layout. The methods that return SQL need `attach` first."""
+
     layout: SlotLayout
     weights: Sequence[float]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import literal
@@ -15,8 +15,8 @@ from roadrisk.schema import FEATURES, TIME, FeatureSpec
 _LATER = (VALIDATION, TEST)
 
 
-def _count_per_split():
-    return (F.expr(f"count_if(split = '{name}') AS in_{name}") for name in (TRAIN, *_LATER))
+def _count_per_split() -> list[Column]:
+    return [F.expr(f"count_if(split = '{name}') AS in_{name}") for name in (TRAIN, *_LATER)]
 
 
 def unseen_levels(split: TimeSplit, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from roadrisk.errors import RoadRiskError, TooLargeError
-from roadrisk.sources.files import SharedFiles
+from roadrisk.files import SharedFiles
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingInputError
+from roadrisk.files import SharedFiles
 from roadrisk.runtime import union_all
 from roadrisk.sources import formats
-from roadrisk.sources.files import SharedFiles
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,7 @@ from roadrisk.runtime import materialize, union_all
 from roadrisk.schema import TIME
 from roadrisk.sources.pages import PAGE_FILE_OPTIONS, PullRequest
 
+# How long a request may take, and the header in which the service expects its access token.
 TIMEOUT_SECONDS = 90
 TOKEN_HEADER = "X-App-Token"
 

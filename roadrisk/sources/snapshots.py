@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from roadrisk.errors import AlreadyPublishedError
+from roadrisk.files import Entry, SharedFiles
 from roadrisk.functions.sql import quoted
 from roadrisk.operators.cleaning import normalize_headers
 from roadrisk.runtime import collect_bounded, in_parallel, small_table, spread
 from roadrisk.sources import formats
-from roadrisk.sources.files import Entry, SharedFiles
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ _CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A catalog entry. The last three facts are known only for snapshots written here."""
+
     name: str
     dataset: str
     modified_at: datetime

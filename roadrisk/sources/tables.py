@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.errors import MissingInputError
+from roadrisk.files import SharedFiles
 from roadrisk.operators.curation import RawTables
 from roadrisk.runtime import in_parallel, spread
 from roadrisk.schema import FEATURES, KEY, PEOPLE, SOURCE_COLUMNS, TIME, VEHICLES, curated_type
-from roadrisk.sources.files import SharedFiles
 
 
 def _text_schema(*columns: str) -> str:
