@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions import text
 from roadrisk.operators.cleaning import dated_from, require_columns
 from roadrisk.operators.rollup import attach_rollup
-from roadrisk.runtime import materialize
+from roadrisk.runtime import broadcast_if_few
 from roadrisk.schema import (
     DATASETS,
     KEY,
@@ -115,10 +115,11 @@ def rejected_reports(
     ``conflicts`` lists the conflicting ids when ``crashes`` is only part of what was reported.
     """
     if conflicts is None:
-        conflicts = materialize(reports_by_id(crashes, start_date).where(IN_CONFLICT).select(KEY))
+        conflicts = reports_by_id(crashes, start_date).where(IN_CONFLICT)
+    flags = broadcast_if_few(conflicts.selectExpr(KEY, "true AS in_conflict"), limit=2_000_000)
     reason = f"coalesce({own_fault(start_date)}, IF(in_conflict, '{CONFLICT}', NULL))"
     return (
-        crashes.join(conflicts.selectExpr(KEY, "true AS in_conflict"), KEY, "left")
+        crashes.join(flags, KEY, "left")
         .withColumn("reject_reason", F.expr(reason))
         .where("reject_reason IS NOT NULL")
         .drop("in_conflict")

@@ -79,6 +79,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_few(df: DataFrame, limit: int = 200_000) -> DataFrame:
+    """Compute the narrow side of a join on a hot key, and broadcast it if it has few rows.
+
+    Spark would first shuffle the other side by that key. Beyond ``limit`` it still does, and its
+    adaptive skew handling then splits the hot partitions.
+    """
+    kept = checkpointed(df)
+    return F.broadcast(kept) if kept.count() <= limit else kept
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of ``df``, or an error if there are over ``limit``. Nothing is cut off silently."""
     rows = df.take(limit + 1)

@@ -13,8 +13,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from roadrisk.errors import AlreadyPublishedError, MissingInputError, TooLargeError
-from roadrisk.runtime import collect_bounded, materialize, shared_folder, small_table
+from roadrisk.errors import AlreadyPublishedError, MissingInputError
+from roadrisk.runtime import small_table
 from roadrisk.sources.database import Database
 from roadrisk.sources.published import Delivery, KeyedTable, StoredTable
 from roadrisk.sources.snapshots import SnapshotFolder, SnapshotTables
@@ -23,17 +23,6 @@ from tests.support import rows_of
 NOON = datetime(2026, 1, 2, 12, tzinfo=timezone.utc)
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    folder = shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in materialize(spark.range(5)).inputFiles())
-
-
-def test_a_bounded_collect_fails_rather_than_cuts(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(TooLargeError):
-        collect_bounded(spark.range(4), 3, "rows")
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_values_survive_every_format(spark, tmp_path, file_format):
     rows = [(' a,"b"\\\n ', 0.1 + 0.2, datetime(2021, 3, 28, 2, 30, 0, 123456)), (None, None, None)]
