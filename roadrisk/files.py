@@ -59,14 +59,18 @@ class SharedFiles:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def write_marker(self, path: str, content: dict[str, Any]) -> None:
-        """Create a small JSON file that appears whole or not at all, and only once."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, refusing a path that exists."""
+        stream = self._system.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def write_marker(self, path: str, content: dict[str, Any]) -> None:
+        """Create a small JSON file that appears whole or not at all, and only once."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, json.dumps(content).encode())
         self.move(draft, path)
 
     def read_marker(self, path: str) -> dict[str, Any]:

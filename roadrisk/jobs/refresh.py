@@ -14,7 +14,7 @@ from roadrisk.operators import changes
 from roadrisk.operators.curation import CONFLICT, IN_CONFLICT, IS_SOUND, RawTables, rejected_reports
 from roadrisk.operators.rollup import child_counts
 from roadrisk.operators.tallies import CURATED_ROW, fold, report_tallies
-from roadrisk.runtime import broadcast_if_few, materialize, union_all
+from roadrisk.runtime import broadcast_if_small, materialize, union_all
 from roadrisk.schema import COUNT_COLUMNS, KEY, START_DATE, VALUE_COLUMNS
 from roadrisk.sources.published import Delivery, KeyedTable
 
@@ -92,7 +92,7 @@ class CuratedLedger:
         conflicts = merged.where(IN_CONFLICT).select(KEY)
         rejected = [rejected_reports(crashes, self._start_date, conflicts)]
         if known is not None:
-            displaced = known.where(IS_SOUND).join(broadcast_if_few(conflicts), KEY, "left_semi")
+            displaced = known.where(IS_SOUND).join(broadcast_if_small(conflicts), KEY, "left_semi")
             as_text = (f"string(report.{name}) AS {name}" for name in VALUE_COLUMNS)
             rejected.append(displaced.selectExpr(KEY, *as_text, f"'{CONFLICT}' AS reject_reason"))
         draft = f"{self._quarantine}/draft-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions import text
 from roadrisk.operators.cleaning import dated_from, require_columns
 from roadrisk.operators.rollup import attach_rollup
-from roadrisk.runtime import broadcast_if_few
+from roadrisk.runtime import broadcast_if_small
 from roadrisk.schema import (
     DATASETS,
     KEY,
@@ -116,7 +116,7 @@ def rejected_reports(
     """
     if conflicts is None:
         conflicts = reports_by_id(crashes, start_date).where(IN_CONFLICT)
-    flags = broadcast_if_few(conflicts.selectExpr(KEY, "true AS in_conflict"), limit=2_000_000)
+    flags = broadcast_if_small(conflicts.selectExpr(KEY, "true AS in_conflict"))
     reason = f"coalesce({own_fault(start_date)}, IF(in_conflict, '{CONFLICT}', NULL))"
     return (
         crashes.join(flags, KEY, "left")

@@ -13,7 +13,7 @@ from roadrisk.functions.sql import literal
 from roadrisk.operators.evaluation import class_counts, ranking_metrics, scored
 from roadrisk.operators.frequencies import melt
 from roadrisk.operators.profile import per_column
-from roadrisk.runtime import broadcast_if_few, materialize, union_all
+from roadrisk.runtime import broadcast_if_small, materialize, union_all
 from roadrisk.schema import KEY, TIME, UNKNOWN
 
 # Scores are binned evenly in log-odds, which resolves the crowded ends of the scale.
@@ -95,7 +95,7 @@ def ranking_estimates(scores: DataFrame, by: Sequence[str], tolerance: float = 0
     sure = estimates.where(f"error <= {literal(tolerance)}").select(*columns)
     if unsure.isEmpty():
         return sure
-    crowded = scores.join(broadcast_if_few(unsure), list(by), "left_semi")
+    crowded = scores.join(broadcast_if_small(unsure), list(by), "left_semi")
     return sure.unionByName(ranking_metrics(crowded, by))
 
 

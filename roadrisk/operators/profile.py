@@ -11,7 +11,7 @@ from roadrisk.functions.sql import literal, quoted
 from roadrisk.operators.frequencies import fill_unknown
 from roadrisk.operators.ordering import running_totals
 from roadrisk.operators.quantiles import exact_quantiles
-from roadrisk.runtime import broadcast_if_few, checkpointed, small_table
+from roadrisk.runtime import broadcast_if_small, checkpointed, small_table
 from roadrisk.schema import INJURY_COLUMNS, LABEL, TIME
 
 MONTH_END = f"last_day(CAST({TIME} AS DATE)) AS month_end"
@@ -158,7 +158,7 @@ def riskiest_conditions(
     )
     ties = rated.groupBy("severe_rate").agg(F.expr("count(*) AS n"))
     ranks = running_totals(ties, "severe_rate", ["n"], descending=True)
-    return rated.join(broadcast_if_few(ranks), "severe_rate").select(
+    return rated.join(broadcast_if_small(ranks), "severe_rate").select(
         *conditions,
         "crash_count",
         "severe_count",

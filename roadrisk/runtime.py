@@ -12,14 +12,15 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roadrisk.errors import RoadRiskError, TooLargeError
 from roadrisk.files import SharedFiles
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 24 << 20
 
 
 def build_session(app_name: str = "roadrisk") -> SparkSession:
@@ -79,14 +80,37 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_few(df: DataFrame, limit: int = 200_000) -> DataFrame:
-    """Compute the narrow side of a join on a hot key, and broadcast it if it has few rows.
+def row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of the bytes that each row of ``df`` takes in memory."""
 
-    Spark would first shuffle the other side by that key. Beyond ``limit`` it still does, and its
-    adaptive skew handling then splits the hot partitions.
+    def beyond_slot(value: Column, kind: DataType) -> Column | None:
+        if isinstance(kind, (StringType, BinaryType)):
+            return F.octet_length(value).cast("long")
+        if isinstance(kind, StructType):
+            return total([(value[field.name], field.dataType) for field in kind])
+        if isinstance(kind, ArrayType):
+            sizes = F.transform(value, lambda item: total([(item, kind.elementType)]))
+            return F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+        return F.octet_length(F.to_json(value)) * 8 if isinstance(kind, MapType) else None
+
+    def total(cells: list[tuple[Column, DataType]]) -> Column:
+        extras = [size for cell in cells if (size := beyond_slot(*cell)) is not None]
+        slots = F.lit(16 * len(cells)).cast("long")
+        return sum((F.coalesce(size, F.lit(0)) for size in extras), slots)
+
+    return total([(df[number], field.dataType) for number, field in enumerate(df.schema)])
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Store the narrow side of a join, and broadcast it if its rows fit in ``limit`` bytes.
+
+    Spark would first shuffle the other side by a key that may be hot. Beyond the limit it still
+    does, and since the stored side has no partitioning to keep, it can split the hot partitions.
     """
-    kept = checkpointed(df)
-    return F.broadcast(kept) if kept.count() <= limit else kept
+    size = Observation()
+    kept = materialize(df.observe(size, F.sum(row_bytes(df)).alias("bytes")))
+    fits = (size.get["bytes"] or 0) <= (BROADCAST_BYTES if limit is None else limit)
+    return F.broadcast(kept) if fits else kept
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

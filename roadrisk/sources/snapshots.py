@@ -22,7 +22,7 @@ from roadrisk.errors import AlreadyPublishedError
 from roadrisk.files import Entry, SharedFiles
 from roadrisk.functions.sql import quoted
 from roadrisk.operators.cleaning import normalize_headers
-from roadrisk.runtime import broadcast_if_few, collect_bounded, in_parallel, small_table, spread
+from roadrisk.runtime import broadcast_if_small, collect_bounded, in_parallel, small_table, spread
 from roadrisk.sources import formats
 
 log = logging.getLogger(__name__)
@@ -199,7 +199,7 @@ class SnapshotFolder(Snapshots):
         origins = small_table(
             self.spark, map(asdict, snapshots), "name string, dataset string, run_id bigint"
         )
-        return records.join(broadcast_if_few(origins), "name").select("dataset", "run_id", *columns)
+        return records.join(broadcast_if_small(origins), "name").select("dataset", "run_id", *columns)
 
     def _header(self, snapshot: Snapshot) -> Sequence[str]:
         if snapshot.columns is not None:

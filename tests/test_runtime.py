@@ -28,12 +28,13 @@ def test_a_bounded_collect_fails_rather_than_cuts(spark):
         runtime.collect_bounded(spark.range(4), 3, "rows")
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
-def test_a_side_is_broadcast_only_within_its_limit(spark, limit, is_broadcast):
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_side_is_broadcast_only_if_its_bytes_fit(spark, width, is_broadcast):
+    side = spark.range(3).selectExpr("id", f"array(struct(repeat('x', {width}))) AS nested")
     with runtime.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(9).join(runtime.broadcast_if_few(spark.range(3), limit), "id")
+        joined = spark.range(9).join(runtime.broadcast_if_small(side, limit=1000), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
-        assert rows_of(joined) == [(0,), (1,), (2,)]
+        assert rows_of(joined, "id") == [(0,), (1,), (2,)]
 
 
 def test_settings_are_put_back_after_a_failure(spark):
