@@ -72,8 +72,14 @@ def map_batches(
     """``mapInArrow`` where ``work`` yields the columns of each result batch, in any array form."""
     ship_library(df.sparkSession)
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow = to_arrow_schema(row_type)
-    return df.mapInArrow(lambda batches: (as_batch(c, arrow) for c in work(batches)), row_type)
+    arrow, names = to_arrow_schema(row_type), df.columns
+
+    def run(batches: Batches) -> Batches:
+        for columns in work(batch.rename_columns(names) for batch in batches):
+            yield as_batch(columns, arrow)
+
+    # Spark would read a dot in a column's name as a path.
+    return df.toDF(*(f"c{place}" for place in range(len(names)))).mapInArrow(run, row_type)
 
 
 def map_rows(
@@ -158,10 +164,3 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length(TEXT).cast(docs.schema["n_chars"].dataType))
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    taken = {existing.lower() for existing in df.columns}
-    while name in taken:
-        name += "_"
-    return name

@@ -42,7 +42,6 @@ from roadrisk.llm.batches import (
     column,
     map_batches,
     text_blocks,
-    unused_name,
 )
 from roadrisk.llm.frequency_filter import FilterShape, shard_of
 from roadrisk.llm.words import NOT_WHITE_SPACE, Words
@@ -192,10 +191,10 @@ def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length(TEXT), F.lit(0)) + 1)).first()[0] or 1
 
 
-def _ask(order: int, shards: int, block_column: str, batches: Batches) -> Iterator[Iterable]:
+def _ask(order: int, shards: int, batches: Batches) -> Iterator[Iterable]:
     """The different keys of each block of documents, addressed to their shards."""
     for rows, texts in text_blocks(batches, _SCORING_BYTES):
-        blocks = rows[block_column].to_numpy()
+        blocks = rows["block"].to_numpy()
         firsts = np.flatnonzero(run_starts(blocks)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(texts)]):
             for size, keys in enumerate(_Ngrams(texts[first:end], order).keys, 1):
@@ -292,24 +291,25 @@ class NgramModel:
     def _score_at_shards(self, docs: DataFrame, keep: Sequence[str], scorer: _Scorer) -> DataFrame:
         added = StructType.fromDDL(SCORES)
         kept = [name for name in keep if name.lower() not in added.names]
-        docs = docs.select(*map(column, dict.fromkeys([*kept, TEXT])))
-        schema = StructType([*docs.schema.fields[: len(kept)], *added.fields])
-        arrow, block = to_arrow_schema(schema), unused_name(docs, "block")
+        carried = [f"c{place}" for place in range(len(kept))]
+        docs = docs.select(*map(column, kept), TEXT).toDF(*carried, TEXT)
+        schema = StructType([*docs.schema.fields[:-1], *added.fields])
+        arrow = to_arrow_schema(schema)
 
         def name_blocks(batches: Batches) -> Iterator[list]:
             for rows, _ in text_blocks(batches, _SCORING_BYTES):
-                yield [*rows.columns[:-1], np.full(len(rows), rows[block][0].as_py())]
+                yield [*rows.columns[:-1], np.full(len(rows), rows["block"][0].as_py())]
 
         def score_block(rows: pa.Table, replies: pa.Table) -> pa.Table:
             scores = scorer(_Answers(replies), as_bytes(rows[TEXT]))
-            columns = [*(rows[name].combine_chunks() for name in kept), *scores]
+            columns = [*(rows[name].combine_chunks() for name in carried), *scores]
             return pa.Table.from_batches([as_batch(columns, arrow)])
 
-        numbered = docs.withColumn(block, F.monotonically_increasing_id())
+        numbered = docs.withColumn("block", F.monotonically_increasing_id())
         blocks = materialize(map_batches(numbered, name_blocks, numbered.schema))
         questions = map_batches(
-            blocks.select(block, TEXT),
-            partial(_ask, self.settings.order, self.n_shards, block),
+            blocks.select("block", TEXT),
+            partial(_ask, self.settings.order, self.n_shards),
             "shard bigint, block bigint, is_word boolean, keys binary",
         )
         stream = self.shards.unionByName(questions, allowMissingColumns=True)
@@ -318,5 +318,5 @@ class NgramModel:
             partial(_answer, self.settings.shape),
             "block bigint, is_word boolean, keys binary, levels binary, exact binary",
         )
-        grouped = blocks.groupBy(block).cogroup(replies.groupBy("block"))
-        return grouped.applyInArrow(score_block, schema)
+        grouped = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return grouped.applyInArrow(score_block, schema).toDF(*kept, *added.names)

@@ -120,11 +120,7 @@ def surface_texts(model: PieceModel, ids: pa.ListArray) -> list[bytes]:
     bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
     pieces = lists(bounds, model.surfaces.take(tokens))
     texts = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()
-    if model.adds_prefix:
-        filled = np.flatnonzero(np.diff(bounds))
-        for row in filled[model.opens_with_space[tokens[bounds[filled]]]].tolist():
-            texts[row] = texts[row][1:]
-    return texts
+    return [text.removeprefix(model.prefix) for text in texts]
 
 
 def overhang(model: PieceModel, state: int) -> int:

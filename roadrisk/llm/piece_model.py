@@ -142,7 +142,7 @@ class PieceModel:
             self.pieces = self._merges.reachable
         self.lengths = np.array([len(n) if t == _NORMAL else 1 for n, t in zip(names, types)])
         self.longest = int(self.lengths.max())
-        self.adds_prefix = self.normalize(b"a") == b" a"
+        self.prefix = self.normalize(b"a").removesuffix(b"a")
 
         byte_values = {t: int(names[t][3:5], 16) for t in tokens if processor.is_byte(t)}
         self.byte_tokens = np.array(sorted(byte_values, key=byte_values.get), np.int32)
@@ -151,7 +151,6 @@ class PieceModel:
         for token, value in byte_values.items():
             surfaces[token] = bytes([value])
         self.surfaces = pa.array(surfaces, pa.large_binary())
-        self.opens_with_space = np.array([name.startswith(" ") for name in names])
         self._build_trie()
 
     @classmethod

@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,38 @@ from roadrisk.sources.tables import read_table
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# DuckDB SQL for `language_model_scores` less its last column, and for `nearest_vectors`.
+_ID_CHECKSUM = """xor(4294967295, list_reduce(
+    [4294967295] || [ascii(digit) FOR digit IN string_split(doc_id::VARCHAR, '')],
+    lambda crc, byte: list_reduce(
+        [xor(crc, byte)] || range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384))))"""
+WORD_SCORES = rf"""
+WITH tokens AS (
+    SELECT doc_id, {_ID_CHECKSUM} % 7 = 2 AS held_out, unnest(list_append(
+        regexp_extract_all(
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+            '[^\x20\x09-\x0D]+'),
+        ' ')) AS token
+    FROM documents
+), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+NEAREST_VECTORS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.v, d.v)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(ID, TEXT)

@@ -131,7 +131,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200) -> DataFrame:
 
     Ordinary samples are the words of at most ``max_documents`` documents, chosen by a hash of the
     id, and common words of source code, alone and joined in the usual styles of identifiers, and
-    numbers and times. Secret samples are digests of the same words in the usual key alphabets.
+    numbers, dates and placeholders. Secret samples are digests of them in the usual key alphabets.
     """
     chosen = docs.select(ID).distinct().orderBy(F.xxhash64(ID), ID).limit(max_documents)
     texts = docs.join(F.broadcast(chosen), ID, "left_semi").groupBy(ID).agg(F.max(TEXT).alias(TEXT))
@@ -155,6 +155,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200) -> DataFrame:
         *(F.concat_ws(mark, a, b) for mark in "_-/="),
         F.upper(F.concat_ws("_", a, b)),
         F.concat_ws("_", a, number),
+        F.repeat(F.substring(base64, 1, 1), 4),
         F.date_from_unix_date((number % 30_000).cast("int")).cast("string"),
     )
     secret = (

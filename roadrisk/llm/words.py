@@ -37,20 +37,20 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     text_starts: np.ndarray
+    _as_written: bytes
 
     @classmethod
     def of(
         cls, texts: Sequence[bytes], alphabet: bytes = LETTERS_AND_DIGITS, plain_marks: bool = False
     ) -> Words:
         """Words are runs of the bytes in ``alphabet``."""
-        data = b"\n".join([b"", *texts, b" " * 8]).lower()
-        if plain_marks:
-            data = _with_plain_marks(data)
+        written = b"\n".join([b"", *texts, b" " * 8]).lower()
+        data = _with_plain_marks(written) if plain_marks else written
         inside = np.frombuffer(data.translate(alphabet), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2] + 1, edges[1::2] + 1
         text_starts = 1 + bounds_of([len(text) + 1 for text in texts])
-        return cls(data, starts, ends, np.searchsorted(starts, text_starts), text_starts)
+        return cls(data, starts, ends, starts.searchsorted(text_starts), text_starts, written)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -88,7 +88,7 @@ class Words:
 
     @cached_property
     def _continuation_bytes(self) -> np.ndarray:
-        return np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
+        return np.flatnonzero(np.frombuffer(self._as_written, np.uint8) & 0xC0 == 0x80)
 
 
 def _with_plain_marks(data: bytes) -> bytes:
