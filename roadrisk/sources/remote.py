@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from roadrisk import errors
 from roadrisk.errors import SourceError
-from roadrisk.runtime import materialize, union_all
+from roadrisk.runtime import in_parallel, materialize, union_all
 from roadrisk.schema import TIME
-from roadrisk.sources.pages import PAGE_FILE_OPTIONS, PullRequest
+from roadrisk.sources.pages import PAGE_FILE_OPTIONS, ROW_CAP, PullRequest
 
 # How long a request may take, and the header in which the service expects its access token.
 TIMEOUT_SECONDS = 90
@@ -36,8 +36,14 @@ STABLE_ORDER = f"{TIME} ASC, :id ASC"
 Transport = Callable[[str, Mapping[str, str], Mapping[str, str], float], tuple[int, str]]
 
 _FETCHED = pa.schema(
-    {"page_offset": pa.int64(), "fetched_at": pa.timestamp("us"), "body": pa.string()}
+    {
+        "page_offset": pa.int64(),
+        "fetched_at": pa.timestamp("us"),
+        "body": pa.string(),
+        "problem": pa.string(),
+    }
 )
+_FETCHED_SCHEMA = "page_offset bigint, fetched_at timestamp_ntz, body string, problem string"
 
 
 def http_get(
@@ -53,18 +59,35 @@ def http_get(
         return refusal.code, ""
 
 
+@dataclass(frozen=True)
+class _Paging:
+    """One dataset's pages: ``expected`` records by the service's count, and none from ``stop``."""
+
+    dataset: str
+    scope: Mapping[str, str]
+    size: int
+    expected: int
+    stop: int
+
+    @property
+    def offsets(self) -> range:
+        return range(0, min(self.expected, self.stop - 1) + 1, self.size)
+
+
 @dataclass(frozen=True)
 class PagedService:
     """A service that offers each dataset as ``<base_url>/<resource>.json``.
 
-    ``connections`` limits the requests in flight per dataset. A timeout, a busy or failing server
-    and a broken body are tried ``attempts`` times; after that, or on any refusal, the pull fails.
+    ``connections`` limits the requests in flight per dataset, and a lost task costs at most
+    ``pages_per_task`` requests again. A timeout, a busy or failing server and a broken body are
+    tried ``attempts`` times; after that, or on any refusal, the pull fails.
     """
 
     base_url: str
     resources: Mapping[str, str]
     token: str | None = field(default=None, repr=False)
     connections: int = 8
+    pages_per_task: int = 64
     attempts: int = 4
     pause_seconds: float = 1.0
     transport: Transport = http_get
@@ -73,29 +96,36 @@ class PagedService:
         _, (counted,) = self._get(dataset, {**scope, "$select": "count(*) AS total"})
         return int(counted["total"])
 
-    def pages(
-        self,
-        dataset: str,
-        scope: Mapping[str, str],
-        size: int,
-        last_planned: int,
-        stop: int,
-        batches: Iterator[pa.RecordBatch],
-    ) -> Iterator[pa.RecordBatch]:
-        """One row per page. The task with the last offset reads on if the dataset has grown.
+    def fetch(self, paging: _Paging, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per page. A failure is the task's last row, so that Spark does not retry it."""
+        planned = (offset for batch in batches for offset in batch.column(0).to_pylist())
+        try:
+            for offset, body in self._pages(paging, planned):
+                now = datetime.now(timezone.utc).replace(tzinfo=None)
+                yield pa.record_batch([[offset], [now], [body], [None]], schema=_FETCHED)
+        except SourceError as failure:
+            yield pa.record_batch([[None], [None], [None], [str(failure)]], schema=_FETCHED)
+
+    def _pages(self, paging: _Paging, planned: Iterator[int]) -> Iterator[tuple[int, str]]:
+        """The task with the last offset reads on if the dataset has grown since it was counted.
 
         A pull that reaches the row cap is closed with an empty page, as if the data ended there.
         """
-        paging = {**scope, "$order": STABLE_ORDER, "$limit": str(size)}
-        for offset in (planned for batch in batches for planned in batch.column(0).to_pylist()):
-            while True:
-                parameters = {**paging, "$offset": str(offset)}
-                body, records = self._get(dataset, parameters) if offset < stop else ("[]", [])
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield pa.record_batch([[offset], [now], [body]], schema=_FETCHED)
-                if offset < last_planned or len(records) < size:
+        query = {**paging.scope, "$order": STABLE_ORDER, "$limit": str(paging.size)}
+        for offset in planned:
+            while offset < paging.stop:
+                body, records = self._get(paging.dataset, {**query, "$offset": str(offset)})
+                if not min(paging.size, paging.expected - offset) <= len(records) <= paging.size:
+                    raise SourceError(
+                        f"Could not fetch {paging.dataset} at {offset}: {len(records)} records on "
+                        f"a page of {paging.size}, with {paging.expected} due in all"
+                    )
+                yield offset, body
+                if offset < paging.offsets[-1] or len(records) < paging.size:
                     break
-                offset += size
+                offset += paging.size
+            else:
+                yield offset, "[]"
 
     def _get(self, dataset: str, parameters: Mapping[str, str]) -> tuple[str, list[dict]]:
         url = f"{self.base_url.rstrip('/')}/{self.resources[dataset]}.json"
@@ -119,9 +149,14 @@ class PagedService:
 def pull(
     spark: SparkSession, service: PagedService, request: PullRequest, run_id: int
 ) -> DataFrame:
-    """Fetch all datasets on the executors and store the responses, so none is requested twice."""
-    fetched = (
-        _fetch(spark, service, dataset, request).select(
+    """Fetch all datasets on the executors and store the responses, so none is requested twice.
+
+    Raises `SourceError` unless every counted record arrived. Each response carries the request's
+    ``row_cap``, so that whoever ingests it can tell a trial from a full pull.
+    """
+    fetches = (partial(_fetch, spark, service, dataset, request) for dataset in service.resources)
+    return union_all(
+        pages.select(
             F.expr(f"page_offset * {len(service.resources)} + {number} AS page_id"),
             F.lit(run_id).cast("bigint").alias("run_id"),
             F.lit(dataset).alias("dataset"),
@@ -129,24 +164,34 @@ def pull(
             "fetched_at",
             F.lit(200).alias("http_status"),
             "body",
+            F.lit(request.max_rows).cast("bigint").alias(ROW_CAP),
+        )
+        for (number, dataset), pages in zip(
+            enumerate(service.resources), in_parallel(spark, *fetches)
         )
-        for number, dataset in enumerate(service.resources)
     )
-    return materialize(union_all(fetched), PAGE_FILE_OPTIONS)
 
 
 def _fetch(
     spark: SparkSession, service: PagedService, dataset: str, request: PullRequest
 ) -> DataFrame:
-    """Plan the offsets from the service's own count of the records in scope."""
+    """Plan the offsets from the service's own count, and fetch them one wave of tasks at a time."""
     scope = {}
     if request.start_date is not None:
         scope["$where"] = f"{TIME} >= '{date.fromisoformat(request.start_date)}T00:00:00'"
-    size, stop = request.page_size, request.max_rows or sys.maxsize
-    last = min(service.count(dataset, scope), stop - 1) // size * size
-    offsets = spark.range(0, last + 1, size, min(service.connections, last // size + 1))
-    fetch = partial(service.pages, dataset, scope, size, last, stop)
-    return offsets.mapInArrow(fetch, "page_offset bigint, fetched_at timestamp_ntz, body string")
+    stop = request.max_rows or sys.maxsize
+    expected = min(service.count(dataset, scope), stop)
+    paging = _Paging(dataset, scope, request.page_size, expected, stop)
+    per_wave, files = service.connections * service.pages_per_task, []
+    for first in range(0, len(paging.offsets), per_wave):
+        wave = paging.offsets[first : first + per_wave]
+        offsets = spark.range(wave.start, wave.stop, wave.step, min(service.connections, len(wave)))
+        fetched = offsets.mapInArrow(partial(service.fetch, paging), _FETCHED_SCHEMA)
+        stored = materialize(fetched, PAGE_FILE_OPTIONS)
+        if problem := stored.agg(F.min("problem")).first()[0]:
+            raise SourceError(problem)
+        files += map(urllib.parse.unquote, stored.inputFiles())
+    return spark.read.schema(_FETCHED_SCHEMA).parquet(*files)
 
 
 def _records(body: str) -> list[dict]:

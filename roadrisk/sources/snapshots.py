@@ -38,7 +38,10 @@ _CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A catalog entry. The last three facts are known only for snapshots written here."""
+    """A catalog entry. The facts from ``run_id`` on are known only for snapshots written here.
+
+    A ``row_cap`` says that the snapshot was cut off at so many rows, and is only fit for a trial.
+    """
 
     name: str
     dataset: str
@@ -48,6 +51,7 @@ class Snapshot:
     run_id: int | None = None
     row_count: int | None = None
     columns: Sequence[str] | None = None
+    row_cap: int | None = None
 
 
 def snapshot_name(dataset: str, taken_at: datetime, run_id: int | None = None) -> str:
@@ -153,6 +157,7 @@ class Draft:
     columns: Sequence[str]
     row_count: int
     run_id: int | None = None
+    max_rows: int | None = None
 
 
 class SnapshotFolder(Snapshots):
@@ -199,7 +204,8 @@ class SnapshotFolder(Snapshots):
         origins = small_table(
             self.spark, map(asdict, snapshots), "name string, dataset string, run_id bigint"
         )
-        return records.join(broadcast_if_small(origins), "name").select("dataset", "run_id", *columns)
+        named = records.join(broadcast_if_small(origins), "name")
+        return named.select("dataset", "run_id", *columns)
 
     def _header(self, snapshot: Snapshot) -> Sequence[str]:
         if snapshot.columns is not None:
@@ -217,15 +223,21 @@ class SnapshotFolder(Snapshots):
         records = formats.reader(self.spark, "csv").load(paths, schema=schema)
         return records.select("*", records.metadataColumn("_metadata")).toDF(*places, "file")
 
-    def write(self, df: DataFrame, dataset: str, taken_at: datetime | None = None) -> Snapshot:
-        """Save ``df`` as a new snapshot with its columns sorted by name."""
+    def write(
+        self,
+        df: DataFrame,
+        dataset: str,
+        taken_at: datetime | None = None,
+        max_rows: int | None = None,
+    ) -> Snapshot:
+        """Save ``df``, if need be cut to ``max_rows`` by the caller, with its columns sorted."""
         name = snapshot_name(dataset, taken_at or datetime.now(timezone.utc))
         if self._files.exists(f"{self.root}/{name}"):
             raise AlreadyPublishedError(f"The snapshot {name} exists and is never overwritten")
         columns, path = sorted(df.columns), self.draft_path()
         writer = csv_writer(df, [quoted(column) for column in columns], columns)
         _, row_count = in_parallel(self.spark, partial(writer.save, path), df.count)
-        return self.commit(Draft(path, name, dataset, columns, row_count))
+        return self.commit(Draft(path, name, dataset, columns, row_count, max_rows=max_rows))
 
     def draft_path(self) -> str:
         """A new place to write to, where no reader looks."""
@@ -236,6 +248,7 @@ class SnapshotFolder(Snapshots):
         self._files.move(draft.path, f"{self.root}/{draft.name}")
         now = datetime.now(timezone.utc)
         facts = {key: getattr(draft, key) for key in ("dataset", "run_id", "row_count", "columns")}
+        facts["row_cap"] = draft.max_rows if draft.row_count >= (draft.max_rows or 0) else None
         marker = f"{self.root}/{draft.name}/{_MARKER}"
         self._files.write_marker(marker, {**facts, "modified_at": now.isoformat()})
         return Snapshot(draft.name, modified_at=now, is_complete=True, is_sample=False, **facts)

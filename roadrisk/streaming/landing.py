@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadrisk.sources.pages import PAGE, PAGE_FILE_OPTIONS, page_index, with_records
+from roadrisk.sources.pages import PAGE, PAGE_FILE_OPTIONS, RESPONSE, page_index, with_records
 from roadrisk.sources.published import KeyedTable
 from roadrisk.sources.tables import SCHEMAS
 from roadrisk.streaming.base import StreamJob
@@ -43,7 +43,7 @@ class PageLanding(StreamJob):
 
     def pages(self) -> DataFrame:
         """The ``records`` that currently count for each page."""
-        landed = self._responses("landed").join(self.result(), "page_id", "left_semi")
+        landed = self._responses("landed").join(self.result(), RESPONSE, "left_semi")
         return landed.select(*PAGE, "page_id", "records")
 
     def quarantined(self) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import io
 import json
 import sys
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from email.message import Message
 from pathlib import Path
 from urllib.error import HTTPError
@@ -11,14 +11,14 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.errors import PythonException
 
 from roadrisk.errors import SourceError
 from roadrisk.jobs.ingest import Ingest
-from roadrisk.sources.pages import PullRequest
+from roadrisk.runtime import small_table
+from roadrisk.sources.pages import PullRequest, Pulls, record_cells
 from roadrisk.sources.remote import PagedService, http_get, pull
 from roadrisk.sources.snapshots import SnapshotFolder
-from roadrisk.sources.tables import read_table
+from roadrisk.sources.tables import SCHEMAS, read_table
 from tests.support import rows_of
 
 # Made up for the test; no service accepts it.
@@ -33,15 +33,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class FakeService:
     """Serves `RECORDS` without a network. Each page first gets the answers in ``hiccups``."""
 
-    claimed: int = len(RECORDS)
+    claimed: int | None = None
+    most_per_page: int = 100
     hiccups: tuple = ()
     asked: dict = field(default_factory=dict)
 
     def __call__(self, url, parameters, headers, timeout):
         if (url, headers, timeout) != ("fake:/v1/abcd.json", {"X-App-Token": TOKEN}, 90):
             return 403, ""
+        start = parameters.get("$where", "''").split("'")[1]
+        in_scope = [record for record in RECORDS if record["crash_date"] >= start]
         if "$select" in parameters:
-            return 200, json.dumps([{"total": str(self.claimed)}])
+            return 200, json.dumps([{"total": str(self.claimed or len(in_scope))}])
         if parameters["$order"] != "crash_date ASC, :id ASC":
             return 400, ""
         offset = int(parameters["$offset"])
@@ -50,9 +53,8 @@ class FakeService:
             if self.hiccups[attempt] is None:
                 raise TimeoutError
             return self.hiccups[attempt]
-        start = parameters.get("$where", "''").split("'")[1]
-        in_scope = [record for record in RECORDS if record["crash_date"] >= start]
-        return 200, json.dumps(in_scope[offset : offset + int(parameters["$limit"])])
+        size = min(int(parameters["$limit"]), self.most_per_page)
+        return 200, json.dumps(in_scope[offset : offset + size])
 
 
 def service(transport: FakeService, token: str | None = TOKEN) -> PagedService:
@@ -84,6 +86,46 @@ def test_pull_and_ingest(spark, workspace, transport, asked, expected):
     assert ingested_ids(responses, workspace, asked) == expected
 
 
+@pytest.mark.parametrize(
+    ("transport", "page_size"),
+    [(FakeService(most_per_page=4), 5), (FakeService(most_per_page=4), 50), (FakeService(9), 2)],
+    ids=["short page in the middle", "short only page", "fewer records than counted"],
+)
+def test_a_service_that_withholds_records_fails_the_pull(spark, transport, page_size):
+    with pytest.raises(SourceError, match="due in all"):
+        pull(spark, service(transport), PullRequest(page_size=page_size), run_id=1)
+
+
+def test_a_pull_in_many_small_tasks_is_whole(spark, workspace):
+    in_waves = replace(service(FakeService()), connections=2, pages_per_task=2)
+    asked = PullRequest(page_size=1)
+    assert ingested_ids(pull(spark, in_waves, asked, run_id=1), workspace, asked) == "1234567"
+
+
+def test_runs_ingested_together_keep_their_own_rows_and_caps(spark, workspace):
+    full, roomy, capped = (
+        pull(spark, service(FakeService()), PullRequest(page_size=2, max_rows=cap), run_id)
+        for run_id, cap in enumerate([None, 9, 4])
+    )
+    folder = workspace.snapshots
+    manifest = Ingest(full.union(roomy).union(capped), folder, PullRequest(page_size=2)).run()
+    assert rows_of(manifest, "run_id", "row_count") == [(0, 7), (1, 7), (2, 4)]
+    saved = [(s.run_id, folder.read(s).count(), s.row_cap) for s in folder.complete()]
+    assert saved == [(0, 7, None), (1, 7, None), (2, 4, 4)]
+
+
+def test_numbers_stay_as_they_were_written(spark, workspace):
+    cells = ["12345678.5", "0.0001", "41.88183212345678901234", "1e400", "1.50", "-0", "9" * 30]
+    cells += ['{"at":[-87.60,1E+2,7],"note":"\\" 1.50"}']
+    records = [f'{{"id": "1.0\\\\", "v": {cell.replace(",", ", ")}}}' for cell in cells]
+    page = (1, 1, "crashes", 0, None, 200, f"[{', '.join(records)}]")
+    responses, folder = small_table(spark, [page], SCHEMAS["api_pages"]), workspace.snapshots
+    Ingest(responses, folder, PullRequest(page_size=20)).run()
+    assert rows_of(folder.read(folder.latest()["crashes"])) == [("1.0\\", c) for c in sorted(cells)]
+    flattened = record_cells(Pulls(responses, 20).pages()).where("column_name = 'v'")
+    assert rows_of(flattened, "record_no", "cell") == list(enumerate(cells))
+
+
 def test_recorded_responses_can_be_narrowed(spark, workspace):
     responses = pull(spark, service(FakeService()), PullRequest(page_size=2), run_id=1)
     assert ingested_ids(responses, workspace, PullRequest("2021-01-04", 2, max_rows=2)) == "45"
@@ -99,7 +141,7 @@ def test_keys_that_appear_late_are_kept_only_on_request(spark, odd_dir, workspac
 
 def test_a_page_that_keeps_failing_fails_the_pull(spark):
     broken = service(FakeService(hiccups=((503, ""),) * 4))
-    with pytest.raises(PythonException, match="status 503") as failure:
+    with pytest.raises(SourceError, match="status 503") as failure:
         pull(spark, broken, PullRequest(), run_id=1)
     assert TOKEN not in f"{failure.value} {broken}"
 
