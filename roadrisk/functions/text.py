@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from roadrisk.functions.sql import literal, literals
@@ -15,6 +16,18 @@ _DATE_SHAPE = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?
 _NUMBER_SHAPE = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_DIGITS = r"^\d{0,300}\z"
 
+# The fields of a date format, as Spark's patterns spell them, and the text that each one takes.
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"\d\d",
+    "hh": "0[1-9]|1[0-2]",
+    "mm": r"\d\d",
+    "ss": r"[0-5]\d",
+    "a": "AM|PM",
+}
+
 
 def is_present(cell: str) -> str:
     return f"({cell} IS NOT NULL AND {cell} NOT IN ({literals(MISSING_TOKENS)}))"
@@ -24,9 +37,30 @@ def null_if_missing(cell: str) -> str:
     return f"IF({cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})"
 
 
-def parse_date(cell: str) -> str:
-    """A calendar time without a zone; null if the cell is missing or malformed."""
-    return f"try_cast(IF({cell} RLIKE r'{_DATE_SHAPE}', {cell}, NULL) AS TIMESTAMP_NTZ)"
+def parse_date(cell: str, formats: Sequence[str] = ()) -> str:
+    """A calendar time without a zone; null if the cell is missing or malformed.
+
+    ISO dates always count. So do those in exactly one of the further ``formats``, such as
+    ``MM/dd/yyyy hh:mm:ss a``, whatever the session's zone and locale.
+    """
+    iso = f"try_cast(IF({cell} RLIKE r'{_DATE_SHAPE}', {cell}, NULL) AS TIMESTAMP_NTZ)"
+    others = [_parse_formatted(cell, date_format) for date_format in formats]
+    return f"coalesce({', '.join([iso, *others])})" if others else iso
+
+
+def _parse_formatted(cell: str, date_format: str) -> str:
+    parts = re.split(f"({'|'.join(_DATE_FIELDS)})", date_format)
+    fields = parts[1::2]
+    if not {"yyyy", "MM", "dd"} <= set(fields) or ("hh" in fields) != ("a" in fields):
+        raise ValueError(f"A date format needs yyyy, MM and dd, and a with hh: {date_format!r}")
+    pieces = (f"({_DATE_FIELDS[part]})" if part in fields else re.escape(part) for part in parts)
+    shape = literal(rf"^ *{''.join(pieces)} *\z")
+    found = {name: f"regexp_extract({cell}, {shape}, {n})" for n, name in enumerate(fields, 1)}
+    numbers = {name: f"int({digits})" for name, digits in found.items()}
+    if "hh" in found:
+        numbers["HH"] = f"{numbers['hh']} % 12 + IF({found['a']} = 'PM', 12, 0)"
+    moment = ", ".join(numbers.get(name, "0") for name in ("yyyy", "MM", "dd", "HH", "mm", "ss"))
+    return f"IF({cell} RLIKE {shape}, try_make_timestamp_ntz({moment}), NULL)"
 
 
 def parse_number(cell: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,18 +51,22 @@ def normalize_missing(df: DataFrame) -> DataFrame:
 
 
 def lenient_cast(
-    df: DataFrame, dates: Sequence[str] = (TIME,), numbers: Sequence[str] = NUMBER_COLUMNS
+    df: DataFrame,
+    dates: Sequence[str] = (TIME,),
+    numbers: Sequence[str] = NUMBER_COLUMNS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Type an all-text table. Missing and malformed cells become null; nothing fails."""
-    parsers = dict.fromkeys(dates, text.parse_date) | dict.fromkeys(numbers, text.parse_number)
+    parse_date = partial(text.parse_date, formats=date_formats)
+    parsers = dict.fromkeys(dates, parse_date) | dict.fromkeys(numbers, text.parse_number)
     return df.selectExpr(
         *(f"{parsers.get(c, text.null_if_missing)(quoted(c))} AS {quoted(c)}" for c in df.columns)
     )
 
 
-def dated_from(raw: DataFrame, start_date: str) -> DataFrame:
+def dated_from(raw: DataFrame, start_date: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The text rows whose date is valid and not before ``start_date``."""
-    return raw.where(f"{text.parse_date(TIME)} >= {text.instant(start_date)}")
+    return raw.where(f"{text.parse_date(TIME, date_formats)} >= {text.instant(start_date)}")
 
 
 def with_label(df: DataFrame) -> DataFrame:

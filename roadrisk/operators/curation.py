@@ -1,11 +1,13 @@
 """The curated table: one typed row per crash, with counts of its vehicles and people.
 
 Copies of a report count once. A report is rejected if it has no id, if another report gives its
-id other values, or if one of its numbers is malformed.
+id other values, or if one of its numbers is malformed. Wherever ``date_formats`` are given, dates in
+those formats are valid beside ISO ones; copies are still judged by their text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,26 +65,33 @@ def version_aggregates() -> list[Column]:
     ]
 
 
-def typed_reports(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
+def typed_reports(
+    crashes: DataFrame, start_date: str = START_DATE, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The identified reports from ``start_date`` on, typed, each with its version."""
     require_columns(crashes, SOURCE_COLUMNS, "crashes")
-    in_scope = dated_from(crashes, start_date).where(text.is_present(KEY))
+    in_scope = dated_from(crashes, start_date, date_formats).where(text.is_present(KEY))
+    values = {c: f"try_cast({text.null_if_missing(c)} AS {curated_type(c)})" for c in VALUE_COLUMNS}
+    values[TIME] = text.parse_date(TIME, date_formats)
     typed = in_scope.selectExpr(
         KEY,
-        *(f"try_cast({text.null_if_missing(c)} AS {curated_type(c)}) {c}" for c in VALUE_COLUMNS),
+        *(f"{value} AS {name}" for name, value in values.items()),
         f"{HAS_MALFORMED_NUMBER} AS has_malformed_number",
         f"{VERSION} AS lowest_version",
     )
     return typed.selectExpr("*", "lowest_version AS highest_version")
 
 
-def reports_by_id(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
+def reports_by_id(
+    crashes: DataFrame, start_date: str = START_DATE, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One row per id. The fold also runs before the shuffle, so a common id is no hot spot.
 
     The values mean something only where all versions agree, and there `max` returns them.
     """
     values = (F.expr(f"max({name}) AS {name}") for name in VALUE_COLUMNS)
-    return typed_reports(crashes, start_date).groupBy(KEY).agg(*version_aggregates(), *values)
+    reports = typed_reports(crashes, start_date, date_formats)
+    return reports.groupBy(KEY).agg(*version_aggregates(), *values)
 
 
 def sound_crashes(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame:
@@ -90,15 +99,19 @@ def sound_crashes(crashes: DataFrame, start_date: str = START_DATE) -> DataFrame
     return reports_by_id(crashes, start_date).where(IS_SOUND).selectExpr(*SOURCE_COLUMNS)
 
 
+def with_child_counts(crashes: DataFrame, raw: RawTables) -> DataFrame:
+    """Add the four counts to a table with one row per crash id."""
+    return attach_rollup(attach_rollup(crashes, raw.vehicles, VEHICLES), raw.people, PEOPLE)
+
+
 def curate(raw: RawTables, start_date: str = START_DATE) -> DataFrame:
     """The 28-column curated table. Each input is shuffled once, on the crash id."""
-    with_vehicles = attach_rollup(sound_crashes(raw.crashes, start_date), raw.vehicles, VEHICLES)
-    return attach_rollup(with_vehicles, raw.people, PEOPLE)
+    return with_child_counts(sound_crashes(raw.crashes, start_date), raw)
 
 
-def own_fault(start_date: str = START_DATE) -> str:
+def own_fault(start_date: str = START_DATE, date_formats: Sequence[str] = ()) -> str:
     """SQL for the first reason to reject a raw row that lies in the row itself, if there is one."""
-    date = text.parse_date(TIME)
+    date = text.parse_date(TIME, date_formats)
     return f"""CASE
         WHEN ({date} >= {text.instant(start_date)}) IS NOT TRUE
             THEN IF({text.is_malformed(TIME, date)}, 'malformed_date', NULL)
@@ -107,7 +120,10 @@ def own_fault(start_date: str = START_DATE) -> str:
 
 
 def rejected_reports(
-    crashes: DataFrame, start_date: str = START_DATE, conflicts: DataFrame | None = None
+    crashes: DataFrame,
+    start_date: str = START_DATE,
+    conflicts: DataFrame | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """The raw rows that curation refuses, untouched, each with its first ``reject_reason``.
 
@@ -115,12 +131,17 @@ def rejected_reports(
     ``conflicts`` lists the conflicting ids when ``crashes`` is only part of what was reported.
     """
     if conflicts is None:
-        conflicts = reports_by_id(crashes, start_date).where(IN_CONFLICT)
-    flags = broadcast_if_small(conflicts.selectExpr(KEY, "true AS in_conflict"))
-    reason = f"coalesce({own_fault(start_date)}, IF(in_conflict, '{CONFLICT}', NULL))"
+        conflicts = reports_by_id(crashes, start_date, date_formats).where(IN_CONFLICT)
+    flags = broadcast_if_small(conflicts.selectExpr(KEY, "0 AS _salt", "true AS _in_conflict"))
+    in_scope = f"{text.parse_date(TIME, date_formats)} >= {text.instant(start_date)}"
+    # Rows that cannot conflict get a salt that matches nothing, which also spreads missing ids.
+    salt = f"IF({in_scope} AND {text.is_present(KEY)}, 0, 1 + pmod(hash({TIME}), 1024))"
+    conflict = f"IF(_in_conflict, '{CONFLICT}', NULL)"
+    reason = f"coalesce({own_fault(start_date, date_formats)}, {conflict})"
     return (
-        crashes.join(flags, KEY, "left")
+        crashes.withColumn("_salt", F.expr(salt))
+        .join(flags, [KEY, "_salt"], "left")
         .withColumn("reject_reason", F.expr(reason))
         .where("reject_reason IS NOT NULL")
-        .drop("in_conflict")
+        .drop("_salt", "_in_conflict")
     )

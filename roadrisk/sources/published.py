@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,12 +70,17 @@ class Published:
         delivery: Delivery | None = None,
     ) -> None:
         """Let ``write`` fill a new folder, then make that folder current."""
-        earlier = self._latest()
-        self._commit(earlier, [self._new_folder(write)], schema, delivery)
+        self._staged(write, schema, delivery)()
 
     def current_folder(self) -> str:
         return f"{self.path}/{self._current().folders[-1]}"
 
+    def _staged(
+        self, write: Callable[[str], Any], schema: StructType | None, delivery: Delivery | None
+    ) -> Callable[[], None]:
+        earlier = self._latest()
+        return partial(self._commit, earlier, [self._new_folder(write)], schema, delivery)
+
     def _new_folder(self, write: Callable[[str], Any]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         write(f"{self.path}/{folder}")
@@ -120,9 +126,13 @@ class StoredTable(Published):
 
     def replace(self, df: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Publish ``df`` and return it as readers now find it."""
-        self.publish(formats.writer(df, self.file_format).save, df.schema, delivery)
+        self.stage(df, delivery)()
         return self.read()
 
+    def stage(self, df: DataFrame, delivery: Delivery | None = None) -> Callable[[], None]:
+        """Write ``df`` where no reader looks, and return the step that makes it current."""
+        return self._staged(formats.writer(df, self.file_format).save, df.schema, delivery)
+
     def read(self) -> DataFrame:
         marker = self._current()
         path, schema = f"{self.path}/{marker.folders[-1]}", StructType.fromJson(marker.schema)

@@ -6,6 +6,7 @@ import pytest
 
 from roadrisk.errors import DataQualityError
 from roadrisk.functions.sql import literal
+from roadrisk.jobs import prepare
 from roadrisk.operators import cleaning, quality
 from roadrisk.operators.curation import RawTables, curate, rejected_reports, sound_crashes
 from roadrisk.runtime import small_table
@@ -129,3 +130,37 @@ def test_unused_columns_are_neither_read_nor_shuffled(spark, small_dir):
     assert "report_note" not in plan
     assert "max(weather_condition" not in plan
     assert plan.count("hashpartitioning(") == 1
+
+
+def test_further_date_formats_count_only_on_request(spark, workspace):
+    dates = {
+        " 01/05/2021 03:00:00 PM ": datetime(2021, 1, 5, 15),
+        "03/14/2021 12:30:00 AM": datetime(2021, 3, 14, 0, 30),
+        "03/14/2021 12:30:00 PM": datetime(2021, 3, 14, 12, 30),
+        "2021-01-05": datetime(2021, 1, 5),
+        "02/30/2021 03:00:00 PM": None,
+        "01/05/2021 13:00:00 PM": None,
+        "1/5/2021 03:00:00 PM": None,
+    }
+    assert typed(spark, TIME, dates) == [None, None, None, datetime(2021, 1, 5), None, None, None]
+    early = report("early", "12/31/2020 11:59:59 PM")
+    raw = raw_tables(spark, [early, *(report(cell, cell) for cell in dates)])
+    curated = prepare.replace_curated(raw, workspace, date_formats=["MM/dd/yyyy hh:mm:ss a"])
+    assert dict(rows_of(curated, KEY, TIME)) == {cell: time for cell, time in dates.items() if time}
+    rejected = rows_of(workspace.quarantine.read(), KEY, "reject_reason")
+    assert dict(rejected) == {cell: "malformed_date" for cell, time in dates.items() if not time}
+
+
+def test_a_conflict_rejects_only_the_rows_in_scope(spark):
+    reports = [report("a"), report("a", num_units="2"), report("a", None), report("a", "2020-01-01")]
+    rejected = rejected_reports(raw_tables(spark, reports).crashes)
+    assert rows_of(rejected, TIME, "reject_reason") == [(reports[0][TIME], "conflicting_versions")] * 2
+
+
+def test_a_failed_quarantine_leaves_the_old_table_live(spark, workspace, monkeypatch):
+    prepare.replace_curated(raw_tables(spark, [report("old")]), workspace)
+    unwritable = spark.range(1).selectExpr("int(raise_error('disk full')) AS cell")
+    monkeypatch.setattr(prepare, "rejected_reports", lambda *_: unwritable)
+    with pytest.raises(Exception, match="disk full"):
+        prepare.replace_curated(raw_tables(spark, [report("new")]), workspace)
+    assert rows_of(workspace.curated.read(), KEY) == [("old",)]
