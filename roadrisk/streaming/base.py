@@ -17,6 +17,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+STATE_PARTITIONS = 8
 
 
 class StreamJob(ABC):
@@ -34,24 +35,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+    def start(
+        self, *streams: DataFrame, state_partitions: int = STATE_PARTITIONS, **trigger: Any
+    ) -> list[StreamingQuery]:
         """Start the queries with a trigger such as ``processingTime="1 minute"``.
 
-        State store and number of state partitions follow the session wherever it sets them.
+        The checkpoint keeps the ``state_partitions`` of the first start for good, so size them for
+        the state that the job will come to hold. The session may choose another state store.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-        unset = {k: value for k, value in defaults.items() if not self.spark.conf.get(k, None)}
+        settings = {k: v for k, v in _STATE_SETTINGS.items() if not self.spark.conf.get(k, None)}
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         sinks, checkpoints = self.sinks(*streams), f"{self.folder}/checkpoints"
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, settings):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, sink in sinks.items()
             ]
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int = STATE_PARTITIONS) -> None:
         """Process whatever has arrived, then stop."""
-        queries = self.start(*streams, availableNow=True)
+        queries = self.start(*streams, state_partitions=state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

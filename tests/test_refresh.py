@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadrisk.jobs.refresh import CuratedLedger, upsert_snapshot
 from roadrisk.operators.curation import curate, rejected_reports
+from roadrisk.plans import inputs
 from roadrisk.runtime import small_table
 from roadrisk.schema import KEY
 from roadrisk.sources.published import Delivery, KeyedTable, StoredTable
@@ -16,6 +17,7 @@ from roadrisk.sources.tables import SCHEMAS, read_raw_tables
 from roadrisk.streaming.backfill import backfill, landed
 from roadrisk.streaming.crashes import ChildCountStream, CuratedStream, MonthlyRateStream
 from roadrisk.streaming.landing import PageLanding
+from roadrisk.streaming.scores import DailyBandStream
 from tests.support import raw_tables, report, rows_of
 
 
@@ -137,3 +139,16 @@ def test_an_earlier_response_takes_over_its_page(spark, tmp_path, deliver):
     assert [page.records for page in job.pages().collect()] == [[{"id": "z"}]]
     assert rows_of(job.result()) == [(1, "crashes", 0, 4, 1, 3, 1)]
     assert rows_of(job.quarantined(), "page_id", "body") == [(1, '[{"id":')]
+
+
+def test_a_request_counts_once_however_batches_and_state_are_cut(spark, small_dir, tmp_path):
+    requests = [{"request_id": n, "requested_at": datetime(2026, 1, 1)} for n in (1, 2)] * 6
+    files = small_table(spark, requests, SCHEMAS["scoring_requests"]).repartition(3)
+    files.write.parquet(f"{tmp_path}/landing/scoring_requests")
+    job = DailyBandStream(spark, f"{tmp_path}/job", inputs.stored_model(spark, small_dir))
+    stream = landed(spark, f"{tmp_path}/landing", "scoring_requests", batch_bytes=1)
+    job.catch_up(stream, state_partitions=2)
+    assert rows_of(job.result(), "request_count") == [(2,)]
+    checkpoint = tmp_path / "job/checkpoints/days"
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 3
+    assert len(list(checkpoint.glob("state/0/[0-9]"))) == 2
