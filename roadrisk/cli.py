@@ -16,7 +16,7 @@ from roadrisk.jobs.stages import MODES, Run
 from roadrisk.jobs.workspace import Workspace
 from roadrisk.ml.classifiers import FULL_GRID, LOGISTIC_GRID
 from roadrisk.runtime import build_session
-from roadrisk.schema import DATASETS, START_DATE
+from roadrisk.schema import DATASETS, START_DATE, FeatureSpec
 from roadrisk.sources.database import URL_SETTING, Database
 from roadrisk.sources.pages import DEFAULT_PAGE_SIZE, PullRequest
 from roadrisk.sources.remote import PagedService, pull
@@ -57,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
 
     option = parser.add_argument_group("prepare, train and score").add_argument
     option("--strict", action="store_true", help="fail on a bad row, rather than set it aside")
+    option("--date-format", action="append", default=[], help="also accept, say, MM/dd/yyyy")
+    option("--training-csv", help="train from this plain curated CSV, in place of the table")
+    option("--null-as-level", action="store_true", help="model a missing category as UNKNOWN")
     option("--grid", choices=_GRIDS, default="full", help="the candidates to search")
     option("--requests", help="Parquet table of requests to score; by default the test crashes")
     option("--conform", action="store_true", help="pull inputs into the model's usual ranges")
@@ -96,6 +99,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Run:
         candidates=_GRIDS[options.grid],
         requests=read_parquet(spark, options.requests) if options.requests else None,
         conform=options.conform,
+        date_formats=options.date_format,
+        features=FeatureSpec(null_as_level=options.null_as_level),
+        training_csv=options.training_csv,
     )
 
 

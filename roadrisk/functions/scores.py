@@ -22,13 +22,13 @@ def risk_band(probability: str, bands: RiskBands = BANDS) -> str:
     return (
         f"CASE WHEN {probability} <= {literal(bands.low_max)} THEN 'Low' "
         f"WHEN {probability} <= {literal(bands.medium_max)} THEN 'Medium' "
-        f"WHEN {probability} IS NOT NULL THEN 'High' END"
+        f"WHEN nanvl({probability}, NULL) IS NOT NULL THEN 'High' END"
     )
 
 
 def decision(probability: str, threshold: float) -> str:
     """1 where the score reaches the threshold, else 0."""
-    return f"CAST({probability} >= {literal(threshold)} AS INT)"
+    return f"CAST(nanvl({probability}, NULL) >= {literal(threshold)} AS INT)"
 
 
 def sigmoid(log_odds: str) -> str:

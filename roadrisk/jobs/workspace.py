@@ -61,3 +61,8 @@ class Workspace:
     def model(self) -> Published:
         """The model, its card and its metrics, which are only ever replaced together."""
         return Published(self.spark, f"{self.root}/model")
+
+    @property
+    def linear_model(self) -> Published:
+        """A linear model kept as a table of slots, with its threshold."""
+        return Published(self.spark, f"{self.root}/linear_model")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
 from typing import ClassVar
@@ -15,7 +16,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,9 @@ from roadrisk.schema import FEATURES, KEY, LABEL, FeatureSpec
 SEED = 42
 
 _DEEPEST_TREE = 30
-# The fewest rows that are worth a task, and the most that one task should hold.
-_ROWS_PER_TASK = (4_000, 250_000)
+# The fewest rows that are worth a partition, and the most that one should hold. In between, a
+# fitting set has the third number of partitions.
+_FEWEST_ROWS, _MOST_ROWS, _USUAL_PARTITIONS = 4_000, 250_000, 8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -76,8 +77,8 @@ class TrainingSet:
     def of(cls, fitting: DataFrame, features: FeatureSpec = FEATURES) -> TrainingSet:
         """Learn preprocessing and class weights from ``fitting``, which is read several times.
 
-        Rows are placed and ordered by id, so that seeded samples do not depend on how the input
-        happens to be laid out, and a recomputed partition draws the same ones.
+        MLlib seeds its samples per partition. Rows are therefore placed and ordered by their id and
+        number alone, so that a model depends on neither the input's layout nor the cluster's size.
         """
         spark = fitting.sparkSession
         layout, balance = in_parallel(
@@ -85,10 +86,9 @@ class TrainingSet:
         )
         if not balance.has_both_classes:
             raise DataQualityError(f"Training needs severe and other crashes, but has {balance}")
-        fewest, most = _ROWS_PER_TASK
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, balance.rows // fewest), math.ceil(balance.rows / most))
-        placed = fitting.repartition(tasks, KEY).sortWithinPartitions(KEY)
+        worthwhile = min(_USUAL_PARTITIONS, balance.rows // _FEWEST_ROWS)
+        partitions = max(2, worthwhile, math.ceil(balance.rows / _MOST_ROWS))
+        placed = fitting.repartition(partitions, KEY).sortWithinPartitions(KEY)
         encoded = SlotEncoder(layout).transform(placed)
         vectors = encoded.select(
             F.col(LABEL).cast("double").alias("label"),
@@ -98,6 +98,15 @@ class TrainingSet:
         )
         return cls(layout, balance, checkpointed(vectors.withMetadata("label", _TWO_CLASSES)))
 
+    @contextmanager
+    def persisted(self) -> Iterator[None]:
+        """Spare several fits the rereading of the checkpoint, which still backs a lost executor."""
+        self.vectors.persist()
+        try:
+            yield
+        finally:
+            self.vectors.unpersist()
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -105,71 +114,21 @@ class Logistic:
 
     name: ClassVar[str] = "logistic_regression"
     MAX_ITERATIONS: ClassVar[int] = 1000
-    TOLERANCE: ClassVar[float] = 1e-5
-    NEWTON_FITS: ClassVar[int] = 6
-    NEWTON_STEPS: ClassVar[int] = 30
-    NEWTON_SLOTS: ClassVar[int] = 1024
+    TOLERANCE: ClassVar[float] = 1e-6
 
     c: float = 1.0
 
     def fit(self, data: TrainingSet) -> Model:
-        """Newton's method needs a tenth of the passes, but its cost grows with slots squared."""
-        model = self._fit_newton(data) if len(data.layout) <= self.NEWTON_SLOTS else None
-        return self._fit_quasi_newton(data) if model is None else model
-
-    @staticmethod
-    def iterations(model: Model) -> int:
-        """How many steps the solver took to reach a fitted model."""
-        is_newton = isinstance(model, GeneralizedLinearRegressionModel)
-        return model.summary.numIterations if is_newton else model.summary.totalIterations
-
-    def _fit_newton(self, data: TrainingSet) -> Model | None:
-        """Reweighted least squares; None if it does not settle.
-
-        MLlib scales this solver's penalty by the curvature at the solution, the sum of w p (1 - p),
-        which has to be guessed. A penalty that is off by a share d raises the objective by at most
-        d squared times the penalty term. On much data the first guess is therefore good enough;
-        otherwise the fit is repeated with a better one.
-        """
-        assumed, guesses = data.balance.rows / 8, []
-        for _ in range(self.NEWTON_FITS):
-            model = GeneralizedLinearRegression(
-                family="binomial",
-                regParam=1 / (self.c * assumed),
-                weightCol="balanced_weight",
-                maxIter=self.NEWTON_STEPS,
-                tol=1e-4,
-            ).fit(data.vectors)
-            if self.iterations(model) >= self.NEWTON_STEPS:
-                break
-            total = F.expr("sum(balanced_weight * prediction * (1 - prediction))")
-            curvature = model.transform(data.vectors).agg(total).first()[0]
-            excess = ((curvature / assumed - 1) * model.coefficients.norm(2)) ** 2 / 2
-            # The weighted log-loss is never below the curvature.
-            if excess <= self.TOLERANCE * self.c * curvature:
-                return model
-            guesses.append((math.log(assumed), math.log(curvature / assumed)))
-            assumed = math.exp(_next_guess(guesses))
-        return None
-
-    def _fit_quasi_newton(self, data: TrainingSet) -> Model:
+        """One L-BFGS run. MLlib averages the loss over the weights, which add up to the rows."""
+        # Its many passes are short, and over few partitions each is one stage instead of two.
+        partitions = max(_USUAL_PARTITIONS // 2, math.ceil(data.balance.rows / _MOST_ROWS))
         return LogisticRegression(
             regParam=1 / (self.c * data.balance.rows),
             standardization=False,
             weightCol="balanced_weight",
             maxIter=self.MAX_ITERATIONS,
-            tol=1e-8,
-        ).fit(data.vectors)
-
-
-def _next_guess(guesses: list[tuple[float, float]]) -> float:
-    """The secant method on (guess, how far it fell short) pairs, with a cautious step."""
-    guess, miss = guesses[-1]
-    if len(guesses) == 1:
-        return guess + miss
-    earlier_guess, earlier_miss = guesses[-2]
-    slope = (earlier_miss - miss) / (guess - earlier_guess)
-    return guess + miss / max(slope, 0.25)
+            tol=self.TOLERANCE,
+        ).fit(data.vectors.coalesce(partitions))
 
 
 @dataclass(frozen=True)

@@ -6,19 +6,24 @@ weights are constants of the plan; nothing here shuffles, and all of it takes st
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.functions.sql import constant_array, literal
+from roadrisk.functions.sql import constant_array, literal, quoted
 from roadrisk.ml.slots import SlotLayout
 
 # How many factors explain a score, and the size below which one is not worth naming.
 LEADING_FACTORS = 5
 NEGLIGIBLE = 1e-9
 
+_LARGEST = literal(sys.float_info.max)
+# A power of two, so that scaling by it is exact.
+_SHRINK = literal(2.0**-512)
+
 
 def direction(contribution: str) -> str:
     return f"IF({contribution} > 0, 'Risk Up', 'Risk Down')"
@@ -48,12 +53,25 @@ class Contributions:
         return _times(self.layout.scaled(feature, number), literal(weight))
 
     def total(self, without: str | None = None) -> str:
-        """SQL for the sum of the attached contributions, optionally leaving one feature out."""
+        """SQL for the sum of the attached contributions, optionally leaving one feature out.
+
+        Where the sum overflows, the numbers are added again at a tiny scale. Overflows in opposite
+        directions then give the sign of the larger one, and never NaN.
+        """
         shares = "slot_shares"
         if without is not None:
             index = self.layout.features.columns.index(without)
             shares = f"filter({shares}, (share, i) -> i <> {index})"
-        return f"aggregate({shares}, 0D, (total, share) -> total + share)"
+        shrunk = (self._shrunk(feature) for feature in self.layout.numeric if feature != without)
+        finish = f"IF(abs(total) <= {_LARGEST}, total, ({' + '.join(['0D', *shrunk])}) / {_SHRINK})"
+        return f"aggregate({shares}, 0D, (total, share) -> total + share, total -> {finish})"
+
+    def _shrunk(self, feature: str) -> str:
+        place = self.layout.numeric[feature]
+        slot = self.layout.slots[place]
+        filled = f"coalesce(nanvl({quoted(feature)}, NULL), {literal(slot.fill)})"
+        finite = f"greatest(least({filled} - {literal(slot.center)}, {_LARGEST}), -{_LARGEST})"
+        return f"{finite} * {_SHRINK} * {literal(self.weights[place] / slot.spread)}"
 
     def leading(self, count: int = LEADING_FACTORS) -> str:
         """SQL for the array of the largest contributions by ``size``, the later slot on ties."""

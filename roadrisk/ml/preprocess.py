@@ -12,14 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.sql import literal, literals, quoted
-from roadrisk.ml.slots import CATEGORY_PREFIX, MAX_SLOTS, NUMERIC_PREFIX, Slot, SlotLayout
+from roadrisk.ml.slots import CATEGORY_PREFIX, MAX_LAYOUT_BYTES, NUMERIC_PREFIX, Slot, SlotLayout
 from roadrisk.operators.cleaning import require_columns
-from roadrisk.operators.frequencies import most_frequent, value_counts
+from roadrisk.operators.frequencies import fill_unknown, most_frequent, value_counts
 from roadrisk.operators.ordering import number_rows
 from roadrisk.operators.profile import per_column
 from roadrisk.operators.quantiles import exact_quantiles
-from roadrisk.runtime import checkpointed, collect_bounded, in_parallel, small_table
-from roadrisk.schema import FEATURES, FeatureSpec
+from roadrisk.runtime import (
+    BROADCAST_BYTES,
+    checkpointed,
+    collect_sized,
+    in_parallel,
+    row_bytes,
+    small_table,
+)
+from roadrisk.schema import FEATURES, UNKNOWN, FeatureSpec
 
 
 def learn_numeric_slots(fitting: DataFrame, columns: Sequence[str]) -> list[Slot]:
@@ -54,18 +61,21 @@ def learn_numeric_slots(fitting: DataFrame, columns: Sequence[str]) -> list[Slot
     return slots
 
 
-def learn_category_slots(fitting: DataFrame, columns: Sequence[str]) -> list[Slot]:
-    """A slot for every value seen, by code point. The most frequent one stands in for null."""
+def learn_category_slots(
+    fitting: DataFrame, columns: Sequence[str], null_as_level: bool = False
+) -> list[Slot]:
+    """A slot for every value seen, by code point. One of them stands in for null."""
     if not columns:
         return []
+    counted = value_counts(fill_unknown(fitting, columns) if null_as_level else fitting, columns)
     seen: dict[str, dict[str, int]] = {name: {} for name in columns}
-    for row in collect_bounded(value_counts(fitting, columns), MAX_SLOTS, "categories to encode"):
+    for row in collect_sized(checkpointed(counted), MAX_LAYOUT_BYTES, "categories to encode"):
         seen[row.feature][row.category] = row.crash_count
     slots = []
     for name, counts in seen.items():
         levels = sorted(counts)
-        mode = max(levels, key=counts.get, default=None)
-        slots += [Slot(f"{CATEGORY_PREFIX}{name}_{v}", name, v, float(v == mode)) for v in levels]
+        fill = UNKNOWN if null_as_level else max(levels, key=counts.get, default=None)
+        slots += [Slot(f"{CATEGORY_PREFIX}{name}_{v}", name, v, float(v == fill)) for v in levels]
     return slots
 
 
@@ -74,7 +84,7 @@ def learn_layout(fitting: DataFrame, features: FeatureSpec = FEATURES) -> SlotLa
     numeric, categories = in_parallel(
         fitting.sparkSession,
         lambda: learn_numeric_slots(fitting, features.numeric),
-        lambda: learn_category_slots(fitting, features.categorical),
+        lambda: learn_category_slots(fitting, features.categorical, features.null_as_level),
     )
     return SlotLayout((*numeric, *categories))
 
@@ -82,6 +92,8 @@ def learn_layout(fitting: DataFrame, features: FeatureSpec = FEATURES) -> SlotLa
 def slot_table(fitting: DataFrame, features: FeatureSpec = FEATURES) -> DataFrame:
     """The slots of `learn_layout` as a table of any size, with the fitting rows that use each."""
     rows = fitting.count()
+    if features.null_as_level:
+        fitting = fill_unknown(fitting, features.categorical)
     counts = checkpointed(value_counts(fitting, features.categorical))
     per_feature = counts.groupBy("feature").agg(
         F.expr(f"{rows} - sum(crash_count) AS nulls"),
@@ -106,6 +118,37 @@ def slot_table(fitting: DataFrame, features: FeatureSpec = FEATURES) -> DataFram
     return slots.selectExpr("int(row_no) AS slot_no", *numeric.columns)
 
 
+def assemble(df: DataFrame, fitting: DataFrame, features: FeatureSpec = FEATURES) -> DataFrame:
+    """Scale the numbers, and replace the categories with ``active_slots`` and ``slot_count``.
+
+    Categories are joined to `slot_table` and never collected, so there can be any number of them.
+    A feature's slots are broadcast if they are small. Otherwise the rows are shuffled by category,
+    and Spark splits the partitions of frequent ones.
+    """
+    numeric, slots = in_parallel(
+        df.sparkSession,
+        lambda: SlotLayout(tuple(learn_numeric_slots(fitting, features.numeric))),
+        lambda: slot_table(fitting, features).where("category IS NOT NULL").drop("slot_name"),
+    )
+    per_feature = slots.groupBy("feature").agg(
+        F.expr("min(struct(-train_count, slot_no)).slot_no"), F.count("*"), F.sum(row_bytes(slots))
+    )
+    if features.null_as_level:
+        df = fill_unknown(df, features.categorical)
+    kept, active, slot_count = df.drop(*features.categorical).columns, ["int(NULL)"], len(numeric)
+    for name, mode, count, size in sorted(per_feature.collect(), key=lambda row: row[1]):
+        own = slots.where(F.col("feature") == name).select("category", "slot_no")
+        own = own.toDF(name, f"_slot_{mode}")
+        df = df.join(F.broadcast(own) if size <= BROADCAST_BYTES else own, name, "left")
+        active.append(f"IF({quoted(name)} IS NULL, {mode}, _slot_{mode})")
+        slot_count += count
+    return df.selectExpr(
+        *(f"{numeric.scaled(c)} {quoted(c)}" if c in numeric.numeric else quoted(c) for c in kept),
+        f"array_compact(array({', '.join(active)})) AS active_slots",
+        f"{slot_count} AS slot_count",
+    )
+
+
 def impute_modes(df: DataFrame, fitting: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null categories with the fitting rows' most frequent one, and count the fills."""
     leaders = most_frequent(value_counts(fitting, columns), 1).collect()

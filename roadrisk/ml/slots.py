@@ -14,7 +14,7 @@ from roadrisk.operators.cleaning import require_columns
 from roadrisk.schema import FeatureSpec
 
 # A layout travels with the model to every task, so its size is checked wherever one is built.
-MAX_SLOTS = 1_000_000
+MAX_LAYOUT_BYTES = 64 << 20
 
 NUMERIC_PREFIX = "num__"
 CATEGORY_PREFIX = "cat__"
@@ -45,7 +45,10 @@ class Slot:
 
 @dataclass(frozen=True)
 class SlotLayout:
-    """All that preprocessing has learned, in slot order."""
+    """All that preprocessing has learned, in slot order.
+
+    The rule for a missing category is in the slots too: it sets the one whose ``fill`` is 1, if any.
+    """
 
     slots: tuple[Slot, ...]
 

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.errors import MissingInputError
+from roadrisk.files import SharedFiles
 from roadrisk.functions.scores import sigmoid
 from roadrisk.functions.sql import constant_array, literal
 from roadrisk.ml.contributions import Contributions
-from roadrisk.ml.slots import MAX_SLOTS, Slot, SlotLayout
+from roadrisk.ml.slots import MAX_LAYOUT_BYTES, Slot, SlotLayout
 from roadrisk.ml.verdict import with_verdict
-from roadrisk.runtime import collect_bounded
+from roadrisk.runtime import collect_sized, small_table
 from roadrisk.schema import FEATURES, FeatureSpec
 
 # The stored model's tables carry neither its intercept nor its decision threshold.
 STORED_INTERCEPT = -1.5
 STORED_THRESHOLD = 0.7000000000000002
 
-MAX_TREE_NODES = 1_000_000
+MAX_TREE_BYTES = 128 << 20
+
+_SLOT_SCHEMA = """slot_no bigint, slot_name string, feature string, category string,
+    fill double, center double, spread double, coefficient double, importance double"""
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,8 @@ class StoredModel:
 
     @classmethod
     def load(cls, slot_table: DataFrame, features: FeatureSpec = FEATURES) -> StoredModel:
-        rows = sorted(collect_bounded(slot_table, MAX_SLOTS, "slots"), key=lambda row: row.slot_no)
+        rows = collect_sized(slot_table, MAX_LAYOUT_BYTES, "slots")
+        rows.sort(key=lambda row: row.slot_no)
         if not rows:
             raise MissingInputError("The stored model has no slots")
         layout = SlotLayout(
@@ -56,6 +61,21 @@ class StoredModel:
             Contributions(layout, [row.importance for row in rows]),
         )
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> StoredModel:
+        """The model that `save` wrote to ``folder``."""
+        weights = cls.load(spark.read.parquet(f"{folder}/slots"))
+        settings = SharedFiles(spark, folder).read_marker(f"{folder}/settings.json")
+        return cls(weights.linear, weights.importance, **settings)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table of slots, with the intercept and the threshold beside it."""
+        weighted = zip(self.linear.layout.slots, self.linear.weights, self.importance.weights)
+        rows = ((no, *astuple(slot), *weights) for no, (slot, *weights) in enumerate(weighted))
+        small_table(spark, rows, _SLOT_SCHEMA).write.parquet(f"{folder}/slots")
+        settings = {"intercept": self.intercept, "threshold": self.threshold}
+        SharedFiles(spark, folder).write_marker(f"{folder}/settings.json", settings)
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and its verdict. The linear contributions stay attached."""
         probability = sigmoid(f"{literal(self.intercept)} + {self.linear.total()}")
@@ -77,7 +97,7 @@ class StoredTrees:
 
     @classmethod
     def load(cls, node_table: DataFrame, layout: SlotLayout) -> StoredTrees:
-        nodes = collect_bounded(node_table, MAX_TREE_NODES, "tree nodes")
+        nodes = collect_sized(node_table, MAX_TREE_BYTES, "tree nodes")
         if not nodes:
             raise MissingInputError("The stored model has no trees")
         nodes.sort(key=lambda node: (node.node_no, node.tree_no))

@@ -31,12 +31,13 @@ def class_weight_table(spark: SparkSession, fit_sets: Mapping[str, DataFrame]) -
 def coefficient_table(data: TrainingSet, classifiers: Sequence[Logistic]) -> DataFrame:
     """Fit each logistic model and list every slot's weight. Slot -1 is the intercept."""
     spark = data.vectors.sparkSession
-    models = in_parallel(spark, *(partial(classifier.fit, data) for classifier in classifiers))
+    with data.persisted():
+        models = in_parallel(spark, *(partial(classifier.fit, data) for classifier in classifiers))
     names = ["intercept", *(slot.slot_name for slot in data.layout.slots)]
     rows = []
     for classifier, model in zip(classifiers, models):
         weights = [model.intercept, *model.coefficients.toArray().tolist()]
-        iterations = Logistic.iterations(model)
+        iterations = max(model.summary.totalIterations, 1)
         for slot_no, (name, weight) in enumerate(zip(names, weights), -1):
             rows.append((classifier.c, slot_no, name, weight, math.exp(weight), iterations))
     schema = """c_value double, slot_no int, slot_name string,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.functions.sql import literal, quoted
 from roadrisk.operators.ordering import top_per_group
 from roadrisk.schema import LABEL, UNKNOWN
 
@@ -54,11 +55,15 @@ def keep_top_categories(df: DataFrame, column: str, count: int) -> DataFrame:
     return df.join(kept, column, "left_semi").select(*df.columns)
 
 
-def rate_by_category(df: DataFrame, column: str, count: int = 10) -> DataFrame:
+def rate_by_category(
+    df: DataFrame, column: str, count: int = 10, nulls_in_rate: bool = False
+) -> DataFrame:
     """The severe rate under each of the most frequent values of ``column``.
 
-    Missing values help the unknown category's rank, but enter no rate.
+    Missing values help the unknown category's rank, but enter its rate only with ``nulls_in_rate``.
     """
+    if nulls_in_rate:
+        df = fill_unknown(df, [column])
     values = melt(df, [column], keep=[LABEL], names=("feature", "reported"))
     category = F.coalesce("reported", F.lit(UNKNOWN)).alias("category")
     counts = values.groupBy("feature", category).agg(
@@ -69,3 +74,21 @@ def rate_by_category(df: DataFrame, column: str, count: int = 10) -> DataFrame:
     return most_frequent(counts, count).select(
         F.col("category").alias(column), "rank_no", "crash_count", "rated_count", "severe_rate"
     )
+
+
+def missing_category_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, the count and severe rate of its null, unknown and known values.
+
+    ``merged_rate`` takes the first two together, as a model or report that fills nulls would.
+    """
+
+    def figures(name: str) -> str:
+        tests = {"null": "IS NULL", "unknown": f"= '{UNKNOWN}'", "known": f"<> '{UNKNOWN}'"}
+        groups = {group: f"{quoted(name)} {test}" for group, test in tests.items()}
+        counts = [f"count_if({test}) AS {group}_count" for group, test in groups.items()]
+        groups["merged"] = f"{groups['null']} OR {groups['unknown']}"
+        rates = [f"avg(IF({test}, {LABEL}, NULL)) {group}_rate" for group, test in groups.items()]
+        return f"struct({literal(name)} AS feature, {', '.join(counts + rates)})"
+
+    by_feature = df.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
+    return by_feature.selectExpr("inline(figures)")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.sql import literal
 from roadrisk.functions.text import instant
 from roadrisk.operators.cleaning import require_columns, with_label
-from roadrisk.operators.ordering import Timeline, number_rows
+from roadrisk.operators.ordering import Order, Timeline, number_rows
 from roadrisk.runtime import in_parallel, materialize
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 
@@ -68,10 +68,20 @@ def modelling_columns(curated: DataFrame, features: FeatureSpec = FEATURES) -> D
     return with_label(curated).selectExpr(KEY, TIME, LABEL, *features.columns)
 
 
+def _sizes(total: int) -> dict[str, int]:
+    first, second = cut_positions(total)
+    return {TRAIN: first, VALIDATION: second - first, TEST: total - second}
+
+
+def split_in_order(crashes: DataFrame, order: Order) -> TimeSplit:
+    """Add ``row_no`` in ``order``, and cut by it."""
+    numbered, total = number_rows(crashes, order)
+    return TimeSplit(numbered, _sizes(total), *(f"row_no < {cut}" for cut in cut_positions(total)))
+
+
 def numbered_in_time(crashes: DataFrame) -> DataFrame:
     """Add ``row_no``, by time and then id, and the ``split`` that this position falls in."""
-    numbered, total = number_rows(crashes, [TIME, KEY])
-    return _with_split(numbered, *(f"row_no < {position}" for position in cut_positions(total)))
+    return split_in_order(crashes, [TIME, KEY]).labelled
 
 
 def split_by_time(crashes: DataFrame, is_stored: bool = False) -> TimeSplit:
@@ -90,10 +100,8 @@ def split_by_time(crashes: DataFrame, is_stored: bool = False) -> TimeSplit:
         moment = instant(time.isoformat())
         return f"({TIME} < {moment} OR {TIME} = {moment} AND {KEY} < {literal(key)})"
 
-    first, second = cut_positions(timeline.size)
-    cuts = in_parallel(crashes.sparkSession, *(partial(comes_before, p) for p in (first, second)))
-    sizes = {TRAIN: first, VALIDATION: second - first, TEST: timeline.size - second}
-    return TimeSplit(stored, sizes, *cuts)
+    cuts = (partial(comes_before, position) for position in cut_positions(timeline.size))
+    return TimeSplit(stored, _sizes(timeline.size), *in_parallel(crashes.sparkSession, *cuts))
 
 
 def split_summary(split: TimeSplit) -> DataFrame:

@@ -69,6 +69,12 @@ def weather_severe_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.rate_by_category(inputs.labelled(spark, data_dir, column), column)
 
 
+def missing_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each categorical feature, whether a missing or unknown value goes with severity."""
+    columns = FEATURES.categorical
+    return frequencies.missing_category_rates(inputs.labelled(spark, data_dir, *columns), columns)
+
+
 def monthly_severe_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severe rate month by month, empty months included."""
     return profile.monthly_rate(inputs.labelled(spark, data_dir))

@@ -171,3 +171,15 @@ SELECT count(*) AS row_count, 29 AS column_count, round_even(avg(severe), 4) AS
     {each("count(*) FILTER (split = '@') AS @_rows", ("train", "validation", "test"))}
 FROM splits
 """
+
+MISSING_CATEGORY_RATES = f"WITH {CURATED} " + each(
+    """SELECT '@' AS feature, count(*) - count(@) AS null_count,
+        count(*) FILTER (@ = 'UNKNOWN') AS unknown_count,
+        count(nullif(@, 'UNKNOWN')) AS known_count, avg(severe) FILTER (@ IS NULL) AS null_rate,
+        avg(severe) FILTER (@ = 'UNKNOWN') AS unknown_rate,
+        avg(severe) FILTER (@ <> 'UNKNOWN') AS known_rate,
+        avg(severe) FILTER (nullif(@, 'UNKNOWN') IS NULL) AS merged_rate
+    FROM labelled""",
+    FEATURES.categorical,
+    " UNION ALL ",
+)

@@ -62,14 +62,7 @@ def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crash as the model sees it: scaled numbers and the category slots that it sets."""
     parts = inputs.split(spark, data_dir, *FEATURES.columns)
-    layout = preprocess.learn_layout(parts.train)
-    return layout.locate(parts.labelled).selectExpr(
-        KEY,
-        "split",
-        *(f"slot_values[{index}] AS {name}" for index, name in enumerate(layout.numeric)),
-        f"filter(slot_places, place -> place >= {len(layout.numeric)}) AS active_slots",
-        f"{len(layout)} AS slot_count",
-    )
+    return preprocess.assemble(parts.labelled.select(KEY, "split", *FEATURES.columns), parts.train)
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_sized(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of ``df``, which is read twice, or an error if they take over ``limit`` bytes."""
+    if (df.agg(F.sum(row_bytes(df))).first()[0] or 0) > limit:
+        raise TooLargeError(f"More than {limit:,} bytes of {what}")
+    return df.collect()
+
+
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of costly work on its rows.
 

@@ -102,10 +102,14 @@ def curated_type(column: str) -> str:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """The columns that a model may read. A list that names an injury column is refused."""
+    """The columns that a model may read. A list that names an injury column is refused.
+
+    A missing category counts as the most frequent one or, with ``null_as_level``, as `UNKNOWN`.
+    """
 
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
+    null_as_level: bool = False
 
     def __post_init__(self) -> None:
         leaking = [name for name in self.columns if name.lower() in (*INJURY_COLUMNS, LABEL)]

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.errors import MissingInputError
 from roadrisk.files import SharedFiles
+from roadrisk.operators.cleaning import normalize_headers
 from roadrisk.operators.curation import RawTables
 from roadrisk.runtime import in_parallel, spread
 from roadrisk.schema import FEATURES, KEY, PEOPLE, SOURCE_COLUMNS, TIME, VEHICLES, curated_type
+from roadrisk.sources import formats
 
 
 def _text_schema(*columns: str) -> str:
@@ -39,6 +41,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A plain headed CSV file, or a folder of them, as text under trimmed, lower-case names."""
+    if not SharedFiles(spark, path).exists(path):
+        raise MissingInputError(f"There is no CSV at {path}")
+    return normalize_headers(formats.reader(spark, "csv").load(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 

@@ -74,3 +74,10 @@ def test_exploration_saves_its_tables(spark, workspace):
     ]
     assert workspace.report("explore/lighting_contingency").read().first().category == "DUSK, LIT"
     assert workspace.report("explore/column_roles").read().count() == 26
+
+
+def test_missing_values_enter_the_unknown_rate_on_request(spark):
+    crashes = small_table(spark, [(None, 1), ("UNKNOWN", 0)], f"weather string, {LABEL} int")
+    for nulls_in_rate, expected in ((False, (1, 0.0)), (True, (2, 0.5))):
+        rates = rate_by_category(crashes, "weather", nulls_in_rate=nulls_in_rate)
+        assert rows_of(rates, "rated_count", "severe_rate") == [expected]

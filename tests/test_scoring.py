@@ -8,6 +8,7 @@ from roadrisk.ml.card import ModelCard
 from roadrisk.ml.contributions import Contributions, leading_factors, slot_contributions
 from roadrisk.ml.slots import Slot, SlotLayout
 from roadrisk.ml.stored import StoredModel
+from roadrisk.ml.verdict import with_verdict
 from roadrisk.plans import inputs
 from roadrisk.runtime import small_table
 from roadrisk.sources.tables import read_table
@@ -53,6 +54,23 @@ def test_extreme_inputs_give_0_or_1(spark):
     assert rows_of(StoredModel(parts, parts).score(rows), "probability") == [(0.0,), (1.0,)]
 
 
+def test_opposite_overflows_give_0_or_1_by_the_larger(spark):
+    slots = tuple(Slot(f"num__{name}", name, None, fill=0.0, spread=0.5) for name in "xy")
+    parts = Contributions(SlotLayout(slots), [3.0, -2.0])
+    extremes = "(1, 1.7e308, 1.7e308), (2, 1e308, 1.7e308), (3, double('inf'), double('inf'))"
+    scored = StoredModel(parts, parts).score(spark.sql(f"VALUES {extremes} AS t(id, x, y)"))
+    assert rows_of(scored, "id", "probability", "risk_band", "predicted") == [
+        (1, 1, "High", 1),
+        (2, 0, "Low", 0),
+        (3, 1, "High", 1),
+    ]
+
+
+def test_what_is_not_a_number_gets_no_verdict(spark):
+    scored = with_verdict(spark.sql("SELECT double('nan') AS probability"), 0.5)
+    assert rows_of(scored, "risk_band", "predicted") == [(None, None)]
+
+
 def test_requests_must_have_every_feature(spark, small_dir, workspace):
     requests = read_table(spark, small_dir, "scoring_requests").drop("alignment")
     with pytest.raises(DataQualityError, match="alignment"):

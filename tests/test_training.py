@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from roadrisk.errors import DataQualityError, MissingInputError
+from roadrisk.errors import DataQualityError, MissingInputError, TooLargeError
+from roadrisk.ml import preprocess
 from roadrisk.ml.classifiers import FULL_GRID, Boosted, Forest, Logistic, TrainingSet
 from roadrisk.ml.model import RiskModel
 from roadrisk.ml.preprocess import SlotEncoder, learn_layout
 from roadrisk.ml.search import validation_scores
 from roadrisk.operators.evaluation import THRESHOLDS
 from roadrisk.operators.split import split_by_time
-from roadrisk.plans import inputs, scoring_sql, training
+from roadrisk.plans import inputs, preparation, preparation_sql, scoring_sql, training
 from roadrisk.runtime import small_table
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 from tests.exact_logistic import ExactLogistic, split_crashes
-from tests.support import pairwise_auc, rows_of, run_sql, stepwise_precision
+from tests.support import assert_matches_sql, pairwise_auc, rows_of, run_sql, stepwise_precision
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
@@ -80,15 +84,16 @@ def test_logistic_coefficients(spark, data_dir, crashes):
         assert list(fit.slot_no) == list(range(-1, len(best.weights) - 1))
         assert best.objective(fit.coefficient.to_numpy()) < best.objective(best.weights) * 1.00001
         np.testing.assert_allclose(fit.odds_ratio, np.exp(fit.coefficient))
+        assert fit.iterations.between(1, 1000).all()
 
 
-def test_the_solver_for_wide_models_finds_the_same_optimum(small_dir, small_set, monkeypatch):
-    monkeypatch.setattr(Logistic, "NEWTON_SLOTS", 10)
-    model = Logistic(c=0.5).fit(small_set)
-    best = ExactLogistic(split_crashes(small_dir).query("split == 'train'"), c=0.5)
-    weights = np.r_[model.intercept, model.coefficients.toArray()]
-    assert best.objective(weights) < best.objective(best.weights) * 1.0001
-    assert 1 <= Logistic.iterations(model) <= 1000
+def test_any_number_of_categories_can_be_assembled_but_not_modelled(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(preprocess, "MAX_LAYOUT_BYTES", 100)
+    monkeypatch.setattr(preprocess, "BROADCAST_BYTES", 100)
+    assembled = preparation.assemble_features(spark, odd_dir)
+    assert_matches_sql(assembled, preparation_sql.ASSEMBLE_FEATURES, odd_dir)
+    with pytest.raises(TooLargeError, match="bytes of categories"):
+        training.train_logistic(spark, odd_dir)
 
 
 def test_the_refit_keeps_the_threshold_tuned_before_it(spark, data_dir, crashes, exact):
@@ -208,6 +213,39 @@ def test_later_crashes_and_file_layout_do_not_move_a_fit(small_split, small_set)
     assert first == pytest.approx(second, abs=1e-12)
 
 
+def test_tree_models_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    crashes = spark.range(40_000).selectExpr(
+        f"string(id) AS {KEY}",
+        "double(pmod(hash(id), 24)) AS x",
+        "string(pmod(hash(id, 1), 5)) AS kind",
+        f"int(pmod(hash(id, 2), 200) < x + 3 * int(kind)) AS {LABEL}",
+    )
+    scores = []
+    for cores in (3, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = TrainingSet.of(crashes.repartition(cores), FeatureSpec(("x",), ("kind",)))
+        models = (RiskModel.fit(kind, data) for kind in (Forest(trees=5), Boosted(0.1, 3, 3)))
+        rows = (rows_of(m.score(crashes.limit(200)), KEY, "probability") for m in models)
+        scores.append([probability for own in rows for _, probability in own])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_a_search_holds_one_deep_forest_at_a_time(small_split, small_set, monkeypatch):
+    fit, started, released, held = Forest.fit, [], [], []
+
+    def watched(forest, data):
+        started.append(forest)
+        held.append((len(started) - len(released), data.vectors.is_cached))
+        model = fit(forest, data)
+        weakref.finalize(model, released.append, forest)
+        return model
+
+    monkeypatch.setattr(Forest, "fit", watched)
+    deep = [Forest(depth, trees=2) for depth in (None, 14, 9)]
+    validation_scores(small_set, small_split.validation, deep)
+    assert held == [(1, True)] * 3 and not small_set.vectors.is_cached
+
+
 def test_the_full_grid():
     names = [candidate.name for candidate in FULL_GRID]
     assert names == ["logistic_regression"] * 3 + ["random_forest"] * 6 + ["boosted_trees"] * 8
