@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -91,6 +89,5 @@ def stepwise_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    explainer = df.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(df._jdf.queryExecution(), "formatted")

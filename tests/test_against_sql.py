@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roadrisk.plans import (
     curation,
@@ -59,6 +60,7 @@ SQL = {
     exploration.hour_and_label_counts: exploration_sql.HOUR_AND_LABEL_COUNTS,
     exploration.keep_top_categories: exploration_sql.KEEP_TOP_CATEGORIES,
     exploration.weather_severe_rate: exploration_sql.WEATHER_SEVERE_RATE,
+    exploration.missing_category_rates: exploration_sql.MISSING_CATEGORY_RATES,
     exploration.monthly_severe_rate: exploration_sql.MONTHLY_SEVERE_RATE,
     exploration.contingency_table: exploration_sql.CONTINGENCY_TABLE,
     exploration.chi_square_screen: exploration_sql.CHI_SQUARE_SCREEN,
@@ -112,6 +114,7 @@ DEFINED_WITHOUT_ROWS = (
     exploration.explore_job,
     exploration.feature_summary,
     ingestion.ingest_job,
+    exploration.missing_category_rates,
     exploration.missing_profile,
     preparation.model_card,
     preparation.one_hot_slots,
@@ -123,13 +126,26 @@ DEFINED_WITHOUT_ROWS = (
 )
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written meanwhile, intermediate ones included."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def noting_the_plan(writer, df):
+        plans.append(physical_plan(df))
+        make_writer(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_the_plan)
+    return plans
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("analysis", SQL)
-def test_result_matches_sql(spark, request, analysis, tables):
+def test_result_matches_sql(spark, request, written_plans, analysis, tables):
     data_dir = request.getfixturevalue(tables)
     result = analysis(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plans]
     assert_matches_sql(result, SQL[analysis], data_dir)
 
 
