@@ -64,8 +64,9 @@ def retrain_and_promote(
     commit_record = workspace.report("promotion", "json").stage(record)
     if promoted := winner.model_no == 1:
         refit = RiskModel.fit(classifier, TrainingSet.of(split.refit))
-        weights = refit.contributions, Contributions(refit.layout, [0.0] * len(refit.layout))
-        publish_model(workspace, StoredModel(*weights, refit.classifier.intercept, winner.threshold))
+        no_importances = Contributions(refit.layout, [0.0] * len(refit.layout))
+        settings = refit.classifier.intercept, winner.threshold
+        publish_model(workspace, StoredModel(refit.contributions, no_importances, *settings))
     commit_record()
     log.info("The new model was %s", "promoted" if promoted else "not promoted")
 

@@ -47,7 +47,7 @@ class Slot:
 class SlotLayout:
     """All that preprocessing has learned, in slot order.
 
-    The rule for a missing category is in the slots too: it sets the one whose ``fill`` is 1, if any.
+    That includes the rule for a missing category: it sets the slot whose ``fill`` is 1, if any.
     """
 
     slots: tuple[Slot, ...]

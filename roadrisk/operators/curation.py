@@ -1,8 +1,8 @@
 """The curated table: one typed row per crash, with counts of its vehicles and people.
 
 Copies of a report count once. A report is rejected if it has no id, if another report gives its
-id other values, or if one of its numbers is malformed. Wherever ``date_formats`` are given, dates in
-those formats are valid beside ISO ones; copies are still judged by their text.
+id other values, or if one of its numbers is malformed. Wherever ``date_formats`` are given, dates
+in those formats are valid beside ISO ones; copies are still judged by their text.
 """
 
 from __future__ import annotations

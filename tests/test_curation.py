@@ -152,9 +152,11 @@ def test_further_date_formats_count_only_on_request(spark, workspace):
 
 
 def test_a_conflict_rejects_only_the_rows_in_scope(spark):
-    reports = [report("a"), report("a", num_units="2"), report("a", None), report("a", "2020-01-01")]
-    rejected = rejected_reports(raw_tables(spark, reports).crashes)
-    assert rows_of(rejected, TIME, "reject_reason") == [(reports[0][TIME], "conflicting_versions")] * 2
+    days = ["2022-01-01", "2022-01-02", None, "2020-01-01"]
+    rejected = rejected_reports(raw_tables(spark, [report("a", day) for day in days]).crashes)
+    assert rows_of(rejected, TIME, "reject_reason") == [
+        (day, "conflicting_versions") for day in days[:2]
+    ]
 
 
 def test_a_failed_quarantine_leaves_the_old_table_live(spark, workspace, monkeypatch):

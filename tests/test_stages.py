@@ -126,8 +126,9 @@ def test_the_export_stands_in_for_a_damaged_table(spark, workspace):
 
 
 def test_prepare_reports_snapshots_that_were_capped(workspace, recorded, caplog):
-    options = ["--workspace", workspace.root, "--responses", recorded, "--page-size", str(PAGE_SIZE)]
-    assert main([*options, "--max-rows-per-dataset", "30", "--mode", "ingest", "prepare"]) == 0
+    options = ["--workspace", workspace.root, "--responses", recorded]
+    options += ["--page-size", str(PAGE_SIZE), "--max-rows-per-dataset", "30"]
+    assert main([*options, "--mode", "ingest", "prepare"]) == 0
     sources = workspace.report("sources").read()
     assert dict(rows_of(sources, "dataset", "row_cap")) == dict.fromkeys(DATASETS, 30)
     assert "stop at a row cap" in caplog.text

@@ -253,7 +253,8 @@ def test_drift(spark, data_dir):
     drift = {row[:2]: row[2:] for row in result.collect()}
     assert len(drift) == 44
     assert drift[SPEED, "validation"] == drift[WEATHER, "test"] == (10 / 16, 0, 0)
-    assert (drift["alignment", "validation"], drift["alignment", "test"]) == ((0.5, 1, 0.5), (0, 1, 1))
+    assert drift["alignment", "validation"] == (0.5, 1, 0.5)
+    assert drift["alignment", "test"] == (0, 1, 1)
 
 
 def test_rates_of_missing_categories(spark, data_dir):
