@@ -43,7 +43,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster has to name it. Only a single-process session gets a temporary folder instead.
+    A cluster has to name it. Only a single-process session gets a temporary folder instead, which
+    goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -51,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise RoadRiskError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="roadrisk-")
+        SharedFiles(spark, folder).discard_on_exit(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
