@@ -29,8 +29,11 @@ _TOKEN_CHARACTERS = "A-Za-z0-9+/_=-"
 _SPANS = "array<struct<start: int, kind_no: int, end: int>>"
 # Running totals are taken within runs of this length, so that no array is copied once per match.
 _RUN = 256
+# Long strings are handled in pieces of this length, which bounds the cost of finding a character.
+_PIECE = 2048
 # Frequent parts of names in source code, so that even a corpus of prose teaches identifiers.
-_CODE_WORDS = """abstract account add application array async base buffer builder cache callback check
+_CODE_WORDS = """
+abstract account add application array async base buffer builder cache callback check
 class client column config connection content context controller count create current data default
 delete document element error event exception factory field file filter format function get global
 handler header http index info init input instance interface internal item json key layout length
@@ -67,7 +70,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _steps(token: Column) -> Column:
     """Each pair of neighbouring characters in a token of two or more, as one number."""
-    codes = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character) - 1)
+    codes = F.transform(F.split(token, ""), lambda char: F.instr(F.lit(ALPHABET), char) - 1)
     return _let(
         codes,
         lambda c: F.transform(F.slice(c, 2, F.size(c)), lambda to, i: c[i] * len(ALPHABET) + to),
@@ -90,7 +93,12 @@ class SecretModel:
     def ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token over ``ALPHABET``, random against ordinary."""
         table = F.split(F.lit(",".join(map(repr, self.ratios))), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+
+        def add(so_far: Column, piece: Column) -> Column:
+            return F.aggregate(_steps(piece), so_far, lambda total, step: total + table[step])
+
+        overlapping_by_one = F.lit(f"(?=(.{{2,{_PIECE + 1}}})).{{1,{_PIECE}}}")
+        return F.aggregate(F.regexp_extract_all(token, overlapping_by_one, 1), F.lit(0.0), add)
 
     def is_random(self, token: Column) -> Column:
         least = F.greatest(F.lit(self.min_ratio), self.min_step_ratio * (F.length(token) - 1))
@@ -256,18 +264,21 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
     """The same rows and columns, with ``mask`` in place of each run of overlapping spans."""
     text = F.col(TEXT)
 
-    def masked(spans: Column, characters: Column) -> Column:
+    def masked(spans: Column, pieces: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _PIECE).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+            return F.substring(around, start % _PIECE + 1, end - start)
 
         # With starts and ends sorted apart, the text from one end to the next start is uncovered.
         resumes = F.array_prepend(F.sort_array(spans.end), 0)
-        stops = F.array_append(spans.start, F.size(characters))
-        pieces = F.zip_with(resumes, stops, lambda a, b: F.when(a <= b, between(a, b)))
-        return F.array_join(pieces, mask)
+        stops = F.array_append(spans.start, F.length(text))
+        kept = F.zip_with(resumes, stops, lambda a, b: F.when(a <= b, between(a, b)))
+        return F.array_join(kept, mask)
 
     def redacted(spans: Column) -> Column:
-        rewritten = _let(F.split(text, ""), lambda characters: masked(spans, characters))
+        in_pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), 0)
+        rewritten = _let(in_pieces, lambda pieces: masked(spans, pieces))
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
     return with_text(docs, _let(secret_spans(text, model), redacted))
