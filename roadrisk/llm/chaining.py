@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 # A word position in a text, and the position of the same seed in its source.
 Anchor = tuple[int, int]
 _NOTHING = (float("-inf"), -1)
+_STRIDE = 12
 
 
 class Alignment(NamedTuple):
@@ -73,26 +75,40 @@ def chains(anchors: Sequence[Anchor], reward: float, gap_cost: float) -> list[li
     return found
 
 
-def _extend(
-    text: Sequence[int], source: Sequence[int], start: Anchor, step: int, penalty: float
-) -> tuple[int, int, int]:
-    """Greedy X-drop extension from ``start``: the words gained in each text, and the edits.
+def _slide(text: list[int], source: list[int], i: int, j: int) -> int:
+    """How many words agree from these places on."""
+    start = i
+    while len(run := text[i : i + _STRIDE]) == _STRIDE and run == source[j : j + _STRIDE]:
+        i, j = i + _STRIDE, j + _STRIDE
+    for word, other in zip(run, source[j : j + _STRIDE]):
+        if word != other:
+            break
+        i += 1
+    return i - start
+
+
+def _extend(text: list[int], source: list[int], i: int, j: int, penalty: float) -> tuple[int, ...]:
+    """Greedy X-drop extension from two places: the words gained in each text, and the edits.
 
     The score is the length less ``penalty`` per edit. Each round allows one more edit, and keeps
-    the diagonals that are within two edits of the best score so far.
+    the diagonals that are within two edits of the best score so far. Edits are tried only if the
+    words just after the exact match have a pair in common.
     """
-    i, j = start if step > 0 else (start[0] - 1, start[1] - 1)
-    room, source_room = (len(text) - i, len(source) - j) if step > 0 else start
-    front, edits, best, best_score = {0: 0}, 0, (0, 0, 0), 0.0
+    exact = _slide(text, source, i, j)
+    ahead, source_ahead = (w[at + exact : at + exact + _STRIDE] for w, at in ((text, i), (source, j)))
+    if set(pairwise(ahead)).isdisjoint(pairwise(source_ahead)):
+        return exact, exact, 0
+    room, source_room = len(text) - i, len(source) - j
+    front, edits, best, best_score = {0: exact}, 0, (0, 0, 0), 0.0
     while front:
         following = {}
         for diagonal, x in front.items():
             y = x - diagonal
             if x > room or y > source_room:
                 continue
-            while x < room and y < source_room and text[i + step * x] == source[j + step * y]:
-                x += 1
-                y += 1
+            if x < room and y < source_room and text[i + x] == source[j + y]:
+                x += _slide(text, source, i + x, j + y)
+                y = x - diagonal
             score = (x + y) / 2 - penalty * edits
             if score > best_score:
                 best, best_score = (x, y, edits), score
@@ -105,11 +121,7 @@ def _extend(
 
 
 def align(
-    text: Sequence[int],
-    source: Sequence[int],
-    chain: Sequence[Anchor],
-    min_identity: float,
-    max_gap: int,
+    text: list[int], source: list[int], chain: Iterable[Anchor], min_identity: float, max_gap: int
 ) -> Iterator[Alignment]:
     """The stretches along a chain in which the two texts agree to ``min_identity`` or more.
 
@@ -117,12 +129,13 @@ def align(
     to ``max_gap`` words, all counted as edits, if the whole still agrees well enough.
     """
     penalty, current = 1 / max(1 - min_identity, 1e-9), None
-    for anchor in chain:
-        place, origin = anchor
+    backwards = text[::-1], source[::-1]
+    for place, origin in chain:
         if current and place < current.end or place > len(text) or origin > len(source):
             continue
-        back, source_back, early_edits = _extend(text, source, anchor, -1, penalty)
-        on, source_on, late_edits = _extend(text, source, anchor, 1, penalty)
+        mirrored = len(text) - place, len(source) - origin
+        back, source_back, early_edits = _extend(*backwards, *mirrored, penalty)
+        on, source_on, late_edits = _extend(text, source, place, origin, penalty)
         edits = early_edits + late_edits
         block = Alignment(place - back, place + on, origin - source_back, origin + source_on, edits)
         if current:

@@ -27,13 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.llm.arrays import distinct, owner_at, run_starts
+from roadrisk.llm.arrays import owner_at, ranges, run_starts
 from roadrisk.llm.batches import ID, TEXT, Batches, annotate, map_batches, map_rows, text_blocks
 from roadrisk.llm.chaining import Anchor, align, chains
 from roadrisk.llm.words import Words, run_hashes, without_words
 from roadrisk.runtime import broadcast_if_small, materialize
 
 _TILE_WORDS = 64
+_BLANK_TILE = bytes(4 * _TILE_WORDS)
 _PASSAGE = (
     "first_word int, end_word int, source_doc_id bigint, source_first_word int, "
     "source_end_word int, edits int"
@@ -116,47 +117,57 @@ def _cut_tiles(batches: Batches) -> Iterator[Iterable]:
         )
 
 
-def _fully_seeded(places: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """The first words of the windows in which no ``seed_window`` k-mers lack a matched seed."""
-    reach = rules.seed_window - 1
-    opens = np.diff(places, prepend=-reach - 2) > rules.seed_window
-    firsts = np.maximum(places[opens] - reach, 0)
-    lasts = places[np.roll(opens, -1)] + reach - (rules.min_words - rules.seed_words)
-    return distinct(np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)]))
+def _loose_windows(
+    text: np.ndarray, sources: np.ndarray, places: np.ndarray, passages: list, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and first word of each window that has a matched seed among every ``seed_window``
+    k-mers, unless it both lies in one of the ``passages`` and occurs in the ``sources``. ``places``
+    are the matched seeds, in order.
+    """
+    size, reach = rules.min_words, rules.seed_window - 1
+    closes = np.flatnonzero(np.diff(places) > rules.seed_window)
+    firsts = np.maximum(places[[0, *closes + 1]] - reach, 0)
+    ends = np.minimum(places[[*closes, -1]] + reach + rules.seed_words, len(text))
+    starts = ranges(firsts, np.maximum(ends - firsts - size + 1, 0))
+    if not len(starts):
+        return starts, starts.astype(np.int32)
+    hashes = run_hashes(text, starts, size)
+    held = np.sort(run_hashes(sources, np.arange(len(sources) - size + 1), size))
+    loose = held.searchsorted(hashes) == held.searchsorted(hashes, "right")
+    reached = np.zeros(len(text), np.int64)
+    for first, end, *_ in sorted(passages):
+        reached[first] = end
+    loose |= np.maximum.accumulate(reached)[starts] < starts + size
+    return hashes[loose].view(np.int64), starts[loose].astype(np.int32)
 
 
 def _align(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
-    """Each document's passages, and the hashes of its fully seeded windows that no source holds."""
-    size = rules.min_words
+    """Each document's passages, and its loose windows."""
     for row in rows:
         tiles = {(tile["holder"], tile["tile"]): tile["words"] for tile in row["tiles"]}
-        chained = [np.frombuffer(c["anchors"], np.int32).reshape(-1, 2) for c in row["chains"]]
-        suspects = _fully_seeded(distinct(np.concatenate(chained)[:, 0]), rules)
-        hashes, held = np.zeros(len(suspects), np.uint64), np.zeros(len(suspects), bool)
-        passages = []
-        for chain, anchors in zip(row["chains"], chained):
-            spans = [rules.tiles(*ends) for ends in anchors[[0, -1]].T.tolist()]
-            text, source = (
-                np.frombuffer(b"".join(tiles[holder, tile] for tile in span), np.uint32)
-                for holder, span in zip((row[ID], chain["source"]), spans)
-            )
-            shift, source_shift = (span.start * _TILE_WORDS for span in spans)
-            local = (anchors - [shift, source_shift]).tolist()
-            aligned = align(text.tolist(), source.tolist(), local, rules.min_identity, rules.max_gap)
-            for first, end, *origins, edits in aligned:
-                if end - first >= size:
-                    origins = (origin + source_shift for origin in origins)
-                    passages.append((first + shift, end + shift, chain["source"], *origins, edits))
-
-            here = slice(*suspects.searchsorted([shift, shift + len(text) - size + 1]))
-            if not held[here].all():
-                hashes[here] = run_hashes(text, suspects[here] - shift, size)
-                known = np.sort(run_hashes(source, np.arange(len(source) - size + 1), size))
-                if len(known):
-                    nearest = known.take(known.searchsorted(hashes[here]), mode="clip")
-                    held[here] |= nearest == hashes[here]
-        loose = (hashes > 0) & ~held
-        yield row[ID], passages, hashes[loose].view(np.int64), suspects[loose].astype(np.int32)
+        last = max(tile for holder, tile in tiles if holder == row[ID])
+        own = b"".join(tiles.get((row[ID], tile), _BLANK_TILE) for tile in range(last + 1))
+        words, passages, sources, seeded = memoryview(own).cast("I"), [], set(), []
+        for chain in row["chains"]:
+            anchors = memoryview(chain["anchors"]).cast("i").tolist()
+            places, origins = anchors[0::2], anchors[1::2]
+            span, source_span = rules.tiles(places[0], places[-1]), rules.tiles(origins[0], origins[-1])
+            shift, source_shift = span.start * _TILE_WORDS, source_span.start * _TILE_WORDS
+            source = b"".join([tiles[chain["source"], tile] for tile in source_span])
+            sources.add(source)
+            seeded += places
+            for first, end, source_first, source_end, edits in align(
+                words[shift : span.stop * _TILE_WORDS].tolist(),
+                memoryview(source).cast("I").tolist(),
+                [(place - shift, origin - source_shift) for place, origin in zip(places, origins)],
+                rules.min_identity,
+                rules.max_gap,
+            ):
+                if end - first >= rules.min_words:
+                    there = source_first + source_shift, source_end + source_shift
+                    passages.append((first + shift, end + shift, chain["source"], *there, edits))
+        texts = (np.frombuffer(hashes, np.uint32) for hashes in (own, bytes(4).join(sources)))
+        yield row[ID], passages, *_loose_windows(*texts, np.sort(seeded), passages, rules)
 
 
 def _exact_passages(windows: DataFrame, size: int) -> DataFrame:
