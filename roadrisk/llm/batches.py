@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from roadrisk.files import SharedFiles
 from roadrisk.llm.arrays import slices
-from roadrisk.runtime import new_folder
+from roadrisk.runtime import broadcast_if_small, materialize, new_folder
 
 ID, TEXT = "doc_id", "text"
 BLOCK_BYTES = 1 << 20
@@ -164,3 +164,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length(TEXT).cast(docs.schema["n_chars"].dataType))
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that share an id. No other text is shuffled, and null ids all stay."""
+    repeated = broadcast_if_small(docs.groupBy(ID).count().where("count > 1").select(ID))
+    if repeated.isEmpty():
+        return docs
+    once = materialize(docs.join(repeated, ID, "left_semi").dropDuplicates([ID]))
+    return docs.join(repeated, ID, "left_anti").union(once).select(*map(column, docs.columns))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import lists
-from roadrisk.llm.batches import ID, TEXT, annotate, column
+from roadrisk.llm.batches import ID, TEXT, annotate, column, one_row_per_id
 from roadrisk.llm.components import connected_components
 from roadrisk.llm.hidden_links import hidden_links
 from roadrisk.llm.probminhash import Shingles, band_keys, probability_jaccard, signatures
@@ -120,9 +120,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the least id in each class, with all its columns; rows without an id stay."""
     copies = near_duplicate_classes(docs, similarity).where(f"{ID} != class_id").select(ID)
-    kept = docs.join(broadcast_if_small(copies), ID, "left_anti")
-    repeated = broadcast_if_small(docs.groupBy(ID).count().where("count > 1").select(ID))
-    if not repeated.isEmpty():
-        once = kept.join(repeated, ID, "left_semi").dropDuplicates([ID])
-        kept = kept.join(repeated, ID, "left_anti").union(once)
+    kept = one_row_per_id(docs).join(broadcast_if_small(copies), ID, "left_anti")
     return kept.select(*map(column, docs.columns))

@@ -12,7 +12,7 @@
 
 Earlier means a smaller ``doc_id``, and that occurrence stays. Repeats within one document are left
 alone. Words are runs of letters and digits with A-Z in lower case. A null text has no words, rows
-with a null id take no part, and rows that share an id are taken to be copies.
+with a null id take no part, and of the rows that share an id just one does.
 """
 
 from __future__ import annotations
@@ -28,13 +28,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.arrays import owner_at, ranges, run_starts
-from roadrisk.llm.batches import ID, TEXT, Batches, annotate, map_batches, map_rows, text_blocks
+from roadrisk.llm.batches import (
+    ID,
+    TEXT,
+    Batches,
+    annotate,
+    map_batches,
+    map_rows,
+    one_row_per_id,
+    text_blocks,
+)
 from roadrisk.llm.chaining import Anchor, align, chains
 from roadrisk.llm.words import Words, run_hashes, without_words
-from roadrisk.runtime import broadcast_if_small, materialize
+from roadrisk.runtime import broadcast_if_small, materialize, session_settings
 
 _TILE_WORDS = 64
 _BLANK_TILE = bytes(4 * _TILE_WORDS)
+_FREE_SHUFFLES_ONCE_STORED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PASSAGE = (
     "first_word int, end_word int, source_doc_id bigint, source_first_word int, "
     "source_end_word int, edits int"
@@ -81,11 +91,12 @@ def _seeds(rules: PassageRules, batches: Batches) -> Iterator[list]:
 
 def _match_to_first(seeds: DataFrame) -> DataFrame:
     """Each (``seed``, ``doc_id``, ``place``) with the seed's first place in an earlier document."""
-    shared = seeds.groupBy("seed").agg(F.min(ID).alias("source"), F.max(ID).alias("last"))
-    shared = broadcast_if_small(shared.where("source < last").drop("last"))
+    # Both aggregates are stored, which leaves Spark free to split a hot seed's side of each join.
+    shared = materialize(seeds.groupBy("seed").count().where("count > 1").drop("count"))
     repeated = materialize(seeds.join(shared, "seed"))
-    firsts = repeated.where(f"{ID} = source").groupBy("seed").agg(F.min("place").alias("origin"))
-    return repeated.where(f"{ID} > source").join(firsts, "seed").drop("seed")
+    first = F.min(F.struct(F.col(ID).alias("source"), F.col("place").alias("origin"))).alias("first")
+    firsts = materialize(repeated.groupBy("seed").agg(first).select("seed", "first.*"))
+    return repeated.join(firsts, "seed").where(f"{ID} > source").drop("seed")
 
 
 def _chain(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
@@ -102,19 +113,17 @@ def _chain(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
         yield row[ID], found, sorted(tiles)
 
 
-def _cut_tiles(batches: Batches) -> Iterator[Iterable]:
-    """The wanted tiles of each text, as 32-bit word hashes."""
+def _cut_tiles(batches: Batches) -> Iterator[list]:
+    """The tiles of each text, as 32-bit word hashes, whose number modulo 64 is a bit of ``wanted``."""
     for block, texts in text_blocks(batches):
         words = Words.of(texts)
-        by_text = np.split((words.hashes >> 32).astype(np.uint32), words.bounds[1:-1])
-        wanted = zip(block[ID].to_pylist(), block["tiles"].to_pylist(), by_text)
-        yield zip(
-            *(
-                (holder, tile, own[tile * _TILE_WORDS : (tile + 1) * _TILE_WORDS].tobytes())
-                for holder, tiles, own in wanted
-                for tile in tiles
-            )
-        )
+        hashes, counts = (words.hashes >> 32).astype(np.uint32), -(-words.counts // _TILE_WORDS)
+        text, tile = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts)
+        wanted = block["wanted"].to_numpy()[text] >> tile % 64 & 1 == 1
+        text, tile = text[wanted], tile[wanted]
+        firsts = words.bounds[text] + tile * _TILE_WORDS
+        spans = zip(firsts.tolist(), np.minimum(firsts + _TILE_WORDS, words.bounds[text + 1]).tolist())
+        yield [block[ID].take(text), tile, [hashes[first:end].tobytes() for first, end in spans]]
 
 
 def _loose_windows(
@@ -153,7 +162,7 @@ def _align(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
             places, origins = anchors[0::2], anchors[1::2]
             span, source_span = rules.tiles(places[0], places[-1]), rules.tiles(origins[0], origins[-1])
             shift, source_shift = span.start * _TILE_WORDS, source_span.start * _TILE_WORDS
-            source = b"".join([tiles[chain["source"], tile] for tile in source_span])
+            source = b"".join([tiles.get((chain["source"], tile), b"") for tile in source_span])
             sources.add(source)
             seeded += places
             for first, end, source_first, source_end, edits in align(
@@ -185,41 +194,42 @@ def _exact_passages(windows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """One row per passage of a document that repeats, exactly or nearly, an earlier document.
-
-    Columns: ``doc_id``, ``first_word``, ``end_word``, the same three for the ``source_``, and
-    ``edits``. Ends are excluded. A passage is left out if the document's others cover it.
-    """
-    docs = docs.select(F.col(ID).cast("bigint"), TEXT).dropna()
+def _chained(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document with matches: its ``chains``, and the ``tiles`` that aligning them needs."""
     seeds = map_batches(docs, partial(_seeds, rules), f"seed bigint, {ID} bigint, place int")
-    match = F.array("source", "place", "origin")
     # A document has fewer matches than words, so these groups are as bounded as a text is.
     matches = _match_to_first(materialize(seeds)).groupBy(ID)
-    chained = materialize(
-        map_rows(
-            matches.agg(F.collect_set(match).alias("matches")),
-            partial(_chain, rules),
-            f"{ID} bigint, chains array<struct<source: bigint, anchors: binary>>, "
-            "tiles array<struct<holder: bigint, tile: int>>",
-        )
+    return map_rows(
+        matches.agg(F.collect_list(F.array("source", "place", "origin")).alias("matches")),
+        partial(_chain, rules),
+        f"{ID} bigint, chains array<struct<source: bigint, anchors: binary>>, "
+        "tiles array<struct<holder: bigint, tile: int>>",
     )
 
+
+def _aligned(docs: DataFrame, chained: DataFrame, rules: PassageRules) -> DataFrame:
     needs = chained.select(ID, F.inline("tiles"))
-    wanted = needs.groupBy(F.col("holder").alias(ID)).agg(F.collect_set("tile").alias("tiles"))
-    holders = docs.join(broadcast_if_small(wanted), ID)
+    bits = F.expr("bit_or(shiftleft(1L, tile % 64)) AS wanted")
+    holders = docs.join(broadcast_if_small(needs.groupBy(F.col("holder").alias(ID)).agg(bits)), ID)
     tiles = map_batches(holders, _cut_tiles, "holder bigint, tile int, words binary")
-    tiles = tiles.groupBy("holder", "tile").agg(F.max("words").alias("words"))
-    fetched = needs.join(materialize(tiles), ["holder", "tile"]).groupBy(ID)
+    fetched = needs.join(tiles, ["holder", "tile"]).groupBy(ID)
     fetched = fetched.agg(F.collect_list(F.struct("holder", "tile", "words")).alias("tiles"))
-    aligned = materialize(
-        map_rows(
-            chained.drop("tiles").join(fetched, ID),
-            partial(_align, rules),
-            f"{ID} bigint, passages array<struct<{_PASSAGE}>>, seed array<bigint>, place array<int>",
-        )
+    return map_rows(
+        chained.drop("tiles").join(fetched, ID),
+        partial(_align, rules),
+        f"{ID} bigint, passages array<struct<{_PASSAGE}>>, seed array<bigint>, place array<int>",
     )
 
+
+def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
+    """One row per passage of a document that repeats, exactly or nearly, an earlier document.
+
+    Columns: ``doc_id``, ``first_word``, ``end_word``, the same three for the ``source_``, and
+    ``edits``. Ends are excluded. A passage is left out if the document's others cover it.
+    """
+    docs = one_row_per_id(docs.select(F.col(ID).cast("bigint"), TEXT)).dropna()
+    with session_settings(docs.sparkSession, _FREE_SHUFFLES_ONCE_STORED):
+        aligned = materialize(_aligned(docs, materialize(_chained(docs, rules)), rules))
     windows = aligned.select(ID, F.inline(F.arrays_zip("seed", "place")))
     found = aligned.select(ID, F.inline("passages")).union(_exact_passages(windows, rules.min_words))
     order = "first_word", F.desc("end_word"), "edits", "source_doc_id", "source_first_word"
