@@ -95,8 +95,8 @@ def _extend(text: list[int], source: list[int], i: int, j: int, penalty: float)
     words just after the exact match have a pair in common.
     """
     exact = _slide(text, source, i, j)
-    ahead, source_ahead = (w[at + exact : at + exact + _STRIDE] for w, at in ((text, i), (source, j)))
-    if set(pairwise(ahead)).isdisjoint(pairwise(source_ahead)):
+    ahead = set(pairwise(text[i + exact : i + exact + _STRIDE]))
+    if ahead.isdisjoint(pairwise(source[j + exact : j + exact + _STRIDE])):
         return exact, exact, 0
     room, source_room = len(text) - i, len(source) - j
     front, edits, best, best_score = {0: exact}, 0, (0, 0, 0), 0.0

@@ -18,7 +18,7 @@ with a null id take no part, and of the rows that share an id just one does.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -85,18 +85,23 @@ def _seeds(rules: PassageRules, batches: Batches) -> Iterator[list]:
         windows, _ = words.window_starts(rules.seed_words + rules.seed_window - 1)
         places = _minimizers(hashes, rules.seed_window)[windows]
         places = places[run_starts(places)]
+        # Where a text repeats a word or two over and over, one seed per half window is enough.
+        half_windows = places // max(rules.seed_window // 2, 1)
+        is_new = run_starts(hashes[places]) | run_starts(owner_at(words.bounds, places))
+        places = places[is_new | np.roll(is_new, -1) | run_starts(half_windows)]
         text = owner_at(words.bounds, places)
         yield [hashes[places].view(np.int64), block[ID].take(text), places - words.bounds[text]]
 
 
 def _match_to_first(seeds: DataFrame) -> DataFrame:
-    """Each (``seed``, ``doc_id``, ``place``) with the seed's first place in an earlier document."""
+    """Each later ``place`` of a seed that documents share, with ``source`` and ``origin``."""
     # Both aggregates are stored, which leaves Spark free to split a hot seed's side of each join.
     shared = materialize(seeds.groupBy("seed").count().where("count > 1").drop("count"))
     repeated = materialize(seeds.join(shared, "seed"))
-    first = F.min(F.struct(F.col(ID).alias("source"), F.col("place").alias("origin"))).alias("first")
-    firsts = materialize(repeated.groupBy("seed").agg(first).select("seed", "first.*"))
-    return repeated.join(firsts, "seed").where(f"{ID} > source").drop("seed")
+    first = F.expr(f"min(struct({ID} AS source, place AS origin)) AS first")
+    firsts = repeated.groupBy("seed").agg(first, F.max(ID).alias("last"))
+    firsts = materialize(firsts.where("first.source < last").select("seed", "first.*"))
+    return repeated.join(firsts, "seed").where(f"{ID} > source OR place > origin").drop("seed")
 
 
 def _chain(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
@@ -114,7 +119,7 @@ def _chain(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
 
 
 def _cut_tiles(batches: Batches) -> Iterator[list]:
-    """The tiles of each text, as 32-bit word hashes, whose number modulo 64 is a bit of ``wanted``."""
+    """The tiles, as 32-bit word hashes, whose number modulo 64 is a bit of ``wanted``."""
     for block, texts in text_blocks(batches):
         words = Words.of(texts)
         hashes, counts = (words.hashes >> 32).astype(np.uint32), -(-words.counts // _TILE_WORDS)
@@ -122,7 +127,7 @@ def _cut_tiles(batches: Batches) -> Iterator[list]:
         wanted = block["wanted"].to_numpy()[text] >> tile % 64 & 1 == 1
         text, tile = text[wanted], tile[wanted]
         firsts = words.bounds[text] + tile * _TILE_WORDS
-        spans = zip(firsts.tolist(), np.minimum(firsts + _TILE_WORDS, words.bounds[text + 1]).tolist())
+        spans = zip(firsts, np.minimum(firsts + _TILE_WORDS, words.bounds[text + 1]))
         yield [block[ID].take(text), tile, [hashes[first:end].tobytes() for first, end in spans]]
 
 
@@ -160,11 +165,13 @@ def _align(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
         for chain in row["chains"]:
             anchors = memoryview(chain["anchors"]).cast("i").tolist()
             places, origins = anchors[0::2], anchors[1::2]
-            span, source_span = rules.tiles(places[0], places[-1]), rules.tiles(origins[0], origins[-1])
+            seeded += places
+            if chain["source"] == row[ID]:
+                continue
+            span, source_span = (rules.tiles(side[0], side[-1]) for side in (places, origins))
             shift, source_shift = span.start * _TILE_WORDS, source_span.start * _TILE_WORDS
             source = b"".join([tiles.get((chain["source"], tile), b"") for tile in source_span])
             sources.add(source)
-            seeded += places
             for first, end, source_first, source_end, edits in align(
                 words[shift : span.stop * _TILE_WORDS].tolist(),
                 memoryview(source).cast("I").tolist(),
@@ -181,7 +188,8 @@ def _align(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
 
 def _exact_passages(windows: DataFrame, size: int) -> DataFrame:
     """Match equal windows, and merge those that overlap along one diagonal."""
-    matches = _match_to_first(windows).withColumn("shift", F.expr("origin - place"))
+    matches = _match_to_first(windows).where(f"{ID} > source")
+    matches = matches.withColumn("shift", F.expr("origin - place"))
     along = Window.partitionBy(ID, "source", "shift").orderBy("place")
     opens = F.col("place") - F.lag("place").over(along) > size
     return (
@@ -194,6 +202,18 @@ def _exact_passages(windows: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _cover(rows: Iterator[dict]) -> Iterator[tuple]:
+    """The fewest of each document's passages that cover all their words."""
+    for row in rows:
+        kept = []
+        for first, end, *source in sorted(row["passages"], key=lambda p: (p[0], -p[1], p[-1], p)):
+            if not kept or end > kept[-1][1]:
+                if len(kept) > 1 and first <= kept[-2][1]:
+                    kept.pop()
+                kept.append((first, end, *source))
+        yield from ((row[ID], *passage) for passage in kept)
+
+
 def _chained(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document with matches: its ``chains``, and the ``tiles`` that aligning them needs."""
     seeds = map_batches(docs, partial(_seeds, rules), f"seed bigint, {ID} bigint, place int")
@@ -231,11 +251,10 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     with session_settings(docs.sparkSession, _FREE_SHUFFLES_ONCE_STORED):
         aligned = materialize(_aligned(docs, materialize(_chained(docs, rules)), rules))
     windows = aligned.select(ID, F.inline(F.arrays_zip("seed", "place")))
-    found = aligned.select(ID, F.inline("passages")).union(_exact_passages(windows, rules.min_words))
-    order = "first_word", F.desc("end_word"), "edits", "source_doc_id", "source_first_word"
-    earlier = Window.partitionBy(ID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    found = found.withColumn("reach", F.max("end_word").over(earlier))
-    return found.where("reach IS NULL OR end_word > reach").drop("reach")
+    exact = _exact_passages(windows, rules.min_words)
+    found = aligned.select(ID, F.inline("passages")).union(exact)
+    per_doc = found.groupBy(ID).agg(F.collect_list(F.array(found.columns[1:])).alias("passages"))
+    return map_rows(per_doc, _cover, f"{ID} bigint, {_PASSAGE}")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -244,6 +263,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     def cut(texts: list[bytes], spans: pa.Array) -> Sequence:
         return [[without_words(t, row) if row else t for t, row in zip(texts, spans.to_pylist())]]
 
-    spans = passages.groupBy(ID).agg(F.collect_list(F.array("first_word", "end_word")).alias("spans"))
+    spans = passages.groupBy(ID).agg(F.expr("collect_list(array(first_word, end_word)) AS spans"))
     marked = docs.select(ID, TEXT).join(broadcast_if_small(spans), ID, "left")
     return annotate(marked, cut, f"{TEXT} string", reads=("spans",))

@@ -29,7 +29,7 @@ class Words:
     """The words of some texts, with A-Z in lower case.
 
     ``data`` holds the texts, each followed by a line feed. Word ``i`` is
-    ``data[starts[i]:ends[i]]``. Text ``t`` begins at byte ``text_starts[t]`` and word ``bounds[t]``.
+    ``data[starts[i]:ends[i]]``. Text ``t`` opens at byte ``text_starts[t]`` and word ``bounds[t]``.
     """
 
     data: bytes

@@ -57,9 +57,10 @@ def test_the_first_chain_is_as_good_as_any(anchors):
 def test_a_fuzzy_passage_is_found_and_cut_and_a_short_one_is_not(spark):
     rng = random.Random(16)
     passage, before, after = prose(rng, 200), prose(rng, 90_000), prose(rng, 30)
-    edited = [*passage[:40], "swapped", *passage[41:90], *passage[92:150], *"abcdefgh", *passage[150:]]
+    edited = [*passage[:40], "swapped", *passage[41:90], *passage[92:150]]
+    edited += [*"abcdefgh", *passage[150:]]
     texts = [prose(rng, 7) + passage, before + edited + after, prose(rng, 60) + passage[:49]]
-    docs = with_clashes(corpus(spark, [*map(" ".join, texts), *ODD_TEXTS]), "seed", "tiles", "spans")
+    docs = with_clashes(corpus(spark, [*map(" ".join, texts), *ODD_TEXTS]), "wanted", "spans")
     passages = find_passages(docs.union(docs))
     assert rows_of(passages) == [(1, 90_000, 90_206, 0, 7, 207, 11)]
     kept = [" ".join(texts[0]), " ".join(before + after), " ".join(texts[2])]
@@ -67,10 +68,11 @@ def test_a_fuzzy_passage_is_found_and_cut_and_a_short_one_is_not(spark):
 
 
 def test_a_passage_whose_seeds_all_began_in_scraps_is_still_found(spark):
-    passage = prose(random.Random(17), 80)
-    scraps = [passage[start : start + 40] for start in range(0, 41, 10)]
-    found = find_passages(corpus(spark, map(" ".join, [*scraps, passage, ["new", *passage]])))
-    assert rows_of(found) == [(6, 1, 81, 5, 0, 80, 0)]
+    passage, other = (prose(random.Random(seed), 80) for seed in (17, 23))
+    scraps, own_scraps = ([p[at : at + 40] for at in range(0, 41, 10)] for p in (passage, other))
+    texts = [*scraps, passage, ["new", *passage], [*sum(own_scraps, []), *other], other]
+    found = find_passages(corpus(spark, map(" ".join, texts)))
+    assert rows_of(found) == [(6, 1, 81, 5, 0, 80, 0), (8, 0, 80, 7, 200, 280, 0)]
 
 
 @pytest.mark.parametrize("vocabulary", [4, 5000])
