@@ -11,7 +11,7 @@ from roadrisk.runtime import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

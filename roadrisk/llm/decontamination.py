@@ -160,12 +160,16 @@ def _unpacked(packed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return packed.select(*(n if n == TEXT else F.col("rest")[n].alias(n) for n in columns))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The documents that hold no benchmark phrase, unchanged."""
     return _unpacked(_with_findings(docs, benchmark, search).where("n_hit = 0"), docs.columns)
 
 
-def cut_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def cut_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``doc_id``, ``n_hit`` and the ``text`` of every document, less its removal spans."""
 
     def cut(texts: list[bytes], spans: pa.Array) -> list:

@@ -112,7 +112,8 @@ class Lexicon:
         """The class of each word of the texts, and its weight if it is abusive."""
         weights, or_nothing = np.zeros(len(vocabulary.hashes)), np.append(self.weights, 0.0)
         for holders, terms in vocabulary.terms():
-            weights[holders] = np.maximum(weights[holders], or_nothing[self.terms.get_indexer(terms)])
+            learned = or_nothing[self.terms.get_indexer(terms)]
+            weights[holders] = np.maximum(weights[holders], learned)
         given = _GIVEN.reindex(vocabulary.hashes, fill_value=Token.OTHER.value).to_numpy()
         tokens = np.where((given == Token.OTHER) & (weights > 0), Token.INSULT.value, given)
         abusive = (given == Token.INSULT) | (given == Token.VIOLENCE)

@@ -85,6 +85,8 @@ _MPL = """This Source Code Form is subject to the terms of the Mozilla Public Li
 copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
@@ -134,7 +136,7 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", _APACHE),
     Template("MPL-2.0", _MPL),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(Template(key, _GNU.format(name=n, version=v)) for key, (n, v) in _GNU_LICENSES.items()),
     *(Template(key, f"{opening} {name}.") for key, name in _NAMES for opening in _OPENINGS),

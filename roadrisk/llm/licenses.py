@@ -122,8 +122,8 @@ class _Matcher:
             if not taken[first:end].any():
                 taken[first:end] = True
                 text = owner_at(words.bounds, first)
-                span = words.char_offsets(text, np.array([words.starts[first], words.ends[end - 1]]))
-                matches[text].append((name, dice, *span.tolist()))
+                span = np.array([words.starts[first], words.ends[end - 1]])
+                matches[text].append((name, dice, *words.char_offsets(text, span).tolist()))
         leading = [found[0] if found else (None, None) for found in matches]
         return [[match[0] for match in leading], [match[1] for match in leading], matches]
 

@@ -19,7 +19,6 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

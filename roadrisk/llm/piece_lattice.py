@@ -192,7 +192,7 @@ def border_states(matrices: Sequence[Matrix]) -> list[tuple[int, int]]:
     above = border_states([multiply(*pair) for pair in pairs] + list(matrices[2 * len(pairs) :]))
     states = []
     for (left, right), (start, end) in zip(pairs, above):
-        through = {m: left[s, m] + right[m, end] for s, m in left if s == start and (m, end) in right}
-        middle = max(sorted(through), key=through.get)
+        middles = sorted(state for entry, state in left if entry == start and (state, end) in right)
+        middle = middles[np.argmax([left[start, state] + right[state, end] for state in middles])]
         states += [(start, middle), (middle, end)]
     return states + above[len(pairs) :]

@@ -159,7 +159,7 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def _build_trie(self) -> None:
-        """Edge ``i`` of ``edges`` leads to node ``i + 1``, which spells ``edge_tokens[i]`` or -1."""
+        """Edge ``i`` leads to node ``i + 1``, which spells ``edge_tokens[i]`` or -1."""
         nodes, tokens = {}, []
         self.inner_byte_pairs = np.zeros(1 << 16, bool)
         for piece, token in self.pieces.items():

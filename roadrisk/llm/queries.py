@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each takes a session and the folder of the tables, and reads them whole."""
+"""Ready-made corpus jobs. Each takes a session and the folder of the tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 _ID_CHECKSUM = """xor(4294967295, list_reduce(
     [4294967295] || [ascii(digit) FOR digit IN string_split(doc_id::VARCHAR, '')],
     lambda crc, byte: list_reduce(
-        [xor(crc, byte)] || range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * 3988292384))))"""
+        [xor(crc, byte)] || range(8), lambda c, step: xor(c >> 1, (c & 1) * 3988292384))))"""
 WORD_SCORES = rf"""
 WITH tokens AS (
     SELECT doc_id, {_ID_CHECKSUM} % 7 = 2 AS held_out, unnest(list_append(
@@ -113,9 +113,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, those inside ten-word windows of ``benchmark``, and the items hit."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    """Per document: its words, those in ten-word windows of ``benchmark``, and the items hit."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         ID,
         "n_words",
         "n_hit",

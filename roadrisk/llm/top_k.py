@@ -72,7 +72,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int =
         # Cells are small in bytes but costly, so Spark is kept from coalescing them.
         return placed.repartition(partitions, *keys).groupBy(*keys)
 
-    (own_query_block, all_query_blocks), (own_block, all_blocks) = map(blocks_of, (queries, vectors))
+    own_query_block, all_query_blocks = blocks_of(queries)
+    own_block, all_blocks = blocks_of(vectors)
     found = (
         cells(queries, own_query_block, all_blocks)
         .cogroup(cells(vectors, all_query_blocks, own_block))

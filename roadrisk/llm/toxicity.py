@@ -62,7 +62,8 @@ def _matched_clauses(
     stops = marks[by_byte[marks] == Token.STOP]
     suspect = np.zeros(len(stops), bool)
     suspect[stops.searchsorted(words.starts[word_weights > 0])] = True
-    chosen = np.flatnonzero(np.repeat(suspect, np.diff(words.starts.searchsorted(stops), prepend=0)))
+    sentence_sizes = np.diff(words.starts.searchsorted(stops), prepend=0)
+    chosen = np.flatnonzero(np.repeat(suspect, sentence_sizes))
     marks = marks[suspect[stops.searchsorted(marks)]]
 
     places = np.append(words.starts[chosen], marks)

@@ -24,10 +24,11 @@ def one_per_turn(spark, turns):
 
 
 def test_every_layout_gives_the_same_turns(spark):
+    asked, answered = [{"text": "Q"}], [{"text": "A"}]
     records = [
-        {"messages": [{"role": "user", "content": [{"text": "Q"}]}, {"role": "assistant", "content": "A"}]},
-        {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}], "id": 7},
-        {"contents": [{"role": r, "parts": [{"text": t}]} for r, t in (("user", "Q"), ("model", "A"))]},
+        {"messages": [{"role": "user", "content": asked}, {"role": "assistant", "content": "A"}]},
+        {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}], "n": 7},
+        {"contents": [{"role": "user", "parts": asked}, {"role": "model", "parts": answered}]},
         {"instruction": "Q", "input": "", "output": "A", "text": "all of it"},
         {"prompt": "Q", "response": "A"},
         {"question": "Q", "answer": "A"},
@@ -81,7 +82,7 @@ def test_the_audit_of_odd_turns(spark):
     turns += [(None, 5000, None, "b"), *[(None, 5000, "user", "a")] * 2, (None, None, "user", "z")]
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
     loss = "".join(text or "" for _, _, role, text in turns if role == "assistant")
-    whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    whole_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (whole, loss))
     (row,) = chat_audit(one_per_turn(spark, turns[::-1])).collect()
     assert row[:5] == (None, len(turns), whole_digest, len(loss), loss_digest)
     assert chat_audit(table(spark, [], RECORDS)).count() == 0

@@ -19,6 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, table, with_clashe
 from tests.support import physical_plan
 
 ITEMS = "item_id bigint, text string"
+SYMBOLS = st.integers(0, 2)
 
 
 def brute_force(texts, items, window=10):
@@ -40,7 +41,7 @@ def brute_force(texts, items, window=10):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), max_size=150), st.lists(st.integers(0, 2), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_the_index_finds_what_a_scan_finds(symbols, phrase):
     symbols = [*symbols, 3]
     assert suffix_array(np.array(symbols)).tolist() == sorted(
@@ -66,7 +67,8 @@ def test_findings_equal_brute_force_however_the_work_is_cut(spark, search):
 
 
 def test_a_phrase_does_not_run_from_one_document_into_the_next(spark):
-    found = find_contamination(corpus(spark, ["x a b", "c d y"], 1), table(spark, [(1, "b c")], ITEMS))
+    docs = corpus(spark, ["x a b", "c d y"], parts=1)
+    found = find_contamination(docs, table(spark, [(1, "b c")], ITEMS))
     assert [row.n_hit for row in found.collect()] == [0, 0]
 
 

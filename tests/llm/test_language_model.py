@@ -94,4 +94,5 @@ def test_empty_tables(spark):
 
 
 def test_counts_and_base_scores_agree_with_sql(spark, medium_dir):
-    assert_matches_sql(language_model_scores(spark, medium_dir).drop("score"), WORD_SCORES, medium_dir)
+    scores = language_model_scores(spark, medium_dir)
+    assert_matches_sql(scores.drop("score"), WORD_SCORES, medium_dir)

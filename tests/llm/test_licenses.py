@@ -44,7 +44,8 @@ def test_size_bounds_lose_no_template_that_a_full_comparison_finds(spark):
     rng = random.Random(2)
     wordings = [prose(rng, rng.randrange(4, 60), 40) for _ in range(30)]
     templates = [Template(f"L{number}", " ".join(w)) for number, w in enumerate(wordings)]
-    texts = [" ".join(w[rng.randrange(4) :] + prose(rng, rng.randrange(25), 40)) for w in wordings * 5]
+    altered = (w[rng.randrange(4) :] + prose(rng, rng.randrange(25), 40) for w in wordings * 5)
+    texts = [" ".join(words) for words in altered]
     for text, row in zip(texts, by_id(scan_licenses(corpus(spark, texts), templates))):
         assert row.matches or max(dice(text, template.text) for template in templates) < 0.8
         for match in row.matches:
@@ -63,7 +64,8 @@ def test_odd_rows_have_no_licence_and_need_no_shuffle(spark):
 
 
 def test_the_sample_documents_have_just_their_licence_lines(spark, medium_dir):
-    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet")[["doc_id", "text"]].collect())
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
     marks = ("icensed under", "Released under", "All rights reserved")
-    expected = {key for key, text in texts.items() if any(mark in text for mark in marks)}
-    assert {row.doc_id for row in license_scan(spark, medium_dir).collect() if row.matches} == expected
+    expected = {doc.doc_id for doc in docs if any(mark in doc.text for mark in marks)}
+    found = license_scan(spark, medium_dir).collect()
+    assert {row.doc_id for row in found if row.matches} == expected

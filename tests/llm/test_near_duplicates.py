@@ -73,7 +73,7 @@ def test_one_of_each_class_stays_among_odd_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, long, "ONE!", "?!", f"{long} and more", "again " * 9]
     rows = [*enumerate(texts), (4, "One"), (None, "One")]
     docs = table(spark, rows, "doc_id bigint, text string")
-    docs = with_clashes(docs, "class_id", "digest", "count").select("`a.b`", "count", "text", "doc_id")
+    docs = with_clashes(docs.select("text", "doc_id"), "class_id", "digest", "count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (0,), *((n,) for n in range(2, len(ODD_TEXTS) + 1))]

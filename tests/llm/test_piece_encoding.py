@@ -64,7 +64,8 @@ def test_a_unigram_model_gets_a_most_probable_path(spark, sizes):
     serialized = unigram_model(scores)
     library = SentencePieceProcessor(model_proto=serialized)
     texts = ["".join(rng.choices("ab ", [20, 20, 1], k=rng.randrange(200))) for _ in range(60)]
-    for text, row in zip(texts, by_id(encode(corpus(spark, texts), PieceModel(serialized), **sizes))):
+    encoded = encode(corpus(spark, texts), PieceModel(serialized), **sizes)
+    for text, row in zip(texts, by_id(encoded)):
         ours, theirs = (sum(map(library.get_score, ids)) for ids in (row.ids, library.encode(text)))
         assert row.round_trip and ours == theirs
 
