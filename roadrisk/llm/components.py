@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.runtime import materialize
+from roadrisk.runtime import broadcast_if_small, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    edges = edges.join(broadcast_if_small(least), "root", "left")
+    return edges.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.expr("if(root = least, node, root)").alias("node")
-    return edges.join(least, "node").select(moved, F.col("least").alias("root"))
+    return edges.join(broadcast_if_small(least), "node").select(moved, F.col("least").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -31,8 +32,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for a table of two id columns.
 
-    Roots have no row of their own. Each step aggregates before it shuffles, so hubs cost no more
-    than other nodes, and is stored in the shared folder. Steps grow with the log of the nodes.
+    Roots have no row of their own. A hub's edges never meet in one task: its least neighbour is
+    pre-aggregated and stored, and joined back in a way that Spark can split. The steps grow with
+    the log of the nodes, and each is stored in the shared folder.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
