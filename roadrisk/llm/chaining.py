@@ -90,7 +90,7 @@ def _slide(text: list[int], source: list[int], i: int, j: int) -> int:
 def _extend(text: list[int], source: list[int], i: int, j: int, penalty: float) -> tuple[int, ...]:
     """Greedy X-drop extension from two places: the words gained in each text, and the edits.
 
-    The score is the length less ``penalty`` per edit. Each round allows one more edit, and keeps
+    The score is the length less ``penalty`` per edit. Each step allows one more edit, and keeps
     the diagonals that are within two edits of the best score so far. Edits are tried only if the
     words just after the exact match have a pair in common.
     """

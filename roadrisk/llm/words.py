@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 
@@ -103,15 +103,18 @@ def hash_words(text: str) -> np.ndarray:
     return Words.of([text.encode()]).hashes
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     bases = GOLDEN, pow(GOLDEN, -1, 1 << 64)
-    return tuple(np.full(1 << bits, base, np.uint64).cumprod() for base in bases)
+    return tuple(np.full(count, base, np.uint64).cumprod() for base in bases)
+
+
+_SHORT = 1 << 18
+_SHORT_POWERS = _powers(_SHORT)
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     """A hash of each run ``values[start:start + size]``, at a cost that ignores the sizes."""
-    powers, inverse_powers = _powers(len(values).bit_length())
+    powers, inverse_powers = _SHORT_POWERS if len(values) < _SHORT else _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mix((sums[starts + sizes] - sums[starts]) * inverse_powers[starts])
