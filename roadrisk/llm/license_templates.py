@@ -87,6 +87,17 @@ https://mozilla.org/MPL/2.0/."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# Licences of many pages are known by their title paragraph.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
@@ -138,6 +149,7 @@ TEMPLATES = (
     Template("MPL-2.0", _MPL),
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(key, title) for key, title in _TITLES.items()),
     *(Template(key, _GNU.format(name=n, version=v)) for key, (n, v) in _GNU_LICENSES.items()),
     *(Template(key, f"{opening} {name}.") for key, name in _NAMES for opening in _OPENINGS),
     *(Template(key, f"SPDX-License-Identifier: {key}") for key in dict(_NAMES)),
