@@ -49,8 +49,8 @@ from roadrisk.runtime import materialize
 
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _END = np.uint64(GOLDEN)
-_COUNTING_BYTES = 8 << 20
-_SCORING_BYTES = 2 << 20
+_COUNTING_BYTES = 4 << 20
+_SCORING_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class _Ngrams:
 
 def _numbers(cells: Iterable[pa.Scalar], dtype: type) -> np.ndarray:
     """The arrays in some binary cells, end to end."""
-    return np.concatenate([np.empty(0, dtype), *(np.frombuffer(c.as_buffer(), dtype) for c in cells)])
+    arrays = (np.frombuffer(cell.as_buffer(), dtype) for cell in cells)
+    return np.concatenate([np.empty(0, dtype), *arrays])
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -269,9 +270,11 @@ class NgramModel:
         if self.n_bytes > broadcast_bytes:
             return self._score_at_shards(docs, keep, scorer)
         tables = docs.sparkSession.sparkContext.broadcast(self._load())
-        return annotate(
-            docs, lambda texts: scorer(tables.value, texts), SCORES, keep, block_bytes=_SCORING_BYTES
-        )
+
+        def work(texts: list[bytes]) -> list[np.ndarray]:
+            return scorer(tables.value, texts)
+
+        return annotate(docs, work, SCORES, keep, block_bytes=_SCORING_BYTES)
 
     def _load(self) -> _Tables:
         """Fill the arrays shard by shard, so that the model is in memory only once."""
