@@ -126,14 +126,21 @@ def align(
     """The stretches along a chain in which the two texts agree to ``min_identity`` or more.
 
     Each anchor not yet covered is extended both ways. Neighbouring stretches are joined across up
-    to ``max_gap`` words, all counted as edits, if the whole still agrees well enough.
+    to ``max_gap`` words, all counted as edits, if the whole still agrees well enough. In periodic
+    text, a covered anchor's exact match can reach beyond the stretch, and is then given as well.
     """
     penalty, current = 1 / max(1 - min_identity, 1e-9), None
-    backwards = text[::-1], source[::-1]
+    backwards, checked_until = (text[::-1], source[::-1]), {}
     for place, origin in chain:
-        if current and place < current.end or place > len(text) or origin > len(source):
+        if place < checked_until.get(place - origin, 0):
             continue
         mirrored = len(text) - place, len(source) - origin
+        if current and place < current.end:
+            back, on = _slide(*backwards, *mirrored), _slide(text, source, place, origin)
+            checked_until[place - origin] = place + on
+            if place - back < current.first or place + on > current.end:
+                yield Alignment(place - back, place + on, origin - back, origin + on, 0)
+            continue
         back, source_back, early_edits = _extend(*backwards, *mirrored, penalty)
         on, source_on, late_edits = _extend(text, source, place, origin, penalty)
         edits = early_edits + late_edits
@@ -143,7 +150,8 @@ def align(
             bridge = max(gaps) - min(*gaps, 0)
             edits += current.edits + bridge
             joined = current._replace(end=block.end, source_end=block.source_end, edits=edits)
-            if max(bridge, -min(gaps)) <= max_gap and joined.identity >= min_identity:
+            follows = block.first > current.first and max(bridge, -min(gaps)) <= max_gap
+            if follows and joined.identity >= min_identity:
                 block = joined
             else:
                 yield current

@@ -85,12 +85,13 @@ def _seeds(rules: PassageRules, batches: Batches) -> Iterator[list]:
         windows, _ = words.window_starts(rules.seed_words + rules.seed_window - 1)
         places = _minimizers(hashes, rules.seed_window)[windows]
         places = places[run_starts(places)]
+        seeds, text = hashes[places].view(np.int64), owner_at(words.bounds, places)
+        places = places - words.bounds[text]
         # Where a text repeats a word or two over and over, one seed per half window is enough.
-        half_windows = places // max(rules.seed_window // 2, 1)
-        is_new = run_starts(hashes[places]) | run_starts(owner_at(words.bounds, places))
-        places = places[is_new | np.roll(is_new, -1) | run_starts(half_windows)]
-        text = owner_at(words.bounds, places)
-        yield [hashes[places].view(np.int64), block[ID].take(text), places - words.bounds[text]]
+        half = max(rules.seed_window // 2, 1)
+        is_new = run_starts(seeds) | run_starts(text) | (np.diff(places, prepend=0) > half)
+        kept = is_new | np.roll(is_new, -1) | run_starts(places // half)
+        yield [seeds[kept], block[ID].take(text[kept]), places[kept]]
 
 
 def _match_to_first(seeds: DataFrame) -> DataFrame:

@@ -87,6 +87,18 @@ def test_every_exact_repeat_is_covered_in_a_tangle_of_excerpts(spark, vocabulary
     assert_sound_and_complete(find_passages(corpus(spark, texts)).collect(), texts)
 
 
+def test_every_exact_repeat_is_covered_in_periodic_text(spark):
+    rng, texts = random.Random(25), []
+    for family in range(60):
+        pool = []
+        while len(pool) < 500:
+            pool += prose(rng, rng.randrange(1, 12), 3 + family) * rng.choice([1, 1, 1, 2, 5, 30])
+        for _ in range(8):
+            excerpts = (pool[at : at + rng.randrange(5, 110)] for at in rng.sample(range(450), 3))
+            texts.append(" ".join(f"{family}{word}" for excerpt in excerpts for word in excerpt))
+    assert_sound_and_complete(find_passages(corpus(spark, texts)).collect(), texts)
+
+
 def test_no_documents_have_no_passages(spark):
     assert find_passages(corpus(spark, [])).count() == 0
 
