@@ -28,12 +28,24 @@ ID, TEXT = "doc_id", "text"
 BLOCK_BYTES = 1 << 20
 # What a row counts besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 256
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 19
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for tasks that run this package's array code.
+
+    Unless the session says otherwise, rows cross to Python a few megabytes at a time. Each batch
+    is held several times over outside the heap, and by default a batch can be a whole partition.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    _ship_library(spark)
+
+
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -70,13 +82,15 @@ def map_batches(
     df: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` where ``work`` yields the columns of each result batch, in any array form."""
-    ship_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow, names = to_arrow_schema(row_type), df.columns
 
     def run(batches: Batches) -> Batches:
         for columns in work(batch.rename_columns(names) for batch in batches):
             yield as_batch(columns, arrow)
+        # The worker lives on, and would keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
 
     # Spark would read a dot in a column's name as a path.
     return df.toDF(*(f"c{place}" for place in range(len(names)))).mapInArrow(run, row_type)
@@ -110,11 +124,22 @@ def map_rows(
     return map_batches(df, stream, schema)
 
 
+def _gathered(batches: Batches, least_bytes: int) -> Batches:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= least_bytes:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_blocks(
     batches: Batches, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Runs of rows with their texts; a run holds ``block_bytes`` plus one text at most."""
-    for batch in batches:
+    for batch in _gathered(batches, block_bytes):
         sizes = pc.binary_length(batch[TEXT]).fill_null(0).to_numpy()
         for rows in slices(sizes + _ROW_BYTES, block_bytes):
             block = batch[rows]

@@ -36,7 +36,7 @@ from roadrisk.llm.piece_model import PieceModel
 from roadrisk.runtime import materialize
 
 _ENCODED = "ids array<int>, round_trip boolean"
-_ENCODING_BYTES = 6 << 20
+_ENCODING_BYTES = 2 << 20
 _DECODING_IDS = 1 << 20
 _CHUNKS_AT_ONCE = 256
 

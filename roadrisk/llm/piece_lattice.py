@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from roadrisk.llm.arrays import bounds_of, lists, ranges, slices
 from roadrisk.llm.piece_model import CODE_BITS, PieceModel
 
-_LATTICE_CHARS = 1 << 17
+_LATTICE_CHARS = 1 << 16
 # A non-character that no piece holds, and so one that no path can cross.
 _BARRIER = "\U0010ffff"
 

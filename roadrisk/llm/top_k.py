@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.llm.batches import ship_library
+from roadrisk.llm.batches import prepare_session
 from roadrisk.llm.cover_tree import CoverTree, DualTreeSearch
 
 _QUERY_LEAF, _DATA_LEAF = 128, 256
@@ -56,7 +56,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int =
     the smaller ``vec_id``. With fewer than ``k`` candidates all are returned. Repeated rows count
     once, a shorter vector is padded with zeros, and scores beyond 64 bits saturate.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
 
     def blocks_of(rows: DataFrame) -> tuple[Column, Column]:
         """A row's own block, and every block in turn."""

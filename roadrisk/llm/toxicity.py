@@ -47,7 +47,7 @@ _PRIOR_CURVE = np.array([-3.0, 3.0, 3.0])
 _CURVE_STIFFNESS, _WEIGHT_STIFFNESS = 0.1, 1.0
 _WEIGHT_TRIALS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 _FOLDS = 4
-_TRAINING_BLOCK_BYTES = 8 << 20
+_TRAINING_BLOCK_BYTES = 4 << 20
 
 
 def _matched_clauses(
