@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.runtime import broadcast_if_small, materialize
+from roadrisk.llm.scratch import Scratch
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each node's larger neighbours at its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    edges = edges.join(broadcast_if_small(least), "root", "left")
+    edges = edges.join(scratch.join_side(least), "root", "left")
     return edges.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.expr("if(root = least, node, root)").alias("node")
-    return edges.join(broadcast_if_small(least), "node").select(moved, F.col("least").alias("root"))
+    return edges.join(scratch.join_side(least), "node").select(moved, F.col("least").alias("root"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, scratch: Scratch) -> bool:
     """Whether every node that points somewhere is in no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "node"))
     degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where("points = 1 AND edges > 1").count() == 0
+    return degrees.where("points = 1 AND edges > 1").coalesce(scratch.files).count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for a table of two id columns.
 
     Roots have no row of their own. A hub's edges never meet in one task: its least neighbour is
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where("node > root").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+    edges = scratch.table(edges.where("node > root").distinct())
+    while not _are_stars(edges, scratch):
+        edges = scratch.table(_small_star(_large_star(edges, scratch), scratch).distinct())
     return edges

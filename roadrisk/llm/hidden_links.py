@@ -22,7 +22,7 @@ from roadrisk.llm.arrays import bounds_of, owners_of, ranges
 from roadrisk.llm.batches import ID, TEXT, Batches, as_bytes, map_batches, text_blocks
 from roadrisk.llm.components import connected_components
 from roadrisk.llm.probminhash import Shingles, jaccard_ceiling, probability_jaccard
-from roadrisk.runtime import broadcast_if_small, materialize
+from roadrisk.llm.scratch import Scratch
 
 # A block holds about this many bytes of text, and each document counts at least the second number.
 BLOCK_BYTES, _LEAST_BYTES = 2 << 20, 8 << 10
@@ -35,16 +35,18 @@ def _weighted_shingles(size: int, batches: Batches) -> Iterator[list]:
         yield [shingles.hashes.view(np.int64), *holders.columns, shingles.shares]
 
 
-def _neighbourhoods(docs: DataFrame, shingle_words: int, least: float) -> DataFrame:
+def _neighbourhoods(
+    docs: DataFrame, shingle_words: int, least: float, scratch: Scratch
+) -> DataFrame:
     """``doc_id`` and ``place`` of the documents that may have a link to another class."""
     schema = f"shingle bigint, {ID} bigint, class_id bigint, share double"
     shingles = map_batches(docs, partial(_weighted_shingles, shingle_words), schema)
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    shared = shingles.join(broadcast_if_small(frequency.where("holders > 1")), "shingle")
+    shared = shingles.join(scratch.join_side(frequency.where("holders > 1")), "shingle")
     frequent_first = Window.partitionBy(ID).orderBy(F.desc("holders"), F.desc("shingle"))
     # The most weight that a document can share with one whose first shared shingle is this.
     early = shared.withColumn("rest", F.sum("share").over(frequent_first))
-    early = materialize(early.where(F.col("rest") >= least).drop("share", "holders"))
+    early = scratch.table(early.where(F.col("rest") >= least).drop("share", "holders"))
     promising = (
         early.groupBy("shingle")
         .agg(
@@ -54,13 +56,13 @@ def _neighbourhoods(docs: DataFrame, shingle_words: int, least: float) -> DataFr
         )
         .where(F.col("mixed") & (jaccard_ceiling(F.col("rest"), F.col("rest")) >= least))
     )
-    edges = early.join(broadcast_if_small(promising.select("shingle", "first")), "shingle")
-    roots = connected_components(edges.select(ID, "first"))
+    edges = early.join(scratch.join_side(promising.select("shingle", "first")), "shingle")
+    roots = connected_components(edges.select(ID, "first"), scratch)
     members = F.explode(F.array("node", "root")).alias(ID)
     return roots.select(members, F.col("root").alias("place")).distinct()
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Each member once per tile (``place``, ``left``, ``right``) that its block is in.
 
     A neighbourhood's largest class has negative block numbers and is never paired with itself, so
@@ -77,7 +79,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     block = F.when(F.expr("class_id = main"), -1 - F.pmod(spread, "inner"))
     partners = F.sequence(F.expr("if(block < 0, 0, -`inner`)"), F.col("outer") - 1)
     return (
-        members.join(broadcast_if_small(layout), "place")
+        members.join(scratch.join_side(layout), "place")
         .withColumn("block", block.otherwise(F.pmod(spread, "outer")))
         .withColumn("partner", F.explode(partners))
         .withColumns({"left": F.greatest("block", "partner"), "right": F.least("block", "partner")})
@@ -108,16 +110,16 @@ def _link_tile(tile: pa.Table, shingle_words: int, least: float) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=[ID, "other"])
 
 
-def hidden_links(docs: DataFrame, shingle_words: int, least: float) -> DataFrame:
+def hidden_links(docs: DataFrame, shingle_words: int, least: float, scratch: Scratch) -> DataFrame:
     """Links of similarity ``least`` or more that join all classes of ``docs`` that can be joined.
 
     ``docs`` has a unique ``doc_id``, a ``class_id`` and a ``text``.
     """
-    members = materialize(docs.join(_neighbourhoods(docs, shingle_words, least), ID))
+    members = scratch.table(docs.join(_neighbourhoods(docs, shingle_words, least, scratch), ID))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = "place", "left", "right"
     return (
-        _tiles(members)
+        _tiles(members, scratch)
         .repartition(partitions, *key)
         .groupBy(*key)
         .applyInArrow(lambda tile: _link_tile(tile, shingle_words, least), f"{ID} long, other long")

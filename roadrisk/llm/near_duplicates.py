@@ -32,7 +32,8 @@ from roadrisk.llm.batches import ID, TEXT, annotate, column, one_row_per_id
 from roadrisk.llm.components import connected_components
 from roadrisk.llm.hidden_links import hidden_links
 from roadrisk.llm.probminhash import Shingles, band_keys, probability_jaccard, signatures
-from roadrisk.runtime import broadcast_if_small, materialize
+from roadrisk.llm.scratch import Scratch
+from roadrisk.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -65,19 +66,21 @@ def _verify(similarity: Similarity, pairs: list[bytes], sizes: pa.Array) -> list
     return [[probability_jaccard(bags[a], bags[b], least) >= least for a, b in numbered]]
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
+def _shared_buckets(originals: DataFrame, scratch: Scratch) -> DataFrame:
     """``bucket``, ``doc_id`` and the bucket's ``size``, for buckets of two or more."""
     members = originals.select(F.explode("buckets").alias("bucket"), ID)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(members.join(broadcast_if_small(sizes), "bucket"))
+    return scratch.table(members.join(scratch.join_side(sizes), "bucket"))
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_links(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """Verify each member against the one whose buckets are fullest, most often their original."""
     company = F.sum("size").over(Window.partitionBy(ID))
     ranked = members.select("bucket", F.struct(-company, ID).alias("rank"))
     pivots = ranked.groupBy("bucket").agg(F.min("rank")[ID].alias("pivot"))
-    pairs = members.join(broadcast_if_small(pivots), "bucket").where(f"{ID} != pivot")
+    pairs = members.join(scratch.join_side(pivots), "bucket").where(f"{ID} != pivot")
     pairs = pairs.select(ID, "pivot").distinct().join(texts.toDF("pivot", "first"), "pivot")
     both = F.concat("first", TEXT).alias(TEXT), F.octet_length("first").alias("size")
     pairs = pairs.join(texts, ID).select(ID, "pivot", *both)
@@ -96,29 +99,30 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     docs = docs.select(F.col(ID).cast("bigint"), TEXT).dropna(subset=ID).fillna("")
     sketches = annotate(docs, partial(_sketch, similarity), "digest binary, buckets array<bigint>")
     sketches = materialize(sketches)
+    scratch = Scratch.sized_for(sketches)
     first_copy = F.min(ID).alias(ID), F.any_value("buckets").alias("buckets")
-    originals = materialize(sketches.groupBy("digest").agg(*first_copy))
+    originals = scratch.table(sketches.groupBy("digest").agg(*first_copy))
 
-    members = _shared_buckets(originals)
-    texts = docs.join(broadcast_if_small(members.select(ID).distinct()), ID, "left_semi")
-    texts = materialize(texts.groupBy(ID).agg(F.max(TEXT).alias(TEXT)))
-    roots = connected_components(_pivot_links(members, texts, similarity))
+    members = _shared_buckets(originals, scratch)
+    texts = docs.join(scratch.join_side(members.select(ID).distinct()), ID, "left_semi")
+    texts = scratch.table(texts.groupBy(ID).agg(F.max(TEXT).alias(TEXT)))
+    roots = connected_components(_pivot_links(members, texts, similarity, scratch), scratch)
 
     crowded = _with_class(members.where("size > 2"), roots)
     mixed = crowded.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed"))
-    mixed = broadcast_if_small(mixed.where("mixed").select("bucket"))
+    mixed = scratch.join_side(mixed.where("mixed").select("bucket"))
     unsettled = texts.join(members.join(mixed, "bucket", "left_semi"), ID, "left_semi")
-    unsettled = materialize(_with_class(unsettled, roots))
+    unsettled = scratch.table(_with_class(unsettled, roots))
     if not unsettled.isEmpty():
-        more = hidden_links(unsettled, similarity.shingle_words, similarity.least)
-        roots = connected_components(roots.union(more))
+        more = hidden_links(unsettled, similarity.shingle_words, similarity.least, scratch)
+        roots = connected_components(roots.union(more), scratch)
 
-    by_digest = broadcast_if_small(_with_class(originals, roots).select("digest", "class_id"))
+    by_digest = scratch.join_side(_with_class(originals, roots).select("digest", "class_id"))
     return sketches.join(by_digest, "digest").groupBy(ID).agg(F.min("class_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of the least id in each class, with all its columns; rows without an id stay."""
     copies = near_duplicate_classes(docs, similarity).where(f"{ID} != class_id").select(ID)
-    kept = one_row_per_id(docs).join(broadcast_if_small(copies), ID, "left_anti")
+    kept = one_row_per_id(docs).join(Scratch.sized_for(docs).join_side(copies), ID, "left_anti")
     return kept.select(*map(column, docs.columns))

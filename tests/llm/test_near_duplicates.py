@@ -8,6 +8,7 @@ from roadrisk.llm import hidden_links
 from roadrisk.llm.components import connected_components
 from roadrisk.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from roadrisk.llm.probminhash import Shingles, probability_jaccard, signatures
+from roadrisk.llm.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, table, with_clashes, words_of
 from tests.support import rows_of
 
@@ -86,7 +87,7 @@ def test_no_documents_have_no_classes(spark):
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(21).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((500, spoke) for spoke in range(100, 400)), (7, 7), (900, 900)]
-    roots = connected_components(table(spark, links * 2, "a bigint, b bigint"))
+    roots = connected_components(table(spark, links * 2, "a bigint, b bigint"), Scratch(files=2))
     assert rows_of(roots) == [
         *((node, 0) for node in range(1, 60)),
         *((node, 100) for node in (*range(101, 400), 500)),
