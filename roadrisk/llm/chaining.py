@@ -158,3 +158,41 @@ def align(
         current = block
     if current:
         yield current
+
+
+def _distance(text: Sequence[int], source: Sequence[int]) -> int:
+    """The fewest word edits between two texts, by Myers' bit vectors."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << place
+    every = (1 << len(source)) - 1
+    rises, falls = every, 0
+    for word in text:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises) ^ rises | equal
+        gains = (falls | ~(level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ~(level | gains)) & every, gains & level & every
+    return len(text) + rises.bit_count() - falls.bit_count()
+
+
+def compare(text: Sequence[int], source: Sequence[int], spans: Sequence[int]) -> Alignment:
+    """The best alignment of a span of ``text`` with one of ``source``, from end to end."""
+    first, end, source_first, source_end = spans
+    return Alignment(*spans, _distance(text[first:end], source[source_first:source_end]))
+
+
+def merge_overlaps(
+    text: Sequence[int], source: Sequence[int], pieces: list[Alignment], min_identity: float
+) -> Iterator[Alignment]:
+    """Make one of ordered ``pieces`` that overlap in both texts, if the whole agrees enough."""
+    runs: list[list[Alignment]] = []
+    for last, piece in pairwise([None, *pieces]):
+        overlaps = last and last.source_first <= piece.source_first <= last.source_end
+        if overlaps and piece.first <= last.end:
+            runs[-1].append(piece)
+        else:
+            runs.append([piece])
+    for run in runs:
+        spans = run[0].first, run[-1].end, run[0].source_first, run[-1].source_end
+        whole = compare(text, source, spans)
+        yield from [whole] if whole.identity >= min_identity else run

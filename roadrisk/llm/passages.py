@@ -9,6 +9,8 @@
 5. All seeds of a repeated passage may have first occurred elsewhere, in scraps too short to count.
    So the windows of ``min_words`` whose seeds all matched, but which their sources do not hold,
    are compared with each other. That is what keeps step 2 from losing exact repeats.
+6. Stretches that still have a word outside every passage are compared with all earlier stretches
+   that open and close with the same words. That keeps step 2 from losing near repeats.
 
 Earlier means a smaller ``doc_id``, and that occurrence stays. Repeats within one document are left
 alone. Words are runs of letters and digits with A-Z in lower case. A null text has no words, rows
@@ -38,10 +40,12 @@ from roadrisk.llm.batches import (
     one_row_per_id,
     text_blocks,
 )
-from roadrisk.llm.chaining import Anchor, align, chains
+from roadrisk.llm.chaining import Anchor, align, chains, compare, merge_overlaps
+from roadrisk.llm.stretches import stretches
 from roadrisk.llm.words import Words, run_hashes, without_words
-from roadrisk.runtime import broadcast_if_small, materialize, session_settings
+from roadrisk.runtime import broadcast_if_small, materialize, session_settings, small_table
 
+_ROUNDING = 1e-9
 _TILE_WORDS = 64
 _BLANK_TILE = bytes(4 * _TILE_WORDS)
 _FREE_SHUFFLES_ONCE_STORED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -67,6 +71,16 @@ class PassageRules:
         margin = self.min_words + self.seed_window
         return range(max(first - margin, 0) // _TILE_WORDS, (last + margin) // _TILE_WORDS + 1)
 
+    @property
+    def piece_words(self) -> int:
+        """Longer passages are found in pieces. This spans two matches just too short to count."""
+        return int(2 * self.min_words / self.min_identity)
+
+    def least_seeds(self, size: int) -> np.ndarray:
+        """By the length of a piece or of its source, the runs of ``size`` words they must share."""
+        words = np.arange(int(self.piece_words / self.min_identity) + 1).clip(self.min_words)
+        return np.ceil(words * (1 - size * (1 - self.min_identity)) - size + 1 - _ROUNDING)
+
 
 def _minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each run of ``window`` hashes, the place of the least, the first of equal ones."""
@@ -228,20 +242,95 @@ def _chained(docs: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def _aligned(docs: DataFrame, chained: DataFrame, rules: PassageRules) -> DataFrame:
-    needs = chained.select(ID, F.inline("tiles"))
+def _with_words(docs: DataFrame, work: DataFrame, *keys: str) -> DataFrame:
+    """Fill the ``tiles`` that each row of ``work`` names with their ``words``."""
+    needs = work.select(*keys, F.inline("tiles"))
     bits = F.expr("bit_or(shiftleft(1L, tile % 64)) AS wanted")
     holders = docs.join(broadcast_if_small(needs.groupBy(F.col("holder").alias(ID)).agg(bits)), ID)
     tiles = map_batches(holders, _cut_tiles, "holder bigint, tile int, words binary")
-    fetched = needs.join(tiles, ["holder", "tile"]).groupBy(ID)
+    fetched = needs.join(tiles, ["holder", "tile"]).groupBy(*keys)
     fetched = fetched.agg(F.collect_list(F.struct("holder", "tile", "words")).alias("tiles"))
+    return work.drop("tiles").join(fetched, list(keys))
+
+
+def _aligned(docs: DataFrame, chained: DataFrame, rules: PassageRules) -> DataFrame:
     return map_rows(
-        chained.drop("tiles").join(fetched, ID),
+        _with_words(docs, chained, ID),
         partial(_align, rules),
         f"{ID} bigint, passages array<struct<{_PASSAGE}>>, seed array<bigint>, place array<int>",
     )
 
 
+def _laid_out(tiles: list[dict], holder: int) -> memoryview:
+    """A document's words at their own places, with blanks for the tiles that were not fetched."""
+    own = {tile["tile"]: tile["words"] for tile in tiles if tile["holder"] == holder}
+    words = b"".join(own.get(tile, _BLANK_TILE) for tile in range(max(own) + 1))
+    return memoryview(words).cast("I")
+
+
+def _verify(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
+    """The passages among the ``spans`` that pair a document with one source."""
+    for row in rows:
+        text, source = (_laid_out(row["tiles"], row[holder]) for holder in (ID, "source"))
+        pieces = []
+        for spans in sorted(row["spans"], key=lambda spans: (spans[0], -spans[1], spans)):
+            if pieces and spans[1] <= pieces[-1].end:
+                continue
+            piece = compare(text, source, spans)
+            if piece.identity >= rules.min_identity:
+                pieces.append(piece)
+        for first, end, *there in merge_overlaps(text, source, pieces, rules.min_identity):
+            yield row[ID], first, end, row["source"], *there
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    def tiles(holder: str, first: str, words: str) -> str:
+        low, high = f"greatest({first} - {margin}, 0)", f"({first} + {words} + {margin})"
+        numbers = f"sequence(int({low} DIV {_TILE_WORDS}), int({high} DIV {_TILE_WORDS}))"
+        return f"transform({numbers}, n -> struct({holder} AS holder, n AS tile))"
+
+    margin = 0
+    wanted = f"{tiles(ID, 'place', 'words')} || {tiles('source', 'origin', 'source_words')}"
+    slack = F.greatest("words", "source_words") * (1 - rules.min_identity)
+    alike = pairs.where(F.expr("abs(words - source_words)") <= slack + _ROUNDING)
+    work = alike.groupBy(ID, "source").agg(
+        F.expr("collect_list(array(place, place + words, origin, origin + source_words)) AS spans"),
+        F.expr(f"array_distinct(flatten(collect_set({wanted}))) AS tiles"),
+    )
+    work, schema = materialize(work), f"{ID} bigint, {_PASSAGE}"
+    if work.isEmpty():
+        return small_table(docs.sparkSession, [], schema)
+    work = _with_words(docs, work, ID, "source")
+    return materialize(map_rows(work, partial(_verify, rules), schema))
+
+
+def _covered(passages: DataFrame) -> DataFrame:
+    spans = F.expr("sort_array(collect_set(struct(first_word, end_word))) AS covered")
+    return passages.groupBy(ID).agg(spans)
+
+
+def _rematched(docs: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that have words outside those already ``found``."""
+    size = rules.seed_words
+    every = materialize(stretches(docs, _covered(found), size, rules.least_seeds(size)))
+    as_source = "key", f"{ID} AS source", "place AS origin", "words AS source_words"
+    is_pending = f"pending AND words BETWEEN {rules.min_words} AND {rules.piece_words}"
+    firsts = every.groupBy("key").agg(
+        F.min(ID).alias("first"), F.expr(f"max({ID}) FILTER (WHERE {is_pending}) AS last")
+    )
+    held = every.join(broadcast_if_small(firsts.where("first < last")), "key")
+    held = materialize(held.where(f"{ID} <= last"))
+    pending = held.where(f"{is_pending} AND {ID} > first")
+    first = held.where(f"{ID} = first").selectExpr(*as_source)
+    others = held.where(f"{ID} > first").selectExpr(*as_source)
+    # The first holder settles a family of near copies, whose members then need not be paired.
+    settled = _verified(docs, pending.join(first, "key"), rules)
+    inside = "exists(covered, span -> span.first_word <= place AND place + words <= span.end_word)"
+    left = pending.join(_covered(settled), ID, "left").where(f"{inside} IS NOT TRUE")
+    pairs = left.drop("covered").join(others, "key").where(f"source < {ID}")
+    return settled.union(_verified(docs, pairs, rules))
+
+
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row per passage of a document that repeats, exactly or nearly, an earlier document.
 
@@ -251,9 +340,10 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     docs = one_row_per_id(docs.select(F.col(ID).cast("bigint"), TEXT)).dropna()
     with session_settings(docs.sparkSession, _FREE_SHUFFLES_ONCE_STORED):
         aligned = materialize(_aligned(docs, materialize(_chained(docs, rules)), rules))
-    windows = aligned.select(ID, F.inline(F.arrays_zip("seed", "place")))
-    exact = _exact_passages(windows, rules.min_words)
-    found = aligned.select(ID, F.inline("passages")).union(exact)
+        windows = aligned.select(ID, F.inline(F.arrays_zip("seed", "place")))
+        exact = _exact_passages(windows, rules.min_words)
+        found = materialize(aligned.select(ID, F.inline("passages")).union(exact))
+        found = found.union(_rematched(docs, found, rules))
     per_doc = found.groupBy(ID).agg(F.collect_list(F.array(found.columns[1:])).alias("passages"))
     return map_rows(per_doc, _cover, f"{ID} bigint, {_PASSAGE}")
 

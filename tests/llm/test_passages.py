@@ -75,6 +75,15 @@ def test_a_passage_whose_seeds_all_began_in_scraps_is_still_found(spark):
     assert rows_of(found) == [(6, 1, 81, 5, 0, 80, 0), (8, 0, 80, 7, 200, 280, 0)]
 
 
+def test_an_edited_passage_whose_seeds_all_began_in_scraps_is_still_found(spark):
+    passage = prose(random.Random(17), 80)
+    scraps = [passage[at : at + 40] for at in range(0, 41, 10)]
+    same_ends = [passage[:20] + prose(random.Random(seed), 40) + passage[60:] for seed in range(3)]
+    texts = [*scraps, *same_ends, passage, [*passage[:40], "swapped", *passage[41:]]]
+    found = find_passages(corpus(spark, map(" ".join, texts)))
+    assert rows_of(found) == [(9, 0, 80, 8, 0, 80, 1)]
+
+
 @pytest.mark.parametrize("vocabulary", [4, 5000])
 def test_every_exact_repeat_is_covered_in_a_tangle_of_excerpts(spark, vocabulary):
     rng = random.Random(18)
