@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 # A word position in a text, and the position of the same seed in its source.
@@ -160,25 +161,60 @@ def align(
         yield current
 
 
-def _distance(text: Sequence[int], source: Sequence[int]) -> int:
-    """The fewest word edits between two texts, by Myers' bit vectors."""
+def _edit_rows(text: Sequence[int], source: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Myers' bit vectors. Per word of ``text``: the places in ``source`` that hold it, and those
+    where the edit distance between the beginnings of the two texts rises and falls.
+    """
     places: dict[int, int] = {}
     for place, word in enumerate(source):
         places[word] = places.get(word, 0) | 1 << place
     every = (1 << len(source)) - 1
     rises, falls = every, 0
     for word in text:
-        equal = places.get(word, 0) | falls
-        level = ((equal & rises) + rises) ^ rises | equal
+        equal = places.get(word, 0)
+        level = ((equal & rises) + rises) ^ rises | equal | falls
         gains = (falls | ~(level | rises)) << 1 | 1
         rises, falls = ((rises & level) << 1 | ~(level | gains)) & every, gains & level & every
-    return len(text) + rises.bit_count() - falls.bit_count()
+        yield equal, rises, falls
 
 
 def compare(text: Sequence[int], source: Sequence[int], spans: Sequence[int]) -> Alignment:
     """The best alignment of a span of ``text`` with one of ``source``, from end to end."""
     first, end, source_first, source_end = spans
-    return Alignment(*spans, _distance(text[first:end], source[source_first:source_end]))
+    [(_, rises, falls)] = deque(_edit_rows(text[first:end], source[source_first:source_end]), 1)
+    return Alignment(*spans, end - first + rises.bit_count() - falls.bit_count())
+
+
+def _stops(text: Sequence[int], source: Sequence[int], most_edits: float) -> list[tuple[int, ...]]:
+    """Each way to go on to a pair of equal words: the words gained in each text, and the edits."""
+    stops = [(0, 0, 0)]
+    for x, (equal, rises, falls) in enumerate(_edit_rows(text, source), 1):
+        while y := equal.bit_length():
+            before = (1 << y) - 1
+            edits = x + (rises & before).bit_count() - (falls & before).bit_count()
+            if edits <= most_edits:
+                stops.append((x, y, edits))
+            equal &= before >> 1
+    return stops
+
+
+def widenings(
+    text: Sequence[int], source: Sequence[int], core: Alignment, words: range, min_identity: float
+) -> Iterator[Alignment]:
+    """The alignments around ``core`` that have so many ``words``, the outer ones equal."""
+    first, end, source_first, source_end, edits = core
+    spare = words.stop * (1 - min_identity) - edits
+    before, after = [], []
+    for side, low, high in (text, first, end), (source, source_first, source_end):
+        reach = max(words.stop - (high - low), 0)
+        before.append(side[max(low - reach, 0) : low][::-1])
+        after.append(side[high : high + reach])
+    for back, on in product(_stops(*before, spare), _stops(*after, spare)):
+        if back[0] + end - first + on[0] in words:
+            spans = first - back[0], end + on[0], source_first - back[1], source_end + on[1]
+            wider = Alignment(*spans, back[2] + edits + on[2])
+            if wider.identity >= min_identity:
+                yield wider
 
 
 def merge_overlaps(

@@ -10,7 +10,9 @@
    So the windows of ``min_words`` whose seeds all matched, but which their sources do not hold,
    are compared with each other. That is what keeps step 2 from losing exact repeats.
 6. Stretches that still have a word outside every passage are compared with all earlier stretches
-   that open and close with the same words. That keeps step 2 from losing near repeats.
+   that open and close with the same ``bound_words``, unthinned. That keeps steps 1 and 2 from
+   losing near repeats. A stretch that is too short to count is widened to the equal words around
+   it, but against its first holder only: any common line is such a stretch.
 
 Earlier means a smaller ``doc_id``, and that occurrence stays. Repeats within one document are left
 alone. Words are runs of letters and digits with A-Z in lower case. A null text has no words, rows
@@ -22,7 +24,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, cached_property, partial, reduce
+from itertools import product, takewhile
+from operator import and_, or_, sub
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +44,7 @@ from roadrisk.llm.batches import (
     one_row_per_id,
     text_blocks,
 )
-from roadrisk.llm.chaining import Anchor, align, chains, compare, merge_overlaps
+from roadrisk.llm.chaining import Anchor, align, chains, compare, merge_overlaps, widenings
 from roadrisk.llm.stretches import stretches
 from roadrisk.llm.words import Words, run_hashes, without_words
 from roadrisk.runtime import broadcast_if_small, materialize, session_settings, small_table
@@ -76,8 +80,23 @@ class PassageRules:
         """Longer passages are found in pieces. This spans two matches just too short to count."""
         return int(2 * self.min_words / self.min_identity)
 
-    def least_seeds(self, size: int) -> np.ndarray:
-        """By the length of a piece or of its source, the runs of ``size`` words they must share."""
+    @cached_property
+    def bound_words(self) -> int:
+        """How many equal words in a row every passage has, however its edits are spread."""
+        words = np.arange(self.min_words, self.piece_words + 1)
+        edits = np.floor(words * (1 - self.min_identity) + _ROUNDING)
+        return int(min(self.seed_words, *np.ceil((words - edits) / (edits + 1))))
+
+    @property
+    def widened_words(self) -> range:
+        """The lengths at which a stretch that is too short can first become a passage."""
+        longest = int((self.min_words + self.bound_words) / self.min_identity)
+        return range(self.min_words, longest + 1)
+
+    @property
+    def least_seeds(self) -> np.ndarray:
+        """By the length of a piece or of its source, the runs of ``bound_words`` they share."""
+        size = self.bound_words
         words = np.arange(int(self.piece_words / self.min_identity) + 1).clip(self.min_words)
         return np.ceil(words * (1 - size * (1 - self.min_identity)) - size + 1 - _ROUNDING)
 
@@ -268,16 +287,76 @@ def _laid_out(tiles: list[dict], holder: int) -> memoryview:
     return memoryview(words).cast("I")
 
 
+def _echo(words: memoryview, size: int) -> int:
+    """How far the first ``size`` words recur without a break."""
+    reached, place = 0, 1
+    while place <= reached + size:
+        if words[place : place + size] == words[:size]:
+            reached = place
+        place += 1
+    return reached
+
+
+def _candidates(text: memoryview, source: memoryview, pairs: list, rules: PassageRules) -> set:
+    """The paired spans with the equal words next to them, unless they share too few seeds.
+
+    Each is also tried less the repetitions at either end that only one of the two has.
+    """
+    size, sides = rules.bound_words, (text, source)
+
+    @cache
+    def echoes(side: int, first: int, end: int) -> list[int]:
+        return [_echo(sides[side][first:end][::way], size) for way in (1, -1)]
+
+    @cache
+    def agreeing(place: int, origin: int, way: int) -> int:
+        both = zip(text[place::way], source[origin::way]) if min(place, origin) >= 0 else ()
+        return sum(1 for _ in takewhile(lambda words: words[0] == words[1] != 0, both))
+
+    @cache
+    def seeds_on(shift: int) -> int:
+        low, high = max(-shift, 0), max(min(len(text), len(source) - shift), -shift, 0)
+        equal = np.equal(text[low:high], source[low + shift : high + shift])
+        bits = int.from_bytes(np.packbits(equal, bitorder="little").tobytes(), "little") << low
+        return reduce(and_, [bits >> step for step in range(size)])
+
+    def may_qualify(first: int, end: int, origin: int, stop: int) -> bool:
+        words = max(end - first, stop - origin)
+        edits = int(words * (1 - rules.min_identity) + _ROUNDING)
+        low, high = sorted((origin - first, stop - end))
+        stray = (edits - high + low) // 2
+        if end - first < rules.min_words or stray < 0:
+            return end - first < rules.min_words
+        seeds = reduce(or_, map(seeds_on, range(low - stray, high + stray + 1))) >> first
+        return (seeds & (1 << end - first) - 1).bit_count() > words - size * (edits + 1)
+
+    grown = set()
+    for first, end, origin, stop in pairs:
+        surplus = map(sub, echoes(0, first, end), echoes(1, origin, stop))
+        for head, tail in product(*[{(0, 0), (max(n, 0), max(-n, 0))} for n in surplus]):
+            i, x, j, y = first + head[0], end - tail[0], origin + head[1], stop - tail[1]
+            if min(x - i, y - j) >= size:
+                back, on = agreeing(i - 1, j - 1, -1), agreeing(x, y, 1)
+                grown.add((i - back, x + on, j - back, y + on))
+    return {spans for spans in grown if may_qualify(*spans)}
+
+
 def _verify(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
     """The passages among the ``spans`` that pair a document with one source."""
+    widened = rules.widened_words
     for row in rows:
         text, source = (_laid_out(row["tiles"], row[holder]) for holder in (ID, "source"))
-        pieces = []
-        for spans in sorted(row["spans"], key=lambda spans: (spans[0], -spans[1], spans)):
+        pieces, candidates = [], _candidates(text, source, row["spans"], rules)
+        for spans in sorted(candidates, key=lambda spans: (spans[0], -spans[1], spans)):
             if pieces and spans[1] <= pieces[-1].end:
                 continue
             piece = compare(text, source, spans)
-            if piece.identity >= rules.min_identity:
+            if piece.end - piece.first < rules.min_words:
+                wider = widenings(text, source, piece, widened, rules.min_identity)
+                piece = max(wider, key=lambda w: (w.end - w.first, -w.edits), default=None)
+            if piece and piece.identity >= rules.min_identity:
+                while pieces and piece.first <= pieces[-1].first:
+                    pieces.pop()
                 pieces.append(piece)
         for first, end, *there in merge_overlaps(text, source, pieces, rules.min_identity):
             yield row[ID], first, end, row["source"], *there
@@ -285,14 +364,18 @@ def _verify(rules: PassageRules, rows: Iterator[dict]) -> Iterator[tuple]:
 
 def _verified(docs: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
     def tiles(holder: str, first: str, words: str) -> str:
+        margin = f"greatest({rules.widened_words.stop} - IF({uneven}, 0, {words}), 0)"
         low, high = f"greatest({first} - {margin}, 0)", f"({first} + {words} + {margin})"
         numbers = f"sequence(int({low} DIV {_TILE_WORDS}), int({high} DIV {_TILE_WORDS}))"
         return f"transform({numbers}, n -> struct({holder} AS holder, n AS tile))"
 
-    margin = 0
+    uneven = "elastic OR source_elastic"
     wanted = f"{tiles(ID, 'place', 'words')} || {tiles('source', 'origin', 'source_words')}"
     slack = F.greatest("words", "source_words") * (1 - rules.min_identity)
-    alike = pairs.where(F.expr("abs(words - source_words)") <= slack + _ROUNDING)
+    alike = pairs.where(F.expr(f"IF({uneven}, 0, abs(words - source_words))") <= slack + _ROUNDING)
+    # Where the next word agrees too, a longer pair of stretches holds this one.
+    for side in "before", "after":
+        alike = alike.where(f"{side} = 0 OR {side} <> source_{side}")
     work = alike.groupBy(ID, "source").agg(
         F.expr("collect_list(array(place, place + words, origin, origin + source_words)) AS spans"),
         F.expr(f"array_distinct(flatten(collect_set({wanted}))) AS tiles"),
@@ -300,7 +383,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFra
     work, schema = materialize(work), f"{ID} bigint, {_PASSAGE}"
     if work.isEmpty():
         return small_table(docs.sparkSession, [], schema)
-    work = _with_words(docs, work, ID, "source")
+    # These rows are small for the work that they hold, so Spark would give them too few tasks.
+    tasks = max(work.rdd.getNumPartitions(), docs.sparkSession.sparkContext.defaultParallelism)
+    work = _with_words(docs, work, ID, "source").repartition(tasks, "source", ID)
     return materialize(map_rows(work, partial(_verify, rules), schema))
 
 
@@ -311,23 +396,26 @@ def _covered(passages: DataFrame) -> DataFrame:
 
 def _rematched(docs: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages that have words outside those already ``found``."""
-    size = rules.seed_words
-    every = materialize(stretches(docs, _covered(found), size, rules.least_seeds(size)))
-    as_source = "key", f"{ID} AS source", "place AS origin", "words AS source_words"
-    is_pending = f"pending AND words BETWEEN {rules.min_words} AND {rules.piece_words}"
+    shape = rules.bound_words, rules.piece_words, rules.least_seeds
+    every = materialize(stretches(docs, _covered(found), *shape))
     firsts = every.groupBy("key").agg(
-        F.min(ID).alias("first"), F.expr(f"max({ID}) FILTER (WHERE {is_pending}) AS last")
+        F.min(ID).alias("first"), F.expr(f"max({ID}) FILTER (WHERE pending) AS last")
     )
     held = every.join(broadcast_if_small(firsts.where("first < last")), "key")
     held = materialize(held.where(f"{ID} <= last"))
-    pending = held.where(f"{is_pending} AND {ID} > first")
-    first = held.where(f"{ID} = first").selectExpr(*as_source)
-    others = held.where(f"{ID} > first").selectExpr(*as_source)
+    pending, sources = held.where(f"pending AND {ID} > first"), held.where("novel")
+    as_source = F.expr(
+        f"struct({ID} AS source, place AS origin, words AS source_words, "
+        "elastic AS source_elastic, before AS source_before, after AS source_after)"
+    )
+    first = sources.where(f"{ID} = first").select("key", F.inline(F.array(as_source)))
+    others = sources.where(f"{ID} > first").groupBy("key", "content")
+    others = others.agg(F.min(as_source).alias("earliest")).select("key", "earliest.*")
     # The first holder settles a family of near copies, whose members then need not be paired.
     settled = _verified(docs, pending.join(first, "key"), rules)
     inside = "exists(covered, span -> span.first_word <= place AND place + words <= span.end_word)"
-    left = pending.join(_covered(settled), ID, "left").where(f"{inside} IS NOT TRUE")
-    pairs = left.drop("covered").join(others, "key").where(f"source < {ID}")
+    left = pending.where(f"words >= {rules.min_words}").join(_covered(settled), ID, "left")
+    pairs = left.where(f"{inside} IS NOT TRUE").join(others, "key").where(f"source < {ID}")
     return settled.union(_verified(docs, pairs, rules))
 
 

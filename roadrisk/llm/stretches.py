@@ -22,7 +22,10 @@ from roadrisk.llm.words import Words, run_hashes
 from roadrisk.runtime import materialize, union_all
 
 _SEED = np.dtype([("seed", "u8"), (ID, "i8"), ("place", "i4"), ("before", "u4"), ("after", "u4")])
-_BOUND = f"{ID} bigint, place int, seed bigint, opens boolean, closes boolean, later boolean"
+_BOUND = (
+    f"{ID} bigint, place int, seed bigint, opens boolean, closes boolean, later boolean, "
+    "before int, after int"
+)
 _BUCKET_TEXT_BYTES = 4 << 20
 _WAVES = 4
 _BOUNDS_AT_ONCE = 1 << 13
@@ -62,6 +65,7 @@ def _bounds_in(bucket: pa.Table) -> pa.Table:
     first, last = extremes(ID)
     columns = {ID: seeds[ID], "place": seeds["place"], "seed": seeds["seed"].view(np.int64)}
     columns |= {"opens": opens, "closes": closes, "later": seeds[ID] > first}
+    columns |= {side: seeds[side].view(np.int32) for side in ("before", "after")}
     kept = (first < last) & (opens | closes)
     return pa.table({name: values[kept] for name, values in columns.items()})
 
@@ -79,11 +83,33 @@ def _bounds(docs: DataFrame, size: int) -> DataFrame:
     return union_all(found)
 
 
-def _pair_bounds(size: int, least_seeds: np.ndarray, block: pa.RecordBatch) -> Iterator[list]:
+def _repeats(kinds: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each stretch is the first of its kind, and the first or last such in its section.
+
+    A section is as long as the stretch, so in periodic text those two cover the ones between.
+    """
+    order = np.argsort(kinds, kind="stable")
+    first, outer = np.empty((2, len(kinds)), bool)
+    first[order] = run_starts(kinds[order])
+    opens = first[order] | run_starts(sections[order])
+    outer[order] = opens | np.roll(opens, -1)
+    return first, outer
+
+
+def _pair_bounds(
+    size: int, reach: int, least_seeds: np.ndarray, block: pa.RecordBatch
+) -> Iterator[list]:
     bounds, spans = block["bounds"], block["covered"]
-    place, seed, opens, closes, later = map(np.asarray, bounds.flatten().flatten())
+    place, seed, opens, closes, later, before, after = map(np.asarray, bounds.flatten().flatten())
     text, seed = bounds.value_parent_indices().to_numpy(), seed.view(np.uint64)
     at = (text << 32) + place
+    # A few words said over and over are one run, of which a source may hold more or less.
+    echoes, echoed = np.zeros((2, len(at)), bool)
+    for step in range(1, size + 1):
+        again = (seed[step:] == seed[:-step]) & (at[step:] - at[:-step] <= size)
+        echoes[step:] |= again
+        echoed[:-step] |= again
+    opens, closes = opens & ~echoes, closes & ~echoed
     # Up to a seed that closes, each shared seed is followed by another.
     shared = bounds_of(np.where(closes[:-1], 1, np.diff(at)))
     offsets = spans.value_parent_indices().to_numpy() << 32
@@ -92,33 +118,62 @@ def _pair_bounds(size: int, least_seeds: np.ndarray, block: pa.RecordBatch) -> I
     apart = np.append(True, firsts[1:] > ends[:-1])
     covered_until = ends[np.roll(apart, -1)][firsts[apart].searchsorted(at, "right") - 1]
 
+    # The bounds spell out shared text. What lies between them otherwise is one of a kind.
+    ids, steps = block[ID].to_numpy()[text], np.diff(at, append=0).view(np.uint64)
+    unique = mix(mix(ids.view(np.uint64)) + at.view(np.uint64))
+    spelling = mix(seed + steps + unique * (closes & (steps > 1)))
+
+    # The shared runs at a stretch's two ends do not count towards its reach.
     openers, closers = np.flatnonzero(opens), np.flatnonzero(closes)
-    nearest = at[closers].searchsorted(at[openers])
-    counts = at[closers].searchsorted(at[openers] + len(least_seeds) - size) - nearest
+    run_firsts = at[np.append(0, closers[:-1] + 1)]
+    nearest = closers.searchsorted(openers)
+    run_lasts = at[closers[nearest]]
+    counts = run_firsts.searchsorted(run_lasts + len(least_seeds) - size) - nearest
     for part in slices(counts, 32 * _BOUNDS_AT_ONCE):
-        left = openers[part].repeat(counts[part])
-        right = closers[ranges(nearest[part], counts[part])]
+        runs = ranges(nearest[part], counts[part])
+        heads = np.arange(part.start, part.stop).repeat(counts[part])
+        left, right = openers[heads], closers[runs]
         words = place[right] + size - place[left]
-        kept = shared[right] - shared[left] + 1 >= least_seeds[words]
-        left, right, words = left[kept], right[kept], words[kept]
-        pending = later[left] & later[right] & (covered_until[left] < at[right] + size)
-        keys = (mix(seed[left]) + seed[right]).view(np.int64)
-        yield [keys, block[ID].take(text[left]), place[left], words, pending]
-
-
-def stretches(docs: DataFrame, covered: DataFrame, size: int, least_seeds: np.ndarray) -> DataFrame:
-    """The ``key``, ``doc_id``, ``place`` and ``words`` of stretches between seeds of ``size``.
-
-    One of n words is given if it has ``least_seeds[n]`` shared seeds. It is ``pending`` if earlier
-    documents hold its bounds and it has a word outside its document's ordered ``covered`` spans.
+        kept = shared[right] - shared[left] + 1 >= least_seeds.take(words, mode="clip")
+        left, right, words, heads, runs = (a[kept] for a in (left, right, words, heads, runs))
+        near, room_before, room_after = (
+            run_firsts.take(runs + on, mode="clip") - run_lasts.take(heads - back, mode="clip")
+            <= reach - size
+            for back, on in ((0, 0), (1, 0), (0, 1))
+        )
+        pending = near & later[left] & later[right] & (covered_until[left] < at[right] + size)
+        keys = mix(seed[left]) + seed[right]
+        contents = run_hashes(spelling, left, right - left) + keys
+        kinds = contents + mix((2 * text[left] + pending).view(np.uint64))
+        novel, needed = _repeats(kinds, place[left] // words)
+        pending &= needed
+        hashes = keys.view(np.int64), contents.view(np.int64)
+        elastic = echoed[left] | echoes[right]
+        around = before[left] * room_before, after[right] * room_after
+        columns = *hashes, ids[left], place[left], words, *around, elastic, novel, pending
+        yield [values[novel | pending] for values in columns]
+
+
+def stretches(
+    docs: DataFrame, covered: DataFrame, size: int, reach: int, least_seeds: np.ndarray
+) -> DataFrame:
+    """The ``key``, ``content`` hash, ``place`` and ``words`` of stretches between shared seeds.
+
+    Seeds have ``size`` words, and a stretch of n words needs ``least_seeds[n]`` shared ones. It is
+    ``novel`` unless it repeats one of its own document. It is ``pending`` if it is within ``reach``
+    words, earlier documents hold its bounds, and the ordered ``covered`` spans leave a word of it.
+    It is ``elastic`` if it opens or closes with a few words said over and over. The word hashes
+    ``before`` and ``after`` it are 0 where no longer stretch within reach can take them in.
     """
 
     def pair(batches: Batches) -> Iterator[list]:
         for batch in batches:
             for rows in slices(batch["bounds"].value_lengths().to_numpy(), _BOUNDS_AT_ONCE):
-                yield from _pair_bounds(size, least_seeds, batch[rows])
+                yield from _pair_bounds(size, reach, least_seeds, batch[rows])
 
-    ordered = "sort_array(collect_list(struct(place, seed, opens, closes, later))) AS bounds"
+    bound = "struct(place, seed, opens, closes, later, before, after)"
+    ordered = f"sort_array(collect_list({bound})) AS bounds"
     per_doc = _bounds(docs, size).groupBy(ID).agg(F.expr(ordered)).join(covered, ID, "left")
-    schema = f"key bigint, {ID} bigint, place int, words int, pending boolean"
-    return map_batches(per_doc, pair, schema)
+    stretch = f"key bigint, content bigint, {ID} bigint, place int, words int"
+    context = "before int, after int, elastic boolean, novel boolean, pending boolean"
+    return map_batches(per_doc, pair, f"{stretch}, {context}")

@@ -1,11 +1,11 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadrisk.llm.chaining import chains
+from roadrisk.llm.chaining import chains, compare
 from roadrisk.llm.passages import find_passages, remove_passages
 from roadrisk.llm.queries import repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose, with_clashes, words_of
@@ -54,6 +54,13 @@ def test_the_first_chain_is_as_good_as_any(anchors):
     assert all(a < x and b < y for chain in found for (a, b), (x, y) in pairwise(chain))
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 3), min_size=1, max_size=80)] * 2)
+def test_spans_are_compared_by_their_edit_distance(text, source):
+    spans = 0, len(text), 0, len(source)
+    assert compare(text, source, spans).edits == edit_distance(text, source)
+
+
 def test_a_fuzzy_passage_is_found_and_cut_and_a_short_one_is_not(spark):
     rng = random.Random(16)
     passage, before, after = prose(rng, 200), prose(rng, 90_000), prose(rng, 30)
@@ -84,6 +91,27 @@ def test_an_edited_passage_whose_seeds_all_began_in_scraps_is_still_found(spark)
     assert rows_of(found) == [(9, 0, 80, 8, 0, 80, 1)]
 
 
+def test_passages_are_found_however_close_their_edits_are(spark):
+    rng, texts, copies, between_seeds = random.Random(26), [], set(), set()
+    for size, step, trial in product((50, 60, 200), (5, 6, 7, 8, 10, 20), range(20)):
+        passage = prose(rng, size)
+        edited, evenly = list(passage), range(step - 2, size - 1, step)
+        places = evenly if trial < 5 else rng.sample(range(1, size - 1), size // step)
+        for at in sorted(places, reverse=True):
+            changes = ["swapped"], ["added", passage[at]], []
+            edited[at : at + 1] = changes[0] if trial < 10 else rng.choice(changes)
+        texts += [" ".join(prose(rng, 30) + words + prose(rng, 30)) for words in (passage, edited)]
+        if len(edited) >= 50 and 5 * edit_distance(edited, passage) <= max(len(edited), size):
+            copies.add(len(texts) - 1)
+            if edited[:4] == passage[:4] and edited[-4:] == passage[-4:] and size < 100:
+                between_seeds.update((len(texts) - 1, 30 + word) for word in range(len(edited)))
+    rows = find_passages(corpus(spark, texts)).collect()
+    missed = copies - {row.doc_id for row in rows}
+    assert not missed, f"{len(missed)} of {len(copies)} missed"
+    assert between_seeds <= {(row[0], word) for row in rows for word in range(row[1], row[2])}
+    assert_sound_and_complete(rows, texts)
+
+
 @pytest.mark.parametrize("vocabulary", [4, 5000])
 def test_every_exact_repeat_is_covered_in_a_tangle_of_excerpts(spark, vocabulary):
     rng = random.Random(18)
@@ -108,6 +136,13 @@ def test_every_exact_repeat_is_covered_in_periodic_text(spark):
     assert_sound_and_complete(find_passages(corpus(spark, texts)).collect(), texts)
 
 
+def test_a_passage_is_found_between_runs_of_unequal_length(spark):
+    texts = ["of " * 28 + "one " + "the " * 900, "of " * 700 + "other " + "the " * 30]
+    rows = find_passages(corpus(spark, texts)).collect()
+    assert set(range(672, 731)) <= {word for row in rows for word in range(row[1], row[2])}
+    assert_sound_and_complete(rows, texts)
+
+
 def test_no_documents_have_no_passages(spark):
     assert find_passages(corpus(spark, [])).count() == 0
 
