@@ -32,13 +32,11 @@ def coefficient_table(data: TrainingSet, classifiers: Sequence[Logistic]) -> Dat
     """Fit each logistic model and list every slot's weight. Slot -1 is the intercept."""
     spark = data.vectors.sparkSession
     with data.persisted():
-        models = in_parallel(spark, *(partial(classifier.fit, data) for classifier in classifiers))
+        fits = in_parallel(spark, *(partial(classifier.solve, data) for classifier in classifiers))
     names = ["intercept", *(slot.slot_name for slot in data.layout.slots)]
     rows = []
-    for classifier, model in zip(classifiers, models):
-        weights = [model.intercept, *model.coefficients.toArray().tolist()]
-        iterations = max(model.summary.totalIterations, 1)
-        for slot_no, (name, weight) in enumerate(zip(names, weights), -1):
+    for classifier, (weights, iterations) in zip(classifiers, fits):
+        for slot_no, (name, weight) in enumerate(zip(names, weights.tolist()), -1):
             rows.append((classifier.c, slot_no, name, weight, math.exp(weight), iterations))
     schema = """c_value double, slot_no int, slot_name string,
         coefficient double, odds_ratio double, iterations int"""

@@ -3,9 +3,11 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.jobs.workspace import Workspace
+from roadrisk.ml.classifiers import TrainingSet
+from roadrisk.schema import KEY, LABEL, FeatureSpec
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -55,3 +57,18 @@ def empty_dir(tmp_path_factory, small_dir) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture(scope="session")
+def made_up_crashes(spark) -> DataFrame:
+    return spark.range(6000).selectExpr(
+        f"string(id) AS {KEY}",
+        "double(pmod(hash(id), 24)) AS x",
+        "string(pmod(hash(id, 1), 5)) AS kind",
+        f"int(pmod(hash(id, 2), 100) < x + 3 * int(kind)) AS {LABEL}",
+    )
+
+
+@pytest.fixture(scope="session")
+def made_up_set(made_up_crashes) -> TrainingSet:
+    return TrainingSet.of(made_up_crashes, FeatureSpec(("x",), ("kind",)))
