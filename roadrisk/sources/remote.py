@@ -35,6 +35,9 @@ STABLE_ORDER = f"{TIME} ASC, :id ASC"
 # (url, query parameters, headers, timeout in seconds) -> (status, body)
 Transport = Callable[[str, Mapping[str, str], Mapping[str, str], float], tuple[int, str]]
 
+# Each task leaves a file and reports back, so it takes at least so many pages and so many records.
+_TASK_PAGES, _TASK_RECORDS = 64, 100_000
+
 _FETCHED = pa.schema(
     {
         "page_offset": pa.int64(),
@@ -79,15 +82,16 @@ class PagedService:
     """A service that offers each dataset as ``<base_url>/<resource>.json``.
 
     ``connections`` limits the requests in flight per dataset, and a lost task costs at most
-    ``pages_per_task`` requests again. A timeout, a busy or failing server and a broken body are
-    tried ``attempts`` times; after that, or on any refusal, the pull fails.
+    ``pages_per_task`` requests again: by default 64, or enough small pages for 100,000 records. A
+    timeout, a busy or failing server and a broken body are tried ``attempts`` times; after that, or
+    on any refusal, the pull fails.
     """
 
     base_url: str
     resources: Mapping[str, str]
     token: str | None = field(default=None, repr=False)
     connections: int = 8
-    pages_per_task: int = 64
+    pages_per_task: int | None = None
     attempts: int = 4
     pause_seconds: float = 1.0
     transport: Transport = http_get
@@ -182,7 +186,8 @@ def _fetch(
     stop = request.max_rows or sys.maxsize
     expected = min(service.count(dataset, scope), stop)
     paging = _Paging(dataset, scope, request.page_size, expected, stop)
-    per_wave, files = service.connections * service.pages_per_task, []
+    per_task = service.pages_per_task or max(_TASK_PAGES, _TASK_RECORDS // request.page_size)
+    per_wave, files = service.connections * per_task, []
     for first in range(0, len(paging.offsets), per_wave):
         wave = paging.offsets[first : first + per_wave]
         offsets = spark.range(wave.start, wave.stop, wave.step, min(service.connections, len(wave)))

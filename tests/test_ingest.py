@@ -102,6 +102,18 @@ def test_a_pull_in_many_small_tasks_is_whole(spark, workspace):
     assert ingested_ids(pull(spark, in_waves, asked, run_id=1), workspace, asked) == "1234567"
 
 
+def test_small_pages_do_not_multiply_tasks_and_files(spark):
+    def transport(url, parameters, headers, timeout):
+        if "$select" in parameters:
+            return 200, '[{"total": "300"}]'
+        return 200, json.dumps(RECORDS[: int(parameters["$offset"]) < 300])
+
+    two_at_once = replace(service(transport), connections=2)
+    responses = pull(spark, two_at_once, PullRequest(page_size=1), run_id=1)
+    assert rows_of(responses, "page_offset") == [(offset,) for offset in range(301)]
+    assert len(responses.inputFiles()) == 2
+
+
 def test_runs_ingested_together_keep_their_own_rows_and_caps(spark, workspace):
     full, roomy, capped = (
         pull(spark, service(FakeService()), PullRequest(page_size=2, max_rows=cap), run_id)
