@@ -152,3 +152,15 @@ def test_a_request_counts_once_however_batches_and_state_are_cut(spark, small_di
     checkpoint = tmp_path / "job/checkpoints/days"
     assert len(list(checkpoint.glob("commits/[0-9]"))) == 3
     assert len(list(checkpoint.glob("state/0/[0-9]"))) == 2
+
+
+def test_the_state_partitions_of_a_backfill_follow_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadrisk.streaming.backfill._INPUT_ROWS_PER_STATE_PARTITION", 2)
+    ids = [f"id{number}" for number in range(10)]
+    raw = raw_tables(spark, map(report, ids), vehicles=[(key, "Y") for key in ids])
+    tables = raw.by_table_name()
+    for name in "vehicles_raw", "people_raw":
+        tables[name] = tables[name].selectExpr("*", "string(NULL) AS crash_date")
+    curated = backfill(CuratedStream(spark, f"{tmp_path}/job"), tables, instalments=1)
+    assert rows_of(curated, KEY, "towed_vehicle_count") == [(key, 1) for key in ids]
+    assert len(list(tmp_path.glob("job/checkpoints/curated/state/0/[0-9]*"))) == 10
