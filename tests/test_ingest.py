@@ -199,3 +199,21 @@ def test_a_restart_finishes_the_rest_and_touches_nothing_else(spark, small_dir,
     ]
     assert rows_of(ingest().run()) == manifest
     assert files() == finished
+
+
+def page_of(spark, body: str):
+    page = {"page_id": 1, "run_id": 1, "dataset": "crashes", "page_offset": 0, "http_status": 200}
+    return Pulls(small_table(spark, [page | {"body": body}], SCHEMAS["api_pages"]), 9).pages()
+
+
+def test_a_page_without_fractions_is_not_rewritten_before_parsing(spark, monkeypatch):
+    monkeypatch.setattr("roadrisk.sources.pages._NEXT_FRAGILE_NUMBER", "(.)(.)")
+    body = '[{"at": "2021-01-01T10:00:00.000", "lat": "41.80", "n": 7, "none": null}]'
+    cells = rows_of(record_cells(page_of(spark, body)), "column_name", "cell")
+    assert cells == [("at", "2021-01-01T10:00:00.000"), ("lat", "41.80"), ("n", "7"), ("none", "")]
+
+
+@pytest.mark.parametrize("value", ["1.50", "-0", "-2E5", '["a",1.50]', '{"b":1.50}'])
+def test_a_lone_number_keeps_its_spelling_behind_any_spacing(spark, value):
+    [[record]] = page_of(spark, f'[{{"a"\t:\r\n {value}}}]').select("records").first()
+    assert record == {"a": value}
