@@ -207,6 +207,50 @@ def test_near_copies_send_only_the_stretches_that_are_sought(spark, monkeypatch,
     assert 0 < sent.value < sum(map(len, copies))
 
 
+def test_near_copies_that_the_first_settles_offer_no_stretches(spark, monkeypatch):
+    original, stored_at, sizes = prose(random.Random(30), 120), runtime._stored_at, []
+    copies = [[*original[:at], f"swapped{at}", *original[at + 1 :]] for at in range(10, 110)]
+    excerpt = ["swapped" if at % 6 == 5 else word for at, word in enumerate(original[:119])]
+
+    def watched(*arguments):
+        table = stored_at(*arguments)
+        if "novel" in table.columns:
+            sizes.append(table.where("doc_id BETWEEN 1 AND 100").count())
+        return table
+
+    monkeypatch.setattr(runtime, "_stored_at", watched)
+    found = find_passages(corpus(spark, map(" ".join, [original, *copies, excerpt])))
+    whole = [(doc, 0, 120, 0, 0, 120, 1) for doc in range(1, 101)]
+    assert rows_of(found) == [*whole, (101, 0, 119, 0, 0, 119, 19)]
+    assert sizes and sum(sizes) == 0
+
+
+@pytest.mark.parametrize("is_repetitive", [False, True])
+def test_texts_that_share_only_their_ends_are_not_all_compared(spark, monkeypatch, is_repetitive):
+    rng, verified, counts = random.Random(31), operator._verified, []
+    head, foot = (["of"] * 15, ["the"] * 15) if is_repetitive else (prose(rng, 15), prose(rng, 15))
+    bodies = [[f"only{n}"] * 40 if is_repetitive else prose(rng, 40) for n in range(60)]
+    body = prose(rng, 40)
+    bodies += [body, ["swapped" if at % 4 == 3 else word for at, word in enumerate(body)]]
+
+    def watched(docs, pairs, rules):
+        counts.append(pairs.select("doc_id", "source").distinct().count())
+        return verified(docs, pairs, rules)
+
+    monkeypatch.setattr(operator, "_verified", watched)
+    found = find_passages(corpus(spark, [" ".join(head + body + foot) for body in bodies]))
+    assert rows_of(found) == [(61, 0, 70, 60, 0, 70, 10)]
+    assert sum(counts) < 2 * len(bodies)
+
+
+def test_a_later_holder_is_found_at_the_least_identity(spark):
+    rng = random.Random(32)
+    head, foot, body = prose(rng, 15), prose(rng, 15), prose(rng, 40)
+    edited = [f"swapped{at}" if at % 3 == 0 else word for at, word in enumerate(body)]
+    texts = [" ".join(head + words + foot) for words in (prose(rng, 40), body, edited)]
+    assert rows_of(find_passages(corpus(spark, texts))) == [(2, 0, 70, 1, 0, 70, 14)]
+
+
 def test_no_documents_have_no_passages(spark):
     assert find_passages(corpus(spark, [])).count() == 0
 
