@@ -11,16 +11,23 @@ from roadrisk.ml.slots import SlotLayout
 from roadrisk.ml.summaries import class_weight_table
 from roadrisk.operators import drift, frequencies, quantiles, split
 from roadrisk.plans import inputs
-from roadrisk.runtime import new_folder
+from roadrisk.runtime import materialize_bucketed, new_folder
 from roadrisk.schema import FEATURES, KEY, LABEL, TIME, FeatureSpec
 
 
 def training_frame(
     spark: SparkSession, data_dir: str, features: FeatureSpec = FEATURES
 ) -> DataFrame:
-    """The labelled crashes, numbered in time order, with the allowed features only."""
+    """The labelled crashes, numbered in time order, with the allowed features only.
+
+    Only ids and times are sorted. The features stay partitioned by id, as curation leaves them,
+    and the numbers are joined back on that id, which is unique and never null once curated.
+    """
     crashes = split.modelling_columns(inputs.curated(spark, data_dir), features)
-    return split.numbered_in_time(crashes).selectExpr(KEY, "row_no", TIME, LABEL, *features.columns)
+    stored = materialize_bucketed(crashes, KEY)
+    places = split.numbered_in_time(stored.select(KEY, TIME))
+    numbered = stored.join(places.select(KEY, "row_no").hint("merge"), KEY)
+    return numbered.selectExpr(KEY, "row_no", TIME, LABEL, *features.columns)
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ BROADCAST_BYTES = 24 << 20
 FREE_SHUFFLES_ONCE_STORED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # The JVM never compiles a longer method, and typing many text columns in one would generate it.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# A task that writes to fewer folders or buckets than this does not sort its rows by them first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def build_session(app_name: str = "roadrisk") -> SparkSession:
@@ -97,6 +99,26 @@ def materialize(
     return _stored_at(new_folder(df.sparkSession, "scratch"), df, options, by)
 
 
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """`materialize` into buckets, so that a later join on ``key`` shuffles only its other side.
+
+    Each shuffle partition becomes one bucket, and rows already partitioned by ``key`` stay where
+    they are. Spark keeps bucketing in its catalog, which lists the table only during this call.
+    """
+    spark = df.sparkSession
+    path, name = new_folder(spark, "scratch"), f"roadrisk_scratch_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    bucket_per_task = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    try:
+        with session_settings(spark, bucket_per_task | UNSORTED_WRITES):
+            writer.saveAsTable(name, "parquet", path=path)
+        SharedFiles(spark, path).discard_on_exit(path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Gives a `materialize` whose tables go as soon as the block ends."""
