prepare_mixed_dates: write the curated table once

Symptom: each build stored all folded crashes as scratch, then read them twice, to find the conflicting ids and to copy the rest into the published table.
Evidence: on 0.07 GB (1.2 million reports) these two scans read 2.3 million of 13.6 million rows, and one of them found only 1,742 ids.
Fix: the fold writes the new table version directly and sets conflicting ids aside in the same pass; the table is still committed last.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1444 -> 1119 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 8.75 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 6596 -> 4730 s, shuffle 17.38 -> 17.38 GB, spill 0.00 -> 0.00 GB, read 58.07 -> 52.48 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1409 -> 1073 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 8.75 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from roadrisk.errors import MissingInputError
 from roadrisk.files import SharedFiles
-from roadrisk.runtime import union_all
+from roadrisk.runtime import UNSORTED_WRITES, session_settings, union_all
 from roadrisk.sources import formats
 
 
@@ -120,6 +120,8 @@ class Published:
 class StoredTable(Published):
     """A Parquet table, CSV export or JSON report that is replaced as a whole."""
 
+    WITHHELD = "is_withheld"
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         super().__init__(spark, path)
         self.file_format = file_format
@@ -133,11 +135,36 @@ class StoredTable(Published):
         """Write ``df`` where no reader looks, and return the step that makes it current."""
         return self._staged(formats.writer(df, self.file_format).save, df.schema, delivery)
 
+    def stage_withholding(self, df: DataFrame) -> tuple[Callable[[], None], DataFrame]:
+        """`stage` the rows whose ``is_withheld`` is false, and also return the others.
+
+        One pass writes both. The withheld rows are scratch, and go when the application ends.
+        """
+        no_rows = df.drop(self.WITHHELD).limit(0)
+
+        def write(target: str) -> None:
+            scratch = f"{target}-withheld"
+            with session_settings(self.spark, UNSORTED_WRITES):
+                formats.writer(df, self.file_format).partitionBy(self.WITHHELD).save(scratch)
+            self._files.discard_on_exit(scratch)
+            if self._files.exists(released := f"{scratch}/{self.WITHHELD}=false"):
+                self._files.move(released, target)
+            else:
+                formats.writer(no_rows, self.file_format).save(target)
+
+        earlier, folder = self._latest(), self._new_folder(write)
+        commit = partial(self._commit, earlier, [folder], no_rows.schema, None)
+        return commit, self._withheld(folder, no_rows.schema)
+
     def read(self) -> DataFrame:
         marker = self._current()
         path, schema = f"{self.path}/{marker.folders[-1]}", StructType.fromJson(marker.schema)
         return formats.reader(self.spark, self.file_format).load(path, schema=schema)
 
+    def _withheld(self, folder: str, schema: StructType) -> DataFrame:
+        reader = formats.reader(self.spark, self.file_format)
+        return reader.load(f"{self.path}/{folder}-withheld", schema=schema).drop(self.WITHHELD)
+
 
 class KeyedTable(Published):
     """A Parquet table with one row per key that takes upserts and deletes.
