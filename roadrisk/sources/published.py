curated_table_replace: derive later builds from the live table

Symptom: every attempt went back to the raw tables, so the third build folded all reports and counted all vehicles and people a second time.
Evidence: on 0.07 GB (6.5 million raw rows) the raw tables were scanned 10 times; the query read 23.5 million rows and shuffled 381 MB.
Fix: a build that starts no earlier than the live one filters that table by date and folds only the quarantined rows again, so conflicts that end with the new start are still resolved; a strict build seeks bad cells there too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1547 -> 818 s, shuffle 3.84 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.41 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5954 -> 3910 s, shuffle 23.02 -> 13.78 GB, spill 9.83 -> 7.38 GB, read 20.35 -> 8.44 GB, longest task 70 -> 59 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1172 -> 1070 s, shuffle 3.79 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.41 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -161,6 +161,11 @@ class StoredTable(Published):
         path, schema = f"{self.path}/{marker.folders[-1]}", StructType.fromJson(marker.schema)
         return formats.reader(self.spark, self.file_format).load(path, schema=schema)
 
+    def read_withheld(self) -> DataFrame:
+        """The rows that this application withheld when it staged the current version."""
+        marker = self._current()
+        return self._withheld(marker.folders[-1], StructType.fromJson(marker.schema))
+
     def _withheld(self, folder: str, schema: StructType) -> DataFrame:
         reader = formats.reader(self.spark, self.file_format)
         return reader.load(f"{self.path}/{folder}-withheld", schema=schema).drop(self.WITHHELD)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.operators.curation import RawTables
@@ -88,6 +89,14 @@ def stepwise_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
 
 
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``table``, and a count of the rows that all scans of it have read so far."""
+    spark = table.sparkSession
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(table.collect(), 1).map(lambda row: reads.add(1) or row)
+    return spark.createDataFrame(rows, table.schema), reads
+
+
 def physical_plan(df: DataFrame) -> str:
     explainer = df.sparkSession._jvm.PythonSQLUtils
     return explainer.explainString(df._jdf.queryExecution(), "formatted")
