prepare_mixed_dates: match each formatted date once

Symptom: every parse of a month-first date ran the same regular expression eight times, once for its shape and once for each field, in all three passes over the CSV.
Evidence: on 0.07 GB (1.2 million reports) the three CSV stages took 40 of the query's 72 CPU seconds.
Fix: match the shape once and cut the fields out by position, since every field of an accepted format has a fixed width.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1444 -> 1119 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 8.75 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 6596 -> 4730 s, shuffle 17.38 -> 17.38 GB, spill 0.00 -> 0.00 GB, read 58.07 -> 52.48 GB, longest task 33 -> 42 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1409 -> 1073 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 8.75 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -27,6 +27,7 @@ _DATE_FIELDS = {
     "ss": r"[0-5]\d",
     "a": "AM|PM",
 }
+_DATE_FIELD = re.compile(f"({'|'.join(_DATE_FIELDS)})")
 
 
 def is_present(cell: str) -> str:
@@ -49,13 +50,13 @@ def parse_date(cell: str, formats: Sequence[str] = ()) -> str:
 
 
 def _parse_formatted(cell: str, date_format: str) -> str:
-    parts = re.split(f"({'|'.join(_DATE_FIELDS)})", date_format)
+    parts = _DATE_FIELD.split(date_format)
     fields = parts[1::2]
     if not {"yyyy", "MM", "dd"} <= set(fields) or ("hh" in fields) != ("a" in fields):
         raise ValueError(f"A date format needs yyyy, MM and dd, and a with hh: {date_format!r}")
     pieces = (f"({_DATE_FIELDS[part]})" if part in fields else re.escape(part) for part in parts)
     shape = literal(rf"^ *{''.join(pieces)} *\z")
-    found = {name: f"regexp_extract({cell}, {shape}, {n})" for n, name in enumerate(fields, 1)}
+    found = _cut_fields(cell, date_format)
     numbers = {name: f"int({digits})" for name, digits in found.items()}
     if "hh" in found:
         numbers["HH"] = f"{numbers['hh']} % 12 + IF({found['a']} = 'PM', 12, 0)"
@@ -63,6 +64,17 @@ def _parse_formatted(cell: str, date_format: str) -> str:
     return f"IF({cell} RLIKE {shape}, try_make_timestamp_ntz({moment}), NULL)"
 
 
+def _cut_fields(cell: str, date_format: str) -> dict[str, str]:
+    """Each field's text in a cell that fits the format. Widths are fixed, so no match is needed."""
+    found, position = {}, 1
+    for part in _DATE_FIELD.split(date_format.lstrip(" ")):
+        width = len("AM" if part == "a" else part)
+        if part in _DATE_FIELDS:
+            found[part] = f"substr(ltrim({cell}), {position}, {width})"
+        position += width
+    return found
+
+
 def parse_number(cell: str) -> str:
     """A finite double; null if the cell is missing or malformed."""
     number = f"try_cast(IF({cell} RLIKE r'{_NUMBER_SHAPE}', {cell}, NULL) AS DOUBLE)"
